@@ -3,11 +3,13 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# The dollar sign is escaped because Spark substitutes ${...} even inside a literal.
+_ESCAPES = str.maketrans({"\\": r"\\", "'": r"\'", "$": r"$"})
+
 
 def quoted(*texts: str) -> str:
     """The texts as comma-separated SQL string literals."""
-    escaped = (text.replace("\\", "\\\\").replace("'", "\\'") for text in texts)
-    return ", ".join(f"'{text}'" for text in escaped)
+    return ", ".join(f"'{text.translate(_ESCAPES)}'" for text in texts)
 
 
 def named(**expressions: str) -> list[Column]:

@@ -37,7 +37,8 @@ def learn_segments(figures: DataFrame, segments: int = SEGMENTS) -> PipelineMode
     arranged = figures.repartition(tasks, "customer_id").sortWithinPartitions("customer_id")
     stages = [
         StandardScaler(inputCol="point", outputCol="features", withMean=True),
-        KMeans(k=segments, predictionCol="segment", seed=0, maxIter=100, tol=1e-3),
+        # The row solver also copes with fewer distinct points than segments.
+        KMeans(k=segments, predictionCol="segment", solver="row", seed=0, maxIter=100, tol=1e-3),
     ]
     return Pipeline(stages=stages).fit(_points(arranged))
 

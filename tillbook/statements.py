@@ -1,7 +1,7 @@
 """Plain SQL statements of what the queries return, kept in ``sql/`` beside their code.
 
 They are written for DuckDB, as directly as possible and without regard for scale, and the tests
-compare the Spark results with them. A first line ``-- uses: a, b`` lets a statement read others.
+compare the Spark results with them. A line ``-- uses: a, b`` lets a statement read others.
 """
 
 import re
@@ -9,23 +9,47 @@ from pathlib import Path
 
 _FILES = {path.stem: path for path in Path(__file__).parent.glob("*/sql/*.sql")}
 
+# Jobs are named for what they do, and statements for the rows that result.
+_JOB_RESULTS = {
+    "inspect_raw_job": "raw_column_profile",
+    "clean_data_job": "cleaning_summary",
+    "csv_round_trip": "clean_transactions",
+    "partitioned_layout": "month_extents",
+    "export_reports_job": "report_sizes",
+    "materialize_reports_job": "evidence_figures",
+    "create_tickets_job": "filled_tickets",
+    "cleaned_data_review_job": "cleaned_data_review",
+    "kpi_review_job": "kpi_findings",
+    "dashboard_series_job": "dashboard_series",
+    "incremental_load": "loaded_lines",
+    "merge_line_corrections": "corrected_lines",
+    "customer_master_upsert": "merged_customers",
+    "product_master_upsert": "merged_products",
+    "stream_clean_lines": "streamed_lines",
+    "stream_monthly_kpis": "monthly_kpi_summary",
+    "stream_duplicate_groups": "duplicate_groups",
+    "stream_hourly_monitor": "hourly_totals",
+    "stream_customer_master": "customer_master",
+}
+
 
 def has_statement(name: str) -> bool:
-    """Whether there is a statement of this name."""
-    return name in _FILES
+    """Whether a statement of this name, or for the job of this name, exists."""
+    return _JOB_RESULTS.get(name, name) in _FILES
 
 
 def _gather(name: str, texts: dict[str, str]) -> dict[str, str]:
     """Add the statement to ``texts``, after all those that it uses."""
     text = _FILES[name].read_text(encoding="utf-8")
-    uses = re.match(r"-- uses: (.+)", text)
-    for used in uses[1].split(", ") if uses else ():
-        _gather(used, texts)
+    for uses in re.findall(r"^-- uses: (.+)", text, re.MULTILINE):
+        for used in uses.split(", "):
+            _gather(used, texts)
     texts.setdefault(name, text)
     return texts
 
 
 def statement(name: str) -> str:
-    """The named statement as one query over the input tables."""
+    """The named statement, or that of the named job, as one query over the input tables."""
+    name = _JOB_RESULTS.get(name, name)
     parts = ",\n".join(f"{part} AS (\n{text})" for part, text in _gather(name, {}).items())
     return f"WITH {parts}\nSELECT * FROM {name}"

@@ -9,8 +9,8 @@ from tillbook.plans.cleaning import clean_lines, standardize
 from tillbook.streaming.running import (
     LARGE_STATE,
     Pace,
-    arriving_lines,
     final_table,
+    read_line_stream,
     run_streams,
     upserting,
 )
@@ -37,7 +37,7 @@ def stream_clean_lines(
     spark: SparkSession, data_dir: str, output: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
     """Clean lines as they arrive and append each exactly once to a table divided by month."""
-    cleaned = clean_lines(arriving_lines(spark, data_dir, pace)).select("src_pos", *_OWN_COLUMNS)
+    cleaned = clean_lines(read_line_stream(spark, data_dir, pace)).select("src_pos", *_OWN_COLUMNS)
     output = output_folder(spark, output)
     path = f"{output}/streamed_lines"
     writer = cleaned.writeStream.format("parquet").partitionBy("invoice_year_month")
@@ -53,7 +53,7 @@ def stream_duplicate_groups(
     pace: Pace = Pace(),
 ) -> DataFrame:
     """Detect copies of lines as they arrive, even weeks apart, and keep a table of their groups."""
-    groups = duplicate_groups(arriving_lines(spark, data_dir, pace))
+    groups = duplicate_groups(read_line_stream(spark, data_dir, pace))
     output = output_folder(spark, output)
     warehouse, name = open_warehouse(spark, output, database), "live_duplicate_groups"
     writer = upserting(groups, warehouse, name, schemas.LINE_FIELDS)

@@ -34,7 +34,7 @@ class Pace:
     interval: str | None = None
 
 
-def arriving_lines(spark: SparkSession, data_dir: str, pace: Pace) -> DataFrame:
+def read_line_stream(spark: SparkSession, data_dir: str, pace: Pace) -> DataFrame:
     """The raw ``invoice_lines`` table as a stream of the files that are added to it."""
     path, schema = table_path(data_dir, "invoice_lines"), schemas.ddl(schemas.INVOICE_LINES)
     require_paths(spark, {"invoice_lines": path})

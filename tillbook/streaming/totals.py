@@ -16,9 +16,9 @@ from tillbook.plans.masters import customer_country_totals, customers_from_total
 from tillbook.streaming.running import (
     LARGE_STATE,
     Pace,
-    arriving_lines,
     computed_once,
     final_table,
+    read_line_stream,
     run_streams,
     upsert,
     upserting,
@@ -77,13 +77,13 @@ def stream_monthly_kpis(
     pace: Pace = Pace(),
 ) -> DataFrame:
     """Keep the monthly KPI table current while lines stream in, late ones for past months too."""
-    lines = clean_lines(arriving_lines(spark, data_dir, pace))
+    lines = clean_lines(read_line_stream(spark, data_dir, pace))
     months = as_doubles(running_monthly_kpis(lines))
     output = output_folder(spark, output)
     warehouse, name = open_warehouse(spark, output, database), "live_monthly_kpis"
     writer = upserting(months, warehouse, name, [_MONTH])
     run_streams(spark, {name: writer}, output, pace, LARGE_STATE)
-    return final_table(warehouse, name, months)
+    return final_table(warehouse, name, months).orderBy(_MONTH)
 
 
 def stream_hourly_monitor(
@@ -94,7 +94,7 @@ def stream_hourly_monitor(
     pace: Pace = Pace(),
 ) -> DataFrame:
     """Keep sales and quality problems per trading hour current, and set undated lines aside."""
-    raw = arriving_lines(spark, data_dir, pace)
+    raw = read_line_stream(spark, data_dir, pace)
     hours = as_doubles(hourly_totals(clean_lines(raw)))
     output = output_folder(spark, output)
     warehouse, name = open_warehouse(spark, output, database), "live_hourly_totals"
@@ -119,7 +119,7 @@ def stream_customer_master(
     The usual country can change with any line, so exact totals are kept per customer and
     country, and each batch rebuilds the customers it touched from them.
     """
-    totals = customer_country_totals(clean_lines(arriving_lines(spark, data_dir, pace)))
+    totals = customer_country_totals(clean_lines(read_line_stream(spark, data_dir, pace)))
     output = output_folder(spark, output)
     warehouse, name, key = open_warehouse(spark, output, database), "live_customers", "customer_id"
 
