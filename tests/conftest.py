@@ -9,8 +9,6 @@ from tillbook.session import build_session
 def spark(tmp_path_factory):
     settings = {
         "spark.driver.memory": "6g",
-        # Small inputs never pay back the optimizing compiler.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": "4",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         # A zone with daylight saving shows any time that passes through the session's zone.
@@ -21,6 +19,17 @@ def spark(tmp_path_factory):
     return session
 
 
+@pytest.fixture(scope="session")
+def unaided(spark):
+    """A session that neither broadcasts nor re-plans, as if every table were huge."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    session.conf.set("spark.sql.adaptive.enabled", False)
+    session.conf.set("spark.sql.shuffle.partitions", 32)
+    session.conf.set("spark.sql.maxMetadataStringLength", 1000)
+    return session
+
+
 @pytest.fixture(scope="session")
 def odd_dir(tmp_path_factory) -> str:
     """The smallest generated data set, with odd rows added to every table."""

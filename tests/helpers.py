@@ -112,7 +112,9 @@ def dicts(table: DataFrame) -> list[dict]:
 
 def assert_same_rows(actual, wanted) -> None:
     """Both hold the same rows equally often. Each is a DataFrame, Arrow table or list of tuples."""
-    got, want = (Counter(rows if isinstance(rows, list) else tuples(rows)) for rows in (actual, wanted))
+    got, want = (
+        Counter(rows if isinstance(rows, list) else tuples(rows)) for rows in (actual, wanted)
+    )
     unexpected, missing = list(got - want), list(want - got)
     assert not unexpected and not missing, f"unexpected {unexpected[:3]}, missing {missing[:3]}"
 

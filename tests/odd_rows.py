@@ -8,24 +8,27 @@ from tests.helpers import PLAIN_LINE, TABLES, stored_rows
 
 CELLS = {
     "invoiceno": [None, "", " ", "C1", "\tC1", "c1", "1", "01", "#7", "Ç1"],
-    "stockcode": [None, "", "a1", "A1", " A1　", "SHIP", "Ａ", "\U0001f381", "NA"],
+    "stockcode": [None, "", "a1", "A1", "\u00a0A1\u3000", "SHIP", "\uff21", "\U0001f381", "NA"],
     "description": [
         *(None, "", "\n", "UNKNOWN_DESCRIPTION", "NA", "null", "\U0001f381" * 40),
         *('12", "BIG"', '"', '""', "IN\\OUT\\", '\\"', "A\r\nB", "A\rB", "A\nB", "{x}", "A\x00B"),
     ],
-    "quantity": [None, "0", "-0.0004", "-2", "+3", ".5", "5.", "1e1", "0.0005", "NaN", "1,2", "１"],
+    "quantity": [
+        *("0", "-0.0004", "-2", "+3", ".5", "5.", "1e1", "0.0005"),
+        *(None, "NaN", "1,2", "\uff11"),
+    ],
     "invoicedate": [
         *(None, "", "2024-02-30", "2024-03-10 02:30:00", "3/10/2024 2:30", "2024-03-10"),
         *("2024-03-10T02:30:00", "0001-01-01", "9999-12-31 23:59:59", "1582-10-10", "2024-09-01"),
     ],
     "unitprice": [None, "0", "-1.005", "0.00004", "0.00005", "0.005", "2.5499999999999998", "300"],
     "customerid": [None, "", " ", "UNKNOWN", " UNKNOWN", "unknown", "42.0", "+0042", "-0.5", "T-1"],
-    "country": [None, "", " ", "ALDERMARK", "\x1cAldermark ", "￮", "\U0001f1e6"],
+    "country": [None, "", " ", "ALDERMARK", "\x1cAldermark\u2003", "\uffee", "\U0001f1e6"],
 }
 
 
 def odd_lines(count: int = 900) -> list[dict]:
-    """Lines with a few odd cells each, scattered over all positions, plus a large group of copies."""
+    """Lines with a few odd cells each, scattered over all positions; a third are copies of one."""
     chance = random.Random(7)
     positions = [-(2**63), 2**63 - 1, -1, 0]
     positions += [chance.randrange(-(2**62), 2**62) for _ in range(count - len(positions))]

@@ -24,7 +24,7 @@ def evaluate(spark, expression: str, cells, kind: str = "string") -> dict:
 
 
 def test_trimming_equals_python_strip(spark):
-    edges = ["", *PADDING, "a", "!", "~", "\x7f", "\x00", "é", "​", "à", "\U0001f381"]
+    edges = ["", *PADDING, "a", "!", "~", "\x7f", "\x00", "é", "\u200b", "à", "\U0001f381"]
     cells = [left + middle + right for left in edges for right in edges for middle in ("", "x y")]
     assert evaluate(spark, trimmed("cell"), cells) == {cell: cell.strip() for cell in cells}
 
@@ -45,7 +45,8 @@ def test_numbers_round_half_up_and_anything_else_is_null(spark):
         "0" * 60 + "7": "7",
         "99999999999.9994": "99999999999.999",
     }
-    junk = [None, "", ".", "e5", "1e", "1,2", "NaN", "Infinity", "１２", "1d", "0x1", "\x011"]
+    junk = [None, "", ".", "e5", "1e", "1,2", "NaN", "Infinity"]
+    junk += ["\uff11\uff12", "1d", "0x1", "\x011"]
     too_large = ["99999999999.9995", "1" * 16, "1e999999999", "1e99999999999999999999"]
     wanted = {cell: Decimal(number) for cell, number in readable.items()}
     wanted |= dict.fromkeys(junk + too_large)
@@ -64,7 +65,8 @@ def test_times_are_read_in_four_forms_only(spark):
     }
     impossible = ["2023-02-29", "0000-01-01", "13/1/2024 0:00", "1/1/0000 0:00", "1/1/2024 24:00"]
     impossible += ["2024-01-01 24:00:00", "2024-01-01 23:59:60"]
-    other_forms = ["2024", "2024-1-1", "2024-01-01 10:00", "2024-01-01T10:00:00Z", "1/1/2024", "now"]
+    other_forms = ["2024", "2024-1-1", "1/1/2024", "now"]
+    other_forms += ["2024-01-01 10:00", "2024-01-01T10:00:00Z"]
     wanted |= dict.fromkeys(impossible + other_forms)
     assert evaluate(spark, parse_timestamp("cell"), wanted) == wanted
 
@@ -77,7 +79,7 @@ def test_period_labels_keep_four_digit_years(spark):
 
 def test_numeric_customer_ids_get_one_spelling(spark):
     wanted = {"+00120.7": "120", "-0.5": "0", "17850.": "17850", "-7": "-7", None: "UNKNOWN"}
-    wanted |= {cell: cell for cell in ("", ".5", "1e3", "TR-1", "1" * 19, "9" * 18, "１")}
+    wanted |= {cell: cell for cell in ("", ".5", "1e3", "TR-1", "1" * 19, "9" * 18, "\uff11")}
     assert evaluate(spark, plain_customer_id("cell"), wanted) == wanted
 
 
@@ -119,7 +121,9 @@ def test_zero_denominators_give_null_and_differences_keep_every_place(spark):
 
 
 def test_templates_format_figures_and_leave_other_placeholders(spark):
-    figures = spark.sql("SELECT 12345L AS n, -1234.5 AS loss, 0.07D AS rate, int(NULL) AS gap, 'x' AS s")
+    figures = spark.sql(
+        "SELECT 12345L AS n, -1234.5 AS loss, 0.07D AS rate, int(NULL) AS gap, 'x' AS s"
+    )
     template = quoted("{n} {n} ${loss} {rate}% {gap} {s} {other} {{n}} it's \\")
     filled = figures.selectExpr(fill_template(template, figures.schema)).first()[0]
     assert filled == "12,345 12,345 $-1,234.50 0.07% {gap} {s} {other} {12,345} it's \\"

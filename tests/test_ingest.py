@@ -37,9 +37,12 @@ def workbook(rows: str, headers=HEADERS, strings: str = "", properties: str = ""
     """A workbook whose first tab is stored as its second sheet."""
     spaces = 'xmlns="urn:sheet" xmlns:r="urn:links"'
     link = '<Relationship Id="{}" Type="urn:links/{}" Target="{}"/>'.format
+    sheet = f"<worksheet {spaces}><sheetData>{{}}</sheetData></worksheet>".format
     header_row = f'<row r="1">{"".join(map(text_cell, headers))}</row>'
     parts = {
-        "_rels/.rels": f"<Relationships>{link('a', 'officeDocument', 'xl/book.xml')}</Relationships>",
+        "_rels/.rels": "<Relationships>"
+        + link("a", "officeDocument", "xl/book.xml")
+        + "</Relationships>",
         "xl/_rels/book.xml.rels": "<Relationships>"
         + link("one", "worksheet", "sheets/1.xml")
         + link("two", "worksheet", "/xl/sheets/2.xml")
@@ -48,8 +51,8 @@ def workbook(rows: str, headers=HEADERS, strings: str = "", properties: str = ""
         "xl/book.xml": f"<workbook {spaces}><workbookPr {properties}/>"
         '<sheets><sheet r:id="two"/><sheet r:id="one"/></sheets></workbook>',
         "xl/strings.xml": f"<sst {spaces}>{strings}</sst>",
-        "xl/sheets/1.xml": f"<worksheet {spaces}><sheetData/></worksheet>",
-        "xl/sheets/2.xml": f"<worksheet {spaces}><sheetData>{header_row}{rows}</sheetData></worksheet>",
+        "xl/sheets/1.xml": sheet(""),
+        "xl/sheets/2.xml": sheet(header_row + rows),
     }
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w") as archive:
@@ -95,7 +98,8 @@ def test_a_folder_of_workbooks_is_read_and_bad_ones_are_listed(spark, tmp_path):
         (tmp_path / name).write_bytes(content)
     found = workbook_ingest(spark, tmp_path, tmp_path / "out")
     assert_same_rows(found, [(name, 2, "1001", *[None] * 7) for name in ("a b.xlsx", "again.xlsx")])
-    reasons = {row["file_name"]: row["reason"] for row in exported(tmp_path / "out", "rejected_workbooks")}
+    rejected = exported(tmp_path / "out", "rejected_workbooks")
+    reasons = {row["file_name"]: row["reason"] for row in rejected}
     assert reasons.keys() == {"cut_off.xlsx", "broken_xml.xlsx", "no_country.xlsx"}
     assert "Country" in reasons["no_country.xlsx"]
 
@@ -134,11 +138,13 @@ def parsed_by_python(files: list[dict]) -> list[tuple]:
 
 def random_csv(chance: random.Random, records: int) -> str:
     def field() -> str:
-        text = "".join(chance.choices(["a", " ", ",", '"', "\\", "\n", "\r\n", "é"], k=chance.randint(0, 3)))
+        pieces = ["a", " ", ",", '"', "\\", "\n", "\r\n", "é"]
+        text = "".join(chance.choices(pieces, k=chance.randint(0, 3)))
         must_quote = chance.random() < 0.2 or any(char in text for char in ',"\n')
         return '"' + text.replace('"', '""') + '"' if must_quote else text
 
-    body = [",".join(field() for _ in range(chance.choice([0, 7, 8, 8, 8, 9]))) for _ in range(records)]
+    widths = chance.choices([0, 7, 8, 8, 8, 9], k=records)
+    body = [",".join(field() for _ in range(width)) for width in widths]
     return chance.choice(["\n", "\r\n"]).join(["", HEADER_LINE, *body, HEADER_LINE])
 
 
@@ -146,7 +152,8 @@ def random_csv(chance: random.Random, records: int) -> str:
 def test_csv_decoding_equals_the_standard_parser(spark, large_file_bytes):
     chance = random.Random(1)
     texts = [random_csv(chance, records) for records in (0, 5, 50, 50, 25_000)]
-    texts += ["", HEADER_LINE, HEADER_LINE + "s\n,,,,,,,", f'{HEADER_LINE}\n"{"a" * 99_000}",,,,,,,']
+    texts += ["", HEADER_LINE, HEADER_LINE + "s\n,,,,,,,"]
+    texts += [f'{HEADER_LINE}\n"{"a" * 99_000}",,,,,,,']
     files = [{"file_name": str(place), "file_text": text} for place, text in enumerate(texts)]
     table = frame(spark, files, {"file_name": "string", "file_text": "string"})
     decoded = decode_csv_files(table, large_file_bytes).where("reason IS NULL")
@@ -159,12 +166,13 @@ def test_the_table_of_csv_files_is_ingested(spark):
 
 
 def test_a_folder_of_csv_files_is_read_and_what_does_not_fit_is_set_aside(spark, tmp_path):
-    (tmp_path / "good.csv").write_bytes(f"﻿{HEADER_LINE}\r\n1,,NaN,,,,, x\r\n1,2\r\n".encode())
+    (tmp_path / "good.csv").write_bytes(f"\ufeff{HEADER_LINE}\r\n1,,NaN,,,,, x\r\n1,2\r\n".encode())
     (tmp_path / "header.csv").write_text("Order,Article\n1,2,3,4,5,6,7,8\n")
     (tmp_path / "unclosed.csv").write_text(f'{HEADER_LINE}\n1,"2,3')
     output = tmp_path / "out"
     found = tuples(csv_ingest(spark, tmp_path, output))
     assert found == [("good.csv", "1", None, "NaN", None, None, None, None, " x")]
     assert [row["file_name"] for row in exported(output, "rejected_csv_files")] == ["header.csv"]
-    quarantined = {row["file_name"]: row["record"] for row in exported(output, "quarantined_records")}
+    set_aside = exported(output, "quarantined_records")
+    quarantined = {row["file_name"]: row["record"] for row in set_aside}
     assert quarantined == {"good.csv": "1,2", "unclosed.csv": '1,"2,3'}

@@ -21,8 +21,12 @@ from tillbook.jobs import refresh
 from tillbook.jobs.cleaning import clean_data_job, review_sample
 from tillbook.jobs.incremental import LoadedLines, incremental_load, load_new_lines
 from tillbook.jobs.loading import load_tables
-from tillbook.jobs.merges import customer_master_upsert, merge_line_corrections, restate_monthly_kpis
-from tillbook.jobs.reports import REPORTS, export_reports, publish_reports
+from tillbook.jobs.merges import (
+    customer_master_upsert,
+    merge_line_corrections,
+    restate_monthly_kpis,
+)
+from tillbook.jobs.reports import REPORTS, export_reports
 from tillbook.jobs.reviews import inspect_raw_job, kpi_review_job
 from tillbook.jobs.running import open_warehouse
 from tillbook.jobs.support import create_tickets_job
@@ -32,8 +36,9 @@ from tillbook.sources.tables import read_table
 def test_cleaning_exports_five_tables_that_the_loader_takes_in(spark, odd_dir, tmp_path):
     clean_data_job(spark, write_tables(tmp_path / "earlier", invoice_lines=lines({})), tmp_path)
     clean_data_job(spark, odd_dir, tmp_path)
-    log = [(int(row["raw_row_id"]), row["issue_type"]) for row in exported(tmp_path, "data_quality_issues")]
-    assert log == sorted(tuples(expected(odd_dir, "issue_log").select(["raw_row_id", "issue_type"])))
+    log = exported(tmp_path, "data_quality_issues")
+    entries = tuples(expected(odd_dir, "issue_log").select(["raw_row_id", "issue_type"]))
+    assert [(int(row["raw_row_id"]), row["issue_type"]) for row in log] == sorted(entries)
     with pytest.raises(InputError, match="Missing input: support_tickets"):
         load_tables(spark, tmp_path)
 
@@ -88,14 +93,22 @@ def test_the_sample_holds_whole_rows_in_proportion_with_their_log(spark, odd_dir
     assert len(exported(tmp_path, "transactions_sample")) == 1000
 
 
+@pytest.mark.parametrize(
+    "stage, lacking",
+    [("report", "transactions"), ("investigate", "executive_kpi_summary.*duplicate_row_summary")],
+)
+def test_a_stage_names_the_tables_that_are_not_published(spark, odd_dir, tmp_path, stage, lacking):
+    with pytest.raises(InputError, match=f"Not published.*{lacking}"):
+        refresh.refresh_stage(spark, odd_dir, tmp_path, stage)
+
+
 def stop(*_):
     raise KeyboardInterrupt
 
 
-def test_a_stopped_refresh_resumes_and_publishes_every_data_set(spark, odd_dir, tmp_path, monkeypatch):
-    warehouse = open_warehouse(spark, tmp_path)
-    with pytest.raises(InputError, match="Not published"):
-        publish_reports(warehouse)
+def test_a_stopped_refresh_resumes_and_publishes_every_data_set(
+    spark, odd_dir, tmp_path, monkeypatch
+):
     with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
         patch.setattr(refresh, "publish_reports", stop)
         refresh.full_refresh_job(spark, odd_dir, tmp_path)
@@ -115,7 +128,7 @@ def test_a_stopped_refresh_resumes_and_publishes_every_data_set(spark, odd_dir,
         assert (name, wanted.num_rows, 0) in published
         assert_same_rows(spark.sql(f"SELECT * FROM {name}"), wanted)
 
-    export_reports(warehouse, tmp_path)
+    export_reports(open_warehouse(spark, tmp_path), tmp_path)
     for name in ("top_products_by_sales", "monthly_kpi_summary", "monthly_cancellations"):
         keys = [next(iter(row.values())) or None for row in exported(tmp_path, name)]
         assert keys == [key or None for key in expected(odd_dir, name)[0].to_pylist()]
@@ -194,7 +207,8 @@ def test_the_restated_report_equals_a_full_run_on_the_corrected_lines(spark, odd
             for metric, value in zip(report.column_names[1:], values)
         }
 
-    corrected = write_tables(tmp_path, invoice_lines=expected(odd_dir, "corrected_lines").to_pylist())
+    merged = expected(odd_dir, "corrected_lines").to_pylist()
+    corrected = write_tables(tmp_path, invoice_lines=merged)
     before, after = figures(odd_dir), figures(corrected)
     wanted = [(*key, before.get(key), after.get(key)) for key in before | after]
     assert_same_rows(restate_monthly_kpis(spark, odd_dir).drop("difference", "status"), wanted)

@@ -53,7 +53,8 @@ def other_future(data_dir, cleaned, tmp_path_factory):
 def test_segments_are_tight_repeatable_and_reusable(spark, data_dir, tmp_path):
     result = customer_segments(spark, data_dir, tmp_path)
     figures = result.drop("segment")
-    assert_same_rows(figures, expected(data_dir, "customer_purchase_profile").select(figures.columns))
+    profiles = expected(data_dir, "customer_purchase_profile")
+    assert_same_rows(figures, profiles.select(figures.columns))
     table = result.toPandas()
     points = numpy.log1p(table[figures.columns[1:]].to_numpy(float))
     points = (points - points.mean(axis=0)) / points.std(axis=0)
@@ -64,14 +65,15 @@ def test_segments_are_tight_repeatable_and_reusable(spark, data_dir, tmp_path):
 
     saved = PipelineModel.load(f"{tmp_path}/customer_segments/model")
     assert_same_rows(assign_segments(figures, saved), result)
-    reordered = write_tables(tmp_path / "in", invoice_lines=stored_rows(data_dir, "invoice_lines")[::-1])
+    rows = stored_rows(data_dir, "invoice_lines")
+    reordered = write_tables(tmp_path / "in", invoice_lines=rows[::-1])
     assert_same_rows(customer_segments(spark, reordered), result)
 
 
 def test_customer_value_ranks_the_next_quarter(spark, data_dir, cleaned, other_future, tmp_path):
     result = customer_value_model(spark, data_dir, tmp_path)
     table = result.toPandas().set_index("customer_id")
-    sales = cleaned[(cleaned.transaction_status == "Completed") & (cleaned.customer_id != "UNKNOWN")]
+    sales = cleaned[(cleaned.transaction_status == "Completed") & ~cleaned.is_missing_customer_id]
     age = (sales.invoice_date - SEPTEMBER).dt.days
     spent = sales[age.between(0, 89)].groupby("customer_id").line_revenue.sum().astype(float)
     assert set(table.index) == set(sales.customer_id[age < 0])
@@ -102,7 +104,9 @@ def test_return_risk_ranks_later_sales(spark, data_dir, cleaned, other_future, t
 
     unaffected = return_risk_model(spark, other_future).select("src_pos", "return_probability")
     assert set(tuples(unaffected)) < set(zip(table.src_pos, table.return_probability))
-    unseen = spark.sql("SELECT 'new' AS customer_id, 'new' AS stock_code, 2 AS quantity, 3 AS unit_price")
+    unseen = spark.sql(
+        "SELECT 'new' AS customer_id, 'new' AS stock_code, 2 AS quantity, 3 AS unit_price"
+    )
     scored = ReturnRisk.load(spark, f"{tmp_path}/return_risk_model/model").score(unseen)
     assert 0 < scored.first().return_probability < 0.1
 
@@ -169,7 +173,9 @@ def test_anonymous_invoices_are_attributed_by_their_strongest_clue(spark, tmp_pa
         (attribute_missing_customers, "anonymous_lines"),
     ],
 )
-def test_models_cope_with_odd_scarce_and_no_rows(spark, odd_dir, empty_dir, tmp_path, model, estimate):
+def test_models_cope_with_odd_scarce_and_no_rows(
+    spark, odd_dir, empty_dir, tmp_path, model, estimate
+):
     scarce = write_tables(
         tmp_path,
         invoice_lines=lines(

@@ -10,11 +10,11 @@ from fractions import Fraction
 import pytest
 from hypothesis import given, settings, strategies
 
-from tests.helpers import assert_same_rows, executed_plan, frame, tuples
+from tests.helpers import assert_same_rows, frame, tuples
 from tillbook import schemas
 from tillbook.operators.asof import as_of_join
 from tillbook.operators.components import connected_components
-from tillbook.operators.joins import attach_row, lookup
+from tillbook.operators.joins import attach_row, lookup, null_safe_join
 from tillbook.operators.lanes import count_copies, number_rows
 from tillbook.operators.metrics import compare_metrics
 from tillbook.operators.quantiles import exact_quantiles
@@ -22,6 +22,11 @@ from tillbook.operators.ranking import running_leaders
 from tillbook.operators.sampling import apportion, stratified_sample
 
 
+def largest_partition(result) -> int:
+    placed = result.selectExpr("spark_partition_id()", "*")
+    return max(Counter(row[0] for row in tuples(placed)).values())
+
+
 def scattered_positions(chance: random.Random) -> list[int]:
     """Runs across block and span borders, lone positions, and both ends of the range."""
     runs = {start + step for start in (-20, 2**16 - 20, 2**40 - 20) for step in range(400)}
@@ -77,7 +82,9 @@ def test_as_of_join_finds_the_nearest_event(spark, forward):
 
     def some(count: int) -> list[dict]:
         keys = [None, "hot", "hot", "hot", *"abcdefgh"]
-        return [{"id": n, "key": chance.choice(keys), "at": chance.choice(times)} for n in range(count)]
+        return [
+            {"id": n, "key": chance.choice(keys), "at": chance.choice(times)} for n in range(count)
+        ]
 
     def nearest(row: dict) -> int | None:
         fitting = [
@@ -111,10 +118,8 @@ def test_components_follow_long_chains_cycles_and_hubs(spark):
 
 def test_running_leaders_equal_a_full_ranking_at_every_step(spark):
     chance = random.Random(6)
-    gains = {
-        (chance.choice("xy"), f"m{chance.randint(0, 25)}", chance.randint(3, 30)): chance.randint(1, 3)
-        for _ in range(400)
-    }
+    draw = chance.randint
+    gains = {(chance.choice("xy"), f"m{draw(0, 25)}", draw(3, 30)): draw(1, 3) for _ in range(400)}
     wanted = []
     for key in "xy":
         for step in range(1, 34):
@@ -151,16 +156,21 @@ def test_sample_is_proportional_even_and_repeatable(spark):
     assert_same_rows(draw(rows.repartition(5)), sample)
 
 
-def test_lookup_splits_a_hot_key_when_the_table_is_too_large_to_broadcast(spark):
-    session = spark.newSession()
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
-    session.conf.set("spark.sql.shuffle.partitions", 64)
-    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "20k")
-    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "20k")
-    rows = session.range(0, 90_000, numPartitions=8).selectExpr("id", "if(id % 3 = 0, 0, id) AS key")
-    joined = lookup(rows, rows.groupBy("key").count(), ["key"])
-    regrouped = joined.groupBy("key").sum("id", "count").where("`sum(count)` > 1")
-    assert "skew=true" in executed_plan(regrouped)
+@pytest.mark.parametrize("how", ["left", "inner", "semi", "anti"])
+def test_lookup_spreads_hot_keys_without_broadcast_or_adaptive_execution(unaided, how):
+    key = "CASE id % 3 WHEN 0 THEN NULL WHEN 1 THEN 7 ELSE id END AS key"
+    rows = unaided.range(0, 60_000, numPartitions=32).selectExpr("id", key)
+    table = rows.groupBy("key").count().where("key IS NULL OR key % 2 = 0")
+    joined = lookup(rows, table, ["key"], how)
+    assert_same_rows(joined, null_safe_join(rows, table, ["key"], how))
+    assert largest_partition(joined) < 7_000
+
+
+def test_a_hot_group_of_copies_is_spread_over_the_tasks(unaided):
+    rows = unaided.range(60_000).selectExpr("id * 300 AS pos", "if(id % 3 = 0, 0, id) AS line")
+    counted = count_copies(number_rows(rows, "pos", "id"), ["line"], "pos")
+    for result in ("has_copy", "copies"):
+        assert largest_partition(counted.select("id", result)) < 7_000
 
 
 def test_attach_row_with_one_row_and_with_none(spark):

@@ -24,22 +24,13 @@ def planned(result) -> str:
 
 
 @pytest.fixture(scope="module")
-def unbroadcast(spark):
-    """A session in which no table is small enough to broadcast."""
-    session = spark.newSession()
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
-    session.conf.set("spark.sql.maxMetadataStringLength", 1000)
-    return session
-
-
-@pytest.fixture(scope="module")
-def raw(unbroadcast):
-    return read_table(unbroadcast, generated("sf0.001"), "invoice_lines")
+def raw(unaided):
+    return read_table(unaided, generated("sf0.001"), "invoice_lines")
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_no_query_forces_a_broadcast_pairs_all_rows_or_calls_python(unbroadcast, name):
-    plan = planned(QUERIES[name](unbroadcast, generated("sf0.001")))
+def test_no_query_forces_a_broadcast_pairs_all_rows_or_calls_python(unaided, name):
+    plan = planned(QUERIES[name](unaided, generated("sf0.001")))
     assert not re.search("Broadcast|Cartesian|Python", plan)
 
 
@@ -51,7 +42,8 @@ def test_a_report_reads_only_its_columns_and_parses_each_once(raw):
 
 
 def test_the_full_cleaning_shuffles_whole_lines_twice(raw):
-    shuffle_keys = re.findall(r"Exchange hashpartitioning\((\w+)#", planned(build_transactions(raw)))
+    plan = planned(build_transactions(raw))
+    shuffle_keys = re.findall(r"Exchange hashpartitioning\((\w+)#", plan)
     assert [key for key in shuffle_keys if key not in ("_block", "_span")] == ["_hash", "_lane"]
 
 

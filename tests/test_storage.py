@@ -3,7 +3,6 @@
 import itertools
 from datetime import datetime
 from decimal import Decimal
-from pathlib import Path
 
 import pytest
 
@@ -19,7 +18,7 @@ from tillbook.sources.warehouse import Warehouse
 # Made-up text: every short mix of the characters that CSV treats specially.
 TEXTS = [
     "".join(chars) for size in range(5) for chars in itertools.product('a,"\\\r\n #', repeat=size)
-] + ["NA", "null", "\\N", "\x00", "a\x00b", "﻿x", "￿", "é\U0001f381", "x" * 100_000]
+] + ["NA", "null", "\\N", "\x00", "a\x00b", "\ufeffx", "\uffff", "é\U0001f381", "x" * 100_000]
 
 
 def test_any_text_survives_csv_and_null_stays_apart_from_empty(spark, tmp_path):
@@ -87,13 +86,15 @@ def test_a_managed_table_of_the_same_name_is_not_dropped(spark, tmp_path):
 
 def test_a_month_of_the_catalog_table_is_read_from_its_own_folder(spark, odd_dir, tmp_path):
     for _ in range(2):
-        months = dict(row[:2] for row in tuples(partitioned_layout(spark, odd_dir, tmp_path, "shop")))
+        extents = tuples(partitioned_layout(spark, odd_dir, tmp_path, "shop"))
+    months = dict(row[:2] for row in extents)
     assert set(spark.table("shop.transactions").columns) == set(schemas.TRANSACTIONS)
     assert spark.table("shop.transactions").count() == sum(months.values())
     undated = spark.sql("SELECT * FROM shop.transactions WHERE invoice_year_month IS NULL")
     assert undated.count() == months[None]
     may = spark.sql(
-        "SELECT * FROM shop.transactions WHERE invoice_year_month = '2024-05' AND stock_code = 'SHIP'"
+        "SELECT * FROM shop.transactions "
+        "WHERE invoice_year_month = '2024-05' AND stock_code = 'SHIP'"
     )
     plan = executed_plan(may)
     assert "PartitionFilters: [isnotnull(invoice_year_month" in plan
@@ -106,10 +107,11 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert all(shared.removeprefix("file:") in path for path in files)
 
 
-def test_every_missing_table_and_column_is_named(spark, tmp_path: Path):
+def test_every_missing_table_and_column_is_named(spark, tmp_path):
     with pytest.raises(InputError, match="invoice_lines.*ticket_playbook"):
         read_tables(spark, tmp_path, "invoice_lines", "ticket_playbook")
-    spark.sql("SELECT 1L AS src_pos, '' AS InvoiceNo").write.parquet(f"{tmp_path}/invoice_lines.parquet")
+    two_columns = spark.sql("SELECT 1L AS src_pos, '' AS InvoiceNo")
+    two_columns.write.parquet(f"{tmp_path}/invoice_lines.parquet")
     with pytest.raises(InputError, match="lacks columns: stockcode, .*country"):
         read_tables(spark, tmp_path, "invoice_lines")
     with pytest.raises(InputError, match="products, customers"):

@@ -16,7 +16,12 @@ from tillbook.streaming.totals import (
     stream_monthly_kpis,
 )
 
-UPSERTING = [stream_monthly_kpis, stream_duplicate_groups, stream_hourly_monitor, stream_customer_master]
+UPSERTING = [
+    stream_monthly_kpis,
+    stream_duplicate_groups,
+    stream_hourly_monitor,
+    stream_customer_master,
+]
 
 
 @pytest.fixture

@@ -25,7 +25,10 @@ PLAYBOOK = [
         "evidence_template": "Left {recalculated_net_sales} of {total_completed_sales_amount}",
         "recommended_action": "Explain net sales.",
     },
-    {"linked_metric": MISSING, "evidence_template": "{missing_customer_id_rows}: {transaction_lines}"},
+    {
+        "linked_metric": MISSING,
+        "evidence_template": "{missing_customer_id_rows}: {transaction_lines}",
+    },
 ]
 
 
@@ -75,8 +78,9 @@ def test_causes_count_only_what_had_arrived(spark, tmp_path):
         ],
     )
     causes = ticket_root_cause_analysis(spark, data).where("coalesce(dimension, 'month') = 'month'")
+    shown = ("ticket_id", "outcome", "reported_gap", "gap_value", "member", "share_percent")
     assert_same_rows(
-        causes.select("ticket_id", "outcome", "reported_gap", "gap_value", "member", "share_percent"),
+        causes.select(*shown),
         [
             ("early", "no_gap", 1199.5, 0, None, None),
             ("late", "explained", 1199.5, 2, "2024-03", 100),
@@ -89,7 +93,10 @@ def test_causes_count_only_what_had_arrived(spark, tmp_path):
 def test_causes_equal_a_ranking_from_scratch_for_each_ticket(spark, odd_dir):
     cleaned = expected(odd_dir, "cleaned_lines").to_pylist()
     columns = {"month": "invoice_year_month", "country": "country", "product": "stock_code"}
-    amounts = {"cancelled_amount": "cancelled_amount", "lines_without_customer": "is_missing_customer_id"}
+    amounts = {
+        "cancelled_amount": "cancelled_amount",
+        "lines_without_customer": "is_missing_customer_id",
+    }
     causes = ticket_root_cause_analysis(spark, odd_dir).toArrow().sort_by("rank")
     found = defaultdict(list)
     for row in causes.to_pylist():

@@ -5,7 +5,18 @@ from decimal import Decimal
 
 import pytest
 
-from tests.helpers import assert_same_rows, dicts, expected, exported, frame, raw_frame, tuples
+from tests.helpers import (
+    assert_same_rows,
+    dicts,
+    expected,
+    exported,
+    frame,
+    lines,
+    raw_frame,
+    stored_rows,
+    tuples,
+    write_tables,
+)
 from tillbook import cli, schemas
 from tillbook.jobs.cleaning import export_cleaned_tables
 from tillbook.jobs.validation import (
@@ -37,7 +48,8 @@ def sound(spark, folder):
 
 def not_passed(results) -> dict:
     rows = tuples(results.select("validation_name", "status", "actual"))
-    return {name: actual if status == "FAIL" else status for name, status, actual in rows if status != "PASS"}
+    failed = {name: actual for name, status, actual in rows if status == "FAIL"}
+    return failed | {name: status for name, status, _ in rows if status == "SKIP"}
 
 
 def test_each_rule_catches_its_fault(spark, sound):
@@ -119,6 +131,8 @@ def test_the_archive_is_validated_in_full_and_as_a_sample(spark, odd_dir):
     assert_same_rows(on_sample, [(*row, "sample") for row in rules + skips])
 
 
-def test_freshly_published_outputs_pass_every_check(spark, odd_dir):
-    outcomes = tuples(validate_outputs_job(spark, odd_dir).select("status", "severity"))
+def test_freshly_published_outputs_pass_every_check(spark, odd_dir, tmp_path):
+    largest = lines({"src_pos": 3, "quantity": "99999999999.999", "unitprice": "9999999999.9999"})
+    data = write_tables(tmp_path, invoice_lines=stored_rows(odd_dir, "invoice_lines") + largest)
+    outcomes = tuples(validate_outputs_job(spark, data).select("status", "severity"))
     assert Counter(outcomes) == {("PASS", "critical"): 14, ("PASS", "major"): 36}

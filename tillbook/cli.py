@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.commands import commands
 from tillbook.errors import InputError
+from tillbook.jobs.refresh import STAGES
 from tillbook.jobs.validation import count_failures, validate
 from tillbook.plans.validation import DATA_SETS, ISSUES, TRANSACTIONS
 from tillbook.session import build_session
@@ -38,6 +39,8 @@ def _add_command(subparsers, name: str, function: Callable) -> None:
         parser.add_argument("--output", help="folder to export the result to, as CSV")
     if "database" in takes:
         parser.add_argument("--database", help="catalog database for the published tables")
+    if "stage" in takes:
+        parser.add_argument("--stage", required=True, choices=STAGES)
     if "cutoff" in takes:
         parser.add_argument(
             "--cutoff",

@@ -1,4 +1,4 @@
-"""Everything that can be run on a data folder, found by its ``(spark, data_dir, ...)`` signature."""
+"""Everything that can be run on a data folder, found by its ``(spark, data_dir)`` signature."""
 
 import importlib
 import inspect

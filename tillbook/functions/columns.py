@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # The dollar sign is escaped because Spark substitutes ${...} even inside a literal.
-_ESCAPES = str.maketrans({"\\": r"\\", "'": r"\'", "$": r"$"})
+_ESCAPES = str.maketrans({"\\": r"\\", "'": r"\'", "$": r"\044"})
 
 
 def quoted(*texts: str) -> str:

@@ -18,7 +18,7 @@ from tillbook.operators.joins import union_all
 from tillbook.plans.cleaning import classify, clean_lines, flag_duplicates, standardize
 from tillbook.sources.files import Location
 from tillbook.sources.tables import read_table, require_columns, spread
-from tillbook.sources.warehouse import Versions, read_version
+from tillbook.sources.warehouse import Versions
 
 log = logging.getLogger(__name__)
 
@@ -38,12 +38,14 @@ class LoadedLines:
 
     def __init__(self, spark: SparkSession, output: str):
         self.spark = spark
-        self._loads = Versions(Location(spark, output) / "loaded_lines")
+        self._loads = Versions(Location(spark, output) / "loaded_lines", prefix="load=")
 
     def _written(self) -> DataFrame:
-        nulls = (f"CAST(NULL AS {kind}) AS {name}" for name, kind in _STORED.items())
-        empty = self.spark.sql(f"SELECT {', '.join(nulls)} WHERE false")
-        return union_all(empty, *map(read_version, self._loads.finished()))
+        paths = [load.path for load in self._loads.finished()]
+        reader = self.spark.read.schema(schemas.ddl(_STORED))
+        if paths:
+            reader = reader.option("basePath", self._loads.folder.uri)
+        return reader.parquet(*paths).select(*_STORED)
 
     def read(self) -> DataFrame:
         """One row per loaded line, with the batches in which it was loaded and flagged."""
@@ -72,7 +74,8 @@ class LoadedLines:
             flagged_in=f"if(is_duplicate_row, greatest(loaded_in, {quoted(batch)}), NULL)",
             is_replacement="was_flagged IS NOT NULL",
         )
-        self._loads.add(rows.select(*_STORED).hint("rebalance", _MONTH), [_MONTH])
+        by_date = rows.select(*_STORED).repartitionByRange("invoice_date", "src_pos")
+        self._loads.add(by_date, [_MONTH])
 
 
 def _quarters(raw: DataFrame) -> list[Row]:

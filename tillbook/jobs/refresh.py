@@ -8,9 +8,9 @@ from tillbook.functions.columns import derive
 from tillbook.jobs import support
 from tillbook.jobs.cleaning import DERIVED_TABLES, publish_derived_tables
 from tillbook.jobs.reports import REPORTS, publish_reports
-from tillbook.jobs.running import open_warehouse, output_folder, write_each
+from tillbook.jobs.running import Frames, open_warehouse, output_folder, write_each
 from tillbook.jobs.validation import count_failures, validate_tables
-from tillbook.plans.cleaning import build_transactions
+from tillbook.plans.cleaning import clean_transactions
 from tillbook.plans.insights import inventory
 from tillbook.plans.tickets import FINDING_REPORTS, build_findings, fill_tickets
 from tillbook.plans.validation import DATA_SETS
@@ -49,15 +49,43 @@ def _open_run(runs: Location, inputs: str) -> Location:
     return run
 
 
-def _publish_tickets(warehouse: Warehouse, tickets: DataFrame, playbook: DataFrame) -> None:
-    reports = warehouse.tables(*FINDING_REPORTS)
-    tables = {name: build(tickets, playbook, reports) for name, build in _TICKET_TABLES.items()}
-    write_each(tables, warehouse.publish)
+def _run_stage(stage: str, data_dir: str, warehouse: Warehouse, output: str) -> None:
+    spark = warehouse.spark
+    log.info("Running stage: %s", stage)
+    match stage:
+        case "clean":
+            publish_transactions(clean_transactions(spark, data_dir), warehouse)
+        case "derive":
+            publish_derived_tables(warehouse)
+        case "report":
+            publish_reports(warehouse)
+        case "investigate":
+            desk = read_tables(spark, data_dir, "support_tickets", "ticket_playbook")
+            reports = warehouse.tables(*FINDING_REPORTS)
+            tables = {name: build(*desk, reports) for name, build in _TICKET_TABLES.items()}
+            write_each(tables, warehouse.publish)
+        case "validate":
+            results = validate_tables(spark, warehouse.tables(*DATA_SETS), output)
+            warehouse.publish("validation_results", results.drop("scope"))
+        case _:
+            raise ValueError(f"Unknown stage {stage!r}; the stages are {', '.join(STAGES)}.")
+
+
+def _describe(published: Frames) -> DataFrame:
+    """Row counts, and the number of failed checks if validation is among what was published."""
+    sizes = inventory(published, label="dataset").drop("column_count")
+    if "validation_results" not in published:
+        return sizes
+    return derive(sizes, failed_checks=f"{count_failures(published['validation_results'])}L")
 
 
-def _publish_validation(warehouse: Warehouse, output: str) -> None:
-    results = validate_tables(warehouse.spark, warehouse.tables(*DATA_SETS), output)
-    warehouse.publish("validation_results", results.drop("scope"))
+def refresh_stage(
+    spark: SparkSession, data_dir: str, output: str, stage: str, database: str | None = None
+) -> DataFrame:
+    """Run one stage of the refresh on what is published; fails naming the tables it lacks."""
+    warehouse = open_warehouse(spark, output, database)
+    _run_stage(stage, data_dir, warehouse, output)
+    return _describe(warehouse.tables(*STAGES[stage]))
 
 
 def full_refresh_job(
@@ -68,28 +96,17 @@ def full_refresh_job(
     A stage is recorded only after all its tables are published. A restart skips the recorded
     stages and redoes the unfinished one; a start after a complete run refreshes everything.
     """
-    tickets, playbook, raw = read_tables(spark, data_dir, *support.INPUTS)
+    read_tables(spark, data_dir, *support.INPUTS)
     inputs = (Location(spark, table_path(data_dir, name)).signature() for name in support.INPUTS)
     output = output_folder(spark, output)
     warehouse = open_warehouse(spark, output, database)
     run = _open_run(Location(spark, output) / "runs", "\n".join(inputs))
-    work = {
-        "clean": lambda: publish_transactions(build_transactions(raw), warehouse),
-        "derive": lambda: publish_derived_tables(warehouse),
-        "report": lambda: publish_reports(warehouse),
-        "investigate": lambda: _publish_tickets(warehouse, tickets, playbook),
-        "validate": lambda: _publish_validation(warehouse, output),
-    }
     for stage, names in STAGES.items():
         if (run / stage).exists():
             log.info("Skipping finished stage: %s", stage)
             for name in names:
                 warehouse.register(name)
         else:
-            log.info("Running stage: %s", stage)
-            work[stage]()
+            _run_stage(stage, data_dir, warehouse, output)
             (run / stage).create("\n".join(names))
-
-    published = warehouse.tables(*(name for names in STAGES.values() for name in names))
-    sizes = inventory(published, label="dataset").drop("column_count")
-    return derive(sizes, failed_checks=f"{count_failures(published['validation_results'])}L")
+    return _describe(warehouse.tables(*(name for names in STAGES.values() for name in names)))

@@ -1,6 +1,5 @@
 """Run the standard reports on the published tables, and export or publish them."""
 
-import logging
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,12 +17,11 @@ from tillbook.plans.cleaning import clean_transactions, read_clean_lines
 from tillbook.plans.estimates import estimate_periods, monthly_sketches
 from tillbook.plans.insights import inventory
 from tillbook.plans.tickets import FINDING_REPORTS, KPI_REPORTS
+from tillbook.sources.exchange import export_csv
 from tillbook.sources.layout import publish_transactions
 from tillbook.sources.scratch import materialize
 from tillbook.sources.warehouse import Warehouse
 
-log = logging.getLogger(__name__)
-
 # Reports that tell lines apart only by month, country, status and flags.
 _FROM_TOTALS = {
     "data_quality_kpi_summary": kpis.quality_kpis,
@@ -78,14 +76,7 @@ def export_reports(warehouse: Warehouse, output: str) -> DataFrame:
 def publish_reports(warehouse: Warehouse, names: Iterable[str] = REPORTS) -> dict[str, DataFrame]:
     """Replace the named report tables. Fails if the transactions are not published."""
     reports = build_reports(warehouse.table("transactions"), names)
-
-    def publish(name: str, report: DataFrame) -> DataFrame:
-        stored = warehouse.publish(name, as_doubles(report))
-        if log.isEnabledFor(logging.INFO):
-            log.info("Published %s: %d rows", name, stored.count())
-        return stored
-
-    return write_each(reports, publish)
+    return write_each(reports, lambda name, report: warehouse.publish(name, as_doubles(report)))
 
 
 def _stored_figures(name: str, report: DataFrame) -> DataFrame:
@@ -111,9 +102,11 @@ def materialize_reports_job(
 ) -> DataFrame:
     """Publish the six reports that ticket investigations rely on; returns every stored figure."""
     transactions = clean_transactions(spark, data_dir)
-    warehouse = open_warehouse(spark, output_folder(spark, output), database)
+    output = output_folder(spark, output)
+    warehouse = open_warehouse(spark, output, database)
     publish_transactions(transactions, warehouse)
     stored = publish_reports(warehouse, EVIDENCE_REPORTS)
+    export_csv(inventory(stored), output, "report_table_sizes")
     return union_all(*(_stored_figures(name, report) for name, report in stored.items()))
 
 

@@ -25,7 +25,9 @@ def open_warehouse(spark: SparkSession, output: str, database: str | None = None
     return Warehouse(spark, f"{output}/tables", database)
 
 
-def write_each(frames: Frames, write: Callable[[str, DataFrame], DataFrame]) -> dict[str, DataFrame]:
+def write_each(
+    frames: Frames, write: Callable[[str, DataFrame], DataFrame]
+) -> dict[str, DataFrame]:
     """Call ``write(name, frame)`` for all frames concurrently, so small ones fill idle cores."""
     spark = next(iter(frames.values())).sparkSession
     with ThreadPoolExecutor(_CONCURRENT_WRITES) as pool:

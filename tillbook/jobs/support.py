@@ -28,7 +28,7 @@ def export_support_summary(
 
 
 def create_tickets_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Export the ticket log with current KPI figures in each ticket's expected and observed value."""
+    """Export the ticket log with current KPI figures in its expected and observed values."""
     log, playbook, raw = read_tables(spark, data_dir, *INPUTS)
     measures = {**kpis.QUALITY_MEASURES, **kpis.EXECUTIVE_MEASURES}
     figures = materialize(summarize(tally_lines(spread(raw)), **measures))

@@ -123,5 +123,6 @@ def validate_outputs_job(
     warehouse = open_warehouse(spark, output, database)
     stored = publish_transactions(transactions, warehouse)
     builders = {**DERIVED_TABLES, "executive_kpi_summary": executive_kpis}
-    write_each({name: as_doubles(build(stored)) for name, build in builders.items()}, warehouse.publish)
+    derived = {name: as_doubles(build(stored)) for name, build in builders.items()}
+    write_each(derived, warehouse.publish)
     return validate_tables(spark, warehouse.tables(*DATA_SETS), output).drop("scope")

@@ -24,6 +24,9 @@ from tillbook.sources.scratch import materialize
 CUTOFF = date(2024, 9, 1)
 HORIZON = timedelta(days=90)
 
+# No sum of amounts exceeds e**70. The bound keeps a far extrapolation finite.
+_MAX_LOG_SPEND = 70
+
 # Aggregates over a customer's past purchase days; ``age`` is a day's distance from the cutoff.
 _FEATURES = {
     "recency": "min(age) FILTER (WHERE age > 0)",
@@ -71,12 +74,15 @@ def learn_customer_value(days: DataFrame, cutoff: date = CUTOFF) -> PipelineMode
     return Pipeline(stages=stages).fit(materialize(training))
 
 
-def predict_customer_value(days: DataFrame, model: PipelineModel, cutoff: date = CUTOFF):
+def predict_customer_value(
+    days: DataFrame, model: PipelineModel, cutoff: date = CUTOFF
+) -> DataFrame:
     """Each customer's predictions for the 90 days from the cutoff, beside what happened."""
+    spend = f"expm1(least(greatest(log_spend, 0), {_MAX_LOG_SPEND}))"
     return model.transform(customers_at(days, cutoff)).selectExpr(
         *("customer_id", "bought_again", "actual_sales"),
         "round(chance, 6) AS repeat_probability",
-        "round(chance * expm1(least(greatest(log_spend, 0), 70)), 2) AS predicted_sales",
+        f"round(chance * {spend}, 2) AS predicted_sales",
     )
 
 

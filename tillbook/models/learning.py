@@ -12,7 +12,9 @@ from tillbook.operators.joins import union_all
 _PRIOR_WEIGHT = 0.01
 
 
-def regression(family: str, label: str, weight: str, prediction: str):
+def regression(
+    family: str, label: str, weight: str, prediction: str
+) -> GeneralizedLinearRegression:
     """A lightly regularized linear model. Newton's method fits it in a handful of passes."""
     return GeneralizedLinearRegression(
         family=family,
@@ -38,8 +40,8 @@ def with_prior(
 
 def classifier_quality(scored: DataFrame, outcome: str, probability: str, **more: str) -> DataFrame:
     """One row on how well a probability predicts a boolean outcome, plus any further measures."""
-    pairs = scored.selectExpr(f"CAST({outcome} AS double) AS label", f"{probability} AS rawPrediction")
-    area = BinaryClassificationEvaluator().evaluate(pairs)
+    pairs = scored.selectExpr(f"CAST({outcome} AS double) AS label", probability)
+    area = BinaryClassificationEvaluator(rawPredictionCol=probability).evaluate(pairs)
     return scored.agg(
         *named(
             cases="count(*)",

@@ -87,13 +87,14 @@ class ReturnRisk:
             {name: _lifts(history, key, rate) for name, key in _LIFTS.items()},
             lambda _, table: materialize(table),
         )
+        described = history
         for name, key in _LIFTS.items():
             unbiased = tables[name].selectExpr(key, "fold", f"round(out_of_fold, 1) AS {name}")
-            history = lookup(history, unbiased, [key, "fold"])
+            described = lookup(described, unbiased, [key, "fold"], skewed_like=history)
 
         # Rounded features put all sales into a few thousand weighted cells to iterate over.
         rounded = {name: f"round(2 * {sql}) / 2" for name, sql in _LINE_FEATURES.items()}
-        cells = history.groupBy(*_LIFTS, *named(**rounded)).agg(
+        cells = described.groupBy(*_LIFTS, *named(**rounded)).agg(
             *named(returned="avg(CAST(was_returned AS int))", sales="CAST(count(*) AS double)")
         )
         features = [*_LIFTS, *_LINE_FEATURES]
@@ -112,8 +113,8 @@ class ReturnRisk:
         """Add ``return_probability``. Unseen customers and products count as average."""
         described = derive(sales, **_LINE_FEATURES)
         for name, key in _LIFTS.items():
-            described = lookup(described, self.lifts[name], [key]).fillna({name: 0.0})
-        scored = self.classifier.transform(described)
+            described = lookup(described, self.lifts[name], [key], skewed_like=sales)
+        scored = self.classifier.transform(described.fillna(0.0, list(_LIFTS)))
         return scored.selectExpr(*sales.columns, "round(chance, 6) AS return_probability")
 
     def save(self, spark: SparkSession, folder: str) -> None:

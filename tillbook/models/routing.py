@@ -29,7 +29,9 @@ def _with_terms(tickets: DataFrame) -> DataFrame:
     text = "lower(concat_ws(' ', issue_summary, reported_symptom))"
     words = derive(tickets, words=rf"regexp_extract_all({text}, r'[\p{{L}}\p{{N}}]+', 0)")
     paired = NGram(n=2, inputCol="words", outputCol="pairs").transform(words)
-    hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=_TERM_SLOTS, binary=True)
+    hashing = HashingTF(
+        inputCol="terms", outputCol="features", numFeatures=_TERM_SLOTS, binary=True
+    )
     return hashing.transform(derive(paired, terms="concat(words, pairs)"))
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from tillbook.functions.columns import derive, named
 from tillbook.operators.joins import lookup, union_all
+from tillbook.sources.scratch import materialize
 
 
 def as_of_join(
@@ -38,7 +39,7 @@ def as_of_join(
         .groupBy(*keys, time)
         .agg(*named(_event=f"{nearest}(_event)", _asked="count(_asked) > 0"))
     )
-    moments = derive(moments, _day=f"CAST({time} AS date)")
+    moments = materialize(derive(moments, _day=f"CAST({time} AS date)"))
     days_passed = (
         f"PARTITION BY {key} ORDER BY _day {order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
     )

@@ -19,9 +19,9 @@ def _large_star(edges: DataFrame) -> DataFrame:
     )
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, same_nodes: DataFrame) -> DataFrame:
     """Leave each node its lowest parent, and hang its other parents under that one."""
-    return lookup(edges, _lowest_parents(edges), ["node"]).selectExpr(
+    return lookup(edges, _lowest_parents(edges), ["node"], skewed_like=same_nodes).selectExpr(
         "if(parent = lowest, node, parent) AS node",
         "lowest AS parent",
         "moved OR parent != lowest AS moved",
@@ -41,6 +41,6 @@ def connected_components(links: DataFrame) -> DataFrame:
         .selectExpr("greatest(a, b) AS node", "least(a, b) AS parent", "true AS moved")
     )
     while not edges.where("moved").isEmpty():
-        stars = _small_star(_large_star(edges))
+        stars = _small_star(_large_star(edges), same_nodes=edges)
         edges = materialize(stars.groupBy("node", "parent").agg(*named(moved="bool_or(moved)")))
     return edges.selectExpr("node", "parent AS root")

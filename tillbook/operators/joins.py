@@ -6,21 +6,70 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.functions.columns import derive
 
-def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """Join ``rows``, where a key may be hot, to a table with few rows per key. Nulls match.
+# The share of rows on which hot keys are looked for. It affects balance, never the result.
+_SKEW_SAMPLE = 0.01
 
-    Adaptive execution broadcasts the table if its measured size allows, and otherwise splits the
-    partitions of hot keys. It only splits a join that reads both sides straight from a shuffle
-    and whose partitioning nothing else relies on, which rules out the usual "aggregate by key
-    and join back". Null-safe keys have a partitioning of their own, so the split always applies.
-    """
-    aliases = {key: f"_lookup_{key}" for key in keys}
+
+def estimated_bytes(frame: DataFrame) -> int:
+    """The planner's size for a frame: that of the files for a stored table."""
+    return int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
+def _fits_broadcast(frame: DataFrame) -> bool:
+    return estimated_bytes(frame) <= frame.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
+def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """Join on equal keys, with null equal to null, keeping the left side's key columns."""
+    aliases = {key: f"_right_{key}" for key in keys}
     same_key = " AND ".join(f"{key} <=> {alias}" for key, alias in aliases.items())
-    joined = rows.join(table.withColumnsRenamed(aliases), F.expr(same_key), how)
+    joined = left.join(right.withColumnsRenamed(aliases), F.expr(same_key), how)
     return joined.drop(*aliases.values())
 
 
+def _hot_keys(rows: DataFrame, key_hash: str) -> dict[int, int]:
+    """The hashes of keys that would fill over half a partition, and how many halves each fills.
+
+    There can be at most twice as many such keys as there are shuffle partitions.
+    """
+    halves = 2 * rows.sparkSession._jconf.numShufflePartitions()
+    counts = rows.selectExpr(f"{key_hash} AS key").sample(_SKEW_SAMPLE, 0).groupBy("key").count()
+    shares = attach_row(counts, counts.selectExpr("sum(count) AS total"))
+    slices = shares.selectExpr("key", f"ceil({halves} * count / total) AS slices")
+    return dict(slices.where("slices > 1").collect())
+
+
+def lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    skewed_like: DataFrame | None = None,
+) -> DataFrame:
+    """Join ``rows``, where a key may be hot, to a table with few rows per key. Nulls match.
+
+    A table within the session's broadcast limit is left to the planner to broadcast. Beyond it,
+    hot keys are salted: their rows are dealt into slices, and only their entries of the table
+    are repeated per slice. ``skewed_like`` is a cheaper frame in which to look for those keys.
+    """
+    witness = rows if skewed_like is None else skewed_like
+    key_hash = f"xxhash64({', '.join(keys)})"
+    is_small = _fits_broadcast(table) or _fits_broadcast(witness)
+    hot = {} if is_small else _hot_keys(witness, key_hash)
+    if not hot:
+        return null_safe_join(rows, table, keys, how)
+
+    hashes = ", ".join(f"{key}L" for key in hot)
+    entries = ", ".join(f"{key}L, {count}" for key, count in hot.items())
+    slices = f"if({key_hash} IN ({hashes}), map({entries})[{key_hash}], 1)"
+    # Unlike a random salt, the input partition is the same when a lost task runs again.
+    dealt = derive(rows, _slice=f"pmod(spark_partition_id(), {slices})")
+    repeated = table.selectExpr("*", f"explode(sequence(0, {slices} - 1)) AS _slice")
+    return null_safe_join(dealt, repeated, [*keys, "_slice"], how).drop("_slice")
+
+
 def attach_row(rows: DataFrame, single: DataFrame, how: str = "left") -> DataFrame:
     """Append the columns of a table of at most one row to every row.
 

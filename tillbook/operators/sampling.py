@@ -10,7 +10,7 @@ from tillbook.operators.joins import union_all
 
 
 def apportion(sizes: dict[str, int], seats: int) -> dict[str, int]:
-    """Share out ``seats`` in proportion to the sizes, giving leftovers to the largest remainders."""
+    """Share out ``seats`` in proportion to the sizes; leftovers go to the largest remainders."""
     total = sum(sizes.values())
     if total <= seats:
         return dict(sizes)
@@ -43,7 +43,8 @@ def stratified_sample(
     sizes = dict(zip(strata, counts))
     hashed = derive(rows, _draw=f"xxhash64({seed}, {row_id})")
     draws = (
-        hashed.where((F.col(stratum) == name) & (F.col("_draw") <= _hash_cutoff(quota, sizes[name])))
+        hashed.where(F.col(stratum) == name)
+        .where(F.col("_draw") <= _hash_cutoff(quota, sizes[name]))
         .orderBy("_draw", row_id)
         .limit(quota)
         for name, quota in apportion(sizes, size).items()

@@ -7,15 +7,26 @@ from tillbook.functions import measures as m
 from tillbook.functions.columns import derive, named, quoted
 from tillbook.functions.measures import lines_where, summarize
 from tillbook.functions.money import as_doubles, cents, difference, or_zero, percent
-from tillbook.operators.joins import lookup, union_all
+from tillbook.operators.joins import null_safe_join, union_all
 from tillbook.operators.metrics import long_form
-from tillbook.plans.cleaning import LINE_FLAGS, read_clean_lines, read_raw_lines, tally_lines
+from tillbook.plans.cleaning import (
+    LINE_FLAGS,
+    classify,
+    read_clean_lines,
+    read_raw_lines,
+    standardize,
+)
 from tillbook.sources.tables import read_table
 
 BASELINE_DAYS = 28
 ALERT_MIN_ISSUES = 5
 ALERT_FACTOR = 2
 
+_FIELDS = ", ".join(schemas.LINE_FIELDS)
+
+# Put before the eight fields in a sort, this settles nearly every comparison on one number.
+_SORT_HASH = f"xxhash64({_FIELDS})"
+
 # What a day's deliveries add to the totals from which disputed figures are computed.
 DAILY_GAINS = {
     "lines": m.LINES,
@@ -32,14 +43,22 @@ def tally_arrivals(raw: DataFrame) -> DataFrame:
     """``tally_lines`` per ``received_date``, plus how many lines became duplicates that day.
 
     ``newly_flagged`` includes the group's first line on the day that its first copy arrives.
+    The window over a group sees one row per day, however many copies it has.
     """
-    tally = tally_lines(derive(raw, received_date="CAST(received_at AS date)"), "received_date")
-    group = ", ".join(schemas.LINE_FIELDS)
+    days = standardize(derive(raw, received_date="CAST(received_at AS date)"))
+    tally = summarize(days, *schemas.LINE_FIELDS, "received_date", line_count="count(*)")
+    group = f"PARTITION BY _hash, {_FIELDS} ORDER BY received_date"
     so_far = derive(
-        tally, _arrived=f"sum(line_count) OVER (PARTITION BY {group} ORDER BY received_date)"
+        derive(tally, _hash=_SORT_HASH),
+        _arrived=f"sum(line_count) OVER ({group} ROWS UNBOUNDED PRECEDING)",
+        _more_to_come=f"lead(line_count) OVER ({group}) IS NOT NULL",
+    )
+    flagged = derive(
+        so_far,
+        is_duplicate_row="_arrived > 1 OR _more_to_come",
+        newly_flagged="if(_arrived = 1, 0, line_count + if(_arrived - line_count = 1, 1, 0))",
     )
-    newly_flagged = "if(_arrived = 1, 0, line_count + if(_arrived - line_count = 1, 1, 0))"
-    return derive(so_far, newly_flagged=newly_flagged).drop("_arrived")
+    return classify(flagged.drop("_hash", "_arrived", "_more_to_come"))
 
 
 def daily_issue_rates(arrivals: DataFrame) -> DataFrame:
@@ -92,7 +111,7 @@ def delivery_quality(lines: DataFrame) -> DataFrame:
     homes = (
         lines.groupBy(*schemas.LINE_FIELDS, "source_file")
         .agg(*named(visit="struct(min(src_pos) AS first, source_file, count(*) AS lines)"))
-        .groupBy(*schemas.LINE_FIELDS)
+        .groupBy(*named(_hash=_SORT_HASH), *schemas.LINE_FIELDS)
         .agg(*named(home="min(visit)"))
         .groupBy("home.source_file")
         .agg(*named(originals="count(*)", at_home="sum(home.lines)"))
@@ -141,7 +160,7 @@ def figures_as_of(tickets: DataFrame, arrivals: DataFrame) -> DataFrame:
         .selectExpr("created_date", "inline(figures)")
     )
     key = ["created_date", "linked_metric"]
-    return lookup(disputed.select("ticket_id", *key), history, key)
+    return null_safe_join(disputed.select("ticket_id", *key), history, key, "left")
 
 
 def daily_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ from tillbook import labels, schemas
 from tillbook.functions.columns import derive, named, quoted
 from tillbook.functions.measures import IS_CANCELLED, IS_COMPLETED
 from tillbook.functions.money import TOLERANCE
+from tillbook.functions.parsing import parse_flag
 from tillbook.operators.joins import union_all
 from tillbook.plans.cleaning import with_boolean_flags
 from tillbook.sources.tables import read_table, read_tables
@@ -58,7 +59,9 @@ HAS_UNKNOWN_STATUS = f"transaction_status NOT IN ({quoted(*labels.STATUSES)})"
 
 def _failures(rows: DataFrame, details: dict[RowTest, str], *columns: str) -> DataFrame:
     """One row per failed test: the row id, the rule and the test's detail expressions."""
-    entries = ", ".join(f"{test.fails}, {quoted(test.rule)}, {sql}" for test, sql in details.items())
+    entries = ", ".join(
+        f"{test.fails}, {quoted(test.rule)}, {sql}" for test, sql in details.items()
+    )
     stacked = f"stack({len(details)}, {entries}) AS (_failed, rule, {', '.join(columns)})"
     suspect = rows.where(" OR ".join(test.fails for test in details))
     return suspect.selectExpr("raw_row_id", stacked).where("_failed").drop("_failed")
@@ -106,6 +109,22 @@ def repeated_master_keys(products: DataFrame, customers: DataFrame) -> DataFrame
     return _key_counts(keys, "table_name", "key_value").where("row_count > 1")
 
 
+def count_flag_spellings(transactions: DataFrame) -> DataFrame:
+    """Rows per flag and stored spelling, with the value that the spelling is read as."""
+    flags = [field for field in transactions.schema if field.name in schemas.FLAGS]
+    entries = ", ".join(
+        f"{quoted(flag.name)}, CAST({flag.name} AS string), {parse_flag(flag.name, flag.dataType)}"
+        for flag in flags
+    )
+    cells = transactions.selectExpr(f"stack({len(flags)}, {entries}) AS (flag, spelling, reads_as)")
+    return cells.groupBy(*cells.columns).agg(*named(row_count="count(*)"))
+
+
+def flag_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the archive spells its flags, which shows those like ``yes`` that are read as false."""
+    return count_flag_spellings(read_table(spark, data_dir, "archive_transactions"))
+
+
 def check_status_domain(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archived transaction statuses outside the allowed set. No rows means a pass."""
     return unknown_statuses(read_table(spark, data_dir, "archive_transactions"))

@@ -113,17 +113,14 @@ def build_transactions(raw: DataFrame) -> DataFrame:
     return classify(flag_duplicates(standardize(number_lines(raw)))).select(*schemas.TRANSACTIONS)
 
 
-def tally_lines(raw: DataFrame, *by: str) -> DataFrame:
+def tally_lines(raw: DataFrame) -> DataFrame:
     """Cleaned lines with each group of copies merged into one row that has a ``line_count``.
 
     Reports that need the duplicate flag but no single line read this: it takes one shuffle, and
-    a hot group collapses before it. With ``by``, a group has one row per value of those
-    columns, which must therefore have few values, as a date does.
+    a hot group collapses before it.
     """
-    tally = standardize(raw).groupBy(*schemas.LINE_FIELDS, *by).agg(*named(line_count="count(*)"))
-    group = ", ".join(schemas.LINE_FIELDS)
-    copies = f"sum(line_count) OVER (PARTITION BY {group})" if by else "line_count"
-    return classify(derive(tally, is_duplicate_row=f"{copies} > 1"))
+    tally = standardize(raw).groupBy(*schemas.LINE_FIELDS).agg(*named(line_count="count(*)"))
+    return classify(derive(tally, is_duplicate_row="line_count > 1"))
 
 
 def with_boolean_flags(stored: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from tillbook import schemas
 from tillbook.functions.columns import named
-from tillbook.operators.joins import lookup, union_all
+from tillbook.operators.joins import lookup, null_safe_join, union_all
 from tillbook.operators.metrics import compare_metrics, long_form
 from tillbook.plans.cleaning import clean_lines
 from tillbook.plans.kpis import monthly_kpis
@@ -52,7 +52,7 @@ def restate_months(report: DataFrame, corrected_raw: DataFrame, months: DataFram
     """The monthly report with the given months recomputed; one left without lines disappears."""
     lines = lookup(clean_lines(corrected_raw), months, [MONTH], "semi")
     recomputed = monthly_kpis(lines).to(report.schema)
-    return union_all(lookup(report, months, [MONTH], "anti"), recomputed)
+    return union_all(null_safe_join(report, months, [MONTH], "anti"), recomputed)
 
 
 def compare_monthly_reports(published: DataFrame, restated: DataFrame) -> DataFrame:

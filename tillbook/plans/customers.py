@@ -103,12 +103,12 @@ def trace_returns(lines: DataFrame) -> DataFrame:
     """Each cancelled or returned line, with the same customer's latest sale of the product."""
     key = ["customer_id", "stock_code"]
     traceable = f"{m.HAS_CUSTOMER} AND stock_code IS NOT NULL AND invoice_date IS NOT NULL"
-    returns = materialize(
-        lines.where(m.IS_CANCELLED).select("src_pos", *key, "invoice_date", "cancelled_amount")
-    )
+    sale, credit = (*key, "invoice_date", "src_pos", "invoice_no"), "cancelled_amount"
+    lines = materialize(lines.select(*sale, credit, "transaction_status"))
+    returns = lines.where(m.IS_CANCELLED).select("src_pos", *key, "invoice_date", credit)
     # Returns are rare, so dropping sales that nobody returned leaves little to put in order.
     returned = returns.where(traceable).select(*key).distinct()
-    sales = lines.where(m.IS_COMPLETED).select(*key, "invoice_date", "src_pos", "invoice_no")
+    sales = lines.where(m.IS_COMPLETED).select(*sale)
     traced = as_of_join(returns, lookup(sales, returned, key, "semi"), key, "invoice_date", "sale")
     return traced.selectExpr(
         *("src_pos", *key, "cancelled_amount"),

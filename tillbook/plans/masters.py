@@ -83,7 +83,7 @@ def screen_keys(master: DataFrame, key: str) -> Screened:
     """Count equal rows once, then set aside rows without a key and rows that disagree on one."""
     rows = master.distinct()
     conflicts = rows.groupBy(key).agg(*named(_versions="count(*)")).where("_versions > 1")
-    reason = f"CASE WHEN {key} IS NULL THEN 'null key' WHEN _versions > 1 THEN 'conflicting key' END"
+    reason = f"if({key} IS NULL, 'null key', if(_versions > 1, 'conflicting key', NULL))"
     judged = derive(lookup(rows, conflicts, [key]), reason=reason).drop("_versions")
     return Screened(
         usable=judged.where("reason IS NULL").drop("reason"),
@@ -91,7 +91,9 @@ def screen_keys(master: DataFrame, key: str) -> Screened:
     )
 
 
-def _upsert(old: DataFrame, new: DataFrame, key: str, updates: dict[str, str], **extras: str):
+def _upsert(
+    old: DataFrame, new: DataFrame, key: str, updates: dict[str, str], **extras: str
+) -> DataFrame:
     """Merge two tables with unique keys. A row in both takes ``updates``, else the new value."""
     only_old, only_new = f"new.{key} IS NULL", f"old.{key} IS NULL"
     merged = {
@@ -117,7 +119,7 @@ def merge_customers(old: DataFrame, new: DataFrame) -> DataFrame:
 
 def merge_products(old: DataFrame, new: DataFrame) -> DataFrame:
     """The newer figures under the older, hand-kept category, noting a changed description."""
-    renamed = "new.stock_code IS NOT NULL AND NOT old.product_description <=> new.product_description"
+    renamed = "old.product_description != new.product_description"
     return _upsert(
         old,
         new.select(*schemas.PRODUCTS),

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.functions import measures as m
-from tillbook.functions.columns import derive, named, quoted
+from tillbook.functions.columns import named, quoted
 from tillbook.functions.measures import summarize
 from tillbook.functions.money import TOLERANCE, as_doubles, cents, or_zero
 from tillbook.operators.joins import union_all
@@ -53,30 +53,46 @@ def compare_executive_kpis(published: DataFrame, transactions: DataFrame) -> Dat
     return compare_metrics(published_figures(published, "executive_kpi_summary"), recomputed)
 
 
-def compare_customer_totals(customers: DataFrame, transactions: DataFrame) -> DataFrame:
-    """Known customers who are on one side only, or whose lines or amounts differ between them."""
-
-    def totals(table: DataFrame, side: str, lines: str) -> DataFrame:
-        figures = {
-            f"{side}_lines": or_zero(lines),
-            f"{side}_sales": cents(or_zero(m.SALES)),
-            f"{side}_cancelled": cents(or_zero(m.CANCELLED)),
-        }
-        return summarize(table.where(m.HAS_CUSTOMER), "customer_id", **figures)
-
-    figures = ("lines", "sales", "cancelled")
+def _compare_totals(
+    master: DataFrame, transactions: DataFrame, key: str, figures: dict[str, tuple[str, str]]
+) -> DataFrame:
+    """Keys on one side only, or with a figure that differs between its two aggregates."""
+    sides = ("listed", "actual")
+    listed, actual = (
+        summarize(table, key, **{f"{side}_{name}": pair[place] for name, pair in figures.items()})
+        for place, (side, table) in enumerate(zip(sides, (master, transactions)))
+    )
     differs = " OR ".join(f"abs(listed_{name} - actual_{name}) > {TOLERANCE}" for name in figures)
     finding = f"""CASE
-        WHEN listed_lines IS NULL THEN 'not_listed'
-        WHEN actual_lines IS NULL THEN 'no_transactions'
+        WHEN listed.{key} IS NULL THEN 'not_listed'
+        WHEN actual.{key} IS NULL THEN 'no_transactions'
         WHEN {differs} THEN 'mismatch'
     END"""
-    both = totals(customers, "listed", "sum(transaction_line_count)").join(
-        totals(transactions, "actual", m.LINES), "customer_id", "full"
-    )
-    pairs = (f"{side}_{name}" for name in figures for side in ("listed", "actual"))
-    found = derive(both, finding=finding).where("finding IS NOT NULL")
-    return found.select("customer_id", "finding", *pairs)
+    both = listed.alias("listed").join(actual.alias("actual"), key, "full")
+    pairs = (f"{side}_{name}" for name in figures for side in sides)
+    return both.selectExpr(key, f"{finding} AS finding", *pairs).where("finding IS NOT NULL")
+
+
+def compare_customer_totals(customers: DataFrame, transactions: DataFrame) -> DataFrame:
+    """Known customers who are on one side only, or whose lines or amounts differ between them."""
+    sales, cancelled = cents(or_zero(m.SALES)), cents(or_zero(m.CANCELLED))
+    figures = {
+        "lines": (or_zero("sum(transaction_line_count)"), m.LINES),
+        "sales": (sales, sales),
+        "cancelled": (cancelled, cancelled),
+    }
+    known = (table.where(m.HAS_CUSTOMER) for table in (customers, transactions))
+    return _compare_totals(*known, "customer_id", figures)
+
+
+def compare_product_counts(products: DataFrame, transactions: DataFrame) -> DataFrame:
+    """Stock codes that are on one side only, or whose line counts differ between them."""
+    figures = {
+        "lines": (or_zero("sum(transaction_line_count)"), m.LINES),
+        "completed_lines": (or_zero("sum(completed_line_count)"), m.lines_where(m.IS_COMPLETED)),
+    }
+    coded = (table.where("stock_code IS NOT NULL") for table in (products, transactions))
+    return _compare_totals(*coded, "stock_code", figures)
 
 
 def compare_issue_log(transactions: DataFrame, issues: DataFrame) -> DataFrame:
@@ -108,6 +124,13 @@ def reconcile_customer_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return as_doubles(compare_customer_totals(*tables))
 
 
+def reconcile_product_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archived products whose listed line counts disagree with their transactions."""
+    tables = read_tables(spark, data_dir, "archive_products", "archive_transactions")
+    return compare_product_counts(*tables)
+
+
 def reconcile_issue_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where the archived issue log and the archived row flags disagree."""
-    return compare_issue_log(*read_tables(spark, data_dir, "archive_transactions", "archive_issues"))
+    tables = read_tables(spark, data_dir, "archive_transactions", "archive_issues")
+    return compare_issue_log(*tables)

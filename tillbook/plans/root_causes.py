@@ -13,7 +13,7 @@ from tillbook.functions import measures as m
 from tillbook.functions.columns import derive, named, quoted
 from tillbook.functions.money import CENTS, as_doubles, cents, or_zero, percent
 from tillbook.functions.parsing import parse_decimal
-from tillbook.operators.joins import lookup, union_all
+from tillbook.operators.joins import lookup, null_safe_join, union_all
 from tillbook.operators.ranking import running_leaders
 from tillbook.plans.arrivals import tally_arrivals
 from tillbook.plans.cleaning import LINE_FLAGS, read_raw_lines
@@ -52,7 +52,9 @@ GAP_BEHIND_METRIC = {
     "average_order_value": "sales_on_duplicate_lines",
 }
 
-_RAISED_TYPES = ", ".join(f"if({issue.flag}, {quoted(issue.type)}, NULL)" for issue in labels.ISSUES)
+_RAISED_TYPES = ", ".join(
+    f"if({issue.flag}, {quoted(issue.type)}, NULL)" for issue in labels.ISSUES
+)
 DIMENSIONS = {
     "month": "invoice_year_month",
     "country": "country",
@@ -110,7 +112,8 @@ def rank_causes(
     )
     whole = f"max(if(dimension = '{_WHOLE}', total, NULL)) OVER (PARTITION BY gap, step)"
     causes = derive(leaders, whole=whole).where(f"dimension != '{_WHOLE}'")
-    answers = lookup(lookup(questions, calendar, ["day"]), causes, ["gap", "step"])
+    asked = lookup(questions, calendar, ["day"])
+    answers = null_safe_join(asked, causes, ["gap", "step"], "left")
     return answers.selectExpr(
         *("ticket_id", "created_date", "linked_metric"),
         "CASE WHEN gap IS NULL THEN 'unknown_metric' WHEN rank IS NULL THEN 'no_gap' "

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillbook import schemas
 from tillbook.functions.columns import derive, named, quoted
 from tillbook.functions.measures import summarize
+from tillbook.functions.money import TOLERANCE
 from tillbook.operators.joins import union_all
 from tillbook.operators.metrics import compare_metrics, long_form
 from tillbook.plans.checks import AMOUNT_TESTS, FLAG_TESTS, HAS_UNKNOWN_STATUS
@@ -135,6 +136,13 @@ def _actual_figures(
     return union_all(*map(long_form, figures))
 
 
+def _tolerance(tables: Mapping[str, DataFrame]) -> str:
+    """One cent, unless a figure was published as a double too large to tell cents apart."""
+    reports = [tables[name] for name in REPORTS.values() if name in tables]
+    in_doubles = any(kind == "double" for report in reports for _, kind in report.dtypes)
+    return f"greatest({TOLERANCE}, abs(expected) * pow(2, -52))" if in_doubles else TOLERANCE
+
+
 def run_checks(
     spark: SparkSession, tables: Mapping[str, DataFrame], sampled: Collection[str] = ()
 ) -> DataFrame:
@@ -155,7 +163,8 @@ def run_checks(
         if report in tables
     ]
     expected = union_all(suite.where("is_rule").selectExpr("metric", "0 AS value"), *published)
-    outcomes = compare_metrics(expected, _actual_figures(spark, tables, checks))
+    actual = _actual_figures(spark, tables, checks)
+    outcomes = compare_metrics(expected, actual, tolerance=_tolerance(tables))
     return (
         suite.join(outcomes, "metric", "left")
         .orderBy("place")

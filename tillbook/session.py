@@ -11,6 +11,8 @@ SETTINGS = {
     # Joins choose their strategy from measured sizes and split partitions of hot keys.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Beyond 2,000 partitions Spark reports average block sizes, which would hide the hot ones.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
     # Recording a Python call site for each column expression slows plan building severalfold.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # One refresh generates several hundred classes; the default cache keeps 100.

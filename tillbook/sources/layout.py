@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from tillbook.sources.warehouse import Warehouse
 
 _MONTH = "invoice_year_month"
-_SORT_ORDER = (_MONTH, "transaction_status", "country", "invoice_day", "stock_code")
+_SORT_ORDER = (_MONTH, "transaction_status", "country", "stock_code")
 _BLOOM_FILTERS = {
     "parquet.bloom.filter.adaptive.enabled": "true",
     "parquet.bloom.filter.enabled#invoice_no": "true",
@@ -17,9 +17,10 @@ _BLOOM_FILTERS = {
 def publish_transactions(transactions: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Replace the ``transactions`` table and return it as stored.
 
-    A month is a folder. Within its files, the sort order lets Parquet statistics skip by status,
-    country and date, and dictionaries or Bloom filters skip by invoice, product and customer.
-    Rebalancing splits a heavy month over many tasks and keeps a light one in a single file.
+    A month is a folder, and each of its files covers a short range of dates. Within a file, the
+    sort order lets Parquet statistics skip by status, country and product, and dictionaries or
+    Bloom filters skip by invoice and customer. The row id splits even a single heavy moment.
     """
-    arranged = transactions.hint("rebalance", _MONTH).sortWithinPartitions(*_SORT_ORDER)
+    by_date = transactions.repartitionByRange("invoice_date", "raw_row_id")
+    arranged = by_date.sortWithinPartitions(*_SORT_ORDER)
     return warehouse.publish("transactions", arranged, [_MONTH], **_BLOOM_FILTERS)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillbook import schemas
 from tillbook.errors import InputError
+from tillbook.operators.joins import estimated_bytes
 from tillbook.sources.files import Location
 
 # Columns that each input must have. Archive tables are left to validation, which reports gaps.
@@ -64,9 +65,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def leaves_cores_idle(stored: DataFrame) -> bool:
     """Whether a stored table is so small that scanning it would use under half of the cores."""
-    size = int(stored._jdf.queryExecution().analyzed().stats().sizeInBytes())
     cores = stored.sparkSession.sparkContext.defaultParallelism
-    return 2 * size < cores * _SMALLEST_SPLIT_BYTES
+    return 2 * estimated_bytes(stored) < cores * _SMALLEST_SPLIT_BYTES
 
 
 def deal_out(raw: DataFrame) -> DataFrame:

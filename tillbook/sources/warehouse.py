@@ -1,8 +1,9 @@
 """Published Parquet tables that are replaced as a whole or not at all."""
 
 import json
+import re
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -16,16 +17,20 @@ _SCHEMA_FILE = "_schema.json"
 class Versions:
     """A folder of numbered Parquet writes. A write counts once its schema file follows it."""
 
-    def __init__(self, folder: Location):
+    def __init__(self, folder: Location, prefix: str = "v"):
         self.folder = folder
+        self.prefix = prefix
+
+    def _name(self, number: int) -> str:
+        return f"{self.prefix}{number:06d}"
 
     def _numbers(self) -> list[int]:
-        names = self.folder.names()
-        return sorted(int(name[1:]) for name in names if name[0] == "v" and name[1:].isdigit())
+        matches = (re.fullmatch(rf"{self.prefix}(\d+)", name) for name in self.folder.names())
+        return sorted(int(match[1]) for match in matches if match)
 
-    def finished(self):
+    def finished(self) -> Iterator[Location]:
         """The finished writes, the newest first."""
-        started = (self.folder / f"v{number:06d}" for number in reversed(self._numbers()))
+        started = (self.folder / self._name(number) for number in reversed(self._numbers()))
         return (version for version in started if (version / _SCHEMA_FILE).exists())
 
     def latest(self) -> Location | None:
@@ -33,7 +38,7 @@ class Versions:
 
     def add(self, frame: DataFrame, partition_by: Sequence[str] = (), **options: str) -> OwnFolder:
         """Write the frame under a new number, next to whatever a stopped run left."""
-        version = self.folder.new_folder(f"v{max(self._numbers(), default=0) + 1:06d}")
+        version = self.folder.new_folder(self._name(max(self._numbers(), default=0) + 1))
         writer = frame.write.mode("append").options(**options)
         writer.parquet(version.path, partitionBy=list(partition_by))
         (version / _SCHEMA_FILE).create(frame.schema.json())

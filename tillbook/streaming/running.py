@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from tillbook import schemas
-from tillbook.operators.joins import lookup, union_all
+from tillbook.operators.joins import null_safe_join, union_all
 from tillbook.sources.tables import deal_out, leaves_cores_idle, require_paths, table_path
 from tillbook.sources.warehouse import Warehouse
 
@@ -43,7 +43,8 @@ def read_line_stream(spark: SparkSession, data_dir: str, pace: Pace) -> DataFram
         reader = reader.option("maxFilesPerTrigger", pace.files_per_batch)
     # A stream wants a folder or a pattern; as a pattern, the table may also be a single file.
     stream = reader.parquet(f"{path.removesuffix('parquet')}{{parquet}}")
-    return deal_out(stream) if leaves_cores_idle(spark.read.schema(schema).parquet(path)) else stream
+    backlog = spark.read.schema(schema).parquet(path)
+    return deal_out(stream) if leaves_cores_idle(backlog) else stream
 
 
 @contextmanager
@@ -92,7 +93,7 @@ def upsert(warehouse: Warehouse, name: str, changes: DataFrame, keys: Sequence[s
     """Insert or replace rows by key and return the table. Repeating it changes nothing."""
     if name not in warehouse:
         return warehouse.publish(name, changes)
-    unchanged = lookup(warehouse.table(name), changes.select(*keys), keys, "anti")
+    unchanged = null_safe_join(warehouse.table(name), changes.select(*keys), keys, "anti")
     return warehouse.publish(name, union_all(unchanged, changes).hint("rebalance"))
 
 

@@ -8,7 +8,7 @@ from tillbook.functions.columns import derive
 from tillbook.functions.measures import lines_where, summarize
 from tillbook.functions.money import as_doubles, cents, or_zero
 from tillbook.jobs.running import open_warehouse, output_folder
-from tillbook.operators.joins import lookup, union_all
+from tillbook.operators.joins import union_all
 from tillbook.operators.lanes import BLOCK_BITS
 from tillbook.plans.cleaning import clean_lines
 from tillbook.plans.kpis import monthly_kpis
@@ -126,7 +126,7 @@ def stream_customer_master(
     def write(batch: DataFrame, _batch_id: int) -> None:
         with computed_once(batch) as changes:
             stored = upsert(warehouse, "live_customer_countries", changes, [key, "country"])
-            touched = lookup(stored, changes.select(key).distinct(), [key], "semi")
+            touched = stored.join(changes, key, "semi")
             upsert(warehouse, name, as_doubles(customers_from_totals(touched)), [key])
 
     writer = totals.writeStream.outputMode("update").foreachBatch(write)
