@@ -122,7 +122,8 @@ def assert_same_rows(actual, wanted) -> None:
 def exported(output, name: str) -> list[dict]:
     """The records of a CSV export in file order, as another program would read them."""
     records = []
-    for part in sorted((Path(output) / name).glob("part-*.csv")):
+    newest = max((Path(output) / name).glob("v*/_FINISHED")).parent
+    for part in sorted(newest.glob("part-*.csv")):
         with part.open(newline="", encoding="utf-8") as file:
             records.extend(csv.DictReader(file))
     return records

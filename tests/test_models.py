@@ -5,7 +5,6 @@ from datetime import datetime
 import numpy
 import pandas
 import pytest
-from pyspark.ml import PipelineModel
 
 from tests.helpers import (
     assert_same_rows,
@@ -20,6 +19,7 @@ from tests.helpers import (
 from tillbook.models.attribution import attribute_missing_customers
 from tillbook.models.customer_value import customer_value_model
 from tillbook.models.forecast import daily_sales_forecast
+from tillbook.models.learning import load_model
 from tillbook.models.return_risk import ReturnRisk, return_risk_model
 from tillbook.models.routing import route_tickets, ticket_category_model
 from tillbook.models.segments import assign_segments, customer_segments
@@ -63,7 +63,7 @@ def test_segments_are_tight_repeatable_and_reusable(spark, data_dir, tmp_path):
     assert (distances.argmin(axis=1) == table.segment).mean() >= 0.99
     assert ((points - centres[table.segment]) ** 2).sum() <= 0.3 * (points**2).sum()
 
-    saved = PipelineModel.load(f"{tmp_path}/customer_segments/model")
+    saved = load_model(spark, f"{tmp_path}/customer_segments/model")
     assert_same_rows(assign_segments(figures, saved), result)
     rows = stored_rows(data_dir, "invoice_lines")
     reordered = write_tables(tmp_path / "in", invoice_lines=rows[::-1])
@@ -137,7 +137,7 @@ def test_tickets_are_routed_by_their_wording(spark, data_dir, tmp_path):
     table = ticket_category_model(spark, data_dir, tmp_path).toPandas().dropna()
     assert len(table) >= 100
     assert (table.actual_category == table.predicted_category).mean() >= 0.8
-    saved = PipelineModel.load(f"{tmp_path}/ticket_category_model/model")
+    saved = load_model(spark, f"{tmp_path}/ticket_category_model/model")
     blank = spark.sql("SELECT string(NULL) AS issue_summary, '' AS reported_symptom")
     assert route_tickets(blank, saved).first().predicted_category in set(table.actual_category)
 

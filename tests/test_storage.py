@@ -3,6 +3,7 @@
 import itertools
 from datetime import datetime
 from decimal import Decimal
+from unittest.mock import Mock
 
 import pytest
 
@@ -11,7 +12,7 @@ from tillbook import schemas
 from tillbook.errors import InputError
 from tillbook.jobs.cleaning import partitioned_layout
 from tillbook.sources.exchange import export_csv, read_csv, read_csv_as_delivered
-from tillbook.sources.scratch import materialize
+from tillbook.sources.scratch import materialize, scratch_folder
 from tillbook.sources.tables import read_tables
 from tillbook.sources.warehouse import Warehouse
 
@@ -37,14 +38,17 @@ def test_times_and_decimals_survive_csv(spark, tmp_path):
     assert_same_rows(export_csv(table, tmp_path, "values"), table)
 
 
-def test_an_export_replaces_an_earlier_one_but_nothing_else(spark, tmp_path):
+def test_an_export_replaces_the_earlier_one_only_once_it_is_complete(spark, tmp_path):
+    folder, schema = tmp_path / "ids", {"id": "bigint"}
     export_csv(spark.range(9), tmp_path, "ids")
-    assert tuples(export_csv(spark.range(0), tmp_path, "ids")) == []
-    assert [part.read_text() for part in (tmp_path / "ids").glob("part-*")] == ["id\n"]
-    (tmp_path / "ids" / "notes.txt").write_text("keep")
-    with pytest.raises(FileExistsError):
-        export_csv(spark.range(1), tmp_path, "ids")
-    assert (tmp_path / "ids" / "notes.txt").exists()
+    (folder / "notes.txt").write_text("keep")
+    with pytest.raises(Exception, match="stopped"):
+        export_csv(spark.range(99).where("id < 98 OR raise_error('stopped')"), tmp_path, "ids")
+    assert read_csv(spark, folder, schema).count() == 9
+    export_csv(spark.range(0), tmp_path, "ids")
+    assert read_csv(spark, folder, schema).count() == 0
+    assert [part.read_text() for part in folder.glob("v000003/part-*")] == ["id\n"]
+    assert (folder / "notes.txt").exists()
 
 
 def test_csv_that_does_not_fit_its_schema_fails_the_read(spark, tmp_path):
@@ -107,6 +111,14 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert all(shared.removeprefix("file:") in path for path in files)
 
 
+def test_a_cluster_must_name_its_shared_folder():
+    cluster = Mock()
+    cluster.conf.get.return_value = cluster.sparkContext.getCheckpointDir.return_value = None
+    cluster.sparkContext.master = "yarn"
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        scratch_folder(cluster)
+
+
 def test_every_missing_table_and_column_is_named(spark, tmp_path):
     with pytest.raises(InputError, match="invoice_lines.*ticket_playbook"):
         read_tables(spark, tmp_path, "invoice_lines", "ticket_playbook")

@@ -1,6 +1,8 @@
 """Streams end in the batch result, however lines are batched and wherever a run stops."""
 
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow.parquet
 import pytest
@@ -34,7 +36,8 @@ def deliver(odd_dir, tmp_path):
 
     def add(part: int) -> None:
         table = arrow_table(rows[part::3], schemas.INVOICE_LINES)
-        pyarrow.parquet.write_table(table, landing / f"{part}.parquet")
+        pyarrow.parquet.write_table(table, tmp_path / "upload")
+        (tmp_path / "upload").rename(landing / f"{part}.parquet")
 
     return add
 
@@ -71,6 +74,25 @@ def test_a_batch_that_was_written_but_not_committed_counts_once(
     assert_same_rows(stream(spark, tmp_path, output), expected(odd_dir, stream.__name__))
 
 
+def test_with_an_interval_a_stream_keeps_taking_deliveries(spark, odd_dir, tmp_path, deliver):
+    output, pace = tmp_path / "out", Pace(interval="1 second")
+    deliver(0)
+    with ThreadPoolExecutor(1) as pool:
+        job = pool.submit(stream_duplicate_groups, spark, tmp_path, output, pace=pace)
+        while not (job.done() or spark.streams.active):
+            time.sleep(0.1)
+        [query] = spark.streams.active
+        try:
+            query.processAllAvailable()
+            deliver(1)
+            deliver(2)
+            query.processAllAvailable()
+        finally:
+            query.stop()
+    assert_same_rows(job.result(), expected(odd_dir, "duplicate_groups"))
+    assert any((output / "progress").rglob("*.changelog"))
+
+
 def test_undated_lines_are_set_aside_as_delivered(spark, tmp_path):
     data = write_tables(tmp_path / "in", invoice_lines=lines({}, {"invoicedate": " soon"}))
     assert stream_hourly_monitor(spark, data, tmp_path).count() == 1

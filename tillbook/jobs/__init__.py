@@ -1,6 +1,7 @@
 """Batch jobs: they check their inputs, run plans and write the results.
 
 A job takes ``(spark, data_dir, output)`` and returns its main result. CSV exports go to
-``<output>/<name>`` and published tables to ``<output>/tables/<name>``. Without an output
-location a job is a trial run, whose files last only as long as the application.
+``<output>/<name>`` and published tables to ``<output>/tables/<name>``, where a rerun replaces each
+with a new version. Without an output location a job is a trial run, whose files last only as long
+as the application.
 """

@@ -2,24 +2,22 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillbook import labels, schemas
+from tillbook import schemas
 from tillbook.functions.measures import summarize
 from tillbook.functions.money import as_doubles
 from tillbook.jobs.ingest import ingest_workbooks
 from tillbook.jobs.running import export_all, open_warehouse, output_folder, write_each
-from tillbook.operators.sampling import stratified_sample
-from tillbook.plans.cleaning import build_transactions, clean_transactions
+from tillbook.plans.cleaning import build_transactions, clean_transactions, read_raw_lines
 from tillbook.plans.kpis import cleaning_metrics
 from tillbook.plans.masters import build_customers, build_products
 from tillbook.plans.quality import ordered_issue_log
+from tillbook.plans.sample import sample_transactions
 from tillbook.sources.deliveries import read_workbooks
 from tillbook.sources.exchange import export_csv
 from tillbook.sources.layout import publish_transactions
 from tillbook.sources.scratch import materialize
 from tillbook.sources.warehouse import Warehouse
 
-SAMPLE_SIZE = 1000
-
 DERIVED_TABLES = {
     "products": build_products,
     "customers": build_customers,
@@ -86,20 +84,12 @@ def partitioned_layout(
     )
 
 
-def export_sample(transactions: DataFrame, output: str, size: int = SAMPLE_SIZE) -> DataFrame:
-    """Draw a sample of stored transactions by status, and export it with its issue log rows."""
-    sample = materialize(
-        stratified_sample(transactions, "transaction_status", labels.STATUSES, "raw_row_id", size)
-    )
+def review_sample(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Draw the repeatable 1,000-line extract for reviews, and export it with its issue log rows."""
+    sample = materialize(sample_transactions(read_raw_lines(spark, data_dir)))
     extracts = {
         "transactions_sample": sample.orderBy("raw_row_id"),
         "data_quality_issues_sample": ordered_issue_log(sample),
     }
-    export_all(extracts, output)
+    export_all(extracts, output_folder(spark, output))
     return sample
-
-
-def review_sample(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Draw and export the repeatable 1,000-line extract for reviews and sample validation."""
-    transactions = materialize(clean_transactions(spark, data_dir))
-    return export_sample(transactions, output_folder(spark, output))

@@ -18,7 +18,8 @@ from tillbook.operators.joins import union_all
 from tillbook.plans.cleaning import classify, clean_lines, flag_duplicates, standardize
 from tillbook.sources.files import Location
 from tillbook.sources.tables import read_table, require_columns, spread
-from tillbook.sources.warehouse import Versions
+from tillbook.sources.versions import Versions
+from tillbook.sources.warehouse import write_version
 
 log = logging.getLogger(__name__)
 
@@ -75,7 +76,7 @@ class LoadedLines:
             is_replacement="was_flagged IS NOT NULL",
         )
         by_date = rows.select(*_STORED).repartitionByRange("invoice_date", "src_pos")
-        self._loads.add(by_date, [_MONTH])
+        write_version(self._loads, by_date, [_MONTH])
 
 
 def _quarters(raw: DataFrame) -> list[Row]:

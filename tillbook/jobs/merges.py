@@ -44,9 +44,8 @@ def restate_monthly_kpis(
     changes = materialize(corrections.latest_changes(log))
     months = materialize(corrections.touched_months(raw, changes))
     before = warehouse.publish("monthly_kpis_as_published", monthly_kpis(clean_lines(spread(raw))))
-    corrected = corrections.apply_changes(spread(raw), changes)
     after = warehouse.publish(
-        "monthly_kpis_restated", corrections.restate_months(before, corrected, months)
+        "monthly_kpis_restated", corrections.restate_months(before, spread(raw), changes, months)
     )
     return as_doubles(corrections.compare_monthly_reports(before, after))
 

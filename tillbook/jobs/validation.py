@@ -22,7 +22,8 @@ from tillbook.sources.exchange import export_csv, read_csv_as_delivered
 from tillbook.sources.files import Location
 from tillbook.sources.layout import publish_transactions
 from tillbook.sources.tables import table_path
-from tillbook.sources.warehouse import Versions, read_version
+from tillbook.sources.versions import current
+from tillbook.sources.warehouse import SCHEMA_FILE, read_version
 
 log = logging.getLogger(__name__)
 
@@ -49,7 +50,8 @@ def count_failures(results: DataFrame) -> int:
 def _read_data_set(location: Location, name: str) -> DataFrame:
     if location.path.rstrip("/").endswith(".parquet"):
         return location.spark.read.parquet(location.path)
-    if version := Versions(location).latest():
+    version = current(location)
+    if version.names(SCHEMA_FILE):
         return read_version(version)
     return read_csv_as_delivered(location.spark, location.path, _CSV_SCHEMAS[name])
 

@@ -16,7 +16,7 @@ from tillbook.functions.columns import derive
 from tillbook.functions.measures import summarize
 from tillbook.functions.money import cents, or_zero
 from tillbook.jobs.running import output_folder
-from tillbook.models.learning import classifier_quality, regression, with_prior
+from tillbook.models.learning import classifier_quality, regression, save_model, with_prior
 from tillbook.plans.cleaning import read_clean_lines
 from tillbook.sources.exchange import export_csv
 from tillbook.sources.scratch import materialize
@@ -93,7 +93,7 @@ def customer_value_model(
     days = materialize(purchase_days(read_clean_lines(spark, data_dir)))
     folder = f"{output_folder(spark, output)}/customer_value_model"
     model = learn_customer_value(days, cutoff)
-    model.write().overwrite().save(f"{folder}/model")
+    save_model(spark, f"{folder}/model", model)
     scored = materialize(predict_customer_value(days, model, cutoff))
     quality = classifier_quality(
         scored,

@@ -1,17 +1,38 @@
-"""What the regression models share."""
+"""What the models share: fitting regressions, judging them and saving what was learned."""
 
 from collections.abc import Sequence
 
+from pyspark.ml import PipelineModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.functions.columns import named
 from tillbook.operators.joins import union_all
+from tillbook.sources.files import Location
+from tillbook.sources.versions import Versions, current
 
 _PRIOR_WEIGHT = 0.01
 
 
+def save_model(
+    spark: SparkSession, folder: str, stages: PipelineModel, **tables: DataFrame
+) -> None:
+    """Replace the model saved in a folder: its fitted stages, and any tables that belong to it."""
+
+    def write(version: Location) -> None:
+        stages.save((version / "stages").path)
+        for name, table in tables.items():
+            table.write.parquet((version / name).path)
+
+    Versions(Location(spark, folder)).add(write)
+
+
+def load_model(spark: SparkSession, folder: str) -> PipelineModel:
+    """The fitted stages that were last saved in a folder."""
+    return PipelineModel.load((current(Location(spark, folder)) / "stages").path)
+
+
 def regression(
     family: str, label: str, weight: str, prediction: str
 ) -> GeneralizedLinearRegression:

@@ -15,13 +15,20 @@ from pyspark.sql import DataFrame, SparkSession
 from tillbook.functions import measures as m
 from tillbook.functions.columns import derive, named
 from tillbook.jobs.running import output_folder, write_each
-from tillbook.models.learning import classifier_quality, regression, with_prior
+from tillbook.models.learning import (
+    classifier_quality,
+    load_model,
+    regression,
+    save_model,
+    with_prior,
+)
 from tillbook.operators.asof import as_of_join
 from tillbook.operators.joins import lookup
 from tillbook.plans.cleaning import read_clean_lines
 from tillbook.sources.exchange import export_csv
+from tillbook.sources.files import Location
 from tillbook.sources.scratch import materialize
-from tillbook.sources.warehouse import Warehouse
+from tillbook.sources.versions import current
 
 CUTOFF = date(2024, 9, 1)
 RETURN_WINDOW = "INTERVAL 30 DAYS"
@@ -118,13 +125,13 @@ class ReturnRisk:
         return scored.selectExpr(*sales.columns, "round(chance, 6) AS return_probability")
 
     def save(self, spark: SparkSession, folder: str) -> None:
-        write_each(self.lifts, Warehouse(spark, folder).publish)
-        self.classifier.write().overwrite().save(f"{folder}/classifier")
+        save_model(spark, folder, self.classifier, **self.lifts)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "ReturnRisk":
-        lifts = Warehouse(spark, folder).tables(*_LIFTS)
-        return cls(lifts, PipelineModel.load(f"{folder}/classifier"))
+        version = current(Location(spark, folder))
+        lifts = {name: spark.read.parquet((version / name).path) for name in _LIFTS}
+        return cls(lifts, load_model(spark, version.path))
 
 
 def return_risk_model(

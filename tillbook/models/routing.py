@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillbook.functions.columns import derive, named
 from tillbook.functions.text import trimmed
 from tillbook.jobs.running import output_folder
+from tillbook.models.learning import save_model
 from tillbook.sources.exchange import export_csv
 from tillbook.sources.scratch import materialize
 from tillbook.sources.tables import read_table
@@ -69,7 +70,7 @@ def ticket_category_model(
     is_past = f"coalesce(created_date < DATE '{cutoff}', false)"
     model = learn_routing(tickets.where(is_past))
     if model is not None:
-        model.write().overwrite().save(f"{folder}/model")
+        save_model(spark, f"{folder}/model", model)
     routed = route_tickets(tickets.where(f"NOT {is_past}"), model)
     routed = materialize(routed.select("ticket_id", "actual_category", "predicted_category"))
     quality = named(

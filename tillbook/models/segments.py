@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tillbook.functions.columns import derive
 from tillbook.functions.money import as_doubles
 from tillbook.jobs.running import output_folder
+from tillbook.models.learning import save_model
 from tillbook.plans.cleaning import read_clean_lines
 from tillbook.plans.customers import purchase_figures
 
@@ -54,5 +55,5 @@ def customer_segments(spark: SparkSession, data_dir: str, output: str | None = N
     model = learn_segments(figures)
     if model is None:
         return derive(figures, segment="0")
-    model.write().overwrite().save(f"{output_folder(spark, output)}/customer_segments/model")
+    save_model(spark, f"{output_folder(spark, output)}/customer_segments/model", model)
     return assign_segments(figures, model)

@@ -5,8 +5,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.functions.columns import derive
-from tillbook.operators.joins import union_all
+from tillbook.functions.columns import derive, quoted
 
 
 def apportion(sizes: dict[str, int], seats: int) -> dict[str, int]:
@@ -41,12 +40,15 @@ def stratified_sample(
     """
     counts = rows.agg(*(F.count_if(F.col(stratum) == name) for name in strata)).first()
     sizes = dict(zip(strata, counts))
-    hashed = derive(rows, _draw=f"xxhash64({seed}, {row_id})")
-    draws = (
-        hashed.where(F.col(stratum) == name)
-        .where(F.col("_draw") <= _hash_cutoff(quota, sizes[name]))
-        .orderBy("_draw", row_id)
-        .limit(quota)
-        for name, quota in apportion(sizes, size).items()
-    )
-    return union_all(*draws).drop("_draw")
+    quotas = apportion(sizes, size)
+    cutoffs = {name: _hash_cutoff(quota, sizes[name]) for name, quota in quotas.items()}
+
+    def of_stratum(numbers: dict[str, int]) -> str:
+        cases = " ".join(f"WHEN {quoted(name)} THEN {number}L" for name, number in numbers.items())
+        return f"CASE {stratum} {cases} END"
+
+    draw = f"xxhash64({seed}, {row_id})"
+    place = f"row_number() OVER (PARTITION BY {stratum} ORDER BY {draw}, {row_id})"
+    # The first condition is implied, but can be checked before a row's stratum is worked out.
+    near = rows.where(f"{draw} <= {max(cutoffs.values())}L AND {draw} <= {of_stratum(cutoffs)}")
+    return derive(near, _place=place).where(f"_place <= {of_stratum(quotas)}").drop("_place")

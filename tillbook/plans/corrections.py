@@ -48,9 +48,12 @@ def touched_months(raw: DataFrame, changes: DataFrame) -> DataFrame:
     return clean_lines(union_all(old_lines, _new_lines(changes))).select(MONTH).distinct()
 
 
-def restate_months(report: DataFrame, corrected_raw: DataFrame, months: DataFrame) -> DataFrame:
-    """The monthly report with the given months recomputed; one left without lines disappears."""
-    lines = lookup(clean_lines(corrected_raw), months, [MONTH], "semi")
+def restate_months(
+    report: DataFrame, raw: DataFrame, changes: DataFrame, months: DataFrame
+) -> DataFrame:
+    """The monthly report with the ``touched_months`` recomputed; an emptied one disappears."""
+    in_months = lookup(clean_lines(raw), months, [MONTH], "semi")
+    lines = union_all(in_months.join(changes, "src_pos", "anti"), clean_lines(_new_lines(changes)))
     recomputed = monthly_kpis(lines).to(report.schema)
     return union_all(null_safe_join(report, months, [MONTH], "anti"), recomputed)
 

@@ -119,14 +119,25 @@ def choose_checks(tables: Mapping[str, DataFrame], sampled: Collection[str] = ()
     return [*presence, schema, *fitted, *skipped]
 
 
+def _pass_of(check: Check) -> str:
+    """Which checks share a scan.
+
+    Distinct counts in one aggregate multiply its rows, so plain sums are kept apart from them,
+    and a rule on a unique key, which shuffles an entry per row, reads just its own column.
+    """
+    if "DISTINCT" not in check.actual:
+        return "sums"
+    return check.name if check.is_rule else "distinct counts"
+
+
 def _actual_figures(
     spark: SparkSession, tables: Mapping[str, DataFrame], checks: Sequence[Check]
 ) -> DataFrame:
-    """Distinct counts multiply the rows they read, so they get a pass apart from plain sums."""
+    """The figure of every check that is not skipped, as ``(metric, value)``."""
     passes = defaultdict(dict)
     for check in checks:
         if check.actual is not None:
-            passes[check.data_set, "DISTINCT" in check.actual][check.name] = check.actual
+            passes[check.data_set, _pass_of(check)][check.name] = check.actual
     figures = []
     for (data_set, _), measures in passes.items():
         if data_set is None:

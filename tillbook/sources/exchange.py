@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.schemas import Schema, ddl
 from tillbook.sources.files import Location
+from tillbook.sources.versions import Versions, current
 
 _DIALECT = {
     "header": True,
@@ -22,32 +23,27 @@ _RECORDS_PER_FILE = 1_000_000
 
 
 def read_csv(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
-    """Read a CSV file or folder. A header or value that does not fit the schema fails the read."""
+    """Read a CSV file, folder or export. A header or value that does not fit fails the read."""
     # Spark's default null marker, the empty text, would also match "". No field equals this one.
     no_marker = uuid4().hex
-    reader = spark.read.schema(ddl(schema)).options(**_DIALECT)
-    return reader.csv(
-        str(path), multiLine=True, nullValue=no_marker, enforceSchema=False, mode="FAILFAST"
-    )
+    reader = spark.read.schema(ddl(schema)).options(**_DIALECT, multiLine=True, nullValue=no_marker)
+    return reader.csv(current(Location(spark, path)).path, enforceSchema=False, mode="FAILFAST")
 
 
 def read_csv_as_delivered(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
     """Read whichever columns the header names, with the schema's types where it has them."""
-    header = spark.read.options(**_DIALECT).csv(str(path)).columns
+    header = spark.read.options(**_DIALECT).csv(current(Location(spark, path)).path).columns
     return read_csv(spark, path, {name: schema.get(name, "string") for name in header})
 
 
 def export_csv(frame: DataFrame, output: str, name: str) -> DataFrame:
-    """Write the frame to folder ``name`` of ``output``, and return a frame that reads it back.
-
-    An earlier export of that name is replaced. A folder holding anything else is refused.
-    """
+    """Replace the export ``name`` of an output location; returns a frame that reads it back."""
     spark = frame.sparkSession
-    folder = Location(spark, output) / name
-    if not all(entry.startswith(("part-", "_SUCCESS", "_temporary")) for entry in folder.names()):
-        raise FileExistsError(f"{folder.path} holds files that are not an earlier export.")
-    writer = frame.write.options(**_DIALECT, maxRecordsPerFile=_RECORDS_PER_FILE)
-    writer.option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss.SSSSSS").csv(
-        folder.path, mode="overwrite", lineSep="\n"
+    writer = frame.write.options(
+        **_DIALECT,
+        lineSep="\n",
+        timestampNTZFormat="yyyy-MM-dd HH:mm:ss.SSSSSS",
+        maxRecordsPerFile=_RECORDS_PER_FILE,
     )
-    return read_csv(spark, folder.path, dict(frame.dtypes))
+    version = Versions(Location(spark, output) / name).add(lambda to: writer.csv(to.path, "append"))
+    return read_csv(spark, version.path, dict(frame.dtypes))

@@ -29,11 +29,13 @@ class Location:
         modified = self._fs.getFileStatus(self._path).getModificationTime()
         return f"{self.uri} {content.getFileCount()} {content.getLength()} {modified}"
 
-    def names(self) -> list[str]:
-        """The sorted names in this folder; none if it does not exist."""
+    def names(self, pattern: str = "*") -> list[str]:
+        """The sorted names in this folder that match a glob pattern; none if it does not exist."""
         if not self.exists():
             return []
-        return sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._path))
+        matching = self.spark._jvm.org.apache.hadoop.fs.GlobFilter(pattern)
+        entries = self._fs.listStatus(self._path, matching)
+        return sorted(entry.getPath().getName() for entry in entries)
 
     def read_text(self) -> str:
         stream = self._fs.open(self._path)

@@ -1,62 +1,42 @@
 """Published Parquet tables that are replaced as a whole or not at all."""
 
 import json
-import re
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tillbook.errors import InputError
 from tillbook.sources.files import Location, OwnFolder
+from tillbook.sources.versions import Versions
 
-_SCHEMA_FILE = "_schema.json"
+SCHEMA_FILE = "_schema.json"
 
 
-class Versions:
-    """A folder of numbered Parquet writes. A write counts once its schema file follows it."""
+def write_version(
+    versions: Versions, frame: DataFrame, partition_by: Sequence[str] = (), **options: str
+) -> OwnFolder:
+    """Add the frame as a Parquet version, with its schema, which an empty table would lose."""
 
-    def __init__(self, folder: Location, prefix: str = "v"):
-        self.folder = folder
-        self.prefix = prefix
+    def write(version: Location) -> None:
+        frame.write.options(**options).parquet(version.path, "append", list(partition_by))
+        (version / SCHEMA_FILE).create(frame.schema.json())
 
-    def _name(self, number: int) -> str:
-        return f"{self.prefix}{number:06d}"
-
-    def _numbers(self) -> list[int]:
-        matches = (re.fullmatch(rf"{self.prefix}(\d+)", name) for name in self.folder.names())
-        return sorted(int(match[1]) for match in matches if match)
-
-    def finished(self) -> Iterator[Location]:
-        """The finished writes, the newest first."""
-        started = (self.folder / self._name(number) for number in reversed(self._numbers()))
-        return (version for version in started if (version / _SCHEMA_FILE).exists())
-
-    def latest(self) -> Location | None:
-        return next(self.finished(), None)
-
-    def add(self, frame: DataFrame, partition_by: Sequence[str] = (), **options: str) -> OwnFolder:
-        """Write the frame under a new number, next to whatever a stopped run left."""
-        version = self.folder.new_folder(self._name(max(self._numbers(), default=0) + 1))
-        writer = frame.write.mode("append").options(**options)
-        writer.parquet(version.path, partitionBy=list(partition_by))
-        (version / _SCHEMA_FILE).create(frame.schema.json())
-        return version
+    return versions.add(write)
 
 
 def read_version(version: Location) -> DataFrame:
-    """The rows of a finished write, with their columns in the order in which they were given."""
-    schema = StructType.fromJson(json.loads((version / _SCHEMA_FILE).read_text()))
+    """The rows of a Parquet version, with their columns in the order in which they were given."""
+    schema = StructType.fromJson(json.loads((version / SCHEMA_FILE).read_text()))
     return version.spark.read.schema(schema).parquet(version.path).select(*schema.names)
 
 
 class Warehouse:
     """The published tables under one folder, each also queryable by name in SQL.
 
-    Publishing writes a new version, so the earlier one stays readable meanwhile, and for good if
-    the run stops. With a ``database``, names go into the catalog as external tables; without
-    one, they are views of the session. Versions left by earlier runs are never removed.
+    With a ``database``, names go into the catalog as external tables; without one, they are
+    views of the session. Versions left by earlier runs are never removed.
     """
 
     def __init__(self, spark: SparkSession, root: str, database: str | None = None):
@@ -88,7 +68,7 @@ class Warehouse:
     ) -> DataFrame:
         """Replace the table, which the frame itself may read, and return it as stored."""
         written = self._written[name]
-        written.append(Versions(self.root / name).add(frame, partition_by, **options))
+        written.append(write_version(Versions(self.root / name), frame, partition_by, **options))
         # A stream publishes with every batch. Keep its previous version for queries under way.
         if len(written) > 2:
             written.pop(0).remove()
