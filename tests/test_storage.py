@@ -1,7 +1,7 @@
 """CSV exchange, published tables, scratch space and the checks on inputs."""
 
 import itertools
-from datetime import datetime
+from datetime import date, datetime
 from decimal import Decimal
 from unittest.mock import Mock
 
@@ -12,6 +12,7 @@ from tillbook import schemas
 from tillbook.errors import InputError
 from tillbook.jobs.cleaning import partitioned_layout
 from tillbook.sources.exchange import export_csv, read_csv, read_csv_as_delivered
+from tillbook.sources.layout import dated_between
 from tillbook.sources.scratch import materialize, scratch_folder
 from tillbook.sources.tables import read_tables
 from tillbook.sources.warehouse import Warehouse
@@ -104,6 +105,11 @@ def test_a_month_of_the_catalog_table_is_read_from_its_own_folder(spark, odd_dir
     assert "PartitionFilters: [isnotnull(invoice_year_month" in plan
     assert "EqualTo(stock_code,SHIP)" in plan
 
+    stored = spark.table("shop.transactions")
+    days = dated_between(stored, date(2024, 4, 20), date(2024, 5, 10))
+    assert "PartitionFilters: [isnotnull(invoice_year_month" in executed_plan(days)
+    assert_same_rows(days, stored.where("date(invoice_date) BETWEEN '2024-04-20' AND '2024-05-10'"))
+
 
 def test_intermediate_results_go_to_the_shared_folder(spark):
     files = materialize(spark.range(1)).inputFiles()

@@ -14,9 +14,10 @@ from tillbook import schemas
 from tillbook.functions.columns import derive, named, quoted
 from tillbook.functions.periods import quarter_label
 from tillbook.jobs.running import output_folder
-from tillbook.operators.joins import union_all
-from tillbook.plans.cleaning import classify, clean_lines, flag_duplicates, standardize
+from tillbook.operators.joins import lookup, union_all
+from tillbook.plans.cleaning import clean_lines
 from tillbook.sources.files import Location
+from tillbook.sources.scratch import materialize
 from tillbook.sources.tables import read_table, require_columns, spread
 from tillbook.sources.versions import Versions
 from tillbook.sources.warehouse import write_version
@@ -24,7 +25,6 @@ from tillbook.sources.warehouse import write_version
 log = logging.getLogger(__name__)
 
 _MONTH = "invoice_year_month"
-_STANDARDIZED = ("src_pos", *schemas.LINE_FIELDS, "has_customer_id")
 _STORED = {
     "src_pos": "bigint",
     **{name: kind for name, kind in schemas.TRANSACTIONS.items() if name != "raw_row_id"},
@@ -65,18 +65,20 @@ class LoadedLines:
         Copies share their invoice date, so only those months and the undated lines can hold one.
         """
         nearby = self.read().where(F.col(_MONTH).isin(months) | F.col(_MONTH).isNull())
-        together = union_all(
-            nearby.selectExpr(*_STANDARDIZED, "loaded_in", "is_duplicate_row AS was_flagged"),
-            standardize(raw).selectExpr(*_STANDARDIZED, f"{quoted(batch)} AS loaded_in"),
+        new = derive(clean_lines(raw), loaded_in=quoted(batch), is_replacement="false")
+        fields = schemas.LINE_FIELDS
+        sizes = union_all(nearby, new).groupBy(*fields).count()
+        repeated = materialize(sizes.where("count > 1").selectExpr(*fields, "true AS has_copy"))
+        unflagged = derive(nearby.where("NOT is_duplicate_row"), is_replacement="true")
+        changed = union_all(
+            lookup(new, repeated, fields), lookup(unflagged, repeated, fields, "inner")
         )
-        changed = flag_duplicates(together).where("NOT is_duplicate_row <=> was_flagged")
         rows = derive(
-            classify(changed),
-            flagged_in=f"if(is_duplicate_row, greatest(loaded_in, {quoted(batch)}), NULL)",
-            is_replacement="was_flagged IS NOT NULL",
+            changed,
+            is_duplicate_row="has_copy IS NOT NULL",
+            flagged_in=f"if(has_copy, greatest(loaded_in, {quoted(batch)}), NULL)",
         )
-        by_date = rows.select(*_STORED).repartitionByRange("invoice_date", "src_pos")
-        write_version(self._loads, by_date, [_MONTH])
+        write_version(self._loads, rows.select(*_STORED), [_MONTH])
 
 
 def _quarters(raw: DataFrame) -> list[Row]:
@@ -96,12 +98,13 @@ def load_new_lines(raw: DataFrame, table: LoadedLines) -> list[str]:
 
     A complete batch is skipped, and one that has grown since is topped up.
     """
-    loaded, names = table.batch_sizes(), []
-    for batch in _quarters(raw):
+    batches, loaded, names = _quarters(spread(raw)), table.batch_sizes(), []
+    all_lines = sum(batch.size for batch in batches)
+    for batch in batches:
         if loaded.get(batch.name) == batch.size:
             continue
         span = f"TIMESTAMP_NTZ '{batch.first}' AND TIMESTAMP_NTZ '{batch.last}'"
-        lines = raw.where(f"received_at BETWEEN {span}")
+        lines = spread(raw.where(f"received_at BETWEEN {span}"), share=batch.size / all_lines)
         if batch.name in loaded:
             present = table.read().where(f"loaded_in = {quoted(batch.name)}")
             lines = lines.join(present, "src_pos", "anti")
@@ -117,7 +120,7 @@ def incremental_load(spark: SparkSession, data_dir: str, output: str | None = No
         read_table(spark, data_dir, "invoice_lines"), ["received_at"], "invoice_lines"
     )
     table = LoadedLines(spark, output_folder(spark, output))
-    load_new_lines(spread(raw), table)
+    load_new_lines(raw, table)
     return table.read().select(
         *("src_pos", "transaction_status", _MONTH, "completed_sales_amount", "cancelled_amount"),
         *("is_duplicate_row", "loaded_in", "flagged_in"),

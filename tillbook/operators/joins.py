@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.columns import derive
+from tillbook.sources.scratch import materialize
 
 # The share of rows on which hot keys are looked for. It affects balance, never the result.
 _SKEW_SAMPLE = 0.01
@@ -55,9 +56,13 @@ def lookup(
     are repeated per slice. ``skewed_like`` is a cheaper frame in which to look for those keys.
     """
     witness = rows if skewed_like is None else skewed_like
+    if _fits_broadcast(table) or _fits_broadcast(witness):
+        return null_safe_join(rows, table, keys, how)
+
+    # The planner takes an aggregate to be as large as its input. Writing it shows its true size.
+    table = materialize(table)
     key_hash = f"xxhash64({', '.join(keys)})"
-    is_small = _fits_broadcast(table) or _fits_broadcast(witness)
-    hot = {} if is_small else _hot_keys(witness, key_hash)
+    hot = {} if _fits_broadcast(table) else _hot_keys(witness, key_hash)
     if not hot:
         return null_safe_join(rows, table, keys, how)
 

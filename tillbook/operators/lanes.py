@@ -25,6 +25,11 @@ def _lane_of(block: str) -> str:
     return f"pmod(xxhash64({block}), {LANES})"
 
 
+def lane_of_position(position: str) -> str:
+    """A salt that keeps neighbouring rows together and splits a key that occurs all over."""
+    return _lane_of(_block_of(position))
+
+
 def _block_starts(rows: DataFrame) -> DataFrame:
     """Per block, the number of rows in all earlier blocks, as ``_step``.
 

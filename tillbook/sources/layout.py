@@ -1,5 +1,7 @@
 """How transactions are stored so that lookups read little. This takes the place of indexes."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 
 from tillbook.sources.warehouse import Warehouse
@@ -24,3 +26,10 @@ def publish_transactions(transactions: DataFrame, warehouse: Warehouse) -> DataF
     by_date = transactions.repartitionByRange("invoice_date", "raw_row_id")
     arranged = by_date.sortWithinPartitions(*_SORT_ORDER)
     return warehouse.publish("transactions", arranged, [_MONTH], **_BLOOM_FILTERS)
+
+
+def dated_between(stored: DataFrame, first_day: date, last_day: date) -> DataFrame:
+    """The stored transactions of a range of days. Only the folders of its months are opened."""
+    months = f"'{first_day.isoformat()[:7]}' AND '{last_day.isoformat()[:7]}'"
+    times = f"TIMESTAMP_NTZ '{first_day} 00:00:00' AND TIMESTAMP_NTZ '{last_day} 23:59:59.999999'"
+    return stored.where(f"{_MONTH} BETWEEN {months} AND invoice_date BETWEEN {times}")

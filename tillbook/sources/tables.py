@@ -63,10 +63,10 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_tables(spark, data_dir, name)[0]
 
 
-def leaves_cores_idle(stored: DataFrame) -> bool:
-    """Whether a stored table is so small that scanning it would use under half of the cores."""
+def leaves_cores_idle(stored: DataFrame, share: float = 1) -> bool:
+    """Whether scanning a stored table, or that share of it, would use under half of the cores."""
     cores = stored.sparkSession.sparkContext.defaultParallelism
-    return 2 * estimated_bytes(stored) < cores * _SMALLEST_SPLIT_BYTES
+    return 2 * share * estimated_bytes(stored) < cores * _SMALLEST_SPLIT_BYTES
 
 
 def deal_out(raw: DataFrame) -> DataFrame:
@@ -75,6 +75,6 @@ def deal_out(raw: DataFrame) -> DataFrame:
     return raw.repartition(cores, F.expr("shiftright(src_pos, 8)"))
 
 
-def spread(raw: DataFrame) -> DataFrame:
+def spread(raw: DataFrame, share: float = 1) -> DataFrame:
     """Let all cores parse a small table of raw lines. A large one is left unshuffled."""
-    return deal_out(raw) if leaves_cores_idle(raw) else raw
+    return deal_out(raw) if leaves_cores_idle(raw, share) else raw

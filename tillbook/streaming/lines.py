@@ -4,16 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillbook import schemas
 from tillbook.functions.columns import named
-from tillbook.jobs.running import open_warehouse, output_folder
 from tillbook.plans.cleaning import clean_lines, standardize
-from tillbook.streaming.running import (
-    LARGE_STATE,
-    Pace,
-    final_table,
-    read_line_stream,
-    run_streams,
-    upserting,
-)
+from tillbook.streaming.running import Pace, StreamJob
 
 # The row id and the duplicate flag depend on other lines, so an appended row cannot have them.
 _OWN_COLUMNS = [
@@ -37,11 +29,11 @@ def stream_clean_lines(
     spark: SparkSession, data_dir: str, output: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
     """Clean lines as they arrive and append each exactly once to a table divided by month."""
-    cleaned = clean_lines(read_line_stream(spark, data_dir, pace)).select("src_pos", *_OWN_COLUMNS)
-    output = output_folder(spark, output)
-    path = f"{output}/streamed_lines"
+    job = StreamJob(spark, data_dir, output, pace)
+    cleaned = clean_lines(job.raw).select("src_pos", *_OWN_COLUMNS)
+    path = f"{job.output}/streamed_lines"
     writer = cleaned.writeStream.format("parquet").partitionBy("invoice_year_month")
-    run_streams(spark, {"streamed_lines": writer.option("path", path)}, output, pace)
+    job.run({"streamed_lines": writer.option("path", path)})
     return spark.read.schema(cleaned.schema).parquet(path).select(*cleaned.columns)
 
 
@@ -53,12 +45,10 @@ def stream_duplicate_groups(
     pace: Pace = Pace(),
 ) -> DataFrame:
     """Detect copies of lines as they arrive, even weeks apart, and keep a table of their groups."""
-    groups = duplicate_groups(read_line_stream(spark, data_dir, pace))
-    output = output_folder(spark, output)
-    warehouse, name = open_warehouse(spark, output, database), "live_duplicate_groups"
-    writer = upserting(groups, warehouse, name, schemas.LINE_FIELDS)
-    run_streams(spark, {name: writer}, output, pace, LARGE_STATE)
-    return final_table(warehouse, name, groups).select(
+    job, name = StreamJob(spark, data_dir, output, pace, database), "live_duplicate_groups"
+    groups = duplicate_groups(job.raw)
+    job.run({name: job.upserting(name, groups, schemas.LINE_FIELDS)})
+    return job.final_table(name, groups).select(
         *("first_src_pos", "last_src_pos", "invoice_no", "stock_code", "copies"),
         *("first_received_at", "last_received_at"),
     )

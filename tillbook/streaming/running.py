@@ -1,6 +1,6 @@
 """The source, pacing and table sink that the streaming jobs share."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 
@@ -8,14 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from tillbook import schemas
+from tillbook.jobs.running import open_warehouse, output_folder
 from tillbook.operators.joins import null_safe_join, union_all
 from tillbook.sources.tables import deal_out, leaves_cores_idle, require_paths, table_path
-from tillbook.sources.warehouse import Warehouse
 
 _STATE_STORE = "spark.sql.streaming.stateStore"
 
-# For state that grows with the data: keep it off the heap and checkpoint only its changes.
-LARGE_STATE = {
+# State grows with the data: keep it off the heap and checkpoint only its changes.
+_STATE_SETTINGS = {
     f"{_STATE_STORE}.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -34,21 +34,9 @@ class Pace:
     interval: str | None = None
 
 
-def read_line_stream(spark: SparkSession, data_dir: str, pace: Pace) -> DataFrame:
-    """The raw ``invoice_lines`` table as a stream of the files that are added to it."""
-    path, schema = table_path(data_dir, "invoice_lines"), schemas.ddl(schemas.INVOICE_LINES)
-    require_paths(spark, {"invoice_lines": path})
-    reader = spark.readStream.schema(schema)
-    if pace.files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", pace.files_per_batch)
-    # A stream wants a folder or a pattern; as a pattern, the table may also be a single file.
-    stream = reader.parquet(f"{path.removesuffix('parquet')}{{parquet}}")
-    backlog = spark.read.schema(schema).parquet(path)
-    return deal_out(stream) if leaves_cores_idle(backlog) else stream
-
-
 @contextmanager
-def _default_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+def _where_unset(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Apply the settings that the session leaves open. A stream keeps those it starts with."""
     unset = [key for key in settings if spark.conf.get(key, None) is None]
     for key in unset:
         spark.conf.set(key, settings[key])
@@ -59,58 +47,77 @@ def _default_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator
             spark.conf.unset(key)
 
 
-def run_streams(
-    spark: SparkSession,
-    writers: dict[str, DataStreamWriter],
-    output: str,
-    pace: Pace,
-    settings: dict[str, str] | None = None,
-) -> None:
-    """Run the streams side by side until all end or one fails. ``settings`` apply where unset."""
-    trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
-    with ExitStack() as running:
-        queries = []
-        with _default_settings(spark, settings or {}):
-            for name, writer in writers.items():
-                progress = f"{output}/progress/{name}"
-                queries.append(writer.trigger(**trigger).start(checkpointLocation=progress))
-                running.callback(queries[-1].stop)
-        while queries:
-            queries = [query for query in queries if not query.awaitTermination(1)]
-
-
-@contextmanager
-def computed_once(batch: DataFrame) -> Iterator[DataFrame]:
-    """Hold a micro-batch, since each further read would run its stateful operators again."""
-    try:
-        batch.persist().count()
-        yield batch
-    finally:
-        batch.unpersist()
-
-
-def upsert(warehouse: Warehouse, name: str, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Insert or replace rows by key and return the table. Repeating it changes nothing."""
-    if name not in warehouse:
-        return warehouse.publish(name, changes)
-    unchanged = null_safe_join(warehouse.table(name), changes.select(*keys), keys, "anti")
-    return warehouse.publish(name, union_all(unchanged, changes).hint("rebalance"))
-
-
-def upserting(
-    totals: DataFrame, warehouse: Warehouse, name: str, keys: Sequence[str]
-) -> DataStreamWriter:
-    """A writer that keeps a published table equal to a streaming aggregate."""
+def on_change(totals: DataFrame, apply: Callable[[DataFrame], object]) -> DataStreamWriter:
+    """A writer that hands each batch's changed rows of a streaming aggregate to ``apply``."""
 
-    def write(batch: DataFrame, _batch_id: int) -> None:
-        with computed_once(batch) as changes:
-            upsert(warehouse, name, changes, keys)
+    def write(changes: DataFrame, _batch_id: int) -> None:
+        # Held, because each further read would run the stateful operators again.
+        try:
+            changes.persist().count()
+            apply(changes)
+        finally:
+            changes.unpersist()
 
     return totals.writeStream.outputMode("update").foreachBatch(write)
 
 
-def final_table(warehouse: Warehouse, name: str, like: DataFrame) -> DataFrame:
-    """The stream's table, which is published empty if no batch has run yet."""
-    if name in warehouse:
-        return warehouse.register(name)
-    return warehouse.publish(name, warehouse.spark.createDataFrame([], like.schema))
+class StreamJob:
+    """One start of a streaming job. ``raw`` streams the files added to ``invoice_lines``."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        data_dir: str,
+        output: str | None,
+        pace: Pace,
+        database: str | None = None,
+    ):
+        path, schema = table_path(data_dir, "invoice_lines"), schemas.ddl(schemas.INVOICE_LINES)
+        require_paths(spark, {"invoice_lines": path})
+        self.spark, self.pace = spark, pace
+        self.output = output_folder(spark, output)
+        self.warehouse = open_warehouse(spark, self.output, database)
+        self._settings = dict(_STATE_SETTINGS)
+
+        reader = spark.readStream.schema(schema)
+        if pace.files_per_batch:
+            reader = reader.option("maxFilesPerTrigger", pace.files_per_batch)
+        # A stream wants a folder or a pattern; as a pattern, the table may also be a single file.
+        self.raw = reader.parquet(f"{path.removesuffix('parquet')}{{parquet}}")
+        if leaves_cores_idle(spark.read.schema(schema).parquet(path)):
+            self.raw = deal_out(self.raw)
+            if not output:
+                # The number of state stores is fixed for life, so only a trial run may go small.
+                cores = spark.sparkContext.defaultParallelism
+                self._settings["spark.sql.shuffle.partitions"] = str(cores)
+
+    def run(self, writers: dict[str, DataStreamWriter]) -> None:
+        """Run the named streams side by side until all have ended or one fails."""
+        interval = self.pace.interval
+        trigger = {"processingTime": interval} if interval else {"availableNow": True}
+        with ExitStack() as running:
+            queries = []
+            with _where_unset(self.spark, self._settings):
+                for name, writer in writers.items():
+                    progress = f"{self.output}/progress/{name}"
+                    queries.append(writer.trigger(**trigger).start(checkpointLocation=progress))
+                    running.callback(queries[-1].stop)
+            while queries:
+                queries = [query for query in queries if not query.awaitTermination(1)]
+
+    def upsert(self, name: str, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Insert or replace rows by key and return the table. Repeating it changes nothing."""
+        if name not in self.warehouse:
+            return self.warehouse.publish(name, changes)
+        unchanged = null_safe_join(self.warehouse.table(name), changes.select(*keys), keys, "anti")
+        return self.warehouse.publish(name, union_all(unchanged, changes).hint("rebalance"))
+
+    def upserting(self, name: str, totals: DataFrame, keys: Sequence[str]) -> DataStreamWriter:
+        """A writer that keeps a published table equal to a streaming aggregate."""
+        return on_change(totals, lambda changes: self.upsert(name, changes, keys))
+
+    def final_table(self, name: str, like: DataFrame) -> DataFrame:
+        """A table of the job, which is published empty if no batch has run yet."""
+        if name in self.warehouse:
+            return self.warehouse.register(name)
+        return self.warehouse.publish(name, self.spark.createDataFrame([], like.schema))

@@ -7,22 +7,12 @@ from tillbook.functions import measures as m
 from tillbook.functions.columns import derive
 from tillbook.functions.measures import lines_where, summarize
 from tillbook.functions.money import as_doubles, cents, or_zero
-from tillbook.jobs.running import open_warehouse, output_folder
 from tillbook.operators.joins import union_all
-from tillbook.operators.lanes import BLOCK_BITS
+from tillbook.operators.lanes import lane_of_position
 from tillbook.plans.cleaning import clean_lines
 from tillbook.plans.kpis import monthly_kpis
 from tillbook.plans.masters import customer_country_totals, customers_from_totals
-from tillbook.streaming.running import (
-    LARGE_STATE,
-    Pace,
-    computed_once,
-    final_table,
-    read_line_stream,
-    run_streams,
-    upsert,
-    upserting,
-)
+from tillbook.streaming.running import Pace, StreamJob, on_change
 
 _MONTH = "invoice_year_month"
 
@@ -31,12 +21,12 @@ def running_monthly_kpis(lines: DataFrame) -> DataFrame:
     """The monthly KPIs in a form that a stream can keep, which rules out distinct counts.
 
     Each invoice instead adds one marker row per month, when it is first seen. Markers are thinned
-    per block of source positions first, so that a huge invoice does not flood one task.
+    per lane of source positions first, so that a huge invoice does not flood one task.
     """
     invoice = [_MONTH, "invoice_no"]
     first_seen = (
         lines.where(f"{m.IS_COMPLETED} AND invoice_no IS NOT NULL")
-        .selectExpr(*invoice, f"shiftright(src_pos, {BLOCK_BITS}) AS block")
+        .selectExpr(*invoice, f"{lane_of_position('src_pos')} AS lane")
         .dropDuplicates()
         .select(*invoice)
         .dropDuplicates()
@@ -77,13 +67,10 @@ def stream_monthly_kpis(
     pace: Pace = Pace(),
 ) -> DataFrame:
     """Keep the monthly KPI table current while lines stream in, late ones for past months too."""
-    lines = clean_lines(read_line_stream(spark, data_dir, pace))
-    months = as_doubles(running_monthly_kpis(lines))
-    output = output_folder(spark, output)
-    warehouse, name = open_warehouse(spark, output, database), "live_monthly_kpis"
-    writer = upserting(months, warehouse, name, [_MONTH])
-    run_streams(spark, {name: writer}, output, pace, LARGE_STATE)
-    return final_table(warehouse, name, months).orderBy(_MONTH)
+    job, name = StreamJob(spark, data_dir, output, pace, database), "live_monthly_kpis"
+    months = as_doubles(running_monthly_kpis(clean_lines(job.raw)))
+    job.run({name: job.upserting(name, months, [_MONTH])})
+    return job.final_table(name, months).orderBy(_MONTH)
 
 
 def stream_hourly_monitor(
@@ -94,17 +81,15 @@ def stream_hourly_monitor(
     pace: Pace = Pace(),
 ) -> DataFrame:
     """Keep sales and quality problems per trading hour current, and set undated lines aside."""
-    raw = read_line_stream(spark, data_dir, pace)
-    hours = as_doubles(hourly_totals(clean_lines(raw)))
-    output = output_folder(spark, output)
-    warehouse, name = open_warehouse(spark, output, database), "live_hourly_totals"
-    set_aside = undated_lines(raw).writeStream.format("parquet")
+    job, name = StreamJob(spark, data_dir, output, pace, database), "live_hourly_totals"
+    hours = as_doubles(hourly_totals(clean_lines(job.raw)))
+    set_aside = undated_lines(job.raw).writeStream.format("parquet")
     writers = {
-        name: upserting(hours, warehouse, name, ["hour_start"]),
-        "undated_lines": set_aside.option("path", f"{output}/undated_lines"),
+        name: job.upserting(name, hours, ["hour_start"]),
+        "undated_lines": set_aside.option("path", f"{job.output}/undated_lines"),
     }
-    run_streams(spark, writers, output, pace)
-    return final_table(warehouse, name, hours)
+    job.run(writers)
+    return job.final_table(name, hours)
 
 
 def stream_customer_master(
@@ -119,16 +104,13 @@ def stream_customer_master(
     The usual country can change with any line, so exact totals are kept per customer and
     country, and each batch rebuilds the customers it touched from them.
     """
-    totals = customer_country_totals(clean_lines(read_line_stream(spark, data_dir, pace)))
-    output = output_folder(spark, output)
-    warehouse, name, key = open_warehouse(spark, output, database), "live_customers", "customer_id"
-
-    def write(batch: DataFrame, _batch_id: int) -> None:
-        with computed_once(batch) as changes:
-            stored = upsert(warehouse, "live_customer_countries", changes, [key, "country"])
-            touched = stored.join(changes, key, "semi")
-            upsert(warehouse, name, as_doubles(customers_from_totals(touched)), [key])
-
-    writer = totals.writeStream.outputMode("update").foreachBatch(write)
-    run_streams(spark, {name: writer}, output, pace, LARGE_STATE)
-    return final_table(warehouse, name, as_doubles(customers_from_totals(totals)))
+    job, name = StreamJob(spark, data_dir, output, pace, database), "live_customers"
+    totals, key = customer_country_totals(clean_lines(job.raw)), "customer_id"
+
+    def update_customers(changes: DataFrame) -> None:
+        stored = job.upsert("live_customer_countries", changes, [key, "country"])
+        touched = stored.join(changes, key, "semi")
+        job.upsert(name, as_doubles(customers_from_totals(touched)), [key])
+
+    job.run({name: on_change(totals, update_customers)})
+    return job.final_table(name, as_doubles(customers_from_totals(totals)))
