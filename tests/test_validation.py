@@ -107,7 +107,9 @@ def test_an_absent_input_stops_the_suite_after_the_presence_checks(spark, sound,
 
 
 def test_exported_tables_pass_and_are_preferred_to_a_sample(spark, sound, folder, tmp_path):
-    locations = [f"--{name.replace('_', '-')}={folder / name}" for name in DATA_SETS]
+    sound["customers"].write.parquet(str(tmp_path / "as_parquet"))
+    paths = {name: folder / name for name in DATA_SETS} | {"customers": tmp_path / "as_parquet"}
+    locations = [f"--{name.replace('_', '-')}={path}" for name, path in paths.items()]
     sample = f"--transactions-sample={folder / 'products'}"
     assert cli.main(["validate", f"--output={tmp_path}", *locations, sample]) == 0
     assert [tuple(row.values()) for row in exported(tmp_path, "validation_summary")] == [

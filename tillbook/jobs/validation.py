@@ -48,11 +48,11 @@ def count_failures(results: DataFrame) -> int:
 
 
 def _read_data_set(location: Location, name: str) -> DataFrame:
-    if location.path.rstrip("/").endswith(".parquet"):
-        return location.spark.read.parquet(location.path)
     version = current(location)
     if version.names(SCHEMA_FILE):
         return read_version(version)
+    if location.path.rstrip("/").endswith(".parquet") or location.names("*.parquet"):
+        return location.spark.read.parquet(location.path)
     return read_csv_as_delivered(location.spark, location.path, _CSV_SCHEMAS[name])
 
 
