@@ -5,6 +5,7 @@ from datetime import date, datetime
 from decimal import Decimal
 from unittest.mock import Mock
 
+import duckdb
 import pytest
 
 from tests.helpers import assert_same_rows, executed_plan, exported, frame, tuples
@@ -12,7 +13,7 @@ from tillbook import schemas
 from tillbook.errors import InputError
 from tillbook.jobs.cleaning import partitioned_layout
 from tillbook.sources.exchange import export_csv, read_csv, read_csv_as_delivered
-from tillbook.sources.layout import dated_between
+from tillbook.sources.layout import dated_between, publish_transactions
 from tillbook.sources.scratch import materialize, scratch_folder
 from tillbook.sources.tables import read_tables
 from tillbook.sources.warehouse import Warehouse
@@ -111,6 +112,24 @@ def test_a_month_of_the_catalog_table_is_read_from_its_own_folder(spark, odd_dir
     assert_same_rows(days, stored.where("date(invoice_date) BETWEEN '2024-04-20' AND '2024-05-10'"))
 
 
+def test_keys_too_many_for_a_dictionary_get_a_bloom_filter(unaided, tmp_path):
+    transactions = unaided.range(20_000).selectExpr(
+        "id AS raw_row_id",
+        "TIMESTAMP_NTZ '2024-03-07 09:05:00' AS invoice_date",
+        "'2024-03' AS invoice_year_month",
+        "'Completed' AS transaction_status",
+        "'Ilvane' AS country",
+        *(f"string(id) AS {key}" for key in ("invoice_no", "stock_code", "customer_id")),
+    )
+    files = publish_transactions(transactions, Warehouse(unaided, tmp_path)).inputFiles()
+    assert len(files) > 1, "one heavy moment must still be written by several tasks"
+    filtered = duckdb.sql(
+        f"SELECT DISTINCT path_in_schema FROM parquet_metadata('{tmp_path}/**/*.parquet') "
+        "WHERE bloom_filter_offset IS NOT NULL"
+    )
+    assert_same_rows(filtered.fetchall(), [("invoice_no",), ("stock_code",), ("customer_id",)])
+
+
 def test_intermediate_results_go_to_the_shared_folder(spark):
     files = materialize(spark.range(1)).inputFiles()
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
