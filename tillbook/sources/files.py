@@ -37,13 +37,16 @@ class Location:
         entries = self._fs.listStatus(self._path, matching)
         return sorted(entry.getPath().getName() for entry in entries)
 
-    def read_text(self) -> str:
+    def read_bytes(self) -> bytes:
         stream = self._fs.open(self._path)
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 
+    def read_text(self) -> str:
+        return self.read_bytes().decode()
+
     def create(self, text: str) -> None:
         """Write a new small file, which appears either whole or not at all."""
         draft = self._path.suffix(".draft")

@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.sources.files import Location
 
+_FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -30,9 +32,14 @@ def materialize(frame: DataFrame) -> DataFrame:
     """Compute a frame once and continue from the written copy.
 
     Unlike a cache, the copy cuts the lineage, survives lost executors, can be read column by
-    column and tells the planner its true size.
+    column and tells the planner its true size. The shuffles that led to it are freed at once.
     """
     spark = frame.sparkSession
     path = f"{scratch_folder(spark)}/rows"
-    frame.write.parquet(path)
+    earlier = spark.conf.get(_FREE_SHUFFLE_FILES)
+    spark.conf.set(_FREE_SHUFFLE_FILES, True)
+    try:
+        frame.write.parquet(path)
+    finally:
+        spark.conf.set(_FREE_SHUFFLE_FILES, earlier)
     return spark.read.schema(frame.schema).parquet(path)
