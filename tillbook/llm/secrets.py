@@ -117,7 +117,7 @@ def train_randomness_model(samples: DataFrame) -> RandomnessModel:
 
 
 def _identifiers(words: Column) -> Column:
-    """Each word alone, and with its neighbour in one of the usual styles of naming."""
+    """Each word alone, and with another word, a number or a ruler in a usual style of naming."""
 
     def styled(word: Column, place: Column) -> Column:
         other = words[(place * 7 + 1) % F.size(words)]
@@ -128,6 +128,8 @@ def _identifiers(words: Column) -> Column:
             F.upper(F.concat_ws("_", word, other)),
             F.lower(F.concat_ws("-", word, other, (1990 + place % 40).cast("string"))),
             F.concat_ws("/", word, other),
+            F.concat_ws("_", word, F.crc32(other).cast("string")),
+            F.concat(F.repeat(F.lit(list("-_+/"))[place % 4], 8), word),
         )
         return F.array(word, styles[F.pmod(F.hash(word, place), F.size(styles))])
 
