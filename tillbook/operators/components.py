@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from tillbook.functions.columns import named
 from tillbook.operators.joins import lookup
-from tillbook.sources.scratch import materialize
+from tillbook.sources.scratch import Passes
 
 
 def _lowest_parents(edges: DataFrame) -> DataFrame:
@@ -35,12 +35,14 @@ def connected_components(links: DataFrame) -> DataFrame:
     al., "Connected Components in MapReduce and Beyond" (2014): the number of edges never grows,
     a chain of n nodes takes about log n passes, and no neighbour list is ever gathered.
     """
-    edges = materialize(
+    passes = Passes()
+    edges = passes.materialize(
         links.toDF("a", "b")
         .where("a != b")
         .selectExpr("greatest(a, b) AS node", "least(a, b) AS parent", "true AS moved")
     )
     while not edges.where("moved").isEmpty():
         stars = _small_star(_large_star(edges), same_nodes=edges)
-        edges = materialize(stars.groupBy("node", "parent").agg(*named(moved="bool_or(moved)")))
+        distinct = stars.groupBy("node", "parent").agg(*named(moved="bool_or(moved)"))
+        edges = passes.materialize(distinct)
     return edges.selectExpr("node", "parent AS root")

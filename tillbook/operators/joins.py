@@ -6,7 +6,6 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.functions.columns import derive
 from tillbook.sources.scratch import materialize
 
 # The share of rows on which hot keys are looked for. It affects balance, never the result.
@@ -30,16 +29,17 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return joined.drop(*aliases.values())
 
 
-def _hot_keys(rows: DataFrame, key_hash: str) -> dict[int, int]:
+def _hot_keys(rows: DataFrame, key_hash: str) -> DataFrame:
     """The hashes of keys that would fill over half a partition, and how many halves each fills.
 
     There can be at most twice as many such keys as there are shuffle partitions.
     """
-    halves = 2 * rows.sparkSession._jconf.numShufflePartitions()
+    spark = rows.sparkSession
+    halves = 2 * spark._jconf.numShufflePartitions()
     counts = rows.selectExpr(f"{key_hash} AS key").sample(_SKEW_SAMPLE, 0).groupBy("key").count()
     shares = attach_row(counts, counts.selectExpr("sum(count) AS total"))
-    slices = shares.selectExpr("key", f"ceil({halves} * count / total) AS slices")
-    return dict(slices.where("slices > 1").collect())
+    slices = shares.selectExpr("key AS _hot_key", f"ceil({halves} * count / total) AS _slices")
+    return spark.createDataFrame(slices.where("_slices > 1").toArrow())
 
 
 def lookup(
@@ -48,12 +48,14 @@ def lookup(
     keys: Sequence[str],
     how: str = "left",
     skewed_like: DataFrame | None = None,
+    spread_by: str = "spark_partition_id()",
 ) -> DataFrame:
     """Join ``rows``, where a key may be hot, to a table with few rows per key. Nulls match.
 
     A table within the session's broadcast limit is left to the planner to broadcast. Beyond it,
-    hot keys are salted: their rows are dealt into slices, and only their entries of the table
-    are repeated per slice. ``skewed_like`` is a cheaper frame in which to look for those keys.
+    hot keys are salted: their rows are dealt into slices by the integer ``spread_by``, and only
+    their entries of the table are repeated per slice. Unlike a random salt, that is the same when
+    a lost task runs again. ``skewed_like`` is a cheaper frame in which to look for those keys.
     """
     witness = rows if skewed_like is None else skewed_like
     if _fits_broadcast(table) or _fits_broadcast(witness):
@@ -61,17 +63,17 @@ def lookup(
 
     # The planner takes an aggregate to be as large as its input. Writing it shows its true size.
     table = materialize(table)
-    key_hash = f"xxhash64({', '.join(keys)})"
-    hot = {} if _fits_broadcast(table) else _hot_keys(witness, key_hash)
-    if not hot:
+    if _fits_broadcast(table):
         return null_safe_join(rows, table, keys, how)
+    key_hash = f"xxhash64({', '.join(keys)})"
+    hot = F.broadcast(_hot_keys(witness, key_hash))
+
+    def sliced(side: DataFrame, slices: str) -> DataFrame:
+        counted = side.join(hot, F.expr(f"{key_hash} = _hot_key"), "left")
+        return counted.selectExpr("*", f"{slices} AS _slice").drop("_hot_key", "_slices")
 
-    hashes = ", ".join(f"{key}L" for key in hot)
-    entries = ", ".join(f"{key}L, {count}" for key, count in hot.items())
-    slices = f"if({key_hash} IN ({hashes}), map({entries})[{key_hash}], 1)"
-    # Unlike a random salt, the input partition is the same when a lost task runs again.
-    dealt = derive(rows, _slice=f"pmod(spark_partition_id(), {slices})")
-    repeated = table.selectExpr("*", f"explode(sequence(0, {slices} - 1)) AS _slice")
+    dealt = sliced(rows, f"coalesce(pmod({spread_by}, _slices), 0)")
+    repeated = sliced(table, "explode(sequence(0, coalesce(_slices, 1) - 1))")
     return null_safe_join(dealt, repeated, [*keys, "_slice"], how).drop("_slice")
 
 

@@ -5,7 +5,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillbook.sources.files import Location
+from tillbook.sources.files import Location, OwnFolder
 
 _FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -21,21 +21,19 @@ def _shared_root(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def scratch_folder(spark: SparkSession) -> str:
-    """A new, empty folder under ``spark.checkpoint.dir`` that lasts as long as the application."""
+def _new_folder(spark: SparkSession) -> OwnFolder:
     folder = Location(spark, _shared_root(spark)).new_folder(f"tillbook-{uuid4().hex}")
     folder.remove_at_exit()
-    return folder.path
+    return folder
 
 
-def materialize(frame: DataFrame) -> DataFrame:
-    """Compute a frame once and continue from the written copy.
+def scratch_folder(spark: SparkSession) -> str:
+    """A new, empty folder under ``spark.checkpoint.dir`` that lasts as long as the application."""
+    return _new_folder(spark).path
 
-    Unlike a cache, the copy cuts the lineage, survives lost executors, can be read column by
-    column and tells the planner its true size. The shuffles that led to it are freed at once.
-    """
-    spark = frame.sparkSession
-    path = f"{scratch_folder(spark)}/rows"
+
+def _write(frame: DataFrame, folder: OwnFolder) -> DataFrame:
+    spark, path = frame.sparkSession, (folder / "rows").path
     earlier = spark.conf.get(_FREE_SHUFFLE_FILES)
     spark.conf.set(_FREE_SHUFFLE_FILES, True)
     try:
@@ -43,3 +41,27 @@ def materialize(frame: DataFrame) -> DataFrame:
     finally:
         spark.conf.set(_FREE_SHUFFLE_FILES, earlier)
     return spark.read.schema(frame.schema).parquet(path)
+
+
+def materialize(frame: DataFrame) -> DataFrame:
+    """Compute a frame once and continue from the written copy.
+
+    Unlike a cache, the copy cuts the lineage, survives lost executors, can be read column by
+    column and tells the planner its true size. The shuffles that led to it are freed at once.
+    """
+    return _write(frame, _new_folder(frame.sparkSession))
+
+
+class Passes:
+    """The states of an iteration, of which only the latest is kept on storage."""
+
+    def __init__(self):
+        self._folder: OwnFolder | None = None
+
+    def materialize(self, frame: DataFrame) -> DataFrame:
+        """Write the next state. The one before can no longer be read afterwards."""
+        outdated, self._folder = self._folder, _new_folder(frame.sparkSession)
+        state = _write(frame, self._folder)
+        if outdated:
+            outdated.remove()
+        return state
