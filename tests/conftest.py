@@ -30,6 +30,14 @@ def unaided(spark):
     return session
 
 
+@pytest.fixture(scope="session")
+def finely_cut(spark):
+    """A session that reads even a small file in many byte ranges."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", 3000)
+    return session
+
+
 @pytest.fixture(scope="session")
 def odd_dir(tmp_path_factory) -> str:
     """The smallest generated data set, with odd rows added to every table."""

@@ -22,7 +22,7 @@ from tillbook.errors import InputError
 from tillbook.jobs.cleaning import clean_workbooks_job
 from tillbook.jobs.ingest import csv_ingest, workbook_ingest
 from tillbook.schemas import HEADERS, RAW_CELLS
-from tillbook.sources.deliveries import decode_csv_files
+from tillbook.sources.deliveries import decode_csv_files, read_csv_files
 from tillbook.sources.xlsx import read_first_sheet
 
 HEADER_LINE = ",".join(HEADERS)
@@ -87,7 +87,9 @@ def test_a_folder_of_workbooks_is_read_and_bad_ones_are_listed(spark, tmp_path):
     good = workbook(f"<row>{text_cell('1001')}</row>")
     files = {
         "a b.xlsx": good,
-        "again.xlsx": good,
+        "again.Xlsx": good,
+        "_hidden.xlsx": good,
+        "zero.xlsx": b"",
         "cut_off.xlsx": good[:-40],
         "broken_xml.xlsx": workbook(f"<row>{text_cell('1002')}</row><row>"),
         "no_country.xlsx": workbook(f"<row>{text_cell('1003')}</row>", headers=HEADERS[:-1]),
@@ -97,10 +99,11 @@ def test_a_folder_of_workbooks_is_read_and_bad_ones_are_listed(spark, tmp_path):
     for name, content in files.items():
         (tmp_path / name).write_bytes(content)
     found = workbook_ingest(spark, tmp_path, tmp_path / "out")
-    assert_same_rows(found, [(name, 2, "1001", *[None] * 7) for name in ("a b.xlsx", "again.xlsx")])
+    assert_same_rows(found, [(name, 2, "1001", *[None] * 7) for name in ("a b.xlsx", "again.Xlsx")])
     rejected = exported(tmp_path / "out", "rejected_workbooks")
     reasons = {row["file_name"]: row["reason"] for row in rejected}
-    assert reasons.keys() == {"cut_off.xlsx", "broken_xml.xlsx", "no_country.xlsx"}
+    accepted = {"a b.xlsx", "again.Xlsx", "no_lines.xlsx"}
+    assert reasons.keys() == files.keys() - accepted - {"readme.txt"}
     assert "Country" in reasons["no_country.xlsx"]
 
 
@@ -148,16 +151,18 @@ def random_csv(chance: random.Random, records: int) -> str:
     return chance.choice(["\n", "\r\n"]).join(["", HEADER_LINE, *body, HEADER_LINE])
 
 
-@pytest.mark.parametrize("large_file_bytes", [0, 2**30])
-def test_csv_decoding_equals_the_standard_parser(spark, large_file_bytes):
+def test_csv_decoding_equals_the_standard_parser_for_a_table_and_a_folder(spark, tmp_path):
     chance = random.Random(1)
     texts = [random_csv(chance, records) for records in (0, 5, 50, 50, 25_000)]
     texts += ["", HEADER_LINE, HEADER_LINE + "s\n,,,,,,,"]
     texts += [f'{HEADER_LINE}\n"{"a" * 99_000}",,,,,,,']
-    files = [{"file_name": str(place), "file_text": text} for place, text in enumerate(texts)]
+    files = [{"file_name": f"{n} %.csv", "file_text": text} for n, text in enumerate(texts)]
+    for file in files:
+        (tmp_path / file["file_name"]).write_bytes(file["file_text"].encode())
     table = frame(spark, files, {"file_name": "string", "file_text": "string"})
-    decoded = decode_csv_files(table, large_file_bytes).where("reason IS NULL")
-    assert_same_rows(decoded.select("file_name", *RAW_CELLS), parsed_by_python(files))
+    for decoded in (decode_csv_files(table), read_csv_files(spark, tmp_path).decoded):
+        fitting = decoded.where("reason IS NULL").select("file_name", *RAW_CELLS)
+        assert_same_rows(fitting, parsed_by_python(files))
 
 
 def test_the_table_of_csv_files_is_ingested(spark):
@@ -166,13 +171,16 @@ def test_the_table_of_csv_files_is_ingested(spark):
 
 
 def test_a_folder_of_csv_files_is_read_and_what_does_not_fit_is_set_aside(spark, tmp_path):
-    (tmp_path / "good.csv").write_bytes(f"\ufeff{HEADER_LINE}\r\n1,,NaN,,,,, x\r\n1,2\r\n".encode())
+    (tmp_path / "good.Csv").write_bytes(f"\ufeff{HEADER_LINE}\r\n1,,NaN,,,,, x\r\n1,2\r\n".encode())
     (tmp_path / "header.csv").write_text("Order,Article\n1,2,3,4,5,6,7,8\n")
     (tmp_path / "unclosed.csv").write_text(f'{HEADER_LINE}\n1,"2,3')
+    (tmp_path / "_hidden.csv").write_text(f"{HEADER_LINE}\n,,,,,,,")
+    (tmp_path / "zero.csv").touch()
     output = tmp_path / "out"
     found = tuples(csv_ingest(spark, tmp_path, output))
-    assert found == [("good.csv", "1", None, "NaN", None, None, None, None, " x")]
-    assert [row["file_name"] for row in exported(output, "rejected_csv_files")] == ["header.csv"]
+    assert found == [("good.Csv", "1", None, "NaN", None, None, None, None, " x")]
+    rejected = sorted(row["file_name"] for row in exported(output, "rejected_csv_files"))
+    assert rejected == ["_hidden.csv", "header.csv", "zero.csv"]
     set_aside = exported(output, "quarantined_records")
     quarantined = {row["file_name"]: row["record"] for row in set_aside}
-    assert quarantined == {"good.csv": "1,2", "unclosed.csv": '1,"2,3'}
+    assert quarantined == {"good.Csv": "1,2", "unclosed.csv": '1,"2,3'}

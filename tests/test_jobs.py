@@ -3,10 +3,12 @@
 from collections import Counter
 from datetime import datetime
 
+import pyarrow.parquet
 import pytest
 
 from tests.helpers import (
     PLAIN_LINE,
+    arrow_table,
     assert_same_rows,
     expected,
     exported,
@@ -15,9 +17,9 @@ from tests.helpers import (
     tuples,
     write_tables,
 )
-from tillbook import cli
+from tillbook import cli, schemas
 from tillbook.errors import InputError
-from tillbook.jobs import refresh
+from tillbook.jobs import incremental, merges, refresh
 from tillbook.jobs.cleaning import clean_data_job, review_sample
 from tillbook.jobs.incremental import LoadedLines, incremental_load, load_new_lines
 from tillbook.jobs.loading import load_tables
@@ -28,9 +30,9 @@ from tillbook.jobs.merges import (
 )
 from tillbook.jobs.reports import REPORTS, export_reports
 from tillbook.jobs.reviews import inspect_raw_job, kpi_review_job
-from tillbook.jobs.running import open_warehouse
 from tillbook.jobs.support import create_tickets_job
 from tillbook.sources.tables import read_table
+from tillbook.sources.warehouse import open_warehouse
 
 
 def test_cleaning_exports_five_tables_that_the_loader_takes_in(spark, odd_dir, tmp_path):
@@ -171,6 +173,24 @@ def test_loads_resume_skip_finished_batches_and_top_up_grown_ones(spark, tmp_pat
     assert_same_rows(final, expected(tmp_path / "5", "loaded_lines"))
 
 
+def test_only_new_files_are_cleaned(spark, tmp_path, monkeypatch):
+    landing, opened = tmp_path / "invoice_lines.parquet", []
+    landing.mkdir()
+
+    def noting(raw, table):
+        opened.append([path.rpartition("/")[2] for path in raw.inputFiles()])
+        return load_new_lines(raw, table)
+
+    monkeypatch.setattr(incremental, "load_new_lines", noting)
+    for name, line in zip("ab", lines({}, {})):
+        table = arrow_table([line], schemas.INVOICE_LINES)
+        pyarrow.parquet.write_table(table, landing / f"{name}.parquet")
+        for _ in range(2):
+            loaded = incremental_load(spark, tmp_path, tmp_path / "out")
+    assert opened == [["a.parquet"], ["b.parquet"]]
+    assert tuples(loaded.select("is_duplicate_row")) == [(True,), (True,)]
+
+
 def correction(number: int, position: int, **changes) -> dict:
     identity = {"correction_id": number, "src_pos": position, "corrected_at": datetime(2025, 1, 1)}
     return PLAIN_LINE | identity | {"is_void": False} | changes
@@ -198,6 +218,22 @@ def test_corrections_are_counted_and_their_months_restated(spark, tmp_path):
     assert Counter(tuples(passed)) == {("2024-03",): 8, (None,): 1}
 
 
+def test_new_corrections_leave_raw_lines_unread_and_other_months_as_stored(
+    spark, tmp_path, monkeypatch
+):
+    data = write_tables(tmp_path / "in", invoice_lines=lines({"invoicedate": "2024-01-05"}, {}))
+    restate_monthly_kpis(spark, data, tmp_path)
+    changes = arrow_table([correction(1, 1, quantity="5")], schemas.LINE_CORRECTIONS)
+    pyarrow.parquet.write_table(changes, f"{data}/line_corrections.parquet")
+    monkeypatch.setattr(merges, "spread", stop)
+    for _ in range(2):
+        restated = restate_monthly_kpis(spark, data, tmp_path)
+    sales = restated.where("metric = 'completed_sales_amount'").select("expected", "actual")
+    assert_same_rows(sales, [(6, 6), (6, 15)])
+    versions = Counter(path.parent.name for path in tmp_path.glob("tables/monthly_kpis*/v*"))
+    assert versions == {"monthly_kpis_as_published": 1, "monthly_kpis_restated": 2}
+
+
 def test_the_restated_report_equals_a_full_run_on_the_corrected_lines(spark, odd_dir, tmp_path):
     def figures(folder) -> dict:
         report = expected(folder, "monthly_kpi_summary")

@@ -12,17 +12,23 @@ from tests.helpers import (
     exported,
     generated,
     lines,
+    raw_frame,
     stored_rows,
     tuples,
     write_tables,
 )
-from tillbook.models.attribution import attribute_missing_customers
+from tillbook.models.attribution import (
+    attribute_invoices,
+    attribute_missing_customers,
+    invoice_items,
+)
 from tillbook.models.customer_value import customer_value_model
 from tillbook.models.forecast import daily_sales_forecast
 from tillbook.models.learning import load_model
 from tillbook.models.return_risk import ReturnRisk, return_risk_model
 from tillbook.models.routing import route_tickets, ticket_category_model
-from tillbook.models.segments import assign_segments, customer_segments
+from tillbook.models.segments import Segments, customer_segments, learn_segments
+from tillbook.plans.cleaning import clean_lines
 
 SEPTEMBER = datetime(2024, 9, 1)
 
@@ -63,8 +69,10 @@ def test_segments_are_tight_repeatable_and_reusable(spark, data_dir, tmp_path):
     assert (distances.argmin(axis=1) == table.segment).mean() >= 0.99
     assert ((points - centres[table.segment]) ** 2).sum() <= 0.3 * (points**2).sum()
 
-    saved = load_model(spark, f"{tmp_path}/customer_segments/model")
-    assert_same_rows(assign_segments(figures, saved), result)
+    saved = Segments.load(spark, f"{tmp_path}/customer_segments/model")
+    assert_same_rows(saved.assign(figures), result)
+    few, many = (learn_segments(figures.repartition(n), seed_customers=300) for n in (1, 7))
+    assert few == many
     rows = stored_rows(data_dir, "invoice_lines")
     reordered = write_tables(tmp_path / "in", invoice_lines=rows[::-1])
     assert_same_rows(customer_segments(spark, reordered), result)
@@ -118,6 +126,11 @@ def test_the_forecast_beats_the_four_week_mean(spark, tmp_path):
     error = (table.forecast_sales - table.actual_sales).abs().sum()
     assert error == pytest.approx(float(quality["forecast_absolute_error"]))
     assert error <= 0.7 * float(quality["yardstick_absolute_error"])
+    totals = pandas.DataFrame(exported(tmp_path / "daily_sales_forecast", "period_totals"))
+    totals = totals.set_index("country").astype(float)
+    rare = totals.loc[table.groupby("country").forecast_sales.sum() == 0]
+    assert len(rare) > 10 and (rare.expected_sales > 0).all()
+    assert 1 / 3 < rare.expected_sales.sum() / rare.actual_sales.sum() < 3
 
 
 def test_the_forecast_follows_weekdays_but_neither_outliers_nor_the_future(spark, tmp_path):
@@ -142,7 +155,7 @@ def test_tickets_are_routed_by_their_wording(spark, data_dir, tmp_path):
     assert route_tickets(blank, saved).first().predicted_category in set(table.actual_category)
 
 
-def test_anonymous_invoices_are_attributed_by_their_strongest_clue(spark, tmp_path):
+def test_anonymous_invoices_are_attributed_by_their_clues(spark, tmp_path):
     def order(invoice, customer, codes, day="2024-03-07", **changes):
         shared = {"invoiceno": invoice, "customerid": customer, "invoicedate": day, **changes}
         return [{"stockcode": code, **shared} for code in codes]
@@ -162,6 +175,26 @@ def test_anonymous_invoices_are_attributed_by_their_strongest_clue(spark, tmp_pa
     assert (band["invoices"], band["accuracy"]) == ("4", "1.0")
 
 
+def test_a_customer_who_is_second_on_every_product_can_win_the_basket(spark):
+    orders = [("all", "ABC")] * 9 + [(code, code) for code in "ABC"] * 10 + [(None, "ABCX")]
+    changes = [
+        {"invoiceno": str(number), "customerid": customer, "stockcode": code}
+        for number, (customer, codes) in enumerate(orders)
+        for code in codes
+    ]
+    changes += [{"invoiceno": f"x{n}", "customerid": "x", "country": "Ilvane"} for n in range(40)]
+    found = attribute_invoices(invoice_items(clean_lines(raw_frame(spark, *changes))))
+    assert tuples(found.select("suggested_customer_id")) == [("all",)]
+
+
+def test_suggestions_beat_naming_the_biggest_buyer(spark, data_dir, tmp_path):
+    table = attribute_missing_customers(spark, data_dir, tmp_path).toPandas()
+    assert table.suggested_customer_id.isna().mean() > 0.5
+    [quality] = exported(tmp_path / "attribute_missing_customers", "quality")
+    assert float(quality["coverage"]) > 0.05
+    assert float(quality["accuracy"]) > float(quality["biggest_buyer_accuracy"]) + 0.3
+
+
 @pytest.mark.parametrize(
     "model, estimate",
     [

@@ -2,7 +2,7 @@
 
 import math
 import random
-from collections import Counter, defaultdict
+from collections import Counter
 from datetime import datetime, timedelta
 from decimal import Decimal
 from fractions import Fraction
@@ -18,7 +18,6 @@ from tillbook.operators.joins import attach_row, lookup, null_safe_join
 from tillbook.operators.lanes import count_copies, number_rows
 from tillbook.operators.metrics import compare_metrics
 from tillbook.operators.quantiles import exact_quantiles
-from tillbook.operators.ranking import running_leaders
 from tillbook.operators.sampling import apportion, stratified_sample
 
 
@@ -116,24 +115,6 @@ def test_components_follow_long_chains_cycles_and_hubs(spark):
     assert_same_rows(connected_components(table), wanted)
 
 
-def test_running_leaders_equal_a_full_ranking_at_every_step(spark):
-    chance = random.Random(6)
-    draw = chance.randint
-    gains = {(chance.choice("xy"), f"m{draw(0, 25)}", draw(3, 30)): draw(1, 3) for _ in range(400)}
-    wanted = []
-    for key in "xy":
-        for step in range(1, 34):
-            totals = defaultdict(int)
-            for (own_key, member, own_step), amount in gains.items():
-                if own_key == key and own_step <= step:
-                    totals[member] += amount
-            best = sorted(totals.items(), key=lambda item: (-item[1], item[0]))[:3]
-            wanted += [(key, step, *item, rank) for rank, item in enumerate(best, start=1)]
-    schema = {"key": "string", "member": "string", "step": "int", "amount": "int"}
-    table = frame(spark, [dict(zip(schema, (*key, gain))) for key, gain in gains.items()], schema)
-    assert_same_rows(running_leaders(table, ["key"], last_step=33, top=3), wanted)
-
-
 @settings(database=None, deadline=None)
 @given(strategies.lists(strategies.integers(0, 10**12), max_size=5), strategies.integers(0, 2000))
 def test_quotas_are_proportional_shares_rounded_up_or_down(sizes, seats):
@@ -166,6 +147,19 @@ def test_lookup_spreads_hot_keys_without_broadcast_or_adaptive_execution(unaided
     assert largest_partition(joined) < 7_000
 
 
+def test_the_plan_of_a_lookup_does_not_grow_with_its_hot_keys(unaided):
+    session = unaided.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    session.conf.set("spark.sql.shuffle.partitions", 20_000)
+
+    def plan_size(keys: int) -> int:
+        rows = session.range(2_000_000).selectExpr(f"id % {keys} AS key")
+        joined = lookup(rows, session.range(keys).toDF("key"), ["key"])
+        return len(joined._jdf.queryExecution().optimizedPlan().toString())
+
+    assert plan_size(5000) < 1.2 * plan_size(10)
+
+
 def test_a_hot_group_of_copies_is_spread_over_the_tasks(unaided):
     rows = unaided.range(60_000).selectExpr("id * 300 AS pos", "if(id % 3 = 0, 0, id) AS line")
     counted = count_copies(number_rows(rows, "pos", "id"), ["line"], "pos")

@@ -4,19 +4,28 @@ import inspect
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
-from tests.helpers import generated
+from tests.helpers import assert_same_rows, expected, generated
 from tillbook.commands import commands
 from tillbook.plans.cleaning import build_transactions, clean_lines, tally_lines
 from tillbook.plans.quality import duplicate_totals
 from tillbook.plans.sales import best_countries
+from tillbook.sources import tables
 from tillbook.sources.tables import read_table
+from tillbook.statements import has_statement
 
 QUERIES = {
     name: query
     for name, query in commands().items()
     if "output" not in inspect.signature(query).parameters
 }
+JOBS = (
+    "merge_line_corrections",
+    "restate_monthly_kpis",
+    "customer_master_upsert",
+    "materialize_reports_job",
+)
 
 
 def planned(result) -> str:
@@ -28,10 +37,29 @@ def raw(unaided):
     return read_table(unaided, generated("sf0.001"), "invoice_lines")
 
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_no_query_forces_a_broadcast_pairs_all_rows_or_calls_python(unaided, name):
-    plan = planned(QUERIES[name](unaided, generated("sf0.001")))
-    assert not re.search("Broadcast|Cartesian|Python", plan)
+@pytest.mark.parametrize("name", [*QUERIES, *JOBS])
+def test_no_stage_forces_a_broadcast_pairs_all_rows_or_calls_python(unaided, monkeypatch, name):
+    stages, write = [], DataFrameWriter.parquet
+
+    def noting(writer, *arguments):
+        stages.append(planned(writer._df))
+        write(writer, *arguments)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noting)
+    monkeypatch.setattr(tables, "_SMALLEST_SPLIT_BYTES", 0)
+    folder = generated("sf0.001")
+    result = commands()[name](unaided, folder)
+    plans = "\n".join([*stages, planned(result)])
+    # The one broadcast is a lookup's list of hot keys, which the partition count bounds.
+    assert not re.search(r"Broadcast\w*Join(?!.*_hot_key)|Cartesian|Python|Arrow", plans)
+    if stages and has_statement(name):
+        assert_same_rows(result, expected(folder, name))
+
+
+@pytest.mark.parametrize("name", ["executive_kpi_summary", "duplicate_flag", "stream_monthly_kpis"])
+def test_a_table_too_large_to_deal_out_gives_the_same_rows(spark, odd_dir, monkeypatch, name):
+    monkeypatch.setattr(tables, "_SMALLEST_SPLIT_BYTES", 0)
+    assert_same_rows(commands()[name](spark, odd_dir), expected(odd_dir, name))
 
 
 def test_a_report_reads_only_its_columns_and_parses_each_once(raw):

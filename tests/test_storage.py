@@ -12,7 +12,8 @@ from tests.helpers import assert_same_rows, executed_plan, exported, frame, tupl
 from tillbook import schemas
 from tillbook.errors import InputError
 from tillbook.jobs.cleaning import partitioned_layout
-from tillbook.sources.exchange import export_csv, read_csv, read_csv_as_delivered
+from tillbook.sources.exchange import export_csv, read_csv
+from tillbook.sources.foreign_csv import read_foreign_csv
 from tillbook.sources.layout import dated_between, publish_transactions
 from tillbook.sources.scratch import materialize, scratch_folder
 from tillbook.sources.tables import read_tables
@@ -56,7 +57,7 @@ def test_an_export_replaces_the_earlier_one_only_once_it_is_complete(spark, tmp_
 def test_csv_that_does_not_fit_its_schema_fails_the_read(spark, tmp_path):
     path = tmp_path / "figures.csv"
     path.write_bytes(b"value,metric\r\n541909.0,rows\r\n")
-    assert tuples(read_csv_as_delivered(spark, path, schemas.METRICS)) == [(541909, "rows")]
+    assert tuples(read_foreign_csv(spark, path, schemas.METRICS)) == [("rows", 541909, [])]
     with pytest.raises(Exception, match="FAILED_READ_FILE"):
         read_csv(spark, path, schemas.METRICS).collect()
 
@@ -71,15 +72,41 @@ def test_a_failed_publish_leaves_the_earlier_table(spark, tmp_path):
     assert spark.sql("SELECT count(*) FROM numbers").first()[0] == 5
 
 
-def test_only_versions_of_the_same_run_are_removed(spark, tmp_path):
-    Warehouse(spark, tmp_path).publish("numbers", spark.range(1))
-    later_run = Warehouse(spark, tmp_path)
+def test_a_reader_keeps_its_files_however_often_the_table_is_replaced(spark, tmp_path):
+    warehouse = Warehouse(spark, tmp_path)
+    table = first = warehouse.publish("numbers", spark.range(1))
     for _ in range(4):
-        doubled = later_run.table("numbers").union(later_run.table("numbers"))
-        table = later_run.publish("numbers", doubled)
-    assert table.count() == 16
-    kept = sorted(version.name for version in (tmp_path / "numbers").iterdir())
-    assert kept == ["v000001", "v000004", "v000005"]
+        table = warehouse.publish("numbers", table.union(table))
+    assert (first.count(), table.count()) == (1, 16)
+
+
+def test_a_stop_at_any_step_leaves_the_sql_name_readable(spark, tmp_path, monkeypatch):
+    warehouse, run = Warehouse(spark, tmp_path, database="steady"), spark.sql
+    warehouse.publish("numbers", spark.range(3))
+    sizes = []
+    for step in ("SHOW TABLES", "ALTER VIEW", "DROP TABLE"):
+
+        def stop_at_step(statement: str, step: str = step):
+            return 1 / 0 if statement.startswith(step) else run(statement)
+
+        with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+            patch.setattr(spark, "sql", stop_at_step)
+            warehouse.publish("numbers", spark.range(5))
+        sizes.append(spark.table("steady.numbers").count())
+    assert sizes == [3, 3, 5]
+    warehouse.register("numbers")
+    assert spark.sql("SHOW TABLES IN steady").where("NOT isTemporary").count() == 2
+
+
+def test_an_upsert_writes_only_the_parts_that_it_touches(spark, tmp_path):
+    warehouse = Warehouse(spark, tmp_path, database="live")
+    batches = {"old": spark.range(9), "none": spark.range(0), "new": spark.range(4, 5)}
+    for value, ids in batches.items():
+        warehouse.upsert("rows", ids.selectExpr("id", f"'{value}' AS value"), ["id"], "id % 3")
+    written = sorted(str(part.relative_to(tmp_path)) for part in tmp_path.glob("rows/*/*=*"))
+    assert len(written) == 4 and written[-1] == "rows/v000002/table_part=1"
+    for table in (warehouse.table("rows"), spark.table("live.rows")):
+        assert_same_rows(table, [(n, "new" if n == 4 else "old") for n in range(9)])
 
 
 def test_a_managed_table_of_the_same_name_is_not_dropped(spark, tmp_path):

@@ -58,17 +58,17 @@ def test_cleaned_lines_are_appended_once_across_restarts(spark, odd_dir, tmp_pat
 def test_a_batch_that_was_written_but_not_committed_counts_once(
     spark, odd_dir, tmp_path, deliver, monkeypatch, stream
 ):
-    publish, output = Warehouse.publish, tmp_path / "out"
+    upsert, output = Warehouse.upsert, tmp_path / "out"
 
-    def publish_then_stop(*arguments):
-        publish(*arguments)
+    def upsert_then_stop(*arguments):
+        upsert(*arguments)
         raise RuntimeError("stopped")
 
     deliver(0)
     stream(spark, tmp_path, output)
     deliver(1)
     with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped"):
-        patch.setattr(Warehouse, "publish", publish_then_stop)
+        patch.setattr(Warehouse, "upsert", upsert_then_stop)
         stream(spark, tmp_path, output)
     deliver(2)
     assert_same_rows(stream(spark, tmp_path, output), expected(odd_dir, stream.__name__))
@@ -93,6 +93,19 @@ def test_with_an_interval_a_stream_keeps_taking_deliveries(spark, odd_dir, tmp_p
     assert any((output / "progress").rglob("*.changelog"))
 
 
+def test_a_batch_without_copies_writes_nothing_and_state_holds_no_description(spark, tmp_path):
+    landing, output = tmp_path / "invoice_lines.parquet", tmp_path / "out"
+    landing.mkdir()
+    rows = lines({}, {}, {"invoiceno": "other"})
+    for part, arrived in enumerate((rows[:2], rows[2:])):
+        table = arrow_table(arrived, schemas.INVOICE_LINES)
+        pyarrow.parquet.write_table(table, landing / f"{part}.parquet")
+        assert stream_duplicate_groups(spark, tmp_path, output).count() == 1
+    assert [path.name for path in output.glob("tables/*/v*")] == ["v000001"]
+    state = spark.read.load(str(output / "progress/live_duplicate_groups"), "statestore")
+    assert "description" not in state.schema.simpleString()
+
+
 def test_undated_lines_are_set_aside_as_delivered(spark, tmp_path):
     data = write_tables(tmp_path / "in", invoice_lines=lines({}, {"invoicedate": " soon"}))
     assert stream_hourly_monitor(spark, data, tmp_path).count() == 1

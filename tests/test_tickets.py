@@ -5,7 +5,7 @@ from datetime import date, datetime
 
 import pytest
 
-from tests.helpers import assert_same_rows, dicts, expected, exported, lines, tuples, write_tables
+from tests.helpers import dicts, expected, exported, lines, tuples, write_tables
 from tillbook.errors import InputError
 from tillbook.jobs.support import support_summary_job
 from tillbook.plans import tickets
@@ -66,52 +66,63 @@ def test_every_missing_report_is_named(spark):
         tickets.fill_tickets(spark.range(0), spark.range(0), {})
 
 
-def test_causes_count_only_what_had_arrived(spark, tmp_path):
-    asked = {"early": date(2024, 3, 8), "late": date(2024, 4, 1), "undated": None}
-    typed = {"linked_metric": COPIES, "expected_value": "about 1,218", "observed_value": "18.5"}
+def test_a_planted_fault_outranks_the_largest_country_and_product(spark, tmp_path):
+    def trade(day: int, count: int, **changes) -> list[dict]:
+        usual = {"stockcode": "SHIP", "received_at": datetime(2024, 3, day)}
+        every_fifth = ({"customerid": "1" if n % 5 else None} for n in range(count))
+        numbered = (line | {"invoiceno": f"{day}-{n}"} for n, line in enumerate(every_fifth))
+        return [usual | line | changes for line in numbered]
+
+    fault = trade(21, 30, country="Ilvane", stockcode="RARE", customerid=None)
+    asked = {
+        "rate": (MISSING, date(2024, 3, 10)),
+        "growth": (NET, date(2024, 3, 10)),
+        "steady": (COPIES, date(2024, 3, 10)),
+        "too early": (NET, date(2024, 1, 1)),
+        "other": ("basket_margin", None),
+    }
+    typed = {"expected_value": "about 1,218", "observed_value": "18.5"}
     data = write_tables(
         tmp_path,
-        invoice_lines=lines({}, {"received_at": datetime(2024, 4, 1, 23)}),
+        invoice_lines=lines(*trade(8, 70), *trade(20, 300), *fault),
         support_tickets=[
-            *({"ticket_id": name, "created_date": day, **typed} for name, day in asked.items()),
-            {"ticket_id": "other", "expected_value": "3 or 4", "observed_value": "1"},
-        ],
-    )
-    causes = ticket_root_cause_analysis(spark, data).where("coalesce(dimension, 'month') = 'month'")
-    shown = ("ticket_id", "outcome", "reported_gap", "gap_value", "member", "share_percent")
-    assert_same_rows(
-        causes.select(*shown),
-        [
-            ("early", "no_gap", 1199.5, 0, None, None),
-            ("late", "explained", 1199.5, 2, "2024-03", 100),
-            ("undated", "explained", 1199.5, 2, "2024-03", 100),
-            ("other", "unknown_metric", None, None, None, None),
+            {"ticket_id": name, "linked_metric": metric, "created_date": day, **typed}
+            for name, (metric, day) in asked.items()
         ],
     )
+    causes = dicts(ticket_root_cause_analysis(spark, data))
+    assert {(row["ticket_id"], row["outcome"], row["gap_value"]) for row in causes} == {
+        ("rate", "explained", 6),
+        ("growth", "widespread", 1980),
+        ("steady", "no_gap", 0),
+        ("too early", "no_figure", None),
+        ("other", "unknown_metric", None),
+    }
+    leaders = {
+        row["dimension"]: (row["member"], row["contribution"])
+        for row in causes
+        if (row["ticket_id"], row["rank"]) == ("rate", 1)
+    }
+    assert (leaders["country"], leaders["product"]) == (("Ilvane", 6), ("RARE", 6))
+    assert {row["reported_gap"] for row in causes} == {1199.5}
 
 
-def test_causes_equal_a_ranking_from_scratch_for_each_ticket(spark, odd_dir):
+def test_causes_add_up_to_the_gap_and_equal_a_ranking_from_scratch(spark, odd_dir):
     cleaned = expected(odd_dir, "cleaned_lines").to_pylist()
-    columns = {"month": "invoice_year_month", "country": "country", "product": "stock_code"}
-    amounts = {
-        "cancelled_amount": "cancelled_amount",
-        "lines_without_customer": "is_missing_customer_id",
-    }
-    causes = ticket_root_cause_analysis(spark, odd_dir).toArrow().sort_by("rank")
-    found = defaultdict(list)
-    for row in causes.to_pylist():
-        if row["gap"] in amounts and row["dimension"] in columns:
-            question = (row["ticket_id"], row["created_date"], row["gap"], row["dimension"])
-            found[question].append(row["member"])
-    assert len(found) > 100
-    for (_, day, gap, dimension), members in found.items():
-        totals = defaultdict(int)
-        for line in cleaned:
-            if line[amounts[gap]] and line["received_at"].date() <= (day or date.max):
-                totals[line[columns[dimension]]] += line[amounts[gap]]
-        assert members == sorted(totals, key=lambda name: (-totals[name], name is None, name))[:3]
-
-    gaps = dict(tuples(causes.select(["ticket_id", "gap_value"])))
-    for ticket, day, metric, then, _ in tuples(expected(odd_dir, "ticket_metric_as_of")):
-        if day and metric in ("data_quality_issue_records", "zero_or_negative_unit_price_rows"):
-            assert gaps[ticket] == then
+    figures = {row[0]: row[1:] for row in tuples(expected(odd_dir, "ticket_metric_as_of"))}
+    answers = defaultdict(list)
+    for row in ticket_root_cause_analysis(spark, odd_dir).toArrow().sort_by("rank").to_pylist():
+        if row["dimension"]:
+            answers[row["ticket_id"], row["dimension"]].append(row)
+    assert len(answers) > 100
+    for (ticket, dimension), rows in answers.items():
+        day, metric, then, now = figures[ticket]
+        assert sum(row["contribution"] for row in rows) == pytest.approx(now - then)
+        if (metric, dimension) == ("total_cancelled_amount", "product"):
+            later = [line for line in cleaned if line["received_at"].date() > day]
+            excess = defaultdict(float)
+            for line in later:
+                amount = float(line["cancelled_amount"] or 0)
+                excess[line["stock_code"]] += amount - (now - then) / len(later)
+            wanted = sorted((value for value in excess.values() if value > 0), reverse=True)[:3]
+            assert [row["excess"] for row in rows[:-1]] == pytest.approx(wanted, abs=0.02)

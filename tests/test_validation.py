@@ -18,18 +18,18 @@ from tests.helpers import (
     write_tables,
 )
 from tillbook import cli, schemas
+from tillbook.functions.money import as_doubles
 from tillbook.jobs.cleaning import export_cleaned_tables
 from tillbook.jobs.validation import (
     validate,
     validate_archive_job,
     validate_outputs_job,
     validate_sample_job,
+    validation_failure_details,
 )
-from tillbook.plans.cleaning import build_transactions
 from tillbook.plans.kpis import executive_kpis
 from tillbook.plans.validation import DATA_SETS, run_checks
 from tillbook.sources.exchange import export_csv
-from tillbook.sources.scratch import materialize
 
 
 @pytest.fixture(scope="module")
@@ -41,9 +41,9 @@ def folder(tmp_path_factory):
 def sound(spark, folder):
     """Six consistent data sets, exported as CSV."""
     raw = raw_frame(spark, *({"invoiceno": str(n)} for n in range(10)), {"invoiceno": "C1"})
-    transactions = materialize(build_transactions(raw))
-    kpis = export_csv(executive_kpis(transactions), folder, "executive_kpi_summary")
-    return export_cleaned_tables(transactions, folder) | {"executive_kpi_summary": kpis}
+    tables = export_cleaned_tables(raw, folder)
+    kpis = export_csv(executive_kpis(tables["transactions"]), folder, "executive_kpi_summary")
+    return tables | {"executive_kpi_summary": kpis}
 
 
 def not_passed(results) -> dict:
@@ -91,6 +91,26 @@ def test_changed_and_absent_figures_fail(spark, sound):
     }
 
 
+def test_the_tolerance_stays_one_cent_for_a_figure_of_hundreds_of_trillions(spark, tmp_path):
+    raw = raw_frame(spark, {"quantity": "300000", "unitprice": "1000000000"})
+    tables = export_cleaned_tables(raw, tmp_path)
+    kpis = as_doubles(executive_kpis(tables["transactions"]))
+    off = kpis.withColumn("average_order_value", kpis.average_order_value + 0.06)
+    results = run_checks(spark, tables | {"executive_kpi_summary": off})
+    [failure] = dicts(results.where("status != 'PASS'"))
+    assert failure["validation_name"] == "kpi:average_order_value"
+    assert "differ by 0.06" in failure["notes"]
+
+
+def test_failures_are_explained_in_details_and_in_the_saved_notes(spark, odd_dir, tmp_path):
+    wanted = tuples(expected(odd_dir, "archive_failure_details"))
+    assert_same_rows(validation_failure_details(spark, odd_dir, tmp_path).drop("notes"), wanted)
+    saved = exported(tmp_path, "validation_results")
+    notes = {row["validation_name"]: row["notes"] for row in saved}
+    rules = [row for row in wanted if ":" not in row[0]]
+    assert all(f"{detail}: {count:.0f}" in notes[name] for name, _, detail, count in rules)
+
+
 def test_checks_that_need_a_missing_column_are_skipped(spark, sound):
     tables = sound | {
         "transactions": sound["transactions"].drop("invoice_hour", "quantity", "country"),

@@ -1,7 +1,7 @@
 """Run a query or job: ``python -m tillbook COMMAND DATA_DIR --output FOLDER``.
 
-The exit status is 0 on success, 1 if a validation check failed (its results are saved first),
-and 2 if an input is missing or malformed.
+The exit status is 0 on success, 1 if a check failed (its results are saved first), and 2 if an
+input is missing or malformed.
 """
 
 import argparse
@@ -14,7 +14,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.commands import commands
-from tillbook.errors import InputError
+from tillbook.errors import AccountingError, InputError
+from tillbook.jobs.loading import LOADED_TABLES
 from tillbook.jobs.refresh import STAGES
 from tillbook.jobs.validation import count_failures, validate
 from tillbook.plans.validation import DATA_SETS, ISSUES, TRANSACTIONS
@@ -27,27 +28,37 @@ EXIT_BAD_INPUT = 2
 
 _SHOWN_ROWS = 50
 
+# The options that commands take, by parameter name. Defaults come from the command itself.
+_OPTIONS = {
+    "database": {"help": "catalog database for the published tables"},
+    "stage": {"required": True, "choices": STAGES},
+    "cutoff": {"type": date.fromisoformat, "help": "first day that the model may not learn from"},
+    "level_days": {"type": int, "help": "days from which a country's level is taken"},
+    "pattern_weeks": {"type": int, "help": "weeks from which the weekday pattern is taken"},
+    "min_confidence": {"type": float, "help": "least confidence at which a customer is suggested"},
+    "min_invoices": {"type": int, "help": "least invoices that a pair of products must share"},
+    "top": {"type": int, "help": "causes to name per dimension before the remainder"},
+    "data_set": {"choices": LOADED_TABLES, "help": "what the CSV holds"},
+    "reports": {"nargs": "+", "help": "the reports wanted; all by default"},
+    "investigations": {"nargs": "+", "help": "the investigations wanted; all by default"},
+    "published": {"help": "output location of the job that stored the reports"},
+    "workbooks": {"help": "folder with the workbooks, if not the data folder"},
+    "csv_files": {"help": "folder with the CSV files, if not the data folder"},
+}
+
 
 def _add_command(subparsers, name: str, function: Callable) -> None:
     summary = inspect.getdoc(function)
     takes = inspect.signature(function).parameters
     parser = subparsers.add_parser(name, help=summary.splitlines()[0], description=summary)
-    parser.add_argument("data_dir", help="folder with the input")
+    parser.add_argument("data_dir", help="data folder or, for a report, a published location")
     if "output" in takes:
         parser.add_argument("--output", required=True, help="folder for what the job writes")
     else:
         parser.add_argument("--output", help="folder to export the result to, as CSV")
-    if "database" in takes:
-        parser.add_argument("--database", help="catalog database for the published tables")
-    if "stage" in takes:
-        parser.add_argument("--stage", required=True, choices=STAGES)
-    if "cutoff" in takes:
-        parser.add_argument(
-            "--cutoff",
-            type=date.fromisoformat,
-            default=takes["cutoff"].default,
-            help="first day that the model may not learn from (default: %(default)s)",
-        )
+    for option in filter(_OPTIONS.__contains__, takes):
+        flag = f"--{option.replace('_', '-')}"
+        parser.add_argument(flag, default=takes[option].default, **_OPTIONS[option])
     if "pace" in takes:
         parser.add_argument("--files-per-batch", type=int, help="most files to take at once")
         parser.add_argument("--interval", help='keep running and look for files, e.g. "5 minutes"')
@@ -93,7 +104,9 @@ def build_parser() -> argparse.ArgumentParser:
 def _has_failed_checks(result: DataFrame) -> bool:
     if "failed_checks" in result.columns:
         return not result.where("failed_checks > 0").isEmpty()
-    return "severity" in result.columns and count_failures(result) > 0
+    if "severity" not in result.columns:
+        return False
+    return count_failures(result) > 0 if "status" in result.columns else not result.isEmpty()
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -103,8 +116,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("tillbook").setLevel(logging.INFO)
     try:
         result = args.run(build_session(args.master), args)
-    except InputError as error:
+    except (InputError, AccountingError) as error:
         print(error, file=sys.stderr)
-        return EXIT_BAD_INPUT
+        return EXIT_BAD_INPUT if isinstance(error, InputError) else EXIT_FAILED_CHECKS
     result.show(_SHOWN_ROWS, truncate=60)
     return EXIT_FAILED_CHECKS if _has_failed_checks(result) else 0

@@ -3,3 +3,7 @@
 
 class InputError(ValueError):
     """A data set or column that a job needs is missing or has the wrong shape."""
+
+
+class AccountingError(RuntimeError):
+    """A job saved its outputs, and then found that they lose or double rows of its input."""

@@ -12,10 +12,12 @@ _DIGITS = r"[+-]?(?:\d++\.?\d*+|\.\d++)"
 _PLAIN_NUMBER = rf"^{_DIGITS}\z"
 _SCIENTIFIC_NUMBER = rf"^{_DIGITS}[eE][+-]?\d++\z"
 _ISO_TIME = r"^(?!0000)\d{4}-\d\d-\d\d(?:[ T]\d\d:\d\d:\d\d)?\z"
+_EXCHANGED_TIME = r"^(?!0000)\d{4}-\d\d-\d\d[ T]\d\d:\d\d(?::\d\d\.\d{1,9})?\z"
 _MONTH_FIRST_TIME = r"^(\d\d?)/(\d\d?)/((?!0000)\d{4}) (\d\d?:\d\d)\z"
 
-# The spellings of a raised flag in exchanged files.
+# The spellings of a flag in exchanged files.
 TRUE_SPELLINGS = ("True", "true", "1")
+FALSE_SPELLINGS = ("False", "false", "0")
 
 
 def parse_decimal(text: str, decimal_type: str) -> str:
@@ -42,6 +44,27 @@ def parse_timestamp(text: str) -> str:
     return f"try_cast({iso} AS timestamp_ntz)"
 
 
+def parse_whole_number(text: str, integer_type: str) -> str:
+    """An integer, also if written like ``7.0`` or ``7e3``; null for a fraction or an overflow."""
+    plain = rf"try_cast(substring_index({text}, '.', 1) AS {integer_type})"
+    number = parse_decimal(text, "decimal(38,18)")
+    return rf"""CASE
+        WHEN {text} RLIKE r'^[+-]?\d++(?:\.0*+)?\z' THEN {plain}
+        WHEN {number} % 1 = 0 THEN try_cast({number} AS {integer_type})
+    END"""
+
+
+def parse_exchanged(text: str, sql_type: str) -> str:
+    """A number or time as another system exports it. Times may have fractions or lack seconds."""
+    if sql_type.startswith("decimal"):
+        return parse_decimal(text, sql_type)
+    if sql_type in ("int", "bigint"):
+        return parse_whole_number(text, sql_type)
+    precise = f"try_cast({text} AS timestamp_ntz)"
+    time = f"if({text} RLIKE r'{_EXCHANGED_TIME}', {precise}, {parse_timestamp(text)})"
+    return f"CAST({time} AS {sql_type})"
+
+
 def parse_flag(flag: str, stored_as: DataType) -> str:
     """A stored flag as a boolean that is never null, whichever way it was stored."""
     if isinstance(stored_as, BooleanType):

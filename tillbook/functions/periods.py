@@ -3,6 +3,10 @@
 ``date_format`` would pass the time through the session's time zone; these do not.
 """
 
+from collections.abc import Collection
+
+from tillbook.functions.columns import quoted
+
 
 def month_label(time: str) -> str:
     """The month, like ``2024-03``."""
@@ -12,3 +16,9 @@ def month_label(time: str) -> str:
 def quarter_label(time: str) -> str:
     """The calendar quarter, like ``2024-Q1``."""
     return f"concat(lpad(year({time}), 4, '0'), '-Q', quarter({time}))"
+
+
+def in_months(months: Collection[str | None]) -> str:
+    """Whether a line's invoice month is among these, where None stands for undated lines."""
+    listed = quoted(*(month or "" for month in months))
+    return f"(coalesce(invoice_year_month, '') IN ({listed}))" if months else "false"

@@ -1,12 +1,14 @@
 """The cleaning job, and the other ways of writing out cleaned transactions."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook import schemas
 from tillbook.functions.measures import summarize
 from tillbook.functions.money import as_doubles
-from tillbook.jobs.ingest import ingest_workbooks
-from tillbook.jobs.running import export_all, open_warehouse, output_folder, write_each
+from tillbook.jobs.ingest import store_workbooks
+from tillbook.jobs.running import export_all, output_folder, write_each
 from tillbook.plans.cleaning import build_transactions, clean_transactions, read_raw_lines
 from tillbook.plans.kpis import cleaning_metrics
 from tillbook.plans.masters import build_customers, build_products
@@ -16,29 +18,48 @@ from tillbook.sources.deliveries import read_workbooks
 from tillbook.sources.exchange import export_csv
 from tillbook.sources.layout import publish_transactions
 from tillbook.sources.scratch import materialize
-from tillbook.sources.warehouse import Warehouse
-
-DERIVED_TABLES = {
-    "products": build_products,
-    "customers": build_customers,
-    "data_quality_issues": ordered_issue_log,
-    "cleaning_summary": cleaning_metrics,
-}
+from tillbook.sources.tables import read_table
+from tillbook.sources.warehouse import Warehouse, open_warehouse
 
+DERIVED_TABLES = ("products", "customers", "data_quality_issues", "cleaning_summary")
 
-def export_cleaned_tables(transactions: DataFrame, output: str) -> dict[str, DataFrame]:
-    """Export stored transactions and the four tables derived from them."""
-    derived = {name: build(transactions) for name, build in DERIVED_TABLES.items()}
-    return export_all({"transactions": transactions, **derived}, output)
 
+def write_derived_tables(
+    raw: DataFrame, transactions: DataFrame, write: Callable[[str, DataFrame], DataFrame]
+) -> dict[str, DataFrame]:
+    """Write the four tables that follow from stored transactions, and return them as written.
 
-def publish_derived_tables(warehouse: Warehouse, *names: str) -> dict[str, DataFrame]:
-    """Publish the named derived tables, or all four, from the published transactions."""
-    transactions = warehouse.table("transactions")
+    The summary comes last and counts the raw input, the transactions and the written issue log
+    each for itself.
+    """
     derived = {
-        name: as_doubles(DERIVED_TABLES[name](transactions)) for name in names or DERIVED_TABLES
+        "products": build_products(transactions),
+        "customers": build_customers(transactions),
+        "data_quality_issues": ordered_issue_log(transactions),
     }
-    return write_each(derived, warehouse.publish)
+    written = write_each(derived, write)
+    summary = cleaning_metrics(
+        transactions, raw_rows=raw, data_quality_issue_records=written["data_quality_issues"]
+    )
+    return written | {"cleaning_summary": write("cleaning_summary", summary)}
+
+
+def export_cleaned_tables(raw: DataFrame, output: str) -> dict[str, DataFrame]:
+    """Clean raw lines, and export the transactions and the four tables derived from them."""
+    transactions = materialize(build_transactions(raw))
+    export_csv(transactions, output, "transactions")
+    return {"transactions": transactions} | write_derived_tables(
+        raw, transactions, lambda name, table: export_csv(table, output, name)
+    )
+
+
+def publish_derived_tables(warehouse: Warehouse, raw: DataFrame) -> dict[str, DataFrame]:
+    """Publish the four derived tables from the published transactions of the raw lines."""
+
+    def publish(name: str, table: DataFrame) -> DataFrame:
+        return warehouse.publish(name, as_doubles(table))
+
+    return write_derived_tables(raw, warehouse.table("transactions"), publish)
 
 
 def clean_data_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -46,19 +67,17 @@ def clean_data_job(spark: SparkSession, data_dir: str, output: str | None = None
 
     Returns the summary. The raw input is checked before anything is written and never changed.
     """
-    transactions = materialize(clean_transactions(spark, data_dir))
-    exports = export_cleaned_tables(transactions, output_folder(spark, output))
+    raw = read_table(spark, data_dir, "invoice_lines")
+    exports = export_cleaned_tables(raw, output_folder(spark, output))
     return as_doubles(exports["cleaning_summary"])
 
 
 def clean_workbooks_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Run the cleaning job on the lines of all acceptable workbooks; returns the transactions."""
-    files = read_workbooks(spark, data_dir)
+    delivery = read_workbooks(spark, data_dir, in_order=True)
     output = output_folder(spark, output)
-    raw = ingest_workbooks(files, output).select(*schemas.RAW_LINES)
-    transactions = materialize(build_transactions(raw))
-    export_cleaned_tables(transactions, output)
-    return transactions
+    raw = store_workbooks(delivery, output).where("reason IS NULL").select(*schemas.RAW_LINES)
+    return export_cleaned_tables(raw, output)["transactions"]
 
 
 def csv_round_trip(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

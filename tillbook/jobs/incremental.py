@@ -2,29 +2,31 @@
 
 Each load is one write that either counts whole or not at all. It holds the batch's lines and a
 flagged replacement for each earlier line that has just got its first copy. Nothing stored is
-ever rewritten, and a load reads only the invoice months that its own lines fall in.
+ever rewritten. A manifest lists the raw files that are loaded, so only new ones are opened, and a
+load reads only the invoice months that its own lines fall in.
 """
 
 import logging
 
 from pyspark.sql import DataFrame, Row, SparkSession
-from pyspark.sql import functions as F
 
 from tillbook import schemas
 from tillbook.functions.columns import derive, named, quoted
-from tillbook.functions.periods import quarter_label
+from tillbook.functions.periods import in_months, quarter_label
 from tillbook.jobs.running import output_folder
 from tillbook.operators.joins import lookup, union_all
 from tillbook.plans.cleaning import clean_lines
 from tillbook.sources.files import Location
 from tillbook.sources.scratch import materialize
-from tillbook.sources.tables import read_table, require_columns, spread
+from tillbook.sources.tables import read_table, require_columns, spread, table_path
 from tillbook.sources.versions import Versions
-from tillbook.sources.warehouse import write_version
+from tillbook.sources.warehouse import Warehouse, open_warehouse, write_version
 
 log = logging.getLogger(__name__)
 
 _MONTH = "invoice_year_month"
+_BATCH_FILE = "_batch"
+_MANIFEST = "loaded_files"
 _STORED = {
     "src_pos": "bigint",
     **{name: kind for name, kind in schemas.TRANSACTIONS.items() if name != "raw_row_id"},
@@ -48,28 +50,33 @@ class LoadedLines:
             reader = reader.option("basePath", self._loads.folder.uri)
         return reader.parquet(*paths).select(*_STORED)
 
-    def read(self) -> DataFrame:
+    def read(self, months: list[str | None] | None = None) -> DataFrame:
         """One row per loaded line, with the batches in which it was loaded and flagged."""
-        written = self._written()
+        written = self._written().where("true" if months is None else in_months(months))
         outdated = written.where("is_replacement").selectExpr("src_pos", "false AS is_replacement")
         return written.join(outdated, outdated.columns, "anti").drop("is_replacement")
 
-    def batch_sizes(self) -> dict[str, int]:
-        """The number of lines loaded so far under each batch name."""
-        originals = self._written().where("NOT is_replacement")
-        return dict(originals.groupBy("loaded_in").count().collect())
+    def batches(self) -> set[str]:
+        """The names under which lines have been loaded."""
+        notes = (load / _BATCH_FILE for load in self._loads.finished())
+        return {note.read_text() for note in notes}
 
-    def load(self, raw: DataFrame, batch: str, months: list[str]) -> None:
-        """Add raw lines that are not loaded yet. ``months`` covers their valid invoice dates.
+    def load(self, raw: DataFrame, batch: str, months: list[str | None]) -> None:
+        """Add raw lines that are not loaded yet, and whose invoice months are among ``months``.
 
-        Copies share their invoice date, so only those months and the undated lines can hold one.
+        Copies share their invoice date, so only those months can hold one. Of their stored lines,
+        only those that hash like a new one are compared.
         """
-        nearby = self.read().where(F.col(_MONTH).isin(months) | F.col(_MONTH).isNull())
-        new = derive(clean_lines(raw), loaded_in=quoted(batch), is_replacement="false")
         fields = schemas.LINE_FIELDS
-        sizes = union_all(nearby, new).groupBy(*fields).count()
+        line_hash = f"xxhash64({', '.join(fields)})"
+        cleaned = derive(clean_lines(raw), loaded_in=quoted(batch), is_replacement="false")
+        new = materialize(cleaned.select(*(name for name in _STORED if name in cleaned.columns)))
+        hashes = new.selectExpr(f"{line_hash} AS line_hash").distinct()
+        stored = derive(self.read(months), line_hash=line_hash)
+        alike = materialize(lookup(stored, hashes, ["line_hash"], "semi"))
+        sizes = union_all(alike, new).groupBy(*fields).count()
         repeated = materialize(sizes.where("count > 1").selectExpr(*fields, "true AS has_copy"))
-        unflagged = derive(nearby.where("NOT is_duplicate_row"), is_replacement="true")
+        unflagged = derive(alike.where("NOT is_duplicate_row"), is_replacement="true")
         changed = union_all(
             lookup(new, repeated, fields), lookup(unflagged, repeated, fields, "inner")
         )
@@ -78,7 +85,7 @@ class LoadedLines:
             is_duplicate_row="has_copy IS NOT NULL",
             flagged_in=f"if(has_copy, greatest(loaded_in, {quoted(batch)}), NULL)",
         )
-        write_version(self._loads, rows.select(*_STORED), [_MONTH])
+        write_version(self._loads, rows.select(*_STORED), [_MONTH], lambda _: {_BATCH_FILE: batch})
 
 
 def _quarters(raw: DataFrame) -> list[Row]:
@@ -88,7 +95,7 @@ def _quarters(raw: DataFrame) -> list[Row]:
         size="count(*)",
         first="CAST(min(received_at) AS string)",
         last="CAST(max(received_at) AS string)",
-        months=f"collect_set({_MONTH})",
+        months=f"collect_set(struct({_MONTH})).{_MONTH}",
     )
     return sorted(batches.agg(*details).collect())
 
@@ -96,31 +103,44 @@ def _quarters(raw: DataFrame) -> list[Row]:
 def load_new_lines(raw: DataFrame, table: LoadedLines) -> list[str]:
     """Load what the table lacks, one batch per quarter of arrival; returns the batches loaded.
 
-    A complete batch is skipped, and one that has grown since is topped up.
+    Lines that are loaded already are passed over, so a batch that has grown is topped up.
     """
-    batches, loaded, names = _quarters(spread(raw)), table.batch_sizes(), []
+    batches, loaded, names = _quarters(spread(raw)), table.batches(), []
     all_lines = sum(batch.size for batch in batches)
     for batch in batches:
-        if loaded.get(batch.name) == batch.size:
-            continue
         span = f"TIMESTAMP_NTZ '{batch.first}' AND TIMESTAMP_NTZ '{batch.last}'"
         lines = spread(raw.where(f"received_at BETWEEN {span}"), share=batch.size / all_lines)
         if batch.name in loaded:
-            present = table.read().where(f"loaded_in = {quoted(batch.name)}")
-            lines = lines.join(present, "src_pos", "anti")
+            present = table.read(batch.months).where(f"loaded_in = {quoted(batch.name)}")
+            lines = materialize(lines.join(present, "src_pos", "anti"))
+            if lines.isEmpty():
+                continue
         log.info("Loading batch %s", batch.name)
         table.load(lines, batch.name, batch.months)
         names.append(batch.name)
     return names
 
 
+def _load_new_files(path: str, table: LoadedLines, manifests: Warehouse) -> None:
+    """Load the files of a raw table that the manifest lacks or that were rewritten, and list them.
+
+    Only paths are collected, and planning a scan lists those anyway.
+    """
+    spark = table.spark
+    listed = spark.read.load(path, "binaryFile").select("path", "length", "modificationTime")
+    new = listed.subtract(manifests.table(_MANIFEST)) if _MANIFEST in manifests else listed
+    if paths := [row.path for row in new.collect()]:
+        load_new_lines(spark.read.parquet(*paths), table)
+        manifests.publish(_MANIFEST, listed)
+
+
 def incremental_load(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Append new deliveries to the cleaned table, flagging earlier lines when a copy arrives."""
-    raw = require_columns(
-        read_table(spark, data_dir, "invoice_lines"), ["received_at"], "invoice_lines"
-    )
-    table = LoadedLines(spark, output_folder(spark, output))
-    load_new_lines(raw, table)
+    name = "invoice_lines"
+    require_columns(read_table(spark, data_dir, name), ["received_at"], name)
+    output = output_folder(spark, output)
+    table = LoadedLines(spark, output)
+    _load_new_files(table_path(data_dir, name), table, open_warehouse(spark, output))
     return table.read().select(
         *("src_pos", "transaction_status", _MONTH, "completed_sales_amount", "cancelled_amount"),
         *("is_duplicate_row", "loaded_in", "flagged_in"),

@@ -3,47 +3,41 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook import schemas
-from tillbook.functions.columns import derive
-from tillbook.jobs.running import export_all, open_warehouse, output_folder
-from tillbook.sources import deliveries
+from tillbook.jobs.running import export_all, output_folder
+from tillbook.sources.deliveries import Delivery, read_csv_files, read_workbooks
 from tillbook.sources.exchange import export_csv
-from tillbook.sources.tables import leaves_cores_idle
-
-
-def ingest_workbooks(files: DataFrame, output: str) -> DataFrame:
-    """Decode workbooks once, list the rejected ones, and return the others' lines.
-
-    The lines get a ``src_pos`` that follows file name and then sheet row. Only the compressed
-    files are sorted for that, since decoding keeps their order.
-    """
-    spark = files.sparkSession
-    if leaves_cores_idle(files):
-        cores = spark.sparkContext.defaultParallelism
-        in_order = files.repartitionByRange(cores, "file_name").sortWithinPartitions("file_name")
-    else:
-        in_order = files.orderBy("file_name")
-    decoded = derive(deliveries.decode_workbooks(in_order), src_pos="monotonically_increasing_id()")
-    stored = open_warehouse(spark, output).publish("decoded_workbooks", decoded)
-    rejected = stored.where("reason IS NOT NULL").select("file_name", "reason")
-    export_csv(rejected, output, "rejected_workbooks")
-    return stored.where("reason IS NULL").drop("reason")
+from tillbook.sources.warehouse import open_warehouse
 
 
-def workbook_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Read raw lines from many workbooks, keeping file and row; list the rejected workbooks."""
-    files = deliveries.read_workbooks(spark, data_dir)
-    return ingest_workbooks(files, output_folder(spark, output)).drop("src_pos")
+def store_workbooks(delivery: Delivery, output: str) -> DataFrame:
+    """Decode workbooks once, list the rejected ones, and return the stored lines and faults."""
+    warehouse = open_warehouse(delivery.decoded.sparkSession, output)
+    stored = warehouse.publish("decoded_workbooks", delivery.decoded)
+    rejected = stored.where("reason IS NOT NULL").select("file_name", "reason")
+    export_csv(rejected, output, "rejected_workbooks")
+    return stored
 
 
-def csv_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Read raw lines from many CSV files; list rejected files and quarantine unfit records."""
-    decoded = deliveries.decode_csv_files(deliveries.read_csv_files(spark, data_dir))
-    output = output_folder(spark, output)
-    stored = open_warehouse(spark, output).publish("decoded_csv_files", decoded)
+def store_csv_files(delivery: Delivery, output: str) -> DataFrame:
+    """Decode CSV files once, list what is set aside, and return the stored lines and faults."""
+    warehouse = open_warehouse(delivery.decoded.sparkSession, output)
+    stored = warehouse.publish("decoded_csv_files", delivery.decoded)
     faults = stored.where("reason IS NOT NULL").select("file_name", "reason", "record")
     set_aside = {
         "rejected_csv_files": faults.where("record IS NULL").drop("record"),
         "quarantined_records": faults.where("record IS NOT NULL"),
     }
     export_all(set_aside, output)
+    return stored
+
+
+def workbook_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Read raw lines from many workbooks, keeping file and row; list the rejected workbooks."""
+    stored = store_workbooks(read_workbooks(spark, data_dir), output_folder(spark, output))
+    return stored.where("reason IS NULL").drop("reason")
+
+
+def csv_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Read raw lines from many CSV files; list rejected files and quarantine unfit records."""
+    stored = store_csv_files(read_csv_files(spark, data_dir), output_folder(spark, output))
     return stored.where("reason IS NULL").select("file_name", *schemas.RAW_CELLS)

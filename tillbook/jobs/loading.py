@@ -3,11 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook import schemas
-from tillbook.jobs.running import open_warehouse, output_folder, write_each
+from tillbook.functions.columns import derive, quoted
+from tillbook.jobs.running import Frames, output_folder, write_each
+from tillbook.operators.joins import union_all
 from tillbook.plans.insights import inventory
-from tillbook.sources.exchange import export_csv, read_csv
+from tillbook.sources.exchange import export_csv
 from tillbook.sources.files import Location
-from tillbook.sources.tables import require_paths
+from tillbook.sources.foreign_csv import UNREADABLE, read_foreign_csv, unreadable_cells
+from tillbook.sources.tables import require_columns, require_paths
+from tillbook.sources.warehouse import open_warehouse
 
 LOADED_TABLES = {
     "transactions": schemas.DELIVERED_TRANSACTIONS,
@@ -25,16 +29,56 @@ def _csv_path(folder: Location, name: str) -> str:
     return single_file.path if single_file.exists() else (folder / name).path
 
 
+def export_unreadable_cells(delivered: Frames, output: str) -> None:
+    """Export what could not be read of the data sets that came as CSV, if any did."""
+    cells = [
+        derive(unreadable_cells(table), data_set=quoted(name))
+        for name, table in delivered.items()
+        if UNREADABLE in table.columns
+    ]
+    if cells:
+        export_csv(union_all(*cells), output, "unreadable_cells")
+
+
+def import_csv(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    database: str | None = None,
+    data_set: str = "transactions",
+) -> DataFrame:
+    """Replace one typed table with a CSV file, or a folder of them, that another system wrote.
+
+    Nothing is derived again. Empty cells are null and flags become booleans. A cell that cannot
+    be read is exported with its file and text, and named in the row's ``unreadable_columns``.
+    """
+    require_paths(spark, {data_set: data_dir})
+    schema = schemas.TRANSACTIONS if data_set == "transactions" else LOADED_TABLES[data_set]
+    rows = read_foreign_csv(spark, data_dir, schema, keep_empty=False)
+    typed = require_columns(rows, schema, data_set).selectExpr(
+        *schema, f"array_join({UNREADABLE}.column_name, ',') AS unreadable_columns"
+    )
+    output = output_folder(spark, output)
+    export_unreadable_cells({data_set: rows}, f"{output}/{data_set}_import")
+    return open_warehouse(spark, output, database).publish(data_set, typed)
+
+
 def load_tables(
     spark: SparkSession, data_dir: str, output: str | None = None, database: str | None = None
 ) -> DataFrame:
     """Replace six tables with the CSV data sets of a folder, and return the size of each.
 
     Rows are loaded as delivered, faults included; finding those is the validation job's work.
+    A cell that does not fit its column's type is loaded as null and exported with its text.
     """
     paths = {name: _csv_path(Location(spark, data_dir), name) for name in LOADED_TABLES}
     require_paths(spark, paths)
+    delivered = {
+        name: require_columns(read_foreign_csv(spark, paths[name], schema), schema, name)
+        for name, schema in LOADED_TABLES.items()
+    }
     output = output_folder(spark, output)
-    delivered = {name: read_csv(spark, path, LOADED_TABLES[name]) for name, path in paths.items()}
-    loaded = write_each(delivered, open_warehouse(spark, output, database).publish)
+    export_unreadable_cells(delivered, output)
+    tables = {name: table.drop(UNREADABLE) for name, table in delivered.items()}
+    loaded = write_each(tables, open_warehouse(spark, output, database).publish)
     return export_csv(inventory(loaded), output, "load_summary")

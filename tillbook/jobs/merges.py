@@ -9,13 +9,15 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.functions.money import as_doubles
-from tillbook.jobs.running import open_warehouse, output_folder
+from tillbook.jobs.running import output_folder
 from tillbook.plans import corrections, masters
 from tillbook.plans.cleaning import clean_lines
 from tillbook.plans.kpis import monthly_kpis
 from tillbook.sources.exchange import export_csv
+from tillbook.sources.files import Location
 from tillbook.sources.scratch import materialize
-from tillbook.sources.tables import read_tables, spread
+from tillbook.sources.tables import read_tables, spread, table_path
+from tillbook.sources.warehouse import open_warehouse
 
 
 def merge_line_corrections(
@@ -37,16 +39,24 @@ def restate_monthly_kpis(
     """Restate the months that corrections touch, and compare each figure with the published one.
 
     The report before corrections is kept as ``monthly_kpis_as_published``, and the restated one
-    as ``monthly_kpis_restated``. Untouched months are carried over, not recomputed.
+    as ``monthly_kpis_restated``. Raw lines are cleaned only when they have changed, and are then
+    stored by month. New corrections recompute only their own months; the others are carried over.
     """
-    raw, log = read_tables(spark, data_dir, "invoice_lines", "line_corrections")
+    names = ("invoice_lines", "line_corrections")
+    raw, log = read_tables(spark, data_dir, *names)
+    raw_files, log_files = (Location(spark, table_path(data_dir, n)).signature() for n in names)
     warehouse = open_warehouse(spark, output_folder(spark, output), database)
-    changes = materialize(corrections.latest_changes(log))
-    months = materialize(corrections.touched_months(raw, changes))
-    before = warehouse.publish("monthly_kpis_as_published", monthly_kpis(clean_lines(spread(raw))))
-    after = warehouse.publish(
-        "monthly_kpis_restated", corrections.restate_months(before, spread(raw), changes, months)
+    month = corrections.MONTH
+    lines = warehouse.refresh(
+        "monthly_lines", raw_files, lambda: corrections.monthly_lines(spread(raw)), [month]
     )
+    before = warehouse.refresh("monthly_kpis_as_published", raw_files, lambda: monthly_kpis(lines))
+
+    def restate() -> DataFrame:
+        changes = materialize(corrections.latest_changes(log))
+        return corrections.restate_months(before, lines, changes)
+
+    after = warehouse.refresh("monthly_kpis_restated", f"{raw_files}\n{log_files}", restate)
     return as_doubles(corrections.compare_monthly_reports(before, after))
 
 

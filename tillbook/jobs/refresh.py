@@ -8,7 +8,7 @@ from tillbook.functions.columns import derive
 from tillbook.jobs import support
 from tillbook.jobs.cleaning import DERIVED_TABLES, publish_derived_tables
 from tillbook.jobs.reports import REPORTS, publish_reports
-from tillbook.jobs.running import Frames, open_warehouse, output_folder, write_each
+from tillbook.jobs.running import Frames, output_folder, write_each
 from tillbook.jobs.validation import count_failures, validate_tables
 from tillbook.plans.cleaning import clean_transactions
 from tillbook.plans.insights import inventory
@@ -16,8 +16,8 @@ from tillbook.plans.tickets import FINDING_REPORTS, build_findings, fill_tickets
 from tillbook.plans.validation import DATA_SETS
 from tillbook.sources.files import Location
 from tillbook.sources.layout import publish_transactions
-from tillbook.sources.tables import read_tables, table_path
-from tillbook.sources.warehouse import Warehouse
+from tillbook.sources.tables import read_table, read_tables, table_path
+from tillbook.sources.warehouse import Warehouse, open_warehouse
 
 log = logging.getLogger(__name__)
 
@@ -26,7 +26,7 @@ _TICKET_TABLES = {"support_tickets": fill_tickets, "support_investigation_findin
 # The stages in order, and what each publishes.
 STAGES = {
     "clean": ("transactions",),
-    "derive": tuple(DERIVED_TABLES),
+    "derive": DERIVED_TABLES,
     "report": REPORTS,
     "investigate": tuple(_TICKET_TABLES),
     "validate": ("validation_results",),
@@ -56,7 +56,7 @@ def _run_stage(stage: str, data_dir: str, warehouse: Warehouse, output: str) ->
         case "clean":
             publish_transactions(clean_transactions(spark, data_dir), warehouse)
         case "derive":
-            publish_derived_tables(warehouse)
+            publish_derived_tables(warehouse, read_table(spark, data_dir, "invoice_lines"))
         case "report":
             publish_reports(warehouse)
         case "investigate":

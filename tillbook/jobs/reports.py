@@ -1,26 +1,28 @@
 """Run the standard reports on the published tables, and export or publish them."""
 
-from collections.abc import Iterable
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook import labels
+from tillbook.errors import InputError
 from tillbook.functions.columns import derive, quoted
 from tillbook.functions.measures import roll_up
 from tillbook.functions.money import as_doubles
-from tillbook.jobs.cleaning import publish_derived_tables
-from tillbook.jobs.running import export_all, open_warehouse, output_folder, write_each
+from tillbook.jobs.running import Frames, export_all, output_folder, write_each
 from tillbook.operators.joins import union_all
 from tillbook.operators.metrics import long_form
 from tillbook.plans import kpis, quality, sales
-from tillbook.plans.cleaning import clean_transactions, read_clean_lines
+from tillbook.plans.cleaning import as_reported, clean_transactions, read_report_lines
 from tillbook.plans.estimates import estimate_periods, monthly_sketches
 from tillbook.plans.insights import inventory
+from tillbook.plans.masters import build_products
 from tillbook.plans.tickets import FINDING_REPORTS, KPI_REPORTS
 from tillbook.sources.exchange import export_csv
 from tillbook.sources.layout import publish_transactions
 from tillbook.sources.scratch import materialize
-from tillbook.sources.warehouse import Warehouse
+from tillbook.sources.tables import read_tables
+from tillbook.sources.warehouse import Warehouse, open_warehouse
 
 # Reports that tell lines apart only by month, country, status and flags.
 _FROM_TOTALS = {
@@ -51,38 +53,78 @@ _FROM_LINES = {
 REPORTS = (*_FROM_LINES, *_FROM_TOTALS)
 EVIDENCE_REPORTS = (*FINDING_REPORTS, "transaction_status_summary", "unit_price_issue_summary")
 
+# The published tables that a report reads, unless that is just the transactions.
+_TABLES_READ = {
+    "top_products_by_sales": ("transactions", "products"),
+    "data_quality_kpi_summary": ("transactions", "data_quality_issues"),
+    "data_quality_issue_summary": ("data_quality_issues",),
+    "top_issue_invoices": ("data_quality_issues",),
+}
+_ARCHIVED_AS = {
+    "transactions": "archive_transactions",
+    "products": "archive_products",
+    "data_quality_issues": "archive_issues",
+}
+
 
-def build_reports(transactions: DataFrame, names: Iterable[str] = REPORTS) -> dict[str, DataFrame]:
+def build_reports(transactions: DataFrame, names: Sequence[str] = REPORTS) -> dict[str, DataFrame]:
     """The named reports over stored transactions, with exact amounts.
 
     Fourteen of the 18 read one small table of totals, so together they cost a single scan.
     """
-    dimensions = ("invoice_year_month", "country", "transaction_status", "has_revenue")
+    dimensions = ("invoice_year_month", "country", "transaction_status", "has_sales")
     flags = (issue.flag for issue in labels.ISSUES)
-    lines = derive(transactions, has_revenue="line_revenue IS NOT NULL")
-    totals = materialize(roll_up(lines, *dimensions, *flags))
+    totals = lines = derive(transactions, has_sales="completed_sales_amount IS NOT NULL")
+    if len(_FROM_TOTALS.keys() & names) > 1:
+        totals = materialize(roll_up(lines, *dimensions, *flags))
     return {
         name: _FROM_TOTALS[name](totals) if name in _FROM_TOTALS else _FROM_LINES[name](lines)
         for name in names
     }
 
 
+def report_as_stored(tables: Frames, names: Sequence[str] = REPORTS) -> dict[str, DataFrame]:
+    """The named reports with nothing derived again: products and issues come from their tables."""
+    reports = {}
+    if "transactions" in tables:
+        lines = as_reported(tables["transactions"])
+        reports = build_reports(lines, names)
+        if "products" in tables:
+            reports["top_products_by_sales"] = sales.best_listed_products(lines, tables["products"])
+    if "data_quality_issues" in tables:
+        log = tables["data_quality_issues"]
+        reports["data_quality_issue_summary"] = quality.issues_by_type(log)
+        reports["top_issue_invoices"] = quality.issues_by_invoice(log)
+        if (name := "data_quality_kpi_summary") in reports:
+            size = log.selectExpr("count(*)").scalar()
+            reports[name] = reports[name].withColumn("data_quality_issue_records", size)
+    return {name: reports[name] for name in names}
+
+
 def export_reports(warehouse: Warehouse, output: str) -> DataFrame:
     """Export all 18 reports on one version of the published transactions; returns their sizes."""
     exports = export_all(build_reports(warehouse.table("transactions")), output)
     return inventory(exports, label="report_name")
 
 
-def publish_reports(warehouse: Warehouse, names: Iterable[str] = REPORTS) -> dict[str, DataFrame]:
+def publish_reports(warehouse: Warehouse, names: Sequence[str] = REPORTS) -> dict[str, DataFrame]:
     """Replace the named report tables. Fails if the transactions are not published."""
     reports = build_reports(warehouse.table("transactions"), names)
     return write_each(reports, lambda name, report: warehouse.publish(name, as_doubles(report)))
 
 
-def _stored_figures(name: str, report: DataFrame) -> DataFrame:
-    segment = "'all'" if name in KPI_REPORTS else f"CAST({report.columns[0]} AS string)"
-    labelled = derive(report, report_name=quoted(name), segment=segment)
-    return long_form(labelled, "report_name", "segment", value_type="double")
+def _figures(reports: Frames) -> DataFrame:
+    """Every number of the reports, under its report's name and its row's first column."""
+
+    def of_report(name: str, report: DataFrame) -> DataFrame:
+        segment = "'all'" if name in KPI_REPORTS else f"CAST({report.columns[0]} AS string)"
+        labelled = derive(report, report_name=quoted(name), segment=segment)
+        texts = {"product_description"}.intersection(report.columns)
+        figures = long_form(labelled, "report_name", "segment", *texts, value_type="double")
+        description = "product_description" if texts else "string(NULL) AS product_description"
+        return figures.selectExpr("report_name", "segment", "metric", "value", description)
+
+    return union_all(*map(of_report, reports, reports.values()))
 
 
 def export_reports_job(
@@ -92,28 +134,54 @@ def export_reports_job(
     transactions = clean_transactions(spark, data_dir)
     output = output_folder(spark, output)
     warehouse = open_warehouse(spark, output, database)
-    publish_transactions(transactions, warehouse)
-    publish_derived_tables(warehouse, "products", "data_quality_issues")
+    stored = publish_transactions(transactions, warehouse)
+    derived = {
+        "products": as_doubles(build_products(stored)),
+        "data_quality_issues": quality.ordered_issue_log(stored),
+    }
+    write_each(derived, warehouse.publish)
     return export_reports(warehouse, output)
 
 
 def materialize_reports_job(
     spark: SparkSession, data_dir: str, output: str | None = None, database: str | None = None
 ) -> DataFrame:
-    """Publish the six reports that ticket investigations rely on; returns every stored figure."""
-    transactions = clean_transactions(spark, data_dir)
-    output = output_folder(spark, output)
-    warehouse = open_warehouse(spark, output, database)
-    publish_transactions(transactions, warehouse)
+    """Publish the six reports that ticket investigations rely on; returns every stored figure.
+
+    They are built from the transactions published under ``output``, and the job fails if there
+    are none. Only a trial run cleans the data folder's raw lines.
+    """
+    folder = output_folder(spark, output)
+    warehouse = open_warehouse(spark, folder, database)
+    if not output:
+        warehouse.publish("transactions", clean_transactions(spark, data_dir))
     stored = publish_reports(warehouse, EVIDENCE_REPORTS)
-    export_csv(inventory(stored), output, "report_table_sizes")
-    return union_all(*(_stored_figures(name, report) for name, report in stored.items()))
+    export_csv(inventory(stored), folder, "report_table_sizes")
+    return _figures(stored).drop("product_description")
+
+
+def stored_reports_job(
+    spark: SparkSession, data_dir: str, output: str | None = None, reports: Sequence[str] = REPORTS
+) -> DataFrame:
+    """Export reports from tables published earlier, without raw lines; returns every figure.
+
+    ``data_dir`` is the output location of a refresh or a load, or a folder with the archive.
+    """
+    if unknown := [name for name in reports if name not in REPORTS]:
+        raise InputError(f"Unknown reports: {', '.join(unknown)}")
+    needed = sorted({t for name in reports for t in _TABLES_READ.get(name, ["transactions"])})
+    warehouse = open_warehouse(spark, data_dir)
+    if warehouse.root.exists():
+        tables = warehouse.tables(*needed)
+    else:
+        tables = dict(zip(needed, read_tables(spark, data_dir, *map(_ARCHIVED_AS.get, needed))))
+    return _figures(export_all(report_as_stored(tables, reports), output_folder(spark, output)))
 
 
 def approx_distinct_kpis(
     spark: SparkSession, data_dir: str, output: str | None = None, database: str | None = None
 ) -> DataFrame:
     """Publish monthly sketches, and estimate distinct invoices, products and customers by them."""
-    sketches = monthly_sketches(read_clean_lines(spark, data_dir))
+    sketches = monthly_sketches(read_report_lines(spark, data_dir))
     warehouse = open_warehouse(spark, output_folder(spark, output), database)
     return estimate_periods(warehouse.publish("monthly_sketches", sketches))

@@ -9,11 +9,11 @@ from tillbook.jobs.running import export_all, output_folder, write_each
 from tillbook.operators.metrics import long_form
 from tillbook.operators.ranking import ranked
 from tillbook.plans import insights
-from tillbook.plans.cleaning import CALENDAR, read_tallied_lines
+from tillbook.plans.cleaning import CALENDAR, read_report_lines
 from tillbook.plans.tickets import KPI_REPORTS
 from tillbook.sources.exchange import export_csv
 from tillbook.sources.scratch import materialize
-from tillbook.sources.tables import read_table, read_tables
+from tillbook.sources.tables import published_in, read_table, read_tables
 
 _SALES_REPORTS = (
     "monthly_kpi_summary",
@@ -23,10 +23,13 @@ _SALES_REPORTS = (
 )
 
 
-def _reports_from_raw(spark: SparkSession, data_dir: str, *names: str) -> dict[str, DataFrame]:
-    """Several reports from one cleaning of the raw lines, which need no row ids for that."""
-    unused = ("invoice_date", "unit_price", *(CALENDAR.keys() - {"invoice_year_month"}))
-    return build_reports(materialize(read_tallied_lines(spark, data_dir).drop(*unused)), names)
+def _read_reports(spark: SparkSession, data_dir: str, *names: str) -> dict[str, DataFrame]:
+    """Several reports from published transactions, or from one cleaning of the raw lines."""
+    lines = read_report_lines(spark, data_dir, flagged=True)
+    if not published_in(spark, data_dir):
+        unused = ("invoice_date", "unit_price", *(CALENDAR.keys() - {"invoice_year_month"}))
+        lines = materialize(lines.drop(*unused))
+    return build_reports(lines, names)
 
 
 def inspect_raw_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -54,7 +57,7 @@ def cleaned_data_review_job(
 
 def kpi_review_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Find the KPI headlines, and export the overall and best-month KPIs as metric-value pairs."""
-    plans = _reports_from_raw(spark, data_dir, *KPI_REPORTS, *_SALES_REPORTS)
+    plans = _read_reports(spark, data_dir, *KPI_REPORTS, *_SALES_REPORTS)
     reports = write_each(plans, lambda _, report: materialize(report))
     month = "invoice_year_month"
     best_month = ranked(reports["monthly_kpi_summary"], "completed_sales_amount", month).limit(1)
@@ -71,6 +74,6 @@ def dashboard_series_job(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Export the data behind the six dashboard charts as ordered, labelled series."""
-    reports = _reports_from_raw(spark, data_dir, *_SALES_REPORTS, "data_quality_issue_summary")
+    reports = _read_reports(spark, data_dir, *_SALES_REPORTS, "data_quality_issue_summary")
     series = insights.chart_series(reports)
     return as_doubles(export_csv(series, output_folder(spark, output), "dashboard_series"))

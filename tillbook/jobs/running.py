@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.sources.exchange import export_csv
 from tillbook.sources.scratch import scratch_folder
-from tillbook.sources.warehouse import Warehouse
 
 _CONCURRENT_WRITES = 6
 
@@ -20,11 +19,6 @@ def output_folder(spark: SparkSession, output: str | None) -> str:
     return str(output) if output else scratch_folder(spark)
 
 
-def open_warehouse(spark: SparkSession, output: str, database: str | None = None) -> Warehouse:
-    """The published tables of an output location."""
-    return Warehouse(spark, f"{output}/tables", database)
-
-
 def write_each(
     frames: Frames, write: Callable[[str, DataFrame], DataFrame]
 ) -> dict[str, DataFrame]:

@@ -1,16 +1,25 @@
 """Jobs of the support desk: the ticket log with current figures, and the investigation findings."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
+from tillbook import schemas
+from tillbook.errors import InputError
+from tillbook.functions.columns import derive, quoted
 from tillbook.functions.measures import roll_up, summarize
+from tillbook.jobs.reports import EVIDENCE_REPORTS, publish_reports
 from tillbook.jobs.running import Frames, export_all, output_folder
+from tillbook.operators.joins import union_all
+from tillbook.operators.metrics import long_form
 from tillbook.plans import kpis, tickets
-from tillbook.plans.cleaning import tally_lines
+from tillbook.plans.cleaning import clean_transactions, tally_lines
 from tillbook.plans.quality import duplicate_totals
 from tillbook.plans.sales import customer_coverage
 from tillbook.sources.exchange import export_csv
-from tillbook.sources.scratch import materialize
+from tillbook.sources.scratch import materialize, scratch_folder
 from tillbook.sources.tables import read_tables, spread
+from tillbook.sources.warehouse import open_warehouse
 
 INPUTS = ("support_tickets", "ticket_playbook", "invoice_lines")
 
@@ -52,3 +61,49 @@ def support_summary_job(spark: SparkSession, data_dir: str, output: str | None =
         "duplicate_row_summary": duplicate_totals(totals),
     }
     return export_support_summary(log, playbook, reports, output_folder(spark, output))
+
+
+def _evidence(name: str, answer: DataFrame) -> DataFrame:
+    verdict = "investigation_result" if "investigation_result" in answer.columns else "string(NULL)"
+    labelled = derive(answer, investigation=quoted(name), investigation_result=verdict)
+    return long_form(
+        labelled, "ticket_id", "investigation", "investigation_result", value_type="double"
+    )
+
+
+def investigate_tickets_job(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    published: str | None = None,
+    investigations: Sequence[str] = tuple(tickets.INVESTIGATIONS),
+) -> DataFrame:
+    """Export the ticket investigations and work lists; returns each ticket's evidence and action.
+
+    The evidence is read from the reports stored at the ``published`` location, and from no lines.
+    Without one, they are first stored in scratch space from the data folder's raw lines. A ticket
+    that no investigation covers keeps one row without evidence.
+    """
+    if unknown := [name for name in investigations if name not in tickets.INVESTIGATIONS]:
+        raise InputError(f"Unknown investigations: {', '.join(unknown)}")
+    log, playbook = read_tables(spark, data_dir, "support_tickets", "ticket_playbook")
+    log = log.select(*schemas.SUPPORT_TICKETS)
+    warehouse = open_warehouse(spark, published or scratch_folder(spark))
+    if not published:
+        warehouse.publish("transactions", clean_transactions(spark, data_dir))
+        publish_reports(warehouse, EVIDENCE_REPORTS)
+    chosen = {name: tickets.INVESTIGATIONS[name] for name in investigations}
+    reports = warehouse.tables(*(name for one in chosen.values() for name in one.reports))
+    answers = {name: one.answer(log, reports) for name, one in chosen.items()}
+    actions = tickets.recommend_actions(log, playbook)
+    work_lists = {
+        "support_ticket_summary": tickets.tickets_by_category_and_priority(log),
+        "high_priority_tickets": tickets.urgent_tickets(log),
+        "ticket_recommendations": actions,
+    }
+    export_all(answers | work_lists, output_folder(spark, output))
+    evidence = union_all(*map(_evidence, answers, answers.values()))
+    return actions.join(evidence, "ticket_id", "left").select(
+        *("ticket_id", "linked_metric", "investigation", "metric", "value"),
+        *("investigation_result", "recommended_action"),
+    )

@@ -11,19 +11,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillbook import schemas
 from tillbook.functions.columns import derive, quoted
-from tillbook.functions.money import as_doubles
-from tillbook.jobs.cleaning import DERIVED_TABLES
-from tillbook.jobs.loading import LOADED_TABLES
-from tillbook.jobs.running import Frames, open_warehouse, output_folder, write_each
-from tillbook.plans.cleaning import clean_transactions
+from tillbook.functions.money import CENTS, as_doubles
+from tillbook.jobs.cleaning import publish_derived_tables
+from tillbook.jobs.loading import LOADED_TABLES, export_unreadable_cells
+from tillbook.jobs.running import Frames, export_all, output_folder
+from tillbook.plans.cleaning import build_transactions
 from tillbook.plans.kpis import EXECUTIVE_MEASURES, executive_kpis
-from tillbook.plans.validation import DATA_SETS, ISSUES, TRANSACTIONS, count_outcomes, run_checks
-from tillbook.sources.exchange import export_csv, read_csv_as_delivered
+from tillbook.plans.validation import DATA_SETS, ISSUES, TRANSACTIONS, audit, count_outcomes
+from tillbook.sources.exchange import export_csv, read_csv
 from tillbook.sources.files import Location
+from tillbook.sources.foreign_csv import read_foreign_csv
 from tillbook.sources.layout import publish_transactions
-from tillbook.sources.tables import table_path
+from tillbook.sources.tables import read_table, table_path
 from tillbook.sources.versions import current
-from tillbook.sources.warehouse import SCHEMA_FILE, read_version
+from tillbook.sources.warehouse import SCHEMA_FILE, open_warehouse, read_version
 
 log = logging.getLogger(__name__)
 
@@ -38,7 +39,14 @@ ARCHIVE_TABLES = {
 
 _CSV_SCHEMAS = {
     **LOADED_TABLES,
-    "executive_kpi_summary": dict.fromkeys(EXECUTIVE_MEASURES, schemas.MONEY),
+    "executive_kpi_summary": dict.fromkeys(EXECUTIVE_MEASURES, schemas.MONEY) | schemas.METRICS,
+}
+
+_DETAILS = "validation_failure_details"
+_DETAIL_COLUMNS = {
+    **dict.fromkeys(("validation_name", "severity", "detail"), "string"),
+    "value": CENTS,
+    "notes": "string",
 }
 
 
@@ -53,18 +61,19 @@ def _read_data_set(location: Location, name: str) -> DataFrame:
         return read_version(version)
     if location.path.rstrip("/").endswith(".parquet") or location.names("*.parquet"):
         return location.spark.read.parquet(location.path)
-    return read_csv_as_delivered(location.spark, location.path, _CSV_SCHEMAS[name])
+    return read_foreign_csv(location.spark, location.path, _CSV_SCHEMAS[name])
 
 
 def validate_tables(
     spark: SparkSession, tables: Frames, output: str, sampled: Collection[str] = ()
 ) -> DataFrame:
-    """Run the suite, export its results and their counts, and return the results."""
+    """Run the suite, export its results, their counts and details, and return the results."""
     scope = "sample" if sampled else "full"
     log.info("Validation scope: %s %s", scope, ", ".join(sampled))
-    results = derive(run_checks(spark, tables, sampled), scope=quoted(scope))
-    saved = export_csv(results, output, "validation_results")
-    export_csv(count_outcomes(saved), output, "validation_summary")
+    results, details = audit(spark, tables, sampled)
+    saved = export_csv(derive(results, scope=quoted(scope)), output, "validation_results")
+    export_unreadable_cells(tables, output)
+    export_all({"validation_summary": count_outcomes(saved), _DETAILS: details}, output)
     return as_doubles(saved)
 
 
@@ -104,6 +113,15 @@ def validation_summary(spark: SparkSession, data_dir: str, output: str | None =
     return count_outcomes(validate_archive_job(spark, data_dir, output))
 
 
+def validation_failure_details(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Validate the archive, and say why each check failed: its offenders, or its difference."""
+    output = output_folder(spark, output)
+    validate_archive_job(spark, data_dir, output)
+    return as_doubles(read_csv(spark, f"{output}/{_DETAILS}", _DETAIL_COLUMNS))
+
+
 def validate_sample_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Validate with the archived transactions and issues as extracts of the full tables.
 
@@ -120,11 +138,10 @@ def validate_outputs_job(
     spark: SparkSession, data_dir: str, output: str | None = None, database: str | None = None
 ) -> DataFrame:
     """Publish the cleaned tables and executive KPIs, and run all 50 checks on them as stored."""
-    transactions = clean_transactions(spark, data_dir)
+    raw = read_table(spark, data_dir, "invoice_lines")
     output = output_folder(spark, output)
     warehouse = open_warehouse(spark, output, database)
-    stored = publish_transactions(transactions, warehouse)
-    builders = {**DERIVED_TABLES, "executive_kpi_summary": executive_kpis}
-    derived = {name: as_doubles(build(stored)) for name, build in builders.items()}
-    write_each(derived, warehouse.publish)
+    stored = publish_transactions(build_transactions(raw), warehouse)
+    publish_derived_tables(warehouse, raw)
+    warehouse.publish("executive_kpi_summary", as_doubles(executive_kpis(stored)))
     return validate_tables(spark, warehouse.tables(*DATA_SETS), output).drop("scope")

@@ -1,12 +1,12 @@
 """Suggest which known customer placed an invoice that names none.
 
 An invoice leaves clues: its number, its exact basket, its products, the size of its order lines
-and its country. Each clue points to the one customer who leaves it most often, with that
-customer's share as its strength, and the strongest kind of clue decides. Invoices are therefore
-never compared with customers pair by pair, and the work is linear in the lines.
+and its country. Every customer who has left a clue has a share in it, and their ``confidence`` is
+the weighted mean of their shares over all the invoice's clues. The best one is suggested only if
+that is high enough and above their share of all invoices, which blind guessing would achieve.
 
-Anonymous buyers need not be known customers at all, so a suggestion is only as good as its
-``confidence``. The job measures that on known invoices whose customer it hides.
+Anonymous buyers need not be known customers at all, so most invoices get no suggestion. The job
+measures the others on known invoices whose customer it hides.
 """
 
 from datetime import date
@@ -18,21 +18,26 @@ from tillbook.functions.columns import derive, named, quoted
 from tillbook.functions.measures import summarize
 from tillbook.functions.money import as_doubles, cents, or_zero
 from tillbook.jobs.running import output_folder
-from tillbook.operators.joins import lookup, union_all
-from tillbook.plans.cleaning import read_clean_lines
+from tillbook.operators.joins import attach_row, lookup, union_all
+from tillbook.plans.cleaning import read_report_lines
 from tillbook.sources.exchange import export_csv
 from tillbook.sources.scratch import materialize
 
 CUTOFF = date(2024, 11, 1)
 CONFIDENT = 0.5
+MIN_CONFIDENCE = 0.2
+
+# A shared invoice number all but settles the matter. The other kinds of clue weigh the same.
+_WEIGHT = "if(basis = 'same_invoice', 100, 1)"
 
 # Invoices of unseen customers assumed behind every clue, so that a rare one is not taken as sure.
 _DOUBT = "if(basis = 'same_invoice', 0.01, 5)"
 
+_CLUE = ["basis", "clue"]
 _BUYER = ("invoice_no", "customer_id", "country")
 _INVOICE_CLUES = {
     "same_invoice": "xxhash64(invoice_no)",
-    "same_basket": "if(products >= 4, xxhash64(country, basket), NULL)",
+    "same_basket": "xxhash64(country, basket)",
     "order_size": "xxhash64(country, round(log_quantity))",
     "country": "xxhash64(country)",
 }
@@ -56,7 +61,6 @@ def _clues(items: DataFrame) -> DataFrame:
     invoices = summarize(
         items,
         *_BUYER,
-        products="count(*)",
         basket="bit_xor(xxhash64(stock_code))",
         log_quantity="avg(round(log2(quantity)))",
     )
@@ -65,47 +69,76 @@ def _clues(items: DataFrame) -> DataFrame:
     return union_all(
         invoices.selectExpr(*owner, f"stack({len(_INVOICE_CLUES)}, {entries}) AS (basis, clue)"),
         items.selectExpr(*owner, "'products' AS basis", "xxhash64(country, stock_code) AS clue"),
-    ).where("clue IS NOT NULL")
+    )
+
+
+def _shares(known: DataFrame) -> DataFrame:
+    """``(basis, clue, candidate, share)``: each customer's part of the invoices with a clue."""
+    counts = materialize(_clues(known).groupBy(*_CLUE, "customer_id").count())
+    totals = counts.groupBy(*_CLUE).agg(*named(total="sum(count)"))
+    return lookup(counts, totals, _CLUE).selectExpr(
+        *_CLUE, "customer_id AS candidate", f"count / (total + {_DOUBT}) AS share"
+    )
+
 
+def _weighed_clues(anonymous: DataFrame, shares: DataFrame) -> DataFrame:
+    """The clues that some customer has left, with weights that add up to 1 per invoice."""
+    seen = materialize(lookup(_clues(anonymous), shares.select(*_CLUE).distinct(), _CLUE, "semi"))
+    kinds = seen.groupBy("invoice_no", "basis").count()
+    weight = f"{_WEIGHT} / count / sum({_WEIGHT}) OVER (PARTITION BY invoice_no)"
+    return lookup(seen, derive(kinds, weight=weight), ["invoice_no", "basis"])
 
-def suggest_customers(anonymous: DataFrame, known: DataFrame) -> DataFrame:
-    """The best suggestion per invoice of ``anonymous`` that shares a clue with ``known``.
 
-    Both are ``invoice_items``. The product clues of an invoice are averaged, so a customer has to
-    dominate much of the basket for them to be strong.
+def _priors(known: DataFrame) -> DataFrame:
+    """``(candidate, prior)``: each customer's part of all invoices."""
+    counts = known.groupBy("customer_id").agg(*named(invoices="count(DISTINCT invoice_no)"))
+    return attach_row(counts, counts.selectExpr("sum(invoices) AS total")).selectExpr(
+        "customer_id AS candidate", "invoices / total AS prior"
+    )
+
+
+def suggest_customers(
+    anonymous: DataFrame, known: DataFrame, min_confidence: float = MIN_CONFIDENCE
+) -> DataFrame:
+    """The invoices of ``anonymous`` that have a suggestion. Both tables are ``invoice_items``.
+
+    Pairing an invoice with everyone who shares a clue would pair it with a whole country. But
+    shares below half of ``min_confidence`` add less than that half in all, so whoever reaches it
+    gets the other half from larger shares. Few can, and just they are scored, on every clue.
     """
-    pointers = (
-        _clues(known)
-        .groupBy("basis", "clue", "customer_id")
-        .count()
-        .groupBy("basis", "clue")
+    shares = materialize(_shares(known))
+    clues = materialize(_weighed_clues(anonymous, shares))
+    support, half = "sum(CAST(weight * share AS decimal(16,15)))", min_confidence / 2
+    finalists = (
+        lookup(clues, shares.where(f"share >= {half}"), _CLUE, "inner")
+        .groupBy("invoice_no", "candidate")
+        .agg(*named(support=support))
+        .where(f"support >= {half}")
+    )
+    tried = materialize(lookup(clues, finalists.drop("support"), ["invoice_no"], "inner"))
+    scores = (
+        lookup(tried, shares, [*_CLUE, "candidate"], "inner")
+        .groupBy("invoice_no", "candidate", "basis")
+        .agg(*named(support=support))
+        .groupBy("invoice_no", "candidate")
+        .agg(*named(confidence="double(sum(support))", basis="max(struct(support, basis)).basis"))
+    )
+    best = "min(struct(-confidence AS doubt, candidate, basis))"
+    return (
+        lookup(materialize(scores), _priors(known), ["candidate"])
+        .where(f"confidence >= {min_confidence} AND confidence > prior")
+        .groupBy("invoice_no")
         .agg(
             *named(
-                candidate="min(struct(-count, customer_id)).customer_id",
-                share=f"CAST(max(count) / (sum(count) + {_DOUBT}) AS decimal(7,6))",
+                suggested_customer_id=f"{best}.candidate",
+                confidence=f"round(-{best}.doubt, 4)",
+                basis=f"{best}.basis",
             )
         )
     )
-    clues = _clues(anonymous)
-    votes = (
-        lookup(clues, pointers, ["basis", "clue"], "inner")
-        .groupBy("invoice_no", "basis", "candidate")
-        .agg(*named(support="sum(share)"))
-        .groupBy("invoice_no", "basis")
-        .agg(*named(support="max(support)", candidate="min(struct(-support, candidate)).candidate"))
-    )
-    strengths = votes.join(clues.groupBy("invoice_no", "basis").count(), ["invoice_no", "basis"])
-    best = "min(struct(-support / count AS weakness, candidate, basis))"
-    return strengths.groupBy("invoice_no").agg(
-        *named(
-            suggested_customer_id=f"{best}.candidate",
-            confidence=f"round(-{best}.weakness, 4)",
-            basis=f"{best}.basis",
-        )
-    )
 
 
-def attribute_invoices(items: DataFrame) -> DataFrame:
+def attribute_invoices(items: DataFrame, min_confidence: float = MIN_CONFIDENCE) -> DataFrame:
     """Each invoice with anonymous lines: their number and sales, and the suggestion, if any."""
     anonymous = items.where(m.LACKS_CUSTOMER)
     invoices = summarize(
@@ -115,36 +148,58 @@ def attribute_invoices(items: DataFrame) -> DataFrame:
         anonymous_lines=m.LINES,
         completed_sales_amount=cents(or_zero(m.SALES)),
     )
-    suggestions = suggest_customers(anonymous, items.where(m.HAS_CUSTOMER))
+    suggestions = suggest_customers(anonymous, items.where(m.HAS_CUSTOMER), min_confidence)
     attributed = invoices.join(suggestions, "invoice_no", "left")
     return derive(attributed, is_confident=f"coalesce(confidence >= {CONFIDENT}, false)")
 
 
-def backtest(items: DataFrame, cutoff: date = CUTOFF) -> DataFrame:
-    """Hide the customer on known invoices from the cutoff on, and count right suggestions.
+def backtest(
+    items: DataFrame, cutoff: date = CUTOFF, min_confidence: float = MIN_CONFIDENCE
+) -> DataFrame:
+    """Hide the customer on known invoices from the cutoff on, and judge the suggestions in one row.
 
-    Returns one row per tenth of confidence, so that a user can choose how far to trust them.
+    Beside their accuracy stand two guesses on the same invoices: always the biggest buyer, and
+    always the biggest buyer of the invoice's country.
     """
     known = items.where(m.HAS_CUSTOMER)
     is_later = f"invoice_date >= TIMESTAMP_NTZ '{cutoff} 00:00:00'"
-    hidden = known.where(is_later)
-    suggestions = suggest_customers(hidden, known.where(f"NOT {is_later}"))
-    truth = hidden.groupBy("invoice_no").agg(*named(customer_id="min(customer_id)"))
-    judged = truth.join(suggestions, "invoice_no", "left")
-    measures = named(
-        invoices="count(*)",
-        mean_confidence="avg(confidence)",
-        accuracy="avg(CAST(customer_id <=> suggested_customer_id AS int))",
+    hidden, past = known.where(is_later), known.where(f"NOT {is_later}")
+
+    def biggest_buyer(name: str, *by: str) -> DataFrame:
+        counts = past.groupBy(*by, "customer_id").agg(*named(invoices="count(DISTINCT invoice_no)"))
+        leader = "min((-invoices, customer_id)).customer_id"
+        return counts.groupBy(*by).agg(*named(**{name: leader}))
+
+    truth = summarize(hidden, "invoice_no", customer_id="min(customer_id)", country="min(country)")
+    guessed = lookup(truth, biggest_buyer("local", "country"), ["country"], skewed_like=hidden)
+    suggestions = suggest_customers(hidden, past, min_confidence)
+    judged = attach_row(guessed, biggest_buyer("biggest")).join(suggestions, "invoice_no", "left")
+
+    def accuracy(guess: str, among: str = "confidence IS NOT NULL") -> str:
+        return f"avg(CAST(customer_id <=> {guess} AS int)) FILTER (WHERE {among})"
+
+    return judged.agg(
+        *named(
+            invoices="count(*)",
+            coverage="try_divide(count(confidence), count(*))",
+            mean_confidence="avg(confidence)",
+            accuracy=accuracy("suggested_customer_id"),
+            confident_accuracy=accuracy("suggested_customer_id", f"confidence >= {CONFIDENT}"),
+            biggest_buyer_accuracy=accuracy("biggest"),
+            country_buyer_accuracy=accuracy("local"),
+        )
     )
-    bands = judged.groupBy(*named(confidence_from="floor(confidence, 1)")).agg(*measures)
-    return bands.orderBy("confidence_from")
 
 
 def attribute_missing_customers(
-    spark: SparkSession, data_dir: str, output: str | None = None, cutoff: date = CUTOFF
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    cutoff: date = CUTOFF,
+    min_confidence: float = MIN_CONFIDENCE,
 ) -> DataFrame:
-    """Suggest a known customer for each anonymous invoice, with a confidence and its basis."""
-    items = materialize(invoice_items(read_clean_lines(spark, data_dir)))
+    """Suggest a known customer for each anonymous invoice whose clues point to one; else null."""
+    items = materialize(invoice_items(read_report_lines(spark, data_dir)))
     folder = f"{output_folder(spark, output)}/attribute_missing_customers"
-    export_csv(backtest(items, cutoff), folder, "quality")
-    return as_doubles(attribute_invoices(items))
+    export_csv(backtest(items, cutoff, min_confidence), folder, "quality")
+    return as_doubles(attribute_invoices(items, min_confidence))

@@ -17,7 +17,7 @@ from tillbook.functions.measures import summarize
 from tillbook.functions.money import cents, or_zero
 from tillbook.jobs.running import output_folder
 from tillbook.models.learning import classifier_quality, regression, save_model, with_prior
-from tillbook.plans.cleaning import read_clean_lines
+from tillbook.plans.cleaning import read_report_lines
 from tillbook.sources.exchange import export_csv
 from tillbook.sources.scratch import materialize
 
@@ -90,7 +90,7 @@ def customer_value_model(
     spark: SparkSession, data_dir: str, output: str | None = None, cutoff: date = CUTOFF
 ) -> DataFrame:
     """Predict for each known customer whether they buy again within 90 days, and for how much."""
-    days = materialize(purchase_days(read_clean_lines(spark, data_dir)))
+    days = materialize(purchase_days(read_report_lines(spark, data_dir)))
     folder = f"{output_folder(spark, output)}/customer_value_model"
     model = learn_customer_value(days, cutoff)
     save_model(spark, f"{folder}/model", model)

@@ -1,7 +1,8 @@
 """Four weeks of daily sales per country: a country's recent level times a weekday factor.
 
 Both parts are medians. One slipped price can multiply a day's sales, and the forecast exists to
-make such a day stand out, so it must not follow it.
+make such a day stand out, so it must not follow it. The usual day of a country that seldom trades
+is 0, however, so the total to expect over the whole period is given separately, from means.
 """
 
 from datetime import date
@@ -12,10 +13,9 @@ from tillbook.functions import measures as m
 from tillbook.functions.columns import derive, named
 from tillbook.functions.measures import summarize
 from tillbook.functions.money import cents, or_zero
-from tillbook.jobs.running import output_folder
+from tillbook.jobs.running import export_all, output_folder
 from tillbook.operators.joins import attach_row
-from tillbook.plans.cleaning import read_clean_lines
-from tillbook.sources.exchange import export_csv
+from tillbook.plans.cleaning import read_report_lines
 from tillbook.sources.scratch import materialize
 
 CUTOFF = date(2024, 11, 12)
@@ -31,14 +31,14 @@ def daily_sales(transactions: DataFrame, cutoff: date) -> DataFrame:
     return summarize(dated, "country", "day", sales=f"CAST({cents(or_zero(m.SALES))} AS double)")
 
 
-def weekday_factors(past: DataFrame) -> DataFrame:
+def weekday_factors(past: DataFrame, pattern_weeks: int = PATTERN_WEEKS) -> DataFrame:
     """One row with ``factors``: each weekday's usual sales relative to its week's mean day.
 
     Most countries trade too rarely to show a pattern of their own, so all are pooled.
     """
     weekdays = {f"day{n}": f"sum(if(pmod(day, 7) = {n}, sales, 0))" for n in range(7)}
     weeks = (
-        past.where(f"day >= {-7 * PATTERN_WEEKS}")
+        past.where(f"day >= {-7 * pattern_weeks}")
         .groupBy(*named(week="floor(day / 7)"))
         .agg(*named(mean_day="sum(sales) / 7", **weekdays))
     )
@@ -46,26 +46,29 @@ def weekday_factors(past: DataFrame) -> DataFrame:
     return weeks.selectExpr(f"array({', '.join(medians)}) AS factors")
 
 
-def forecast_sales(daily: DataFrame, cutoff: date) -> DataFrame:
+def forecast_sales(
+    daily: DataFrame, cutoff: date, level_days: int = LEVEL_DAYS, pattern_weeks: int = PATTERN_WEEKS
+) -> DataFrame:
     """Actual, forecast and yardstick sales for each day ahead and country that has sold before.
 
     The yardstick is the plain mean of the last four weeks, which a forecast should beat.
     """
+    first_day = -max(level_days, HORIZON_DAYS)
     calendar = (
         daily.where("day < 0")
         .select("country")
         .distinct()
-        .selectExpr("country", f"explode(sequence({-LEVEL_DAYS}, {HORIZON_DAYS - 1})) AS day")
+        .selectExpr("country", f"explode(sequence({first_day}, {HORIZON_DAYS - 1})) AS day")
     )
     filled = calendar.join(daily, ["country", "day"], "left").fillna({"sales": 0.0})
-    days = derive(
-        attach_row(filled, weekday_factors(daily.where("day < 0"))), factor="factors[pmod(day, 7)]"
-    )
+    factors = weekday_factors(daily.where("day < 0"), pattern_weeks)
+    days = derive(attach_row(filled, factors), factor="factors[pmod(day, 7)]")
+    recent, last_period = (f"day BETWEEN {-span} AND -1" for span in (level_days, HORIZON_DAYS))
     country = "OVER (PARTITION BY country)"
     levelled = derive(
         days,
-        level=f"percentile(if(day < 0, try_divide(sales, factor), NULL), 0.5) {country}",
-        yardstick_sales=f"avg(if(day < 0, sales, NULL)) {country}",
+        level=f"percentile(if({recent}, try_divide(sales, factor), NULL), 0.5) {country}",
+        yardstick_sales=f"avg(if({last_period}, sales, NULL)) {country}",
     )
     return levelled.where("day >= 0").selectExpr(
         "country",
@@ -76,15 +79,42 @@ def forecast_sales(daily: DataFrame, cutoff: date) -> DataFrame:
     )
 
 
+def period_totals(daily: DataFrame, pattern_weeks: int = PATTERN_WEEKS) -> DataFrame:
+    """Per country, the sales to expect over the whole period ahead, and the actual ones.
+
+    That is its mean day of the last ``pattern_weeks``, or of the time since its last sale if that
+    is longer, so no country that has sold is expected to sell nothing.
+    """
+    history = daily.selectExpr("-min(day) AS known_days")
+    last_sale = "max(if(day < 0, day, NULL)) OVER (PARTITION BY country)"
+    spanned = derive(
+        attach_row(daily, history),
+        span=f"greatest(least({7 * pattern_weeks}, known_days), -{last_sale})",
+    )
+    mean_day = "sum(if(day BETWEEN -span AND -1, sales / span, NULL))"
+    return summarize(
+        spanned,
+        "country",
+        expected_sales=f"round({HORIZON_DAYS} * {mean_day}, 2)",
+        actual_sales=f"round(sum(if(day BETWEEN 0 AND {HORIZON_DAYS - 1}, sales, 0)), 2)",
+    ).where("expected_sales IS NOT NULL")
+
+
 def daily_sales_forecast(
-    spark: SparkSession, data_dir: str, output: str | None = None, cutoff: date = CUTOFF
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    cutoff: date = CUTOFF,
+    level_days: int = LEVEL_DAYS,
+    pattern_weeks: int = PATTERN_WEEKS,
 ) -> DataFrame:
     """Forecast four weeks of daily sales per country, to hold reported figures against."""
-    daily = materialize(daily_sales(read_clean_lines(spark, data_dir), cutoff))
-    forecast = materialize(forecast_sales(daily, cutoff))
+    daily = materialize(daily_sales(read_report_lines(spark, data_dir), cutoff))
+    forecast = materialize(forecast_sales(daily, cutoff, level_days, pattern_weeks))
     errors = forecast.selectExpr(
         "sum(abs(forecast_sales - actual_sales)) AS forecast_absolute_error",
         "sum(abs(yardstick_sales - actual_sales)) AS yardstick_absolute_error",
     )
-    export_csv(errors, f"{output_folder(spark, output)}/daily_sales_forecast", "quality")
+    exports = {"quality": errors, "period_totals": period_totals(daily, pattern_weeks)}
+    export_all(exports, f"{output_folder(spark, output)}/daily_sales_forecast")
     return forecast.drop("yardstick_sales")

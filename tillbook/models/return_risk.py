@@ -2,7 +2,8 @@
 
 Some products break and some customers send much back. The model describes both by their lift,
 the logarithm of their returns over what the overall rate would give, and a logistic regression
-weighs the two against the line's quantity and price.
+weighs the two against the line's quantity and price. All four features are taken in coarse steps,
+in training and in scoring alike, so any number of sales makes a few thousand weighted cells.
 """
 
 from dataclasses import dataclass
@@ -35,7 +36,10 @@ RETURN_WINDOW = "INTERVAL 30 DAYS"
 
 _PAIR = ["customer_id", "stock_code"]
 _LIFTS = {"customer_lift": "customer_id", "product_lift": "stock_code"}
-_LINE_FEATURES = {"log_quantity": "log1p(coalesce(quantity, 0))", "log_price": "log1p(unit_price)"}
+_LINE_FEATURES = {
+    "log_quantity": "round(2 * log1p(coalesce(quantity, 0))) / 2",
+    "log_price": "round(2 * log1p(unit_price)) / 2",
+}
 _FOLDS = 5
 
 # Added to both the observed and the expected returns, which pulls thin histories to no lift.
@@ -66,7 +70,7 @@ def _lifts(history: DataFrame, key: str, overall_rate: float) -> DataFrame:
 
     def lift(returns: str, sales: str) -> str:
         expected = f"({sales}) * {overall_rate}D"
-        return f"ln(({returns} + {_PSEUDO_RETURNS}) / ({expected} + {_PSEUDO_RETURNS}))"
+        return f"round(ln(({returns} + {_PSEUDO_RETURNS}) / ({expected} + {_PSEUDO_RETURNS})), 1)"
 
     counts = named(sales="count(*)", returns="count_if(was_returned)")
     returns, sales = (f"sum({name}) OVER (PARTITION BY {key})" for name in ("returns", "sales"))
@@ -96,12 +100,10 @@ class ReturnRisk:
         )
         described = history
         for name, key in _LIFTS.items():
-            unbiased = tables[name].selectExpr(key, "fold", f"round(out_of_fold, 1) AS {name}")
+            unbiased = tables[name].selectExpr(key, "fold", f"out_of_fold AS {name}")
             described = lookup(described, unbiased, [key, "fold"], skewed_like=history)
 
-        # Rounded features put all sales into a few thousand weighted cells to iterate over.
-        rounded = {name: f"round(2 * {sql}) / 2" for name, sql in _LINE_FEATURES.items()}
-        cells = described.groupBy(*_LIFTS, *named(**rounded)).agg(
+        cells = described.groupBy(*_LIFTS, *named(**_LINE_FEATURES)).agg(
             *named(returned="avg(CAST(was_returned AS int))", sales="CAST(count(*) AS double)")
         )
         features = [*_LIFTS, *_LINE_FEATURES]

@@ -7,6 +7,7 @@ from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import HashingTF, IndexToString, NGram, StringIndexer
 from pyspark.sql import DataFrame, SparkSession
 
+from tillbook.errors import InputError
 from tillbook.functions.columns import derive, named
 from tillbook.functions.text import trimmed
 from tillbook.jobs.running import output_folder
@@ -18,6 +19,8 @@ from tillbook.sources.tables import read_table
 CUTOFF = date(2024, 10, 1)
 
 _TERM_SLOTS = 1 << 15
+# The model holds one weight per slot and category in one place: 64 MB at this many.
+MAX_CATEGORIES = 256
 
 
 def with_labels(tickets: DataFrame) -> DataFrame:
@@ -39,8 +42,11 @@ def _with_terms(tickets: DataFrame) -> DataFrame:
 def learn_routing(labelled: DataFrame) -> PipelineModel | None:
     """Train on the tickets that have an ``actual_category``; None if there are none."""
     examples = labelled.where("actual_category IS NOT NULL")
-    if examples.isEmpty():
+    distinct = examples.select("actual_category").distinct().count()
+    if not distinct:
         return None
+    if distinct > MAX_CATEGORIES:
+        raise InputError(f"Map the {distinct} categories to at most {MAX_CATEGORIES} first.")
     categories = StringIndexer(inputCol="actual_category", outputCol="label").fit(examples)
     stages = [
         categories,

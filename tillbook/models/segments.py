@@ -1,59 +1,124 @@
-"""Customer segments learned from recency, frequency and value of purchases."""
+"""Customer segments learned from recency, frequency and value of purchases, by k-means.
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import StandardScaler
-from pyspark.ml.functions import array_to_vector
+The centres are seeded from the data alone and moved by exact sums, so the segments do not depend
+on how the rows are ordered or partitioned.
+"""
+
+import json
+from dataclasses import asdict, dataclass, replace
+
+import numpy
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.functions.columns import derive
 from tillbook.functions.money import as_doubles
 from tillbook.jobs.running import output_folder
-from tillbook.models.learning import save_model
-from tillbook.plans.cleaning import read_clean_lines
+from tillbook.plans.cleaning import read_report_lines
 from tillbook.plans.customers import purchase_figures
+from tillbook.sources.files import Location
+from tillbook.sources.scratch import materialize
+from tillbook.sources.versions import Versions, current
 
 SEGMENTS = 5
+SEED_CUSTOMERS = 20_000
 
 _FIGURES = ("recency_days", "invoice_count", "completed_sales_amount")
-_CUSTOMERS_PER_TASK = 500_000
+_SEEDINGS = 8
+_MAX_PASSES = 100
+# Learning ends when no centre moves further than this, in standard deviations.
+_SETTLED = 1e-3
+_MODEL_FILE = "segments.json"
 
 
-def _points(figures: DataFrame) -> DataFrame:
-    """The figures span orders of magnitude, so distances are taken between their logarithms."""
-    return figures.withColumn("point", array_to_vector(F.array(*map(F.log1p, _FIGURES))))
+def _exact_mean(value: str) -> str:
+    return f"double(sum(CAST({value} AS decimal(22,12)))) / count(*)"
 
 
-def learn_segments(figures: DataFrame, segments: int = SEGMENTS) -> PipelineModel | None:
-    """Scaling and k-means centres for ``purchase_figures``; None if there are no customers.
+@dataclass(frozen=True)
+class Segments:
+    """The scaling of the figures' logarithms, and the centre of each segment in that scale."""
 
-    The seeding of k-means depends on the layout of the rows, so they are put into one that
-    depends on the customers alone.
-    """
-    customers = figures.count()
-    if not customers:
-        return None
-    tasks = customers // _CUSTOMERS_PER_TASK + 1
-    arranged = figures.repartition(tasks, "customer_id").sortWithinPartitions("customer_id")
-    stages = [
-        StandardScaler(inputCol="point", outputCol="features", withMean=True),
-        # The row solver also copes with fewer distinct points than segments.
-        KMeans(k=segments, predictionCol="segment", solver="row", seed=0, maxIter=100, tol=1e-3),
-    ]
-    return Pipeline(stages=stages).fit(_points(arranged))
+    means: list[float]
+    deviations: list[float]
+    centres: list[list[float]]
+
+    def coordinates(self) -> list[str]:
+        return [
+            f"(log1p({figure}) - {mean}D) / {deviation}D" if deviation else "0D"
+            for figure, mean, deviation in zip(_FIGURES, self.means, self.deviations)
+        ]
+
+    def assign(self, figures: DataFrame) -> DataFrame:
+        """Add each customer's ``segment``. The model may be older than their first purchase."""
+        distances = (
+            " + ".join(f"pow({x} - {at}D, 2)" for x, at in zip(self.coordinates(), centre))
+            for centre in self.centres
+        )
+        choices = ", ".join(f"({distance}, {n})" for n, distance in enumerate(distances))
+        return derive(figures, segment=f"array_min(array({choices})).col2")
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        text = json.dumps(asdict(self))
+        Versions(Location(spark, folder)).add(lambda version: (version / _MODEL_FILE).create(text))
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "Segments":
+        return cls(**json.loads((current(Location(spark, folder)) / _MODEL_FILE).read_text()))
 
 
-def assign_segments(figures: DataFrame, model: PipelineModel) -> DataFrame:
-    """Add each customer's ``segment``. The model may have been saved before they first bought."""
-    return model.transform(_points(figures)).select(*figures.columns, "segment")
+def _seed_centres(points: numpy.ndarray, segments: int) -> numpy.ndarray:
+    """The tightest of a few k-means++ clusterings of a sample; fewer if it has too few points."""
+    random = numpy.random.default_rng(0)
+
+    def distances(centres: numpy.ndarray) -> numpy.ndarray:
+        return ((points[:, None] - centres) ** 2).sum(axis=2)
+
+    def clustering() -> numpy.ndarray:
+        centres = points[[random.integers(len(points))]]
+        while len(centres) < segments and (far := distances(centres).min(axis=1)).any():
+            centres = numpy.vstack([centres, random.choice(points, p=far / far.sum())])
+        nearest = None
+        while not numpy.array_equal(nearest, nearest := distances(centres).argmin(axis=1)):
+            for segment in numpy.unique(nearest):
+                centres[segment] = points[nearest == segment].mean(axis=0)
+        return centres
+
+    return min((clustering() for _ in range(_SEEDINGS)), key=lambda c: distances(c).min(1).sum())
+
+
+def learn_segments(
+    figures: DataFrame, segments: int = SEGMENTS, seed_customers: int = SEED_CUSTOMERS
+) -> Segments | None:
+    """Scaling and centres for ``purchase_figures``; None if there are no customers.
+
+    The ``seed_customers`` with the lowest hashes give the starting centres. Each pass then moves
+    them to the mean of their customers among all.
+    """
+    moments = (_exact_mean(f"pow(log1p({name}), {power})") for power in (1, 2) for name in _FIGURES)
+    if figures.isEmpty():
+        return None
+    means, squares = numpy.reshape(figures.selectExpr(*moments).first(), (2, -1))
+    deviations = numpy.sqrt(numpy.round(squares - means**2, 9).clip(0))
+    model = Segments(means.tolist(), deviations.tolist(), [])
+    sample = figures.orderBy(F.xxhash64("customer_id"), "customer_id").limit(seed_customers)
+    points = numpy.array(sample.selectExpr(*model.coordinates()).collect())
+    centres = _seed_centres(points, segments)
+    for _ in range(_MAX_PASSES):
+        model = replace(model, centres=centres.tolist())
+        middle = (F.expr(_exact_mean(coordinate)) for coordinate in model.coordinates())
+        for segment, *centre in model.assign(figures).groupBy("segment").agg(*middle).collect():
+            centres[segment] = centre
+        if numpy.abs(centres - model.centres).max() <= _SETTLED:
+            break
+    return model
 
 
 def customer_segments(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Learn five customer segments, save the model and return each customer's segment."""
-    figures = as_doubles(purchase_figures(read_clean_lines(spark, data_dir)))
+    figures = materialize(as_doubles(purchase_figures(read_report_lines(spark, data_dir))))
     model = learn_segments(figures)
     if model is None:
         return derive(figures, segment="0")
-    save_model(spark, f"{output_folder(spark, output)}/customer_segments/model", model)
-    return assign_segments(figures, model)
+    model.save(spark, f"{output_folder(spark, output)}/customer_segments/model")
+    return model.assign(figures)

@@ -1,38 +1,11 @@
 """Rankings with a fixed order for ties."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.functions.columns import derive
-
 TOP = 10
 
 
 def ranked(report: DataFrame, figure: str, key: str) -> DataFrame:
     """The report by ``figure`` descending and then by ``key``, with nulls last in both."""
     return report.orderBy(F.desc_nulls_last(figure), F.asc_nulls_last(key))
-
-
-def running_leaders(gains: DataFrame, keys: Sequence[str], last_step: int, top: int) -> DataFrame:
-    """After each step, the ``top`` members of each group by their running ``total``.
-
-    ``gains`` has one row per group, ``member`` and integer ``step``, with a positive ``amount``.
-    Totals only grow, so a leader was also among the best of those that gained at its own latest
-    step. Only those few are carried forward, instead of every member to every step.
-    """
-    group = ", ".join(keys)
-    history = f"OVER (PARTITION BY {group}, member ORDER BY step)"
-    rank = f"row_number() OVER (PARTITION BY {group}, step ORDER BY total DESC, member NULLS LAST)"
-    totals = derive(
-        gains,
-        total=f"sum(amount) {history}",
-        _until=f"coalesce(lead(step) {history} - 1, {last_step})",
-    )
-    carried = (
-        derive(totals, rank=rank)
-        .where(f"rank <= {top}")
-        .selectExpr(*keys, "explode(sequence(step, _until)) AS step", "member", "total")
-    )
-    return derive(carried, rank=rank).where(f"rank <= {top}")

@@ -7,7 +7,7 @@ from tillbook.functions import measures as m
 from tillbook.functions.columns import derive, named, quoted
 from tillbook.functions.measures import lines_where, summarize
 from tillbook.functions.money import as_doubles, cents, difference, or_zero, percent
-from tillbook.operators.joins import null_safe_join, union_all
+from tillbook.operators.joins import lookup, union_all
 from tillbook.operators.metrics import long_form
 from tillbook.plans.cleaning import (
     LINE_FLAGS,
@@ -136,17 +136,15 @@ def _figures_over(window: str) -> dict[str, str]:
     }
 
 
-def figures_as_of(tickets: DataFrame, arrivals: DataFrame) -> DataFrame:
+def figures_from_gains(tickets: DataFrame, daily: DataFrame) -> DataFrame:
     """Each ticket's disputed figure over the lines received by its day, and over all lines.
 
-    The lines are reduced to one row per day first, so the running sums see only a calendar.
+    ``daily`` has the ``DAILY_GAINS`` per ``received_date``, so the running sums see a calendar.
     """
     then, now = _figures_over("ORDER BY created_date"), _figures_over("")
     disputed = tickets.where(f"linked_metric IN ({quoted(*then)})")
     days = union_all(
-        summarize(arrivals, "received_date", **DAILY_GAINS).withColumnRenamed(
-            "received_date", "created_date"
-        ),
+        daily.withColumnRenamed("received_date", "created_date"),
         disputed.selectExpr("created_date", "true AS asked").distinct(),
     )
     pairs = ", ".join(
@@ -160,7 +158,7 @@ def figures_as_of(tickets: DataFrame, arrivals: DataFrame) -> DataFrame:
         .selectExpr("created_date", "inline(figures)")
     )
     key = ["created_date", "linked_metric"]
-    return null_safe_join(disputed.select("ticket_id", *key), history, key, "left")
+    return lookup(disputed.select("ticket_id", *key), history, key)
 
 
 def daily_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -176,4 +174,6 @@ def delivery_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def ticket_metric_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """The figure each reporter saw on the day of their ticket, next to today's figure."""
     tickets = read_table(spark, data_dir, "support_tickets")
-    return as_doubles(figures_as_of(tickets, tally_arrivals(read_raw_lines(spark, data_dir))))
+    arrivals = tally_arrivals(read_raw_lines(spark, data_dir))
+    daily = summarize(arrivals, "received_date", **DAILY_GAINS)
+    return as_doubles(figures_from_gains(tickets, daily))

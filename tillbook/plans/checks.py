@@ -13,8 +13,8 @@ from tillbook.functions.columns import derive, named, quoted
 from tillbook.functions.measures import IS_CANCELLED, IS_COMPLETED
 from tillbook.functions.money import TOLERANCE
 from tillbook.functions.parsing import parse_flag
-from tillbook.operators.joins import union_all
-from tillbook.plans.cleaning import with_boolean_flags
+from tillbook.operators.joins import lookup, union_all
+from tillbook.plans.cleaning import CALENDAR, LINE_FLAGS, classify, with_boolean_flags
 from tillbook.sources.tables import read_table, read_tables
 
 
@@ -85,6 +85,24 @@ def flag_failures(transactions: DataFrame) -> DataFrame:
     return _failures(rows, details, "stored_flag", "expected", "actual")
 
 
+def derived_column_failures(transactions: DataFrame) -> DataFrame:
+    """One row per stored status, calendar field or flag that its row's eight values contradict."""
+    derived = ("transaction_status", *CALENDAR, *LINE_FLAGS, "is_duplicate_row")
+    fields, types = schemas.LINE_FIELDS, transactions.schema
+    repeated = transactions.groupBy(*fields).agg(*named(_copies="count(*)")).where("_copies > 1")
+    stored = transactions.selectExpr("raw_row_id", *fields, *(f"{c} AS _{c}" for c in derived))
+    counted = lookup(stored, repeated, fields)
+    rows = classify(derive(counted, is_duplicate_row="_copies IS NOT NULL"))
+
+    def entry(name: str) -> str:
+        read = parse_flag(f"_{name}", types[name].dataType) if name in schemas.FLAGS else f"_{name}"
+        return f"{read} <=> {name}, {quoted(name)}, string(_{name}), string({name})"
+
+    columns = "_agrees, column_name, stored_value, expected_value"
+    stacked = f"stack({len(derived)}, {', '.join(map(entry, derived))}) AS ({columns})"
+    return rows.selectExpr("raw_row_id", stacked).where("NOT _agrees").drop("_agrees")
+
+
 def unknown_statuses(transactions: DataFrame) -> DataFrame:
     """Rows per non-null status outside the allowed three."""
     offenders = transactions.where(HAS_UNKNOWN_STATUS)
@@ -145,6 +163,11 @@ def check_flag_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
     return flag_failures(read_table(spark, data_dir, "archive_transactions"))
 
 
+def check_derived_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archived statuses, calendar fields and flags that do not follow from the stored values."""
+    return derived_column_failures(read_table(spark, data_dir, "archive_transactions"))
+
+
 def check_master_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeated keys in the archived product and customer tables. No rows means a pass."""
     tables = read_tables(spark, data_dir, "archive_products", "archive_customers")

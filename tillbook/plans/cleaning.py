@@ -13,7 +13,7 @@ from tillbook.functions.parsing import parse_decimal, parse_flag, parse_timestam
 from tillbook.functions.periods import month_label
 from tillbook.functions.text import description_or_unknown, plain_customer_id, trimmed
 from tillbook.operators.lanes import count_copies, number_rows
-from tillbook.sources.tables import read_table, spread
+from tillbook.sources.tables import published_in, read_table, spread
 
 # The quality flags that depend on nothing but the line itself.
 LINE_FLAGS = {
@@ -42,6 +42,9 @@ STATUS = f"""CASE
     ELSE {quoted(labels.COMPLETED)}
 END"""
 
+# Sixteen bytes that stand for a line's eight cleaned fields where those would take too much room.
+LINE_DIGEST = f"unhex(left(sha2(to_json(struct({', '.join(schemas.LINE_FIELDS)})), 256), 32))"
+
 
 def rename_columns(raw: DataFrame) -> DataFrame:
     """Give the eight delivered columns their clean names, whatever their letter case."""
@@ -108,27 +111,40 @@ def flag_duplicates(lines: DataFrame) -> DataFrame:
     return counted.withColumnRenamed("has_copy", "is_duplicate_row")
 
 
-def build_transactions(raw: DataFrame) -> DataFrame:
-    """The transactions table: one row of 27 columns per raw line."""
-    return classify(flag_duplicates(standardize(number_lines(raw)))).select(*schemas.TRANSACTIONS)
+def build_transactions(raw: DataFrame, *kept: str) -> DataFrame:
+    """The transactions table: one row of 27 columns per raw line, and any ``kept`` raw columns."""
+    flagged = flag_duplicates(standardize(number_lines(raw)))
+    return classify(flagged).select(*schemas.TRANSACTIONS, *kept)
 
 
-def tally_lines(raw: DataFrame) -> DataFrame:
+def merge_copies(lines: DataFrame) -> DataFrame:
     """Cleaned lines with each group of copies merged into one row that has a ``line_count``.
 
     Reports that need the duplicate flag but no single line read this: it takes one shuffle, and
     a hot group collapses before it.
     """
-    tally = standardize(raw).groupBy(*schemas.LINE_FIELDS).agg(*named(line_count="count(*)"))
+    tally = lines.groupBy(*schemas.LINE_FIELDS).agg(*named(line_count="count(*)"))
     return classify(derive(tally, is_duplicate_row="line_count > 1"))
 
 
+def tally_lines(raw: DataFrame) -> DataFrame:
+    """``merge_copies`` from raw lines."""
+    return merge_copies(standardize(raw))
+
+
 def with_boolean_flags(stored: DataFrame) -> DataFrame:
     """Stored transactions with their flags as booleans, whichever way they were spelled."""
     flags = [field for field in stored.schema if field.name in schemas.FLAGS]
     return derive(stored, **{flag.name: parse_flag(flag.name, flag.dataType) for flag in flags})
 
 
+def as_reported(stored: DataFrame) -> DataFrame:
+    """Stored transactions as reports take them: a customer is missing by its id, not its flag."""
+    return derive(
+        with_boolean_flags(stored), is_missing_customer_id=f"coalesce({LACKS_CUSTOMER}, false)"
+    )
+
+
 def read_raw_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The folder's raw invoice lines, ready to be parsed by all cores."""
     return spread(read_table(spark, data_dir, "invoice_lines"))
@@ -139,9 +155,14 @@ def read_clean_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_lines(read_raw_lines(spark, data_dir))
 
 
-def read_tallied_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The folder's invoice lines after ``tally_lines``."""
-    return tally_lines(read_raw_lines(spark, data_dir))
+def read_report_lines(spark: SparkSession, data_dir: str, flagged: bool = False) -> DataFrame:
+    """What a report reads: the transactions of a published location, or else cleaned raw lines.
+
+    Raw lines get a duplicate flag only if ``flagged``, and then come as ``tally_lines``.
+    """
+    if warehouse := published_in(spark, data_dir):
+        return as_reported(warehouse.table("transactions"))
+    return (tally_lines if flagged else clean_lines)(read_raw_lines(spark, data_dir))
 
 
 def clean_transactions(spark: SparkSession, data_dir: str) -> DataFrame:

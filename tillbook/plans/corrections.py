@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 
 from tillbook import schemas
 from tillbook.functions.columns import named
-from tillbook.operators.joins import lookup, null_safe_join, union_all
+from tillbook.functions.periods import in_months
+from tillbook.operators.joins import union_all
 from tillbook.operators.metrics import compare_metrics, long_form
 from tillbook.plans.cleaning import clean_lines
 from tillbook.plans.kpis import monthly_kpis
@@ -42,20 +43,23 @@ def count_effects(raw: DataFrame, changes: DataFrame) -> DataFrame:
     )
 
 
-def touched_months(raw: DataFrame, changes: DataFrame) -> DataFrame:
-    """The invoice months that lose or gain a line. A moved date touches two."""
-    old_lines = raw.select(*schemas.RAW_LINES).join(changes, "src_pos", "semi")
-    return clean_lines(union_all(old_lines, _new_lines(changes))).select(MONTH).distinct()
+def monthly_lines(raw: DataFrame) -> DataFrame:
+    """Cleaned lines with just their position and what the monthly KPIs need."""
+    amounts = ("completed_sales_amount", "cancelled_amount")
+    return clean_lines(raw).select("src_pos", MONTH, "invoice_no", "transaction_status", *amounts)
 
 
-def restate_months(
-    report: DataFrame, raw: DataFrame, changes: DataFrame, months: DataFrame
-) -> DataFrame:
-    """The monthly report with the ``touched_months`` recomputed; an emptied one disappears."""
-    in_months = lookup(clean_lines(raw), months, [MONTH], "semi")
-    lines = union_all(in_months.join(changes, "src_pos", "anti"), clean_lines(_new_lines(changes)))
-    recomputed = monthly_kpis(lines).to(report.schema)
-    return union_all(null_safe_join(report, months, [MONTH], "anti"), recomputed)
+def restate_months(report: DataFrame, lines: DataFrame, changes: DataFrame) -> DataFrame:
+    """The report of ``monthly_lines`` with the months recomputed that lose or gain a line.
+
+    A moved date touches two months, and an emptied month disappears. If the lines are stored by
+    month, those of other months are only searched for the changed positions.
+    """
+    added = monthly_lines(_new_lines(changes))
+    touched = union_all(lines.join(changes, "src_pos", "semi"), added).select(MONTH).distinct()
+    is_touched = in_months([month for (month,) in touched.collect()])
+    corrected = union_all(lines.where(is_touched).join(changes, "src_pos", "anti"), added)
+    return union_all(report.where(f"NOT {is_touched}"), monthly_kpis(corrected).to(report.schema))
 
 
 def compare_monthly_reports(published: DataFrame, restated: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from tillbook.operators.asof import as_of_join
 from tillbook.operators.joins import attach_row, lookup
 from tillbook.operators.metrics import long_form
 from tillbook.operators.quantiles import exact_quantiles
-from tillbook.plans.cleaning import read_clean_lines
+from tillbook.plans.cleaning import read_clean_lines, read_report_lines
 from tillbook.sources.scratch import materialize
 
 SCORE_LEVELS = 5
@@ -122,12 +122,12 @@ def trace_returns(lines: DataFrame) -> DataFrame:
 
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Known customers followed from their first purchase month: who buys again, for how much."""
-    return as_doubles(retention_by_cohort(read_clean_lines(spark, data_dir)))
+    return as_doubles(retention_by_cohort(read_report_lines(spark, data_dir)))
 
 
 def customer_purchase_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every known buyer scored by recency, frequency and value of purchases."""
-    return as_doubles(score_purchases(purchase_figures(read_clean_lines(spark, data_dir))))
+    return as_doubles(score_purchases(purchase_figures(read_report_lines(spark, data_dir))))
 
 
 def match_returns_to_sales(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from tillbook.functions import measures as m
 from tillbook.functions.columns import derive, named, quoted
 from tillbook.functions.measures import summarize
 from tillbook.functions.money import cents, or_zero
-from tillbook.plans.cleaning import read_clean_lines
+from tillbook.plans.cleaning import read_report_lines
 
 UNDATED = "undated"
 
@@ -73,4 +73,4 @@ def order_value_quantiles(transactions: DataFrame) -> DataFrame:
 
 def approx_order_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typical and large order values per month, which the average order value hides."""
-    return order_value_quantiles(read_clean_lines(spark, data_dir))
+    return order_value_quantiles(read_report_lines(spark, data_dir))

@@ -8,7 +8,7 @@ from tillbook.functions.columns import derive, named
 from tillbook.functions.measures import lines_where, summarize
 from tillbook.functions.money import as_doubles, cents, or_zero, percent, ratio
 from tillbook.operators.metrics import long_form
-from tillbook.plans.cleaning import read_clean_lines, read_tallied_lines, with_boolean_flags
+from tillbook.plans.cleaning import read_report_lines, with_boolean_flags
 from tillbook.sources.tables import read_table
 
 _MISSING_CUSTOMERS = lines_where(m.LACKS_CUSTOMER)
@@ -138,9 +138,14 @@ def monthly_kpis(transactions: DataFrame, invoices: str = m.COMPLETED_INVOICES)
     )
 
 
-def cleaning_metrics(transactions: DataFrame) -> DataFrame:
-    """What a cleaning run found, as 17 ``(metric, value)`` rows."""
-    return long_form(summarize(transactions, **CLEANING_MEASURES))
+def cleaning_metrics(transactions: DataFrame, **counted: DataFrame) -> DataFrame:
+    """What a cleaning run found, as 17 ``(metric, value)`` rows.
+
+    A metric named in ``counted`` is the size of that table instead, such as the raw input for
+    ``raw_rows``, so that a lost line shows.
+    """
+    sizes = {name: table.selectExpr("count(*)").scalar() for name, table in counted.items()}
+    return long_form(summarize(transactions, **CLEANING_MEASURES).withColumns(sizes))
 
 
 def month_country_cube(transactions: DataFrame) -> DataFrame:
@@ -178,24 +183,25 @@ def kpi_core_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def executive_kpi_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The executive report: 18 sales, cancellation and data-quality KPIs over all lines."""
-    return as_doubles(executive_kpis(read_tallied_lines(spark, data_dir)))
+    return as_doubles(executive_kpis(read_report_lines(spark, data_dir, flagged=True)))
 
 
 def data_quality_kpi_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main data-quality risks in one row."""
-    return as_doubles(quality_kpis(read_tallied_lines(spark, data_dir)))
+    return as_doubles(quality_kpis(read_report_lines(spark, data_dir, flagged=True)))
 
 
 def monthly_kpi_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales, cancellations, orders and data issues per invoice month, undated lines first."""
-    return as_doubles(monthly_kpis(read_clean_lines(spark, data_dir)).orderBy("invoice_year_month"))
+    months = monthly_kpis(read_report_lines(spark, data_dir))
+    return as_doubles(months.orderBy("invoice_year_month"))
 
 
 def cleaning_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The summary that cleaning would publish, without writing anything: a dry run."""
-    return as_doubles(cleaning_metrics(read_tallied_lines(spark, data_dir)))
+    return as_doubles(cleaning_metrics(read_report_lines(spark, data_dir, flagged=True)))
 
 
 def kpi_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dashboard KPIs for every month and country, with exact subtotals and a grand total."""
-    return as_doubles(month_country_cube(read_clean_lines(spark, data_dir)))
+    return as_doubles(month_country_cube(read_report_lines(spark, data_dir)))

@@ -10,7 +10,7 @@ from tillbook.functions.columns import derive, named, quoted
 from tillbook.functions.measures import lines_where, most_frequent, summarize
 from tillbook.functions.money import as_doubles, cents, or_zero, ratio
 from tillbook.operators.joins import lookup
-from tillbook.plans.cleaning import read_clean_lines
+from tillbook.plans.cleaning import read_report_lines
 
 
 def build_products(transactions: DataFrame) -> DataFrame:
@@ -131,9 +131,9 @@ def merge_products(old: DataFrame, new: DataFrame) -> DataFrame:
 
 def product_master(spark: SparkSession, data_dir: str) -> DataFrame:
     """The product table: usual description, price range and line counts per stock code."""
-    return as_doubles(build_products(read_clean_lines(spark, data_dir)))
+    return as_doubles(build_products(read_report_lines(spark, data_dir)))
 
 
 def customer_master(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customer table: usual country, first and last invoice, lines and amounts."""
-    return as_doubles(build_customers(read_clean_lines(spark, data_dir)))
+    return as_doubles(build_customers(read_report_lines(spark, data_dir)))

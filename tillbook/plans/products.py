@@ -9,7 +9,7 @@ from tillbook.functions.measures import IS_COMPLETED
 from tillbook.operators.components import connected_components
 from tillbook.operators.joins import lookup
 from tillbook.operators.quantiles import exact_quantiles
-from tillbook.plans.cleaning import read_clean_lines
+from tillbook.plans.cleaning import read_clean_lines, read_report_lines
 from tillbook.sources.scratch import materialize
 
 OUTLIER_FACTOR = 10
@@ -61,4 +61,4 @@ def unit_price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def product_alias_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stock codes grouped by descriptions they share, directly or through a chain."""
-    return group_aliases(read_clean_lines(spark, data_dir))
+    return group_aliases(read_report_lines(spark, data_dir))

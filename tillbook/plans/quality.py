@@ -8,7 +8,7 @@ from tillbook.functions.columns import quoted
 from tillbook.functions.measures import lines_where, summarize
 from tillbook.functions.money import as_doubles, cents, difference, or_zero
 from tillbook.operators.ranking import TOP, ranked
-from tillbook.plans.cleaning import clean_transactions, read_clean_lines, read_tallied_lines
+from tillbook.plans.cleaning import clean_transactions, merge_copies, read_report_lines
 
 
 def raised_issues(transactions: DataFrame) -> DataFrame:
@@ -21,8 +21,9 @@ def raised_issues(transactions: DataFrame) -> DataFrame:
 
 
 def build_issue_log(transactions: DataFrame) -> DataFrame:
-    """The issue log, unordered."""
-    return raised_issues(transactions).select(*schemas.ISSUE_LOG)
+    """The issue log, unordered. Transactions that name their file pass that on."""
+    origin = [column for column in schemas.FILE_KEY if column in transactions.columns]
+    return raised_issues(transactions).select(*schemas.ISSUE_LOG, *origin)
 
 
 def ordered_issue_log(transactions: DataFrame) -> DataFrame:
@@ -70,7 +71,7 @@ def data_issues_by_month(transactions: DataFrame) -> DataFrame:
 
 
 def surplus_by_month(tally: DataFrame) -> DataFrame:
-    """Each month's sales with every copy, and with each group once. Reads ``tally_lines``."""
+    """Each month's sales with every copy, and with each group once. Reads ``merge_copies``."""
     reported = or_zero(m.SALES)
     deduplicated = or_zero(f"sum(quantity * unit_price) FILTER (WHERE {m.IS_COMPLETED})")
     return summarize(
@@ -91,34 +92,34 @@ def issue_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def data_quality_issue_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The issue log counted by issue type."""
-    return issues_by_type(raised_issues(read_tallied_lines(spark, data_dir)))
+    return issues_by_type(raised_issues(read_report_lines(spark, data_dir, flagged=True)))
 
 
 def top_issue_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten invoices that appear most often in the issue log."""
-    return issues_by_invoice(raised_issues(read_tallied_lines(spark, data_dir)))
+    return issues_by_invoice(raised_issues(read_report_lines(spark, data_dir, flagged=True)))
 
 
 def missing_customer_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten countries with the most lines that lack a customer."""
-    return missing_customers_by_country(read_clean_lines(spark, data_dir))
+    return missing_customers_by_country(read_report_lines(spark, data_dir))
 
 
 def duplicate_row_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines and sales with and without the duplicate flag."""
-    return as_doubles(duplicate_totals(read_tallied_lines(spark, data_dir)))
+    return as_doubles(duplicate_totals(read_report_lines(spark, data_dir, flagged=True)))
 
 
 def unit_price_issue_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines and signed revenue with and without a usable price."""
-    return as_doubles(price_issue_totals(read_clean_lines(spark, data_dir)))
+    return as_doubles(price_issue_totals(read_report_lines(spark, data_dir)))
 
 
 def monthly_data_issues(spark: SparkSession, data_dir: str) -> DataFrame:
     """The months in which the data-issue lines fall."""
-    return data_issues_by_month(read_clean_lines(spark, data_dir))
+    return data_issues_by_month(read_report_lines(spark, data_dir))
 
 
 def duplicate_sales_inflation(spark: SparkSession, data_dir: str) -> DataFrame:
     """By how much surplus copies inflate each month's lines and sales."""
-    return as_doubles(surplus_by_month(read_tallied_lines(spark, data_dir)))
+    return as_doubles(surplus_by_month(merge_copies(read_report_lines(spark, data_dir))))

@@ -1,87 +1,149 @@
-"""Where a disputed figure's gap comes from.
+"""Why a disputed figure is no longer what its reporter saw.
 
-A reporter expects a figure to describe clean, completed trade. The gap is what the lines
-received by the day of the ticket held besides: cancellations between sales and net sales,
-anonymous lines, copies, bad prices. Each gap is a sum over lines, so it splits exactly by month,
-by country, by product and by the combination of quality issues on the line.
+The gap is today's figure minus the figure on the day of the ticket. It comes from the lines
+received since, so it splits exactly, in the figure's own unit, by month, by country, by product
+and by the combination of quality issues on a line. A large member contributes much merely by being
+large, so members are ranked by their *excess*: what they contribute beyond their share of lines.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook import labels
-from tillbook.functions import measures as m
 from tillbook.functions.columns import derive, named, quoted
-from tillbook.functions.money import CENTS, as_doubles, cents, or_zero, percent
+from tillbook.functions.measures import summarize
+from tillbook.functions.money import CENTS, as_doubles, cents, difference, or_zero
 from tillbook.functions.parsing import parse_decimal
-from tillbook.operators.joins import lookup, null_safe_join, union_all
-from tillbook.operators.ranking import running_leaders
-from tillbook.plans.arrivals import tally_arrivals
-from tillbook.plans.cleaning import LINE_FLAGS, read_raw_lines
+from tillbook.operators.joins import lookup, union_all
+from tillbook.plans.arrivals import DAILY_GAINS, figures_from_gains, tally_arrivals
+from tillbook.plans.cleaning import read_raw_lines
 from tillbook.sources.scratch import materialize
 from tillbook.sources.tables import read_table
 
 CAUSES_PER_DIMENSION = 3
-
-_LINE_ISSUES = " + ".join(f"CAST({flag} AS int)" for flag in LINE_FLAGS)
-
-# What a row of ``tally_arrivals`` adds to each gap. None of these is ever negative.
-GAPS = {
-    "cancelled_amount": "cancelled_amount",
-    "lines_without_customer": "if(is_missing_customer_id, line_count, 0)",
-    "duplicate_lines": "newly_flagged",
-    "badly_priced_lines": "if(is_zero_or_negative_unit_price, line_count, 0)",
-    "data_issue_lines": f"if({m.IS_DATA_ISSUE}, line_count, 0)",
-    "issue_records": f"line_count * ({_LINE_ISSUES}) + newly_flagged",
-    "sales_on_duplicate_lines": f"if({m.IS_COMPLETED} AND newly_flagged > 0, "
-    "CAST(newly_flagged * quantity AS decimal(23,3)) * unit_price, NULL)",
-}
-
-GAP_BEHIND_METRIC = {
-    "net_sales_after_cancellations": "cancelled_amount",
-    "total_cancelled_amount": "cancelled_amount",
-    "cancellation_amount_rate_percent": "cancelled_amount",
-    "missing_customer_id_rows": "lines_without_customer",
-    "missing_customer_id_rate_percent": "lines_without_customer",
-    "known_customer_count": "lines_without_customer",
-    "duplicate_rows": "duplicate_lines",
-    "duplicate_row_rate_percent": "duplicate_lines",
-    "zero_or_negative_unit_price_rows": "badly_priced_lines",
-    "data_issue_rows": "data_issue_lines",
+# A gap is explained if the excess of the named months, countries or products makes up this much.
+EXPLAINED_SHARE = 0.5
+
+# What each figure counts, from ``DAILY_GAINS``. A percentage divides that by all lines.
+_COUNTED = {
+    "net_sales_after_cancellations": difference(or_zero("sales"), or_zero("cancelled")),
+    "total_cancelled_amount": or_zero("cancelled"),
+    "missing_customer_id_rate_percent": "missing_customers",
+    "duplicate_row_rate_percent": "duplicates",
+    "zero_or_negative_unit_price_rows": "bad_prices",
     "data_quality_issue_records": "issue_records",
-    "total_completed_sales_amount": "sales_on_duplicate_lines",
-    "average_order_value": "sales_on_duplicate_lines",
 }
 
 _RAISED_TYPES = ", ".join(
     f"if({issue.flag}, {quoted(issue.type)}, NULL)" for issue in labels.ISSUES
 )
+# Quality issues describe the lines behind a gap, but cannot explain a figure that counts them.
+_ISSUES = "quality_issues"
 DIMENSIONS = {
     "month": "invoice_year_month",
     "country": "country",
     "product": "stock_code",
-    "quality_issues": f"concat_ws(' + ', {_RAISED_TYPES})",
+    _ISSUES: f"concat_ws(' + ', {_RAISED_TYPES})",
 }
-_WHOLE = "whole"
+
+# Tickets about the same figure from the same day, numbered as ``step``, have the same answer.
+_QUESTION = ["linked_metric", "step"]
 
 
 def _daily_gains(arrivals: DataFrame) -> DataFrame:
-    """What each day added to each gap, as a whole and per member of each dimension."""
-    amounts = ", ".join(f"{quoted(gap)}, CAST({sql} AS decimal(37,7))" for gap, sql in GAPS.items())
+    """``DAILY_GAINS`` per day and member of each dimension."""
     members = ", ".join(f"{quoted(name)}, {sql}" for name, sql in DIMENSIONS.items())
+    placed = arrivals.selectExpr("*", f"stack({len(DIMENSIONS)}, {members}) AS (dimension, member)")
+    return summarize(placed, "dimension", "member", "received_date", **DAILY_GAINS)
+
+
+def _calendar(asked: DataFrame, gains: DataFrame) -> DataFrame:
+    """Per day, the days with a ticket ``before`` it, and its ``step``: those up to and on it."""
+    days = union_all(
+        asked.selectExpr("created_date AS day", "1 AS asked"),
+        gains.selectExpr("received_date AS day", "0 AS asked"),
+    )
+    marked = days.groupBy("day").agg(*named(asked="max(asked)"))
+    stepped = derive(marked, step="sum(asked) OVER (ORDER BY day)")
+    return stepped.selectExpr("day", "step", "step - asked AS before")
+
+
+def _since_each_step(gains: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Per question and member, the ``lines`` received after its day, and their ``amount``.
+
+    The windows see one row per day of a member.
+    """
+    dated = lookup(gains, calendar.selectExpr("day AS received_date", "before"), ["received_date"])
+    sums = {metric: f"sum(CAST({sql} AS decimal(37,7)))" for metric, sql in _COUNTED.items()}
+    steps = summarize(
+        dated.where("before > 0"), "dimension", "member", "before", lines="sum(lines)", **sums
+    )
+    later = "OVER (PARTITION BY dimension, member ORDER BY before DESC)"
+    since = derive(
+        steps,
+        first_step=f"coalesce(lead(before) {later}, 0) + 1",
+        **{name: f"double(sum({name}) {later})" for name in ("lines", *_COUNTED)},
+    )
+    amounts = ", ".join(f"{quoted(metric)}, {metric}" for metric in _COUNTED)
+    return since.selectExpr("*", "explode(sequence(first_step, before)) AS step").selectExpr(
+        *("dimension", "member", "step", "lines"),
+        f"stack({len(_COUNTED)}, {amounts}) AS (linked_metric, amount)",
+    )
+
+
+def _questions(gaps: DataFrame, daily: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Each question with its gap, and the lines and amount of all days and of the later ones."""
+    amounts = ", ".join(f"{quoted(name)}, double({sql})" for name, sql in _COUNTED.items())
+    days = calendar.join(daily.withColumnRenamed("received_date", "day"), "day", "left").selectExpr(
+        "*", f"stack({len(_COUNTED)}, {amounts}) AS (linked_metric, amount)"
+    )
+    ever = "PARTITION BY linked_metric"
+    later = f"{ever} ORDER BY day DESC ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    totals = days.selectExpr(
+        *(*_QUESTION, "before"),
+        *(f"sum({name}) OVER ({ever}) AS all_{name}" for name in ("lines", "amount")),
+        *(f"sum({name}) OVER ({later}) AS new_{name}" for name in ("lines", "amount")),
+    )
+    return totals.where("step > before").join(gaps, _QUESTION)
+
+
+def _causes(members: DataFrame, questions: DataFrame, top: int) -> DataFrame:
+    """The ``top`` members per question and dimension that push the figure the way it went."""
+    is_rate = "endswith(linked_metric, '_percent')"
+    rate_then = "(all_amount - new_amount) / (all_lines - new_lines)"
+    unit = f"if({is_rate}, 100 / all_lines, 1)"
+    weighed = derive(
+        lookup(members, questions, _QUESTION, "inner"),
+        contribution=f"(amount - if({is_rate}, {rate_then} * lines, 0)) * {unit}",
+        excess=f"(amount - new_amount * lines / new_lines) * {unit}",
+    )
+    order = f"PARTITION BY {', '.join(_QUESTION)}, dimension ORDER BY abs(excess) DESC, member"
+    pushing = weighed.where("excess * sign(gap_value) >= 0.005")
     return (
-        derive(arrivals, is_duplicate_row="newly_flagged > 0")
-        .where(" OR ".join(issue.flag for issue in labels.ISSUES))
-        .selectExpr("*", f"stack({len(GAPS)}, {amounts}) AS (gap, amount)")
-        .where("amount > 0")
+        derive(pushing, rank=f"row_number() OVER ({order})")
+        .where(f"rank <= {top}")
         .selectExpr(
-            *("gap", "amount", "received_date AS day"),
-            f"stack({len(DIMENSIONS) + 1}, {members}, '{_WHOLE}', NULL) AS (dimension, member)",
+            *(*_QUESTION, "dimension", "rank", "member"),
+            *(f"{cents(name)} AS {name}" for name in ("contribution", "excess")),
         )
-        .groupBy("gap", "dimension", "member", "day")
-        .agg(*named(amount="sum(amount)"))
     )
 
 
+def _with_remainders(causes: DataFrame, gaps: DataFrame) -> DataFrame:
+    """Add a row without a rank for what each dimension's causes leave, and the ``outcome``."""
+    question = ", ".join(_QUESTION)
+    rest = gaps.selectExpr("*", f"explode(array({quoted(*DIMENSIONS)})) AS dimension")
+    named_ones = f"OVER (PARTITION BY {question}, dimension)"
+    listed = f"sum(contribution) {named_ones}"
+    rows = derive(
+        union_all(causes, rest),
+        contribution=cents(f"coalesce(contribution, gap_value - {or_zero(listed)})"),
+        excess=cents(f"coalesce(excess, -sum(excess) {named_ones}, 0)"),
+    )
+    explains = f"dimension != '{_ISSUES}' AND abs(excess) >= {EXPLAINED_SHARE} * abs(gap_value)"
+    outcome = f"if(bool_or({explains}) OVER (PARTITION BY {question}), 'explained', 'widespread')"
+    return derive(rows, outcome=outcome).drop("gap_value")
+
+
 def _typed_number(text: str) -> str:
     """The number in what a reporter typed, such as ``about 1,218``; null unless there is one."""
     digits = rf"regexp_extract({text}, r'^[^\d-]*+(-?\d[\d,]*+(?:\.\d++)?)\D*+\z')"
@@ -91,42 +153,42 @@ def _typed_number(text: str) -> str:
 def rank_causes(
     tickets: DataFrame, arrivals: DataFrame, top: int = CAUSES_PER_DIMENSION
 ) -> DataFrame:
-    """Per ticket and dimension, the ``top`` members by their share of the gap on the ticket's day.
+    """Per ticket and dimension, the ``top`` causes and a remainder that add up to ``gap_value``.
 
-    ``gap_value`` is the gap in the data, and ``reported_gap`` the one between the two numbers
-    that the reporter typed, if any. An undated ticket is answered from all lines. A ticket keeps
-    one row without causes if its gap was empty (``no_gap``) or its metric has none defined
-    (``unknown_metric``).
+    The outcome is ``explained`` if a few months, countries or products stand out enough, and else
+    ``widespread``. A ticket keeps one row without causes if its figure has not moved (``no_gap``),
+    did not exist on its day (``no_figure``) or cannot be reconstructed (``unknown_metric``).
+    ``reported_gap`` is that between the two numbers which the reporter typed, if any.
     """
-    gap_of = ", ".join(quoted(*pair) for pair in GAP_BEHIND_METRIC.items())
-    questions = tickets.selectExpr(
-        *("ticket_id", "created_date", "linked_metric", "created_date AS day"),
-        f"try_element_at(map({gap_of}), linked_metric) AS gap",
-        f"{_typed_number('expected_value')} - {_typed_number('observed_value')} AS reported_gap",
-    )
     gains = materialize(_daily_gains(arrivals))
-    days = union_all(gains.select("day"), questions.select("day")).distinct()
-    calendar = materialize(derive(days, step="row_number() OVER (ORDER BY day NULLS LAST)"))
-    leaders = running_leaders(
-        lookup(gains, calendar, ["day"]), ["gap", "dimension"], calendar.count(), top
-    )
-    whole = f"max(if(dimension = '{_WHOLE}', total, NULL)) OVER (PARTITION BY gap, step)"
-    causes = derive(leaders, whole=whole).where(f"dimension != '{_WHOLE}'")
-    asked = lookup(questions, calendar, ["day"])
-    answers = null_safe_join(asked, causes, ["gap", "step"], "left")
-    return answers.selectExpr(
-        *("ticket_id", "created_date", "linked_metric"),
-        "CASE WHEN gap IS NULL THEN 'unknown_metric' WHEN rank IS NULL THEN 'no_gap' "
-        "ELSE 'explained' END AS outcome",
-        *("reported_gap", "gap"),
-        f"if(gap IS NULL, NULL, {cents(or_zero('whole'))}) AS gap_value",
-        *("dimension", "rank", "member"),
-        f"{cents('total')} AS contribution",
-        f"{percent(cents('total'), cents('whole'))} AS share_percent",
+    totals = {name: f"sum({name})" for name in DAILY_GAINS}
+    daily = materialize(summarize(gains.where("dimension = 'month'"), "received_date", **totals))
+    figures = derive(figures_from_gains(tickets, daily), gap_value=cents("value_now - value_then"))
+    figures = materialize(figures)
+    calendar = materialize(_calendar(figures.where("gap_value != 0"), daily))
+    asked = lookup(figures, calendar.selectExpr("day AS created_date", "step"), ["created_date"])
+    gaps = asked.where("gap_value != 0").select(*_QUESTION, "gap_value").distinct()
+    questions = materialize(_questions(gaps, daily, calendar))
+    causes = _causes(_since_each_step(gains, calendar), questions, top)
+    answers = _with_remainders(causes, questions.select(gaps.columns))
+    answered = lookup(asked, answers, _QUESTION).drop("created_date", "linked_metric")
+    outcome = f"""coalesce(outcome, CASE
+        WHEN gap_value = 0 THEN 'no_gap'
+        WHEN linked_metric IN ({quoted(*_COUNTED)}) THEN 'no_figure'
+        ELSE 'unknown_metric'
+    END)"""
+    typed_gap = f"{_typed_number('expected_value')} - {_typed_number('observed_value')}"
+    reported = derive(tickets, reported_gap=typed_gap)
+    return reported.join(answered, "ticket_id", "left").selectExpr(
+        *("ticket_id", "created_date", "linked_metric", f"{outcome} AS outcome"),
+        *("reported_gap", "value_then", "value_now", "gap_value"),
+        *("dimension", "rank", "member", "contribution", "excess"),
     )
 
 
-def ticket_root_cause_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The months, countries, products and quality issues that explain each ticket's gap, ranked."""
+def ticket_root_cause_analysis(
+    spark: SparkSession, data_dir: str, top: int = CAUSES_PER_DIMENSION
+) -> DataFrame:
+    """The months, countries, products and quality issues that moved each ticket's figure."""
     tickets = read_table(spark, data_dir, "support_tickets")
-    return as_doubles(rank_causes(tickets, tally_arrivals(read_raw_lines(spark, data_dir))))
+    return as_doubles(rank_causes(tickets, tally_arrivals(read_raw_lines(spark, data_dir)), top))

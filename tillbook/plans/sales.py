@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillbook import labels
 from tillbook.functions import measures as m
-from tillbook.functions.columns import derive, quoted
+from tillbook.functions.columns import derive, named, quoted
 from tillbook.functions.measures import lines_where, most_frequent, summarize
 from tillbook.functions.money import as_doubles, cents, difference, or_zero, ratio
 from tillbook.operators.ranking import TOP, ranked
-from tillbook.plans.cleaning import read_clean_lines
+from tillbook.plans.cleaning import read_report_lines
 
 MONTH = "invoice_year_month"
 
@@ -32,7 +32,7 @@ def sales_by_month(transactions: DataFrame) -> DataFrame:
         MONTH,
         completed_transaction_lines=m.LINES,
         monthly_completed_sales=cents(m.SALES),
-        avg_completed_line_value=ratio(m.SALES, lines_where("line_revenue IS NOT NULL")),
+        avg_completed_line_value=ratio(m.SALES, lines_where("completed_sales_amount IS NOT NULL")),
     ).orderBy(MONTH)
 
 
@@ -73,6 +73,15 @@ def best_products(transactions: DataFrame, top: int = TOP) -> DataFrame:
     return ranked(report, "total_completed_sales", "stock_code").limit(top)
 
 
+def best_listed_products(transactions: DataFrame, products: DataFrame, top: int = TOP) -> DataFrame:
+    """``best_products`` under the lowest description that a product table has for each code."""
+    best = best_products(derive(transactions, description="''"), top)
+    lowest = named(product_description="min(product_description)")
+    names = products.groupBy("stock_code").agg(*lowest)
+    report = best.drop("product_description").join(names, "stock_code", "left")
+    return ranked(report.select(best.columns), "total_completed_sales", "stock_code")
+
+
 def cancellations_by(transactions: DataFrame, key: str) -> DataFrame:
     """Cancelled and returned lines and their value per ``key``, the greatest value first."""
     report = summarize(
@@ -147,49 +156,49 @@ def revenue_bridge(transactions: DataFrame) -> DataFrame:
 
 def transaction_status_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines, sales and cancelled amount per transaction status."""
-    return as_doubles(status_totals(read_clean_lines(spark, data_dir)))
+    return as_doubles(status_totals(read_report_lines(spark, data_dir)))
 
 
 def monthly_sales_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Completed sales and the mean line value per month."""
-    return as_doubles(sales_by_month(read_clean_lines(spark, data_dir)))
+    return as_doubles(sales_by_month(read_report_lines(spark, data_dir)))
 
 
 def top_countries_by_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten countries with the highest completed sales."""
-    return as_doubles(best_countries(read_clean_lines(spark, data_dir)))
+    return as_doubles(best_countries(read_report_lines(spark, data_dir)))
 
 
 def top_products_by_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten products with the highest completed sales, under their usual descriptions."""
-    return as_doubles(best_products(read_clean_lines(spark, data_dir)))
+    return as_doubles(best_products(read_report_lines(spark, data_dir)))
 
 
 def monthly_cancellations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cancelled and returned lines and their value per month."""
-    return as_doubles(cancellations_by_month(read_clean_lines(spark, data_dir)))
+    return as_doubles(cancellations_by_month(read_report_lines(spark, data_dir)))
 
 
 def cancelled_returns_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten countries with the highest cancelled and returned value."""
-    return as_doubles(cancellations_by_country(read_clean_lines(spark, data_dir)))
+    return as_doubles(cancellations_by_country(read_report_lines(spark, data_dir)))
 
 
 def data_issue_revenue_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many lines are held back as data issues, and the signed revenue they carry."""
-    return as_doubles(held_back_revenue(read_clean_lines(spark, data_dir)))
+    return as_doubles(held_back_revenue(read_report_lines(spark, data_dir)))
 
 
 def customer_id_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """All lines and their sales, split into known and missing customers."""
-    return as_doubles(customer_coverage(read_clean_lines(spark, data_dir)))
+    return as_doubles(customer_coverage(read_report_lines(spark, data_dir)))
 
 
 def completed_sales_by_customer_id_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much completed revenue belongs to known and to missing customers."""
-    return as_doubles(completed_customer_coverage(read_clean_lines(spark, data_dir)))
+    return as_doubles(completed_customer_coverage(read_report_lines(spark, data_dir)))
 
 
 def net_sales_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Why raw revenue, completed sales and net sales differ, month by month."""
-    return as_doubles(revenue_bridge(read_clean_lines(spark, data_dir)))
+    return as_doubles(revenue_bridge(read_report_lines(spark, data_dir)))

@@ -4,7 +4,8 @@ A ticket names the disputed figure in ``linked_metric``. The playbook holds the
 wording and recommended action per metric.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,12 +18,12 @@ from tillbook.functions.money import as_doubles, cents
 from tillbook.functions.templates import fill_template
 from tillbook.operators.joins import attach_row, union_all
 from tillbook.operators.ranking import ranked
-from tillbook.plans.cleaning import read_clean_lines, read_tallied_lines
+from tillbook.plans.cleaning import read_report_lines
 from tillbook.plans.kpis import executive_kpis, quality_kpis
 from tillbook.plans.quality import duplicate_totals, price_issue_totals
 from tillbook.plans.sales import customer_coverage, status_totals
 from tillbook.sources.scratch import materialize
-from tillbook.sources.tables import read_table, read_tables
+from tillbook.sources.tables import published_in, read_table, read_tables
 
 IS_HIGH_PRIORITY = "priority = 'High'"
 
@@ -127,6 +128,33 @@ def investigate_prices(tickets: DataFrame, prices: DataFrame) -> DataFrame:
     return attach_row(_about(tickets, "zero_or_negative_unit_price_rows"), segment, "inner")
 
 
+class Investigation(NamedTuple):
+    """How tickets about one figure are answered, and from which reports."""
+
+    attach: Callable[..., DataFrame]
+    reports: tuple[str, ...]
+
+    def answer(self, tickets: DataFrame, reports: Mapping[str, DataFrame]) -> DataFrame:
+        """Just enough of each ticket to recognize it, followed by the evidence."""
+        investigated = self.attach(tickets, *_required(reports, self.reports))
+        return as_doubles(investigated.drop(*set(tickets.columns).difference(_HEADER)))
+
+
+INVESTIGATIONS = {
+    "ticket_revenue_reconciliation": Investigation(
+        investigate_net_sales, ("executive_kpi_summary",)
+    ),
+    "ticket_customer_id_impact": Investigation(
+        investigate_missing_customers, ("data_quality_kpi_summary", "customer_id_coverage")
+    ),
+    "ticket_duplicate_impact": Investigation(investigate_duplicates, ("duplicate_row_summary",)),
+    "ticket_cancellation_impact": Investigation(
+        investigate_cancellations, ("transaction_status_summary",)
+    ),
+    "ticket_pricing_impact": Investigation(investigate_prices, ("unit_price_issue_summary",)),
+}
+
+
 def _required(reports: Mapping[str, DataFrame], names: tuple[str, ...]) -> list[DataFrame]:
     missing = [name for name in names if name not in reports]
     if missing:
@@ -199,12 +227,26 @@ def build_findings(
 
 
 def _read_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
+    if warehouse := published_in(spark, data_dir):
+        return warehouse.table("support_tickets")
     return read_table(spark, data_dir, "support_tickets").select(*schemas.SUPPORT_TICKETS)
 
 
-def _as_answer(investigated: DataFrame) -> DataFrame:
-    """Just enough of each ticket to recognize it, followed by the evidence."""
-    return as_doubles(investigated.drop(*(schemas.SUPPORT_TICKETS.keys() - _HEADER)))
+def _investigate(
+    spark: SparkSession,
+    data_dir: str,
+    name: str,
+    build: Callable[[DataFrame], list[DataFrame]],
+    flagged: bool = False,
+) -> DataFrame:
+    """Answer from a published location's stored reports, or else ``build`` them from the lines."""
+    investigation, warehouse = INVESTIGATIONS[name], published_in(spark, data_dir)
+    if warehouse and all(report in warehouse for report in investigation.reports):
+        reports = warehouse.tables(*investigation.reports)
+    else:
+        lines = read_report_lines(spark, data_dir, flagged)
+        reports = dict(zip(investigation.reports, build(lines)))
+    return investigation.answer(_read_tickets(spark, data_dir), reports)
 
 
 def support_ticket_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -234,31 +276,37 @@ def ticket_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ticket_revenue_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tickets about net sales, answered by recomputing it from sales and cancellations."""
-    executive = executive_kpis(read_clean_lines(spark, data_dir), *NET_SALES_FIGURES)
-    return _as_answer(investigate_net_sales(_read_tickets(spark, data_dir), executive))
+    return _investigate(
+        spark,
+        data_dir,
+        "ticket_revenue_reconciliation",
+        lambda lines: [executive_kpis(lines, *NET_SALES_FIGURES)],
+    )
 
 
 def ticket_customer_id_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tickets about missing customers, with the size and sales of that segment."""
-    totals = materialize(roll_up(read_clean_lines(spark, data_dir), "is_missing_customer_id"))
-    quality = quality_kpis(totals, *MISSING_CUSTOMER_FIGURES)
-    tickets = _read_tickets(spark, data_dir)
-    return _as_answer(investigate_missing_customers(tickets, quality, customer_coverage(totals)))
+
+    def build(lines: DataFrame) -> list[DataFrame]:
+        totals = materialize(roll_up(lines, "is_missing_customer_id"))
+        return [quality_kpis(totals, *MISSING_CUSTOMER_FIGURES), customer_coverage(totals)]
+
+    return _investigate(spark, data_dir, "ticket_customer_id_impact", build)
 
 
 def ticket_duplicate_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tickets about duplicates, with the number and sales of duplicate lines."""
-    duplicates = duplicate_totals(read_tallied_lines(spark, data_dir))
-    return _as_answer(investigate_duplicates(_read_tickets(spark, data_dir), duplicates))
+    name = "ticket_duplicate_impact"
+    return _investigate(spark, data_dir, name, lambda rows: [duplicate_totals(rows)], flagged=True)
 
 
 def ticket_cancellation_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tickets about cancellations, with the number and value of cancelled and returned lines."""
-    statuses = status_totals(read_clean_lines(spark, data_dir))
-    return _as_answer(investigate_cancellations(_read_tickets(spark, data_dir), statuses))
+    name = "ticket_cancellation_impact"
+    return _investigate(spark, data_dir, name, lambda rows: [status_totals(rows)])
 
 
 def ticket_pricing_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tickets about prices, with the number and revenue of badly priced lines."""
-    prices = price_issue_totals(read_clean_lines(spark, data_dir))
-    return _as_answer(investigate_prices(_read_tickets(spark, data_dir), prices))
+    name = "ticket_pricing_impact"
+    return _investigate(spark, data_dir, name, lambda rows: [price_issue_totals(rows)])

@@ -7,20 +7,24 @@ the transactions however many checks it holds.
 import re
 from collections import defaultdict
 from collections.abc import Collection, Mapping, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillbook import schemas
 from tillbook.functions.columns import derive, named, quoted
-from tillbook.functions.measures import summarize
-from tillbook.functions.money import TOLERANCE
+from tillbook.functions.measures import IS_CANCELLED, IS_COMPLETED, summarize
+from tillbook.functions.money import cents
 from tillbook.operators.joins import union_all
 from tillbook.operators.metrics import compare_metrics, long_form
-from tillbook.plans.checks import AMOUNT_TESTS, FLAG_TESTS, HAS_UNKNOWN_STATUS
+from tillbook.plans.checks import AMOUNT_TESTS, FLAG_TESTS, unknown_statuses
 from tillbook.plans.cleaning import with_boolean_flags
 from tillbook.plans.kpis import AUDIT_MEASURES
 from tillbook.plans.reconciliation import ISSUE_LOG_MEASURES, SUMMARY_MEASURES, published_figures
+from tillbook.sources.foreign_csv import UNREADABLE
+from tillbook.sources.scratch import materialize
 
 CRITICAL, MAJOR = "critical", "major"
 TRANSACTIONS, ISSUES = "transactions", "data_quality_issues"
@@ -35,7 +39,7 @@ class Check:
     """A figure to compute and compare: with 0 for a rule, else with the published figure.
 
     ``actual`` is an aggregate over ``data_set``, a constant if there is no data set, or None if
-    the check is skipped.
+    the check is skipped. ``kinds`` splits a rule's violations into the counts that make it up.
     """
 
     name: str
@@ -44,38 +48,71 @@ class Check:
     actual: str | None
     data_set: str | None = TRANSACTIONS
     is_rule: bool = True
+    kinds: Mapping[str, str] = field(default_factory=dict)
+
+
+def _rule(
+    name: str, severity: str, notes: str, data_set: str | None = TRANSACTIONS, /, **kinds: str
+) -> Check:
+    return Check(name, severity, notes, " + ".join(kinds.values()) or "0", data_set, kinds=kinds)
+
+
+def _violations(rule: str, column: str | None = None, among: str = "true") -> str:
+    tests = (*AMOUNT_TESTS, *FLAG_TESTS)
+    [test] = (test for test in tests if test.rule == rule and column in (None, test.column))
+    return f"count_if({among} AND {test.fails})"
 
 
 def _row_rule(name: str, severity: str, notes: str) -> Check:
-    tests = [test for test in (*AMOUNT_TESTS, *FLAG_TESTS) if test.rule == name]
-    return Check(name, severity, notes, " + ".join(f"count_if({test.fails})" for test in tests))
+    return _rule(name, severity, notes, violations=_violations(name))
+
+
+def _status_rule(name: str, notes: str, kind: str, has_status: str) -> Check:
+    own = _violations(name, among=has_status)
+    other = _violations(name, among=f"({has_status}) IS NOT TRUE")
+    return _rule(name, CRITICAL, notes, **{kind: own, "other": other})
 
 
 def _surplus_rows(key: str) -> str:
-    return f"count(*) - count(DISTINCT {key}) - least(count_if({key} IS NULL), 1)"
+    return f"(count(*) - count(DISTINCT {key}) - least(count_if({key} IS NULL), 1))"
+
 
+def _key_rule(name: str, data_set: str, key: str) -> Check:
+    return _rule(name, MAJOR, f"Repeats of a {key}.", data_set, violations=_surplus_rows(key))
+
+
+# This rule is taken over ``unknown_statuses``, whose rows are also its details.
+_STATUS_DOMAIN = Check(
+    "status_domain", CRITICAL, "Statuses outside the allowed three.", "count(transaction_status)"
+)
+_AMOUNTS = ("completed_sales_amount", "cancelled_amount")
 
 RULES = (
-    Check(
-        "status_domain",
-        CRITICAL,
-        "Statuses outside the allowed three.",
-        f"count(DISTINCT if({HAS_UNKNOWN_STATUS}, transaction_status, NULL))",
-    ),
-    Check(
+    _STATUS_DOMAIN,
+    _rule(
         "row_id",
         CRITICAL,
         "Rows without an id, plus repeats of an id.",
-        f"count_if(raw_row_id IS NULL) + {_surplus_rows('raw_row_id')}",
+        nulls="count_if(raw_row_id IS NULL)",
+        duplicates=_surplus_rows("raw_row_id"),
     ),
     _row_rule("line_revenue", CRITICAL, "Rows whose revenue is not quantity times price."),
-    _row_rule("completed_amount", CRITICAL, "Rows whose sales do not follow their status."),
-    _row_rule("cancelled_amount", CRITICAL, "Rows whose credit does not follow their status."),
-    _row_rule("non_negative", CRITICAL, "Sales and cancelled amounts below zero."),
+    _status_rule(
+        "completed_amount", "Rows whose sales go against their status.", "completed", IS_COMPLETED
+    ),
+    _status_rule(
+        "cancelled_amount", "Rows whose credit is against their status.", "cancelled", IS_CANCELLED
+    ),
+    _rule(
+        "non_negative",
+        CRITICAL,
+        "Sales and cancelled amounts below zero.",
+        **{amount: _violations("non_negative", amount) for amount in _AMOUNTS},
+    ),
     _row_rule("customer_flag", CRITICAL, "Rows whose missing-customer flag is wrong."),
     _row_rule("description_flag", MAJOR, "Rows whose missing-description flag is wrong."),
-    Check("product_keys", MAJOR, "Repeats of a code.", _surplus_rows("stock_code"), "products"),
-    Check("customer_keys", MAJOR, "Repeats of an id.", _surplus_rows("customer_id"), "customers"),
+    _key_rule("product_keys", "products", "stock_code"),
+    _key_rule("customer_keys", "customers", "customer_id"),
 )
 
 RECONCILIATIONS = tuple(
@@ -89,6 +126,17 @@ RECONCILIATIONS = tuple(
 )
 
 _NOT_ON_A_SAMPLE = "Published figures cannot be compared with a sample."
+# A data set that came as CSV has this further check, which is listed only if it fails.
+_READABLE = "readable:"
+# The notes name this many of the most frequent unknown statuses. The details name all.
+_STATUSES_IN_NOTES = 20
+
+
+class Audit(NamedTuple):
+    """The result of each check, and ``(validation_name, severity, detail, value, notes)``."""
+
+    results: DataFrame
+    failure_details: DataFrame
 
 
 def _skip_if_unfit(check: Check, table: DataFrame, sampled: Collection[str]) -> Check:
@@ -103,20 +151,25 @@ def _skip_if_unfit(check: Check, table: DataFrame, sampled: Collection[str]) ->
 def choose_checks(tables: Mapping[str, DataFrame], sampled: Collection[str] = ()) -> list[Check]:
     """The checks that apply to the given data sets. If one is absent, only presence is checked."""
     presence = [
-        Check(f"present:{name}", CRITICAL, "1 if absent.", str(int(name not in tables)), None)
+        _rule(f"present:{name}", CRITICAL, "Absence.", None, violations=f"{name not in tables:d}")
         for name in DATA_SETS
     ]
     if any(name not in tables for name in DATA_SETS):
         return presence
     lacking = [name for name in schemas.TRANSACTIONS if name not in tables[TRANSACTIONS].columns]
-    notes = f"Missing transaction columns: {', '.join(lacking) or 'none'}."
-    schema = Check("schema", CRITICAL, notes, str(len(lacking)), None)
+    schema = _rule("schema", CRITICAL, "Missing columns.", None, **dict.fromkeys(lacking, "1"))
+    unread = f"coalesce(sum(size({UNREADABLE})), 0)"
+    readable = [
+        _rule(_READABLE + name, CRITICAL, "Unreadable cells.", name, violations=unread)
+        for name in DATA_SETS
+        if UNREADABLE in tables[name].columns
+    ]
     if TRANSACTIONS in sampled:
         wanted, skipped = RULES, [Check(name, MAJOR, _NOT_ON_A_SAMPLE, None) for name in REPORTS]
     else:
         wanted, skipped = RULES + RECONCILIATIONS, []
     fitted = [_skip_if_unfit(check, tables[check.data_set], sampled) for check in wanted]
-    return [*presence, schema, *fitted, *skipped]
+    return [*presence, schema, *readable, *fitted, *skipped]
 
 
 def _pass_of(check: Check) -> str:
@@ -125,7 +178,7 @@ def _pass_of(check: Check) -> str:
     Distinct counts in one aggregate multiply its rows, so plain sums are kept apart from them,
     and a rule on a unique key, which shuffles an entry per row, reads just its own column.
     """
-    if "DISTINCT" not in check.actual:
+    if "DISTINCT" not in check.actual and check != _STATUS_DOMAIN:
         return "sums"
     return check.name if check.is_rule else "distinct counts"
 
@@ -133,34 +186,55 @@ def _pass_of(check: Check) -> str:
 def _actual_figures(
     spark: SparkSession, tables: Mapping[str, DataFrame], checks: Sequence[Check]
 ) -> DataFrame:
-    """The figure of every check that is not skipped, as ``(metric, value)``."""
+    """``(metric, detail, value)``: each check's figure under a null detail, and its kinds."""
     passes = defaultdict(dict)
     for check in checks:
         if check.actual is not None:
-            passes[check.data_set, _pass_of(check)][check.name] = check.actual
+            kinds = {f"{check.name}/{kind}": sql for kind, sql in check.kinds.items()}
+            passes[check.data_set, _pass_of(check)] |= {check.name: check.actual, **kinds}
     figures = []
-    for (data_set, _), measures in passes.items():
+    for (data_set, scan), measures in passes.items():
         if data_set is None:
-            figures.append(spark.range(0, 1, numPartitions=1).select(*named(**measures)))
+            rows = spark.range(0, 1, numPartitions=1)
+        elif scan == _STATUS_DOMAIN.name:
+            rows = unknown_statuses(tables[data_set])
+            figures.append(
+                rows.selectExpr(f"'{scan}/' || transaction_status AS metric", "row_count AS value")
+            )
         else:
-            figures.append(summarize(with_boolean_flags(tables[data_set]), **measures))
-    return union_all(*map(long_form, figures))
+            rows = with_boolean_flags(tables[data_set])
+        figures.append(long_form(summarize(rows, **measures)))
+    parts = "split(metric, '/', 2)"
+    return derive(union_all(*figures), metric=f"{parts}[0]", detail=f"get({parts}, 1)")
 
 
-def _tolerance(tables: Mapping[str, DataFrame]) -> str:
-    """One cent, unless a figure was published as a double too large to tell cents apart."""
-    reports = [tables[name] for name in REPORTS.values() if name in tables]
-    in_doubles = any(kind == "double" for report in reports for _, kind in report.dtypes)
-    return f"greatest({TOLERANCE}, abs(expected) * pow(2, -52))" if in_doubles else TOLERANCE
+def _as_published(actual: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Pass recomputed figures through a double wherever the published ones went through one."""
+    in_doubles = [
+        f"startswith(metric, '{prefix}:')"
+        for prefix, report in REPORTS.items()
+        if report in tables and "double" in dict(tables[report].dtypes).values()
+    ]
+    rounded = cents("CAST(value AS double)")
+    return derive(actual, value=f"if({' OR '.join(in_doubles) or False}, {rounded}, value)")
 
 
-def run_checks(
+def _wording(details: DataFrame) -> DataFrame:
+    """``(metric, found)``: each check's details in one text."""
+    is_status = F.col("metric") == _STATUS_DOMAIN.name
+    statuses = details.where(is_status).orderBy(F.desc("value"), "detail").limit(_STATUSES_IN_NOTES)
+    entry = "detail || ': ' || CAST(value AS bigint)"
+    named_ones = union_all(details.where(~is_status), statuses).groupBy("metric")
+    return named_ones.agg(*named(found=f"array_join(sort_array(collect_list({entry})), ', ')"))
+
+
+def audit(
     spark: SparkSession, tables: Mapping[str, DataFrame], sampled: Collection[str] = ()
-) -> DataFrame:
-    """One row per check, in the suite's order, with status ``PASS``, ``FAIL`` or ``SKIP``.
+) -> Audit:
+    """Run the suite: one result per check, in order, with status ``PASS``, ``FAIL`` or ``SKIP``.
 
     ``tables`` holds those of ``DATA_SETS`` that exist, and ``sampled`` names those that are only
-    extracts.
+    extracts. The notes of a failed check name its offenders or the size of its difference.
     """
     checks = choose_checks(tables, sampled)
     rows = ", ".join(
@@ -173,18 +247,43 @@ def run_checks(
         for prefix, report in REPORTS.items()
         if report in tables
     ]
-    expected = union_all(suite.where("is_rule").selectExpr("metric", "0 AS value"), *published)
-    actual = _actual_figures(spark, tables, checks)
-    outcomes = compare_metrics(expected, actual, tolerance=_tolerance(tables))
-    return (
-        suite.join(outcomes, "metric", "left")
+    expected = union_all(
+        suite.where("is_rule").selectExpr("metric", "0 AS value"),
+        *(derive(report, value=cents("value")) for report in published),
+    )
+    figures = materialize(_actual_figures(spark, tables, checks))
+    outcomes = compare_metrics(expected, _as_published(figures.where("detail IS NULL"), tables))
+    judged = derive(suite.join(outcomes, "metric", "left"), validation_name="metric")
+    kinds = figures.where("detail IS NOT NULL AND value > 0")
+
+    finding = """CASE
+        WHEN is_rule THEN 'Found ' || found
+        WHEN difference IS NOT NULL THEN 'They differ by ' || difference
+        ELSE 'One of them is missing'
+    END"""
+    results = (
+        judged.join(_wording(kinds), "metric", "left")
+        .where(f"status = 'FAIL' OR NOT startswith(metric, '{_READABLE}')")
         .orderBy("place")
         .selectExpr(
-            "metric AS validation_name",
-            "coalesce(status, 'SKIP') AS status",
-            *("severity", "expected", "actual", "notes"),
+            *("validation_name", "coalesce(status, 'SKIP') AS status", "severity"),
+            *("expected", "actual"),
+            f"if(status = 'FAIL', notes || ' ' || {finding} || '.', notes) AS notes",
         )
     )
+    failed = judged.where("status = 'FAIL'")
+    details = union_all(
+        failed.join(kinds, "metric"),
+        derive(failed.where("NOT is_rule"), detail="'difference'", value=cents("difference")),
+    )
+    return Audit(results, details.select("validation_name", "severity", "detail", "value", "notes"))
+
+
+def run_checks(
+    spark: SparkSession, tables: Mapping[str, DataFrame], sampled: Collection[str] = ()
+) -> DataFrame:
+    """The results of ``audit``."""
+    return audit(spark, tables, sampled).results
 
 
 def count_outcomes(results: DataFrame) -> DataFrame:

@@ -19,6 +19,9 @@ HEADERS = tuple(CLEAN_NAMES)
 RAW_CELLS = tuple(header.lower() for header in HEADERS)
 LINE_FIELDS = tuple(CLEAN_NAMES.values())
 
+# What names a delivered file among those of all outlets.
+FILE_KEY = ("file_kind", "file_name")
+
 QUANTITY = "decimal(14,3)"
 PRICE = "decimal(14,4)"
 AMOUNT = "decimal(29,7)"

@@ -1,11 +1,13 @@
 """Raw invoice lines from delivered workbooks and CSV files.
 
 Files come either as a table with one row per file or as a plain folder. Decoding gives a single
-frame of lines and faults: a row with a ``reason`` is a fault, so one bad file stops nothing.
+frame of lines and faults: a row with a ``reason`` is a fault, so one bad file stops nothing. In a
+folder, every entry with the right suffix in any letter case is either read or given a reason.
 """
 
 from collections.abc import Iterator
 from itertools import islice
+from typing import NamedTuple
 
 import pyarrow
 from pyspark import cloudpickle
@@ -18,8 +20,9 @@ from tillbook.errors import InputError
 from tillbook.functions.columns import derive
 from tillbook.operators.joins import union_all
 from tillbook.sources import xlsx
+from tillbook.sources.csv_records import field_value, fields_of, read_records
 from tillbook.sources.files import Location
-from tillbook.sources.tables import read_table, require_paths, table_path
+from tillbook.sources.tables import leaves_cores_idle, read_table, table_path
 
 cloudpickle.register_pickle_by_value(xlsx)
 
@@ -28,39 +31,96 @@ _DECODED = {"file_name": "string", "reason": "string", "sheet_row": "int", **_CE
 _BATCH_ROWS = 10_000
 
 # The grammar of RFC 4180. All repetitions are possessive, so matching is linear in the text.
-_FIELD = r'(?:(?:"[^"]*+")++|[^",]*+)'
 _RECORD = r'(?:[^"\r\n]++|"[^"]*+"?)++'
 _HEADER = ",".join(f'(?:{header}|"{header}")' for header in schemas.HEADERS)
 _OPENS_WITH_HEADER = rf"^[\r\n]*+{_HEADER}(?:[\r\n]|\z)"
 _RUN_OF_RECORDS = rf"(?:{_RECORD}[\r\n]*+){{1,{_BATCH_ROWS}}}+"
-_EIGHT_FIELDS = rf"^(?:{_FIELD},){{{len(_CELLS) - 1}}}{_FIELD}\z"
 
-# A CSV file beyond this size is parsed by several tasks.
-LARGE_FILE_BYTES = 8 << 20
+# The table that holds each kind of file, by the files' suffix.
+TABLES = {"xlsx": "workbooks", "csv": "csv_files"}
 
+_WRONG_HEADER = "wrong header"
 
-def _folder_of_files(spark: SparkSession, folder: str, table: str, suffix: str) -> DataFrame:
-    require_paths(spark, {table: folder})
-    pattern = f"*.{{{suffix},{suffix.upper()}}}"
-    files = spark.read.load(str(folder), "binaryFile", pathGlobFilter=pattern)
-    if files.isEmpty():
-        raise InputError(f"Missing input: {folder} has no {table} table and no .{suffix} files")
-    return files.selectExpr("substring_index(path, '/', -1) AS file_name", "content")
 
+class Delivery(NamedTuple):
+    """The ``file_name`` of every delivered file, and their lines and faults."""
 
-def read_workbooks(spark: SparkSession, folder: str) -> DataFrame:
-    """``(file_name, file_bytes)`` from the folder's ``workbooks`` table, or else its XLSX files."""
-    if Location(spark, table_path(folder, "workbooks")).exists():
-        return read_table(spark, folder, "workbooks")
-    return _folder_of_files(spark, folder, "workbooks", "xlsx").toDF("file_name", "file_bytes")
+    files: DataFrame
+    decoded: DataFrame
 
 
-def read_csv_files(spark: SparkSession, folder: str) -> DataFrame:
-    """``(file_name, file_text)`` from the folder's ``csv_files`` table, or else its CSV files."""
-    if Location(spark, table_path(folder, "csv_files")).exists():
-        return read_table(spark, folder, "csv_files")
-    text = "trim(LEADING '\\ufeff' FROM CAST(content AS string)) AS file_text"
-    return _folder_of_files(spark, folder, "csv_files", "csv").selectExpr("file_name", text)
+def _any_case(suffix: str) -> str:
+    return "*." + "".join(f"[{letter}{letter.upper()}]" for letter in suffix)
+
+
+def _has_table(spark: SparkSession, folder: str, suffix: str) -> bool:
+    return Location(spark, table_path(folder, TABLES[suffix])).exists()
+
+
+def is_delivered(spark: SparkSession, folder: str, suffix: str) -> bool:
+    """Whether a folder holds files with the suffix, or the table of such files."""
+    loose_files = Location(spark, folder).names(_any_case(suffix))
+    return bool(loose_files) or _has_table(spark, folder, suffix)
+
+
+def _names(spark: SparkSession, names: list[str]) -> DataFrame:
+    return spark.createDataFrame(pyarrow.table({"file_name": pyarrow.array(names, "string")}))
+
+
+def _listing(spark: SparkSession, folder: str, suffix: str) -> DataFrame:
+    if names := Location(spark, folder).names(_any_case(suffix)):
+        return _names(spark, names)
+    raise InputError(f"Missing input: {folder} has no {TABLES[suffix]} table or .{suffix} files")
+
+
+def _passed_over(listing: DataFrame, opened: DataFrame) -> DataFrame:
+    """The listed entries that Spark's readers skip, each with the reason."""
+    reason = """CASE
+        WHEN file_name RLIKE '^[_.]' THEN 'hidden by the first character of its name; rename it'
+        ELSE 'empty, or not a file'
+    END"""
+    return derive(listing.join(opened.select("file_name"), "file_name", "anti"), reason=reason)
+
+
+def read_workbooks(spark: SparkSession, folder: str, in_order: bool = False) -> Delivery:
+    """The folder's ``workbooks`` table, or else its XLSX files.
+
+    With ``in_order``, lines get a ``src_pos`` that follows file name and then sheet row. Only the
+    compressed files are sorted for that, since decoding keeps their order.
+    """
+    if _has_table(spark, folder, "xlsx"):
+        listing = files = read_table(spark, folder, "workbooks")
+        skipped = []
+    else:
+        listing = _listing(spark, folder, "xlsx")
+        files = spark.read.load(str(folder), "binaryFile", pathGlobFilter=_any_case("xlsx"))
+        files = files.selectExpr("substring_index(path, '/', -1) file_name", "content file_bytes")
+        skipped = [_passed_over(listing, files)]
+    if leaves_cores_idle(files):
+        deal = files.repartitionByRange if in_order else files.repartition
+        files = deal(spark.sparkContext.defaultParallelism, "file_name")
+    elif in_order:
+        files = files.repartitionByRange("file_name")
+    if in_order:
+        decoded = decode_workbooks(files.sortWithinPartitions("file_name"))
+        decoded = derive(decoded, src_pos="monotonically_increasing_id()")
+    else:
+        decoded = decode_workbooks(files)
+    return Delivery(listing.select("file_name"), union_all(decoded, *skipped))
+
+
+def read_csv_files(spark: SparkSession, folder: str) -> Delivery:
+    """The folder's ``csv_files`` table, or else its CSV files, which may be of any size."""
+    if _has_table(spark, folder, "csv"):
+        files = read_table(spark, folder, "csv_files")
+        return Delivery(files.select("file_name"), decode_csv_files(files))
+    listing = _listing(spark, folder, "csv")
+    records, headers, header_of_file = read_records(spark, folder, _any_case("csv"))
+    right = headers.index(schemas.HEADERS) if schemas.HEADERS in headers else -1
+    refused = _names(spark, [name for name, header in header_of_file.items() if header != right])
+    decoded = _decode_records(union_all(records.where(f"header = {right}"), refused))
+    skipped = _passed_over(listing, _names(spark, list(header_of_file)))
+    return Delivery(listing, union_all(decoded, skipped))
 
 
 def decode_workbooks(files: DataFrame) -> DataFrame:
@@ -92,44 +152,35 @@ def decode_workbooks(files: DataFrame) -> DataFrame:
     return files.select("file_name", "file_bytes").mapInArrow(decode, schema)
 
 
-def _csv_records(files: DataFrame, large_file_bytes: int) -> DataFrame:
-    """``(file_name, record)`` after the header; a file with a wrong one gives one null record."""
-    body = (
-        f"if(file_text RLIKE r'{_OPENS_WITH_HEADER}', "
-        f"regexp_replace(file_text, r'{_OPENS_WITH_HEADER}', ''), NULL)"
-    )
-    is_large = f"octet_length(file_text) > {large_file_bytes}"
-    runs = f"explode(coalesce(regexp_extract_all({body}, r'{_RUN_OF_RECORDS}', 0), array(NULL)))"
-    texts = union_all(
-        files.where(f"NOT {is_large}").selectExpr("file_name", f"{body} AS text"),
-        files.where(is_large).selectExpr("file_name", f"{runs} AS text").repartition("text"),
+def _decode_records(records: DataFrame) -> DataFrame:
+    """Split ``(file_name, record)``, where a null record stands for a file with a wrong header."""
+    reason = f"""CASE
+        WHEN record IS NULL THEN '{_WRONG_HEADER}'
+        WHEN NOT array_size(fields) <=> {len(_CELLS)} THEN 'not eight well-formed fields'
+    END"""
+    judged = derive(derive(records, fields=fields_of("record")), reason=reason)
+    return derive(judged, fields="if(reason IS NULL, fields, NULL)").selectExpr(
+        *("file_name", "reason", "if(reason IS NULL, NULL, record) AS record"),
+        *(f"{field_value(f'fields[{place}]')} AS {cell}" for place, cell in enumerate(_CELLS)),
     )
-    records = f"explode(coalesce(regexp_extract_all(text, r'{_RECORD}', 0), array(NULL)))"
-    return texts.selectExpr("file_name", f"{records} AS record")
 
 
-def decode_csv_files(files: DataFrame, large_file_bytes: int = LARGE_FILE_BYTES) -> DataFrame:
+def decode_csv_files(files: DataFrame) -> DataFrame:
     """The eight cells of each record, unquoted but untrimmed; an empty field is null.
 
     A record that does not fit keeps its text in ``record``, with a ``reason``. A file with the
-    wrong header gives one row with a reason and no record.
+    wrong header gives one row with a reason and no record. Files are dealt out in runs of
+    records, so a large one is parsed by many tasks.
     """
-    reason = f"""CASE
-        WHEN record IS NULL THEN 'wrong header'
-        WHEN record NOT RLIKE r'{_EIGHT_FIELDS}' THEN 'not eight well-formed fields'
-    END"""
-    judged = derive(_csv_records(files, large_file_bytes), reason=reason)
-    fields = f"if(reason IS NULL, regexp_extract_all(record || ',', r'({_FIELD}),', 1), NULL)"
-
-    def value(field: str) -> str:
-        unquoted = f"""replace(substring({field}, 2, length({field}) - 2), '""', '"')"""
-        return f"""CASE
-            WHEN {field} IN ('', '""') THEN NULL
-            WHEN startswith({field}, '"') THEN {unquoted}
-            ELSE {field}
-        END"""
-
-    return derive(judged, fields=fields).selectExpr(
-        *("file_name", "reason", "if(reason IS NULL, NULL, record) AS record"),
-        *(f"{value(f'fields[{place}]')} AS {cell}" for place, cell in enumerate(_CELLS)),
+
+    def each(text: str, pattern: str) -> str:
+        return f"coalesce(regexp_extract_all({text}, r'{pattern}', 0), array(NULL))"
+
+    body = (
+        f"if(file_text RLIKE r'{_OPENS_WITH_HEADER}', "
+        f"regexp_replace(file_text, r'{_OPENS_WITH_HEADER}', ''), NULL)"
     )
+    runs = files.selectExpr("file_name", f"posexplode({each(body, _RUN_OF_RECORDS)}) (run, text)")
+    dealt = runs.repartition("file_name", "run")
+    records = dealt.selectExpr("file_name", f"explode({each('text', _RECORD)}) AS record")
+    return _decode_records(records)

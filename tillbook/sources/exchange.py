@@ -23,19 +23,13 @@ _RECORDS_PER_FILE = 1_000_000
 
 
 def read_csv(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
-    """Read a CSV file, folder or export. A header or value that does not fit fails the read."""
+    """Read back an export. A header or value that does not fit fails the read."""
     # Spark's default null marker, the empty text, would also match "". No field equals this one.
     no_marker = uuid4().hex
     reader = spark.read.schema(ddl(schema)).options(**_DIALECT, multiLine=True, nullValue=no_marker)
     return reader.csv(current(Location(spark, path)).path, enforceSchema=False, mode="FAILFAST")
 
 
-def read_csv_as_delivered(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
-    """Read whichever columns the header names, with the schema's types where it has them."""
-    header = spark.read.options(**_DIALECT).csv(current(Location(spark, path)).path).columns
-    return read_csv(spark, path, {name: schema.get(name, "string") for name in header})
-
-
 def export_csv(frame: DataFrame, output: str, name: str) -> DataFrame:
     """Replace the export ``name`` of an output location; returns a frame that reads it back."""
     spark = frame.sparkSession

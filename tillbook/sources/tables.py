@@ -9,6 +9,7 @@ from tillbook import schemas
 from tillbook.errors import InputError
 from tillbook.operators.joins import estimated_bytes
 from tillbook.sources.files import Location
+from tillbook.sources.warehouse import Warehouse, open_warehouse
 
 # Columns that each input must have. Archive tables are left to validation, which reports gaps.
 REQUIRED_COLUMNS = {
@@ -63,6 +64,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_tables(spark, data_dir, name)[0]
 
 
+def published_in(spark: SparkSession, location: str) -> Warehouse | None:
+    """The tables that a job published at a location; None for a data folder with raw lines."""
+    warehouse = open_warehouse(spark, location)
+    has_raw_lines = Location(spark, table_path(location, "invoice_lines")).exists()
+    return warehouse if not has_raw_lines and warehouse.root.exists() else None
+
+
 def leaves_cores_idle(stored: DataFrame, share: float = 1) -> bool:
     """Whether scanning a stored table, or that share of it, would use under half of the cores."""
     cores = stored.sparkSession.sparkContext.defaultParallelism

@@ -1,49 +1,82 @@
-"""Published Parquet tables that are replaced as a whole or not at all."""
+"""Published Parquet tables that change in one step or not at all."""
 
 import json
-from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tillbook.errors import InputError
-from tillbook.sources.files import Location, OwnFolder
+from tillbook.functions.columns import derive, quoted
+from tillbook.operators.joins import null_safe_join, union_all
+from tillbook.schemas import ddl
+from tillbook.sources.files import Location
 from tillbook.sources.versions import Versions
 
 SCHEMA_FILE = "_schema.json"
+# A table that is changed by upserts lists here which version's folder holds each of its parts.
+PARTS_FILE = "_parts.json"
+_SOURCE_FILE = "_source"
+
+_PART = "table_part"
+_VIEW_COMMENT = "Published by tillbook"
 
 
 def write_version(
-    versions: Versions, frame: DataFrame, partition_by: Sequence[str] = (), **options: str
-) -> OwnFolder:
-    """Add the frame as a Parquet version, with its schema, which an empty table would lose."""
+    versions: Versions,
+    frame: DataFrame,
+    partition_by: Sequence[str] = (),
+    notes: Callable[[Location], Mapping[str, str]] = lambda _: {},
+    **options: str,
+) -> Location:
+    """Add the frame as a Parquet version, with its schema, which an empty table would lose.
+
+    ``notes`` gives further small files for the written folder, by name.
+    """
 
     def write(version: Location) -> None:
         frame.write.options(**options).parquet(version.path, "append", list(partition_by))
-        (version / SCHEMA_FILE).create(frame.schema.json())
+        for name, text in {SCHEMA_FILE: frame.schema.json(), **notes(version)}.items():
+            (version / name).create(text)
 
     return versions.add(write)
 
 
-def read_version(version: Location) -> DataFrame:
-    """The rows of a Parquet version, with their columns in the order in which they were given."""
+def _holders(version: Location | None) -> dict[str, str]:
+    """The name of the version that holds each part; nothing for a table written as a whole."""
+    listed = version is not None and (version / PARTS_FILE).exists()
+    return json.loads((version / PARTS_FILE).read_text()) if listed else {}
+
+
+def _part_paths(version: Location) -> dict[int, str]:
+    table = version.parent.uri
+    return {int(part): f"{table}/{at}/{_PART}={part}" for part, at in _holders(version).items()}
+
+
+def read_version(version: Location, parts: Collection[int] | None = None) -> DataFrame:
+    """The rows of a Parquet version, with their columns in the order in which they were given.
+
+    Of a table that is kept in parts, only the given ``parts`` are read.
+    """
     schema = StructType.fromJson(json.loads((version / SCHEMA_FILE).read_text()))
-    return version.spark.read.schema(schema).parquet(version.path).select(*schema.names)
+    stored = _part_paths(version)
+    chosen = [path for part, path in stored.items() if parts is None or part in parts]
+    rows = version.spark.read.schema(schema).parquet(*(chosen if stored else [version.path]))
+    return rows.select(*schema.names)
 
 
 class Warehouse:
     """The published tables under one folder, each also queryable by name in SQL.
 
-    With a ``database``, names go into the catalog as external tables; without one, they are
-    views of the session. Versions left by earlier runs are never removed.
+    With a ``database``, a name is a view in the catalog over an external table; without one, it
+    is a view of the session. No version is ever removed, so a reader keeps its files.
     """
 
     def __init__(self, spark: SparkSession, root: str, database: str | None = None):
         self.spark = spark
         self.root = Location(spark, root)
         self.database = database
-        self._written: dict[str, list[OwnFolder]] = defaultdict(list)
         if database:
             spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
 
@@ -64,27 +97,93 @@ class Warehouse:
         return self.tables(name)[name]
 
     def publish(
-        self, name: str, frame: DataFrame, partition_by: Sequence[str] = (), **options: str
+        self, name: str, frame: DataFrame, partition_by: Sequence[str] = (), **options
     ) -> DataFrame:
         """Replace the table, which the frame itself may read, and return it as stored."""
-        written = self._written[name]
-        written.append(write_version(Versions(self.root / name), frame, partition_by, **options))
-        # A stream publishes with every batch. Keep its previous version for queries under way.
-        if len(written) > 2:
-            written.pop(0).remove()
+        write_version(Versions(self.root / name), frame, partition_by, **options)
         return self.register(name)
 
+    def refresh(
+        self,
+        name: str,
+        source: str,
+        build: Callable[[], DataFrame],
+        partition_by: Sequence[str] = (),
+    ) -> DataFrame:
+        """The table, built anew unless it was built from inputs with the same ``source`` text."""
+        latest = self._latest(name)
+        note = latest and latest / _SOURCE_FILE
+        if note and note.exists() and note.read_text() == source:
+            return self.register(name)
+        return self.publish(name, build(), partition_by, notes=lambda _: {_SOURCE_FILE: source})
+
+    def upsert(self, name: str, changes: DataFrame, keys: Sequence[str], part: str) -> DataFrame:
+        """Insert or replace rows by key, and return the parts that changed. It can be repeated.
+
+        ``part`` is an integer expression with few values that follows from the key. Only the parts
+        with a change are read and written; the new version points to the others where they lie.
+        """
+        part = f"CAST(coalesce({part}, -1) AS int)"
+        touched = {row[0] for row in changes.selectExpr(part).distinct().collect()}
+        if not touched:
+            return changes
+        rows, latest = changes, self._latest(name)
+        if latest:
+            stored = read_version(latest, touched)
+            rows = union_all(null_safe_join(stored, changes.select(*keys), keys, "anti"), changes)
+
+        def list_parts(version: Location) -> dict[str, str]:
+            written = (folder.partition("=")[2] for folder in version.names(f"{_PART}=*"))
+            holders = _holders(latest) | dict.fromkeys(written, version.name)
+            return {PARTS_FILE: json.dumps(holders), SCHEMA_FILE: rows.schema.json()}
+
+        placed = derive(rows, **{_PART: part}).hint("rebalance", _PART)
+        version = write_version(Versions(self.root / name), placed, [_PART], list_parts)
+        self.register(name)
+        return read_version(version, touched)
+
+    def _declare(self, full_name: str, version: Location, table: DataFrame) -> None:
+        """Make an external table of one version."""
+        catalog, parts = self.spark.catalog, _part_paths(version)
+        if not parts:
+            catalog.createTable(full_name, version.uri, "parquet", table.schema)
+            if any(column.isPartition for column in catalog.listColumns(full_name)):
+                catalog.recoverPartitions(full_name)
+            return
+        self.spark.sql(
+            f"CREATE TABLE {full_name} ({ddl(dict(table.dtypes))}, {_PART} int) USING parquet "
+            f"PARTITIONED BY ({_PART}) LOCATION {quoted(version.uri)}"
+        )
+        places = (f"PARTITION ({_PART} = {n}) LOCATION {quoted(path)}" for n, path in parts.items())
+        self.spark.sql(f"ALTER TABLE {full_name} ADD {' '.join(places)}")
+
     def register(self, name: str) -> DataFrame:
-        """Point the SQL name at the table's latest version, and return that."""
+        """Point the SQL name at the table's latest version, and return that.
+
+        The version is declared in full under a name of its own before the view turns to it, so a
+        stop at any step leaves the name readable.
+        """
         table = self.table(name)
         if not self.database:
             table.createOrReplaceTempView(name)
             return table
-        catalog, full_name = self.spark.catalog, f"`{self.database}`.`{name}`"
-        if catalog.tableExists(full_name) and catalog.getTable(full_name).tableType != "EXTERNAL":
-            raise FileExistsError(f"{full_name} exists and is not a published table.")
-        self.spark.sql(f"DROP TABLE IF EXISTS {full_name}")
-        catalog.createTable(full_name, self._latest(name).uri, "parquet", table.schema)
-        if any(column.isPartition for column in catalog.listColumns(full_name)):
-            catalog.recoverPartitions(full_name)
+        catalog, database = self.spark.catalog, f"`{self.database}`"
+        view, declared = f"{database}.`{name}`", f"{database}.`{name}__version_{uuid4().hex}`"
+        is_known = catalog.tableExists(view)
+        if is_known and catalog.getTable(view).description != _VIEW_COMMENT:
+            raise FileExistsError(f"{view} exists and is not a published table.")
+        outdated = self.spark.sql(f"SHOW TABLES IN {database} LIKE '{name}__version_*'").collect()
+        self._declare(declared, self._latest(name), table)
+        columns = ", ".join(f"`{column}`" for column in table.columns)
+        create = f"CREATE VIEW {view} COMMENT '{_VIEW_COMMENT}'"
+        switch = f"ALTER VIEW {view}" if is_known else create
+        self.spark.sql(f"{switch} AS SELECT {columns} FROM {declared}")
+        for earlier in (f"{database}.`{row.tableName}`" for row in outdated):
+            if catalog.getTable(earlier).tableType == "EXTERNAL":
+                self.spark.sql(f"DROP TABLE {earlier}")
         return table
+
+
+def open_warehouse(spark: SparkSession, output: str, database: str | None = None) -> Warehouse:
+    """The published tables of an output location."""
+    return Warehouse(spark, f"{output}/tables", database)

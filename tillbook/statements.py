@@ -17,6 +17,7 @@ _JOB_RESULTS = {
     "partitioned_layout": "month_extents",
     "export_reports_job": "report_sizes",
     "materialize_reports_job": "evidence_figures",
+    "investigate_tickets_job": "ticket_evidence",
     "create_tickets_job": "filled_tickets",
     "cleaned_data_review_job": "cleaned_data_review",
     "kpi_review_job": "kpi_findings",

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillbook import schemas
 from tillbook.functions.columns import named
-from tillbook.plans.cleaning import clean_lines, standardize
-from tillbook.streaming.running import Pace, StreamJob
+from tillbook.plans.cleaning import LINE_DIGEST, clean_lines
+from tillbook.streaming.running import BY_MONTH, Pace, StreamJob
 
 # The row id and the duplicate flag depend on other lines, so an appended row cannot have them.
 _OWN_COLUMNS = [
@@ -14,7 +14,10 @@ _OWN_COLUMNS = [
 
 
 def duplicate_groups(raw: DataFrame) -> DataFrame:
-    """One row per group of two or more copies, with its eight fields, extent and size."""
+    """One row per group of two or more copies, with its extent and size.
+
+    Any line may yet get a copy, so each stays in the state, but as a digest instead of its fields.
+    """
     extent = named(
         first_src_pos="min(src_pos)",
         last_src_pos="max(src_pos)",
@@ -22,7 +25,8 @@ def duplicate_groups(raw: DataFrame) -> DataFrame:
         first_received_at="min(received_at)",
         last_received_at="max(received_at)",
     )
-    return standardize(raw).groupBy(*schemas.LINE_FIELDS).agg(*extent).where("copies > 1")
+    key = (*named(line_digest=LINE_DIGEST), "invoice_year_month", "invoice_no", "stock_code")
+    return clean_lines(raw).groupBy(*key).agg(*extent).where("copies > 1")
 
 
 def stream_clean_lines(
@@ -47,7 +51,7 @@ def stream_duplicate_groups(
     """Detect copies of lines as they arrive, even weeks apart, and keep a table of their groups."""
     job, name = StreamJob(spark, data_dir, output, pace, database), "live_duplicate_groups"
     groups = duplicate_groups(job.raw)
-    job.run({name: job.upserting(name, groups, schemas.LINE_FIELDS)})
+    job.run({name: job.upserting(name, groups, ["line_digest"], BY_MONTH)})
     return job.final_table(name, groups).select(
         *("first_src_pos", "last_src_pos", "invoice_no", "stock_code", "copies"),
         *("first_received_at", "last_received_at"),

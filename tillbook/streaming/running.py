@@ -8,9 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from tillbook import schemas
-from tillbook.jobs.running import open_warehouse, output_folder
-from tillbook.operators.joins import null_safe_join, union_all
+from tillbook.jobs.running import output_folder
 from tillbook.sources.tables import deal_out, leaves_cores_idle, require_paths, table_path
+from tillbook.sources.warehouse import open_warehouse
+
+# The part of a live table that holds an invoice month. A batch mostly brings the latest few.
+BY_MONTH = "replace(invoice_year_month, '-')"
 
 _STATE_STORE = "spark.sql.streaming.stateStore"
 
@@ -105,16 +108,11 @@ class StreamJob:
             while queries:
                 queries = [query for query in queries if not query.awaitTermination(1)]
 
-    def upsert(self, name: str, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """Insert or replace rows by key and return the table. Repeating it changes nothing."""
-        if name not in self.warehouse:
-            return self.warehouse.publish(name, changes)
-        unchanged = null_safe_join(self.warehouse.table(name), changes.select(*keys), keys, "anti")
-        return self.warehouse.publish(name, union_all(unchanged, changes).hint("rebalance"))
-
-    def upserting(self, name: str, totals: DataFrame, keys: Sequence[str]) -> DataStreamWriter:
-        """A writer that keeps a published table equal to a streaming aggregate."""
-        return on_change(totals, lambda changes: self.upsert(name, changes, keys))
+    def upserting(
+        self, name: str, totals: DataFrame, keys: Sequence[str], part: str
+    ) -> DataStreamWriter:
+        """A writer that keeps a published table equal to a streaming aggregate, part by part."""
+        return on_change(totals, lambda changes: self.warehouse.upsert(name, changes, keys, part))
 
     def final_table(self, name: str, like: DataFrame) -> DataFrame:
         """A table of the job, which is published empty if no batch has run yet."""

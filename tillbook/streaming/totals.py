@@ -12,9 +12,11 @@ from tillbook.operators.lanes import lane_of_position
 from tillbook.plans.cleaning import clean_lines
 from tillbook.plans.kpis import monthly_kpis
 from tillbook.plans.masters import customer_country_totals, customers_from_totals
-from tillbook.streaming.running import Pace, StreamJob, on_change
+from tillbook.streaming.running import BY_MONTH, Pace, StreamJob, on_change
 
 _MONTH = "invoice_year_month"
+_BY_MONTH_OF_HOUR = "100 * year(hour_start) + month(hour_start)"
+_BY_CUSTOMER = "pmod(xxhash64(customer_id), 32)"
 
 
 def running_monthly_kpis(lines: DataFrame) -> DataFrame:
@@ -69,7 +71,7 @@ def stream_monthly_kpis(
     """Keep the monthly KPI table current while lines stream in, late ones for past months too."""
     job, name = StreamJob(spark, data_dir, output, pace, database), "live_monthly_kpis"
     months = as_doubles(running_monthly_kpis(clean_lines(job.raw)))
-    job.run({name: job.upserting(name, months, [_MONTH])})
+    job.run({name: job.upserting(name, months, [_MONTH], BY_MONTH)})
     return job.final_table(name, months).orderBy(_MONTH)
 
 
@@ -85,7 +87,7 @@ def stream_hourly_monitor(
     hours = as_doubles(hourly_totals(clean_lines(job.raw)))
     set_aside = undated_lines(job.raw).writeStream.format("parquet")
     writers = {
-        name: job.upserting(name, hours, ["hour_start"]),
+        name: job.upserting(name, hours, ["hour_start"], _BY_MONTH_OF_HOUR),
         "undated_lines": set_aside.option("path", f"{job.output}/undated_lines"),
     }
     job.run(writers)
@@ -108,9 +110,10 @@ def stream_customer_master(
     totals, key = customer_country_totals(clean_lines(job.raw)), "customer_id"
 
     def update_customers(changes: DataFrame) -> None:
-        stored = job.upsert("live_customer_countries", changes, [key, "country"])
+        upsert = job.warehouse.upsert
+        stored = upsert("live_customer_countries", changes, [key, "country"], _BY_CUSTOMER)
         touched = stored.join(changes, key, "semi")
-        job.upsert(name, as_doubles(customers_from_totals(touched)), [key])
+        upsert(name, as_doubles(customers_from_totals(touched)), [key], _BY_CUSTOMER)
 
     job.run({name: on_change(totals, update_customers)})
     return job.final_table(name, as_doubles(customers_from_totals(totals)))
