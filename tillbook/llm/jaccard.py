@@ -27,6 +27,7 @@ from tillbook.llm.buckets import PARCELS, bucket_count, deliver, pack, scatter,
 from tillbook.llm.shards import map_shards, shards, total_bytes
 from tillbook.llm.words import WHITE_SPACE, split_words
 from tillbook.operators.components import connected_components
+from tillbook.operators.joins import lookup
 from tillbook.sources.scratch import materialize
 
 _BYTES_PER_WORD = 6
@@ -35,6 +36,7 @@ _HOT_SIGHTINGS = 16
 # The rank of an n-gram is its frequency class in the top byte, then its hash.
 _HOT_CLASS = 127
 _SUFFIX_FILTER_DEPTH = 2
+_SALT = "xxhash64(doc_id)"
 
 
 def _ngram_sets(texts: pa.Array, n: int) -> tuple[np.ndarray, np.ndarray]:
@@ -156,7 +158,8 @@ def _fold_copies(sets: DataFrame) -> tuple[DataFrame, DataFrame]:
     whole = sets.select("doc_id", "size", "digest").where("digest IS NOT NULL")
     lowest = whole.groupBy("digest").agg(F.min("doc_id").alias("class_id"))
     single = sets.where("digest IS NULL").selectExpr("doc_id", "size", "doc_id AS class_id")
-    classes = materialize(whole.join(lowest, "digest").drop("digest").unionByName(single))
+    classed = lookup(whole, lowest, ["digest"], "inner", spread_by=_SALT)
+    classes = materialize(classed.drop("digest").unionByName(single))
     copies = classes.where("doc_id != class_id")
     standing = sets.where("size(ranks) > 0").drop("digest").join(copies, "doc_id", "anti")
     return classes, materialize(standing)
@@ -201,7 +204,7 @@ def _likeliest_pairs(postings: DataFrame, percent: int) -> DataFrame:
     """One pair per document: with the most central holder of most of its prefix n-grams."""
     centre = "struct(size - rest AS rarer, size AS other_size, doc_id AS other, rest AS other_rest)"
     centres = _indexed(postings, percent).groupBy("rank").agg(F.expr(f"min({centre}) AS centre"))
-    met = postings.join(centres.select("rank", "centre.*"), "rank")
+    met = lookup(postings, centres.select("rank", "centre.*"), ["rank"], "inner", spread_by=_SALT)
     votes = (
         met.where(_may_match(percent) & F.expr("doc_id != other"))
         .groupBy("doc_id", "other")
@@ -224,7 +227,7 @@ def _pairs_across(postings: DataFrame, percent: int) -> DataFrame:
         F.expr("min(other_size) AS smallest"),
         F.expr(f"max({100 + percent} * other_rest - {percent} * other_size) AS room"),
     )
-    probes = postings.join(families, "rank").where(
+    probes = lookup(postings, families, ["rank"], "inner", spread_by=_SALT).where(
         f"family != target AND smallest <= size AND room >= {percent} * size "
         f"AND {100 + percent} * rest >= {percent} * (size + smallest)"
     )
