@@ -27,7 +27,8 @@ class Aligned(NamedTuple):
     def without(self, positions: np.ndarray) -> "Aligned":
         """Drop the bytes at sorted positions."""
         data, origins = np.delete(self.data, positions), np.delete(self.origins, positions)
-        return Aligned(data, self.offsets - positions.searchsorted(self.offsets), origins, self.ends)
+        offsets = self.offsets - positions.searchsorted(self.offsets)
+        return Aligned(data, offsets, origins, self.ends)
 
 
 def _unchanged(texts: pa.Array) -> Aligned:

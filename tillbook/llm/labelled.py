@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.llm.shards import whole_text
+from tillbook.sources.scratch import materialize
 
 
 def held_out() -> Column:
@@ -26,7 +27,7 @@ def labelled_sample(
     drawn = drawn.orderBy(F.xxhash64("doc_id")).limit(max_rows)
     texts = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
     texts = texts.groupBy("doc_id", "label").agg(F.max(whole_text()).alias("text"))
-    texts = texts.select(F.xxhash64("doc_id").alias("draw"), "text", "label")
+    texts = materialize(texts.select(F.xxhash64("doc_id").alias("draw"), "text", "label"))
     # This window sees only the sizes of the drawn rows.
     sizes = texts.select("draw", F.octet_length("text").alias("size"))
     filled = sizes.where(F.col("size") <= max_bytes).select(

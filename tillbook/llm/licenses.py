@@ -20,7 +20,8 @@ _LEGAL_WORDS = (
     r"(?i)licen[cs]|right|permission|redistribut|warrant|public\W+domain|creative\W+commons"
     r"|gpl|mpl\W|cc\W+by|cc0|apache|bsd|endorse|under\W+(?:the\W+)?(?:mit|isc)\b"
 )
-_SENTENCE_END = r"[.!?](?=\s|$)|\n[\s&&[^\n]]*[#*/;-]*[\s&&[^\n]]*\n"
+# A stop before white space, or a line that holds at most comment marks.
+_SENTENCE_END = r"[.!?](?=\s|$)|\n[ \t\r#*/;-]*+\n"
 
 # The ways to say that a work is under a licence, unless denied.
 _GRANT = (

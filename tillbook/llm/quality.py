@@ -50,7 +50,8 @@ def _repeated_words(words: Column) -> Column:
             return entry["window"].isin(*(F.get(ordered, i + step)["window"] for step in (-1, 1)))
 
         def newly_covered(places: Column) -> Column:
-            return F.transform(places, lambda at, i: F.least(at - F.get(places, i - 1), F.lit(WINDOW)))
+            width = F.lit(WINDOW)
+            return F.transform(places, lambda at, i: F.least(at - F.get(places, i - 1), width))
 
         return total(bind(F.sort_array(F.filter(ordered, has_twin)["at"]), newly_covered))
 
@@ -60,7 +61,9 @@ def _repeated_words(words: Column) -> Column:
         return F.when(has_repeat, bind(F.sort_array(placed), covered)).otherwise(0)
 
     starts = F.sequence(F.lit(0), F.size(words) - WINDOW)
-    windows = F.transform(starts, lambda i: F.concat_ws(" ", *(words[i + k] for k in range(WINDOW))))
+    windows = F.transform(
+        starts, lambda start: F.concat_ws(" ", *(words[start + k] for k in range(WINDOW)))
+    )
     return F.when(F.size(words) > WINDOW, bind(windows, count)).otherwise(0)
 
 

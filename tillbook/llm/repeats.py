@@ -30,7 +30,7 @@ from tillbook.llm.shards import SPANS, map_shards, shards, total_bytes
 from tillbook.llm.suffix_sort import repeated_extents
 from tillbook.sources.scratch import materialize
 
-# A stretch of the text that ``id`` and ``mark`` name. Its bytes are null once it is known to repeat.
+# A stretch of the text that ``id`` and ``mark`` name, without bytes once it is known to repeat.
 _STRETCHES = "id long, mark long, start long, end long, bytes binary"
 
 _LEAD_BYTES = 32
@@ -154,7 +154,8 @@ def _search_bucket(batches, layout: _Layout) -> Iterator[pa.RecordBatch]:
     ids, marks, starts, before, after, echo, straddles = numbers
     extents = repeated_extents(rows, before, after, *layout)
     back, on = np.where(echo > 0, [before, after + echo], extents)
-    found = [column[on > 0] for column in (ids, marks, starts + before - back, starts + before + on)]
+    anchors = starts + before
+    found = [column[on > 0] for column in (ids, marks, anchors - back, anchors + on)]
     yield pa.record_batch([*found, pa.nulls(len(found[0]), pa.binary())], names)
 
     open_rows = np.flatnonzero(straddles)

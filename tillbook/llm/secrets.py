@@ -230,6 +230,6 @@ def secret_stretches() -> Column:
 
 
 def redact_secrets(found: DataFrame, mask: str = MASK) -> DataFrame:
-    """Replace the ``secrets`` that ``find_secrets`` found by a mask. Other texts stay as they are."""
+    """Replace the ``secrets`` that ``find_secrets`` found by a mask. Other texts are unchanged."""
     masked = F.array_join(bind(secret_stretches(), lambda s: between(whole_text(), s)), mask)
     return found.withColumn("text", F.when(F.size("secrets") > 0, masked).otherwise(F.col("text")))

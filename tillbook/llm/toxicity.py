@@ -102,7 +102,7 @@ class ToxicityModel(NamedTuple):
     bias: np.ndarray
 
     def classify(self, bags: _Bags) -> np.ndarray:
-        """Class probabilities. Applying the weights before averaging saves work, as both are linear."""
+        """Class probabilities. Weighing before averaging gives the same with less work."""
         logits = [bags.average(values) for values in (self.vectors @ self.weights).T]
         return _softmax(np.column_stack(logits) + self.bias)
 
