@@ -51,7 +51,8 @@ def test_no_stage_forces_a_broadcast_pairs_all_rows_or_calls_python(unaided, mon
     result = commands()[name](unaided, folder)
     plans = "\n".join([*stages, planned(result)])
     # The one broadcast is a lookup's list of hot keys, which the partition count bounds.
-    assert not re.search(r"Broadcast\w*Join(?!.*_hot_key)|Cartesian|Python|Arrow", plans)
+    assert not re.search(r"Broadcast\w*Join(?!.*_hot_key)|Cartesian|Python", plans)
+    assert not re.search(r"MapInArrow (?!decode\()", plans), "only workbooks need Python"
     if stages and has_statement(name):
         assert_same_rows(result, expected(folder, name))
 
