@@ -22,7 +22,10 @@ def digest(value: str | bytes) -> str:
 
 @pytest.fixture(scope="module")
 def texts() -> list[str | None]:
-    return [row["text"] for row in stored_rows(generated("sf0.001"), "documents")] + ODD_TEXTS
+    # These credentials are made up for the test.
+    leak = f"é token = '{'0f' * 20}' and AKIA{'Q7' * 8}, then Zq8xKp2Vw9Lm4Rt7Yb3Nc6Hd"
+    stored = stored_rows(generated("sf0.001"), "documents")
+    return [*(row["text"] for row in stored), *ODD_TEXTS, leak]
 
 
 @pytest.fixture(scope="module")
