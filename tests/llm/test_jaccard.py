@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 
 from tests.helpers import assert_same_rows, tuples
 from tests.llm.corpus import ODD_TEXTS, documents, prose, table, with_clashes, words
-from tillbook.llm import jaccard
+from tillbook.llm import buckets, jaccard
 
 RANKS = st.integers(0, 40)
 
@@ -56,10 +56,11 @@ def test_components_equal_those_of_all_pairs(spark):
     assert_same_rows(found, wanted)
 
 
-def test_the_whole_join_finds_every_pair_down_to_the_exact_threshold(spark):
+def test_the_whole_join_finds_every_pair_also_over_two_hops(spark, monkeypatch):
+    monkeypatch.setattr(buckets, "DIRECT_BUCKETS", 4)
     texts = ["a b c d e f", "a b c d", "a b c x", *drifting_families()]
     sets = [shingles(text, 2) for text in texts]
-    pairs, classes = jaccard.similar_pairs(documents(spark, texts), n=2, percent=60)
+    pairs, classes = jaccard.similar_pairs(documents(spark, texts), 2, 60, bucket_bytes=15_000)
     first = [sets.index(own) for own in sets]
     wanted = [
         (a, b, len(sets[a] & sets[b]) / len(sets[a] | sets[b]))

@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 
 from tests.helpers import dicts
 from tests.llm.corpus import ODD_TEXTS, documents, prose, table, with_clashes
-from tillbook.llm import repeats
+from tillbook.llm import buckets, repeats
 from tillbook.llm.suffix_sort import Strings
 
 
@@ -44,8 +44,9 @@ def test_passages_around_the_length_limit_and_odd_texts(spark):
     assert_as_brute_force(result, 200)
 
 
-@pytest.mark.parametrize("length", [6, 45])
-def test_patchworks_of_a_few_strings(spark, length):
+@pytest.mark.parametrize("length, direct_buckets", [(6, 1000), (45, 1000), (40, 3)])
+def test_patchworks_of_a_few_strings(spark, monkeypatch, length, direct_buckets):
+    monkeypatch.setattr(buckets, "DIRECT_BUCKETS", direct_buckets)
     draw = random.Random(length)
     patches = ["".join(draw.choices("abc\0é", k=draw.randint(1, length))) for _ in range(25)]
     texts = ["".join(draw.choices(patches, k=draw.randint(0, 9))) for _ in range(80)]

@@ -1,11 +1,12 @@
-"""Shuffling many small records as compressed parcels, one per shard and destination bucket.
+"""Shuffling many small records as compressed parcels, one per shard and destination.
 
 A row per n-gram or suffix would spend more on row headers than on content. Spark still does the
 partitioning, the transfer and the recovery; each bucket becomes one task.
 """
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +20,16 @@ PARCELS = "bucket int, kind string, records int, payload binary"
 
 # This bounds everything that is kept per bucket, such as splitters. Beyond it, buckets grow.
 MAX_BUCKETS = 1 << 18
+# With more buckets than this, a shard would have only a few records for each.
+DIRECT_BUCKETS = 1 << 13
+
+
+class Kind(NamedTuple):
+    """A kind of record: so many 64-bit ``numbers``, and then ``width`` bytes of content."""
+
+    name: str
+    numbers: int
+    width: int = 0
 
 
 def bucket_count(spark: SparkSession, total: float, per_bucket: int) -> int:
@@ -32,10 +43,7 @@ def scatter(values: np.ndarray, buckets: int | np.ndarray) -> np.ndarray:
     return (values.view(np.uint64) * SPREAD >> np.uint64(32)).view(np.int64) * buckets >> 32
 
 
-def pack(
-    kind: str, buckets: np.ndarray, numbers: list[np.ndarray], content: np.ndarray | None = None
-) -> pa.RecordBatch:
-    """Parcel up records, each with one value per column of ``numbers`` and a row of ``content``."""
+def _pack(kind: Kind, buckets: np.ndarray, numbers: Sequence[np.ndarray], content: np.ndarray):
     order = np.argsort(buckets.astype(np.min_scalar_type(buckets.max(initial=0))), kind="stable")
     starts, sizes = runs(firsts(buckets[order]))
     values = np.stack([column[order] for column in numbers], dtype=np.int64)
@@ -44,43 +52,73 @@ def pack(
     compress = zstandard.ZstdCompressor(level=1).compress
     payloads = []
     for start, end in zip(starts, starts + sizes):
-        tail = b"" if content is None else content[order[start:end]].tobytes()
+        tail = content[order[start:end]].tobytes() if kind.width else b""
         payloads.append(compress(steps[:, start:end].tobytes() + tail))
     return pa.record_batch(
         {
             "bucket": pa.array(buckets[order[starts]], pa.int32()),
-            "kind": pa.repeat(kind, len(starts)),
+            "kind": pa.repeat(kind.name, len(starts)),
             "records": pa.array(sizes, pa.int32()),
             "payload": pa.array(payloads, pa.binary()),
         }
     )
 
 
-def _parcels(batches: Iterable[pa.RecordBatch], kind: str) -> Iterator[tuple[int, pa.Buffer]]:
-    for batch in batches:
-        for its_kind, records, payload in zip(*batch.columns[1:]):
-            if its_kind.as_py() == kind:
-                yield records.as_py(), payload.as_buffer()
-
-
-def unpack(
-    batches: Iterable[pa.RecordBatch], kind: str, columns: int, width: int = 0
-) -> tuple[np.ndarray, np.ndarray]:
-    """The number columns and the content rows, ``width`` bytes each, of one kind of record."""
-    parcels = list(_parcels(batches, kind))
+def unpack(batches: Sequence[pa.RecordBatch], kind: Kind) -> tuple[np.ndarray, np.ndarray]:
+    """The columns of numbers and the rows of content of a bucket's records of one kind."""
+    parcels = [
+        (records.as_py(), payload.as_buffer())
+        for batch in batches
+        for name, records, payload in zip(*batch.columns[1:])
+        if name.as_py() == kind.name
+    ]
     total = sum(records for records, _ in parcels)
-    numbers, content = np.empty((columns, total), np.int64), np.empty((total, width), np.uint8)
-    decompress = zstandard.ZstdDecompressor().decompress
-    start = 0
+    numbers = np.empty((kind.numbers, total), np.int64)
+    content = np.empty((total, kind.width), np.uint8)
+    decompress, end = zstandard.ZstdDecompressor().decompress, 0
     for records, payload in parcels:
-        raw = np.frombuffer(decompress(payload), np.uint8)
-        steps, rows = np.split(raw, [8 * columns * records])
-        numbers[:, start : start + records] = steps.view(np.int64).reshape(columns, -1).cumsum(1)
-        content[start : start + records] = rows.reshape(records, width)
-        start += records
+        raw, start, end = np.frombuffer(decompress(payload), np.uint8), end, end + records
+        steps, rows = np.split(raw, [8 * kind.numbers * records])
+        numbers[:, start:end] = steps.view(np.int64).reshape(kind.numbers, -1).cumsum(1)
+        content[start:end] = rows.reshape(records, kind.width)
     return numbers, content
 
 
-def deliver(parcels: DataFrame, buckets: int) -> DataFrame:
-    """Bring the parcels of each bucket into a partition of its own."""
-    return parcels.repartitionById(buckets, F.col("bucket"))
+class Route:
+    """The way of some kinds of records to their buckets.
+
+    Very many buckets are reached in two hops: first a task of the bucket's group, which regroups
+    what it gets, and then the bucket. Parcels and shuffle blocks thus stay large at any size.
+    """
+
+    def __init__(self, buckets: int, *kinds: Kind):
+        self.buckets, self.kinds = buckets, kinds
+        self.group = math.isqrt(buckets) if buckets > DIRECT_BUCKETS else 0
+
+    def pack(
+        self,
+        kind: Kind,
+        buckets: np.ndarray,
+        numbers: Sequence[np.ndarray],
+        content: np.ndarray | None = None,
+    ) -> pa.RecordBatch:
+        """Rows of ``PARCELS`` that take each record to its bucket."""
+        if self.group:
+            buckets, numbers = buckets - buckets % self.group, [buckets, *numbers]
+        return _pack(kind, buckets, numbers, content)
+
+    def _regroup(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        batches = list(batches)
+        for kind in self.kinds:
+            (buckets, *numbers), content = unpack(batches, kind._replace(numbers=kind.numbers + 1))
+            yield _pack(kind, buckets, numbers, content)
+
+    def deliver(self, parcels: DataFrame) -> DataFrame:
+        """Bring the records of each bucket into a partition of its own."""
+        if self.group:
+            # The sending partition picks the task, and picks the same one if it has to run again.
+            task = F.col("bucket") + F.spark_partition_id() % self.group
+            tasks = math.ceil(self.buckets / self.group) * self.group
+            addressed = parcels.withColumn("bucket", task).repartitionById(tasks, F.col("bucket"))
+            parcels = addressed.mapInArrow(self._regroup, PARCELS)
+        return parcels.repartitionById(self.buckets, F.col("bucket"))

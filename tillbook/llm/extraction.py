@@ -9,8 +9,9 @@ they are marked as such, and paragraphs of an ``<article>`` stay even if the nei
 """
 
 from bisect import bisect_right
+from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
-from functools import partial
+from functools import lru_cache, partial
 from itertools import chain, islice
 from math import isqrt
 from os.path import commonprefix
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tillbook.llm.buckets import bucket_count, deliver
+from tillbook.llm.buckets import bucket_count
 from tillbook.llm.html_lines import Standing, read_lines
 from tillbook.llm.shards import shards, total_bytes
 
@@ -42,13 +43,14 @@ def aligned_lines(lines: Sequence[str], other: Sequence[str]) -> set[int]:
     common = set(lines) & set(other)
     places = [place for place, line in enumerate(lines) if line in common]
     other = [line for line in other if line in common]
-    masks, full = dict.fromkeys(common, 0), (1 << len(places)) - 1
+    full, bits_of = (1 << len(places)) - 1, defaultdict(list)
     for bit, place in enumerate(places):
-        masks[lines[place]] |= 1 << bit
+        bits_of[lines[place]].append(bit)
+    mask = lru_cache(1024)(lambda line: sum(1 << bit for bit in bits_of[line]))
 
     def columns(column: int, start: int, stop: int) -> Iterator[int]:
         for line in other[start:stop]:
-            matched = column & masks[line]
+            matched = column & mask(line)
             column = (column + matched | column - matched) & full
             yield column
 
@@ -61,7 +63,7 @@ def aligned_lines(lines: Sequence[str], other: Sequence[str]) -> set[int]:
         for step in reversed(range(len(table) - 1)):
             rows = (1 << row) - 1
             if (table[step] & rows).bit_count() > (table[step + 1] & rows).bit_count():
-                row = (masks[other[start + step]] & rows).bit_length() - 1
+                row = (mask(other[start + step]) & rows).bit_length() - 1
                 aligned.add(places[row])
     return aligned
 
@@ -149,5 +151,6 @@ def extract_main_text(pages: DataFrame, bucket_bytes: int = 64 << 20) -> DataFra
     keyed = pages.select("page_id", "url", _key(), html.alias("html"))
     edges = _range_edges(keyed, bucket_bytes)
     lines = _map_pages(keyed, partial(_send_lines, edges=edges), _LINES)
-    ordered = deliver(lines, max(len(edges), 1)).sortWithinPartitions("key", F.xxhash64("lines"))
+    buckets = lines.repartitionById(max(len(edges), 1), F.col("bucket"))
+    ordered = buckets.sortWithinPartitions("key", F.xxhash64("lines"))
     return _map_pages(ordered, _difference_bucket, _MAIN_TEXT)

@@ -17,13 +17,12 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.llm.arrays import SPREAD, firsts, lists, offsets_of, ranges, runs
-from tillbook.llm.buckets import PARCELS, bucket_count, deliver, pack, scatter, unpack
+from tillbook.llm.buckets import PARCELS, Kind, Route, bucket_count, scatter, unpack
 from tillbook.llm.shards import map_shards, shards, total_bytes
 from tillbook.llm.words import WHITE_SPACE, split_words
 from tillbook.operators.components import connected_components
@@ -38,6 +37,9 @@ _HOT_CLASS = 127
 _SUFFIX_FILTER_DEPTH = 2
 _SALT = "xxhash64(doc_id)"
 
+# Records of a document's id with an n-gram's hash, with its rank, and with the size of the set.
+_NGRAM, _RANK, _SIZE = Kind("ngram", 2), Kind("rank", 2), Kind("size", 2)
+
 
 def _ngram_sets(texts: pa.Array, n: int) -> tuple[np.ndarray, np.ndarray]:
     """The distinct n-gram hashes of all texts, and how many each text has."""
@@ -74,40 +76,47 @@ def _hot_ngrams(docs: DataFrame, n: int, buckets: int, bucket_bytes: float) -> n
     seen = _with_ngrams(docs.sample(fraction, 0), n).selectExpr("explode(ngrams) AS ngram")
     hot = seen.groupBy("ngram").count().where(F.col("count") >= _HOT_SIGHTINGS)
     hottest = hot.orderBy(F.desc("count")).limit(4 * buckets)
-    return np.array([row.ngram for row in hottest.collect()], np.int64)
+    return np.sort(np.array([row.ngram for row in hottest.collect()], np.int64))
+
+
+def _is_hot(grams: np.ndarray, hot: np.ndarray) -> np.ndarray:
+    if not len(hot):
+        return np.zeros(len(grams), bool)
+    return hot.take(hot.searchsorted(grams), mode="clip") == grams
 
 
-def _send_ngrams(batches, n: int, buckets: int, hot: np.ndarray) -> Iterator[pa.RecordBatch]:
+def _send_ngrams(batches, n: int, route: Route, hot: np.ndarray) -> Iterator[pa.RecordBatch]:
     """Address each n-gram to the bucket that counts it. Hot ones are spread by document."""
     for shard in shards(batches, "text"):
         ids = shard["doc_id"].to_numpy()
         grams, sizes = _ngram_sets(shard["text"], n)
         holders = np.repeat(ids, sizes)
-        targets = scatter(np.where(np.isin(grams, hot), holders, grams), buckets)
-        yield pack("ngram", targets, [holders, grams])
-        yield pack("size", scatter(ids, buckets), [ids, sizes])
+        targets = scatter(np.where(_is_hot(grams, hot), holders, grams), route.buckets)
+        yield route.pack(_NGRAM, targets, [holders, grams])
+        yield route.pack(_SIZE, scatter(ids, route.buckets), [ids, sizes])
 
 
-def _rank_ngrams(batches, buckets: int, hot: np.ndarray) -> Iterator[pa.RecordBatch]:
+def _rank_ngrams(batches, route: Route, hot: np.ndarray) -> Iterator[pa.RecordBatch]:
     """Count a bucket's n-grams, and tell each document the ranks of those that it shares."""
     batches = list(batches)
-    yield from (batch.filter(pc.equal(batch["kind"], "size")) for batch in batches)
-    (holders, grams), _ = unpack(batches, "ngram", 2)
+    passing, _ = unpack(batches, _SIZE)
+    yield route.pack(_SIZE, scatter(passing[0], route.buckets), passing)
+    (holders, grams), _ = unpack(batches, _NGRAM)
     order = np.argsort(grams)
     _, sizes = runs(firsts(grams[order]))
     classes = np.empty(len(grams), np.int8)
     classes[order] = np.repeat(np.minimum(4 * np.log2(sizes), _HOT_CLASS).astype(np.int8), sizes)
-    classes[np.isin(grams, hot)] = _HOT_CLASS
+    classes[_is_hot(grams, hot)] = _HOT_CLASS
     shared = classes > 0
     ranks = classes[shared].astype(np.int64) << 56 | grams[shared] & (1 << 56) - 1
-    yield pack("rank", scatter(holders[shared], buckets), [holders[shared], ranks])
+    yield route.pack(_RANK, scatter(holders[shared], route.buckets), [holders[shared], ranks])
 
 
 def _assemble_sets(batches, percent: int) -> Iterator[pa.RecordBatch]:
     """Order each document's shared n-grams, if it has enough of them to be similar to another."""
     batches = list(batches)
-    (ids, sizes), _ = unpack(batches, "size", 2)
-    (holders, ranks), _ = unpack(batches, "rank", 2)
+    (ids, sizes), _ = unpack(batches, _SIZE)
+    (holders, ranks), _ = unpack(batches, _RANK)
     order = np.argsort(holders, kind="stable")
     starts, ends = (np.searchsorted(holders[order], ids, side) for side in ("left", "right"))
     kept = np.where(100 * (ends - starts) >= percent * sizes, ends - starts, 0)
@@ -144,11 +153,11 @@ def _ranked_sets(docs: DataFrame, n: int, percent: int, bucket_bytes: int) -> Da
     docs = docs.selectExpr("CAST(doc_id AS long)", "CAST(text AS string)")
     docs = _one_row_per_id(docs).where("doc_id IS NOT NULL")
     size = total_bytes(docs)
-    buckets = bucket_count(docs.sparkSession, size, bucket_bytes)
-    hot = _hot_ngrams(docs, n, buckets, size / buckets)
-    sent = docs.mapInArrow(partial(_send_ngrams, n=n, buckets=buckets, hot=hot), PARCELS)
-    rank = partial(_rank_ngrams, buckets=buckets, hot=hot)
-    ranked = deliver(deliver(sent, buckets).mapInArrow(rank, PARCELS), buckets)
+    route = Route(bucket_count(docs.sparkSession, size, bucket_bytes), _NGRAM, _RANK, _SIZE)
+    hot = _hot_ngrams(docs, n, route.buckets, size / route.buckets)
+    sent = docs.mapInArrow(partial(_send_ngrams, n=n, route=route, hot=hot), PARCELS)
+    rank = partial(_rank_ngrams, route=route, hot=hot)
+    ranked = route.deliver(route.deliver(sent).mapInArrow(rank, PARCELS))
     schema = "doc_id long, size long, ranks array<long>, digest binary"
     return materialize(ranked.mapInArrow(partial(_assemble_sets, percent=percent), schema))
 

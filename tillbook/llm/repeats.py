@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from tillbook.llm import arrays
 from tillbook.llm.arrays import SPREAD, byte_strings, firsts, flat_bytes, offsets_of, ranges, runs
-from tillbook.llm.buckets import MAX_BUCKETS, PARCELS, bucket_count, deliver, pack, scatter, unpack
+from tillbook.llm.buckets import MAX_BUCKETS, PARCELS, Kind, Route, bucket_count, scatter, unpack
 from tillbook.llm.shards import SPANS, map_shards, shards, total_bytes
 from tillbook.llm.suffix_sort import repeated_extents
 from tillbook.sources.scratch import materialize
@@ -51,6 +51,11 @@ class _Layout(NamedTuple):
     def reach(self) -> int:
         return self.length - self.lead
 
+    @property
+    def record(self) -> Kind:
+        """The six numbers of ``_suffixes``, whether the key straddles buckets, and the row."""
+        return Kind("suffix", 7, self.reach + self.length)
+
     def keys(self, rows: np.ndarray) -> np.ndarray:
         return rows[:, self.reach : self.length].copy().view(f"S{self.lead}").ravel()
 
@@ -138,19 +143,21 @@ def _splitters(stretches: DataFrame, layout: _Layout, bucket_suffixes: int) -> n
     return np.sort(np.array([bytes(row.key) for row in chosen.collect()], f"S{layout.lead}"))
 
 
-def _send_suffixes(batches, layout: _Layout, splitters: np.ndarray) -> Iterator[pa.RecordBatch]:
+def _send_suffixes(
+    batches, layout: _Layout, splitters: np.ndarray, route: Route
+) -> Iterator[pa.RecordBatch]:
     for numbers, rows in _suffixes(batches, layout):
         keys = layout.keys(rows)
         lowest = splitters.searchsorted(keys)
         spanned = splitters.searchsorted(keys, "right") - lowest
         buckets = lowest + _by_place(*numbers[:3], spanned)
-        yield pack("suffix", buckets, [*numbers, spanned > 1], rows)
+        yield route.pack(layout.record, buckets, [*numbers, spanned > 1], rows)
 
 
 def _search_bucket(batches, layout: _Layout) -> Iterator[pa.RecordBatch]:
     """The stretches that repeat within a bucket, then those still to be compared beyond it."""
     names = ["id", "mark", "start", "end", "bytes"]
-    numbers, rows = unpack(batches, "suffix", 7, layout.reach + layout.length)
+    numbers, rows = unpack(list(batches), layout.record)
     ids, marks, starts, before, after, echo, straddles = numbers
     extents = repeated_extents(rows, before, after, *layout)
     back, on = np.where(echo > 0, [before, after + echo], extents)
@@ -170,8 +177,9 @@ def _search_bucket(batches, layout: _Layout) -> Iterator[pa.RecordBatch]:
 
 def _sort_and_compare(stretches: DataFrame, layout: _Layout, bucket_suffixes: int) -> DataFrame:
     splitters = _splitters(stretches, layout, bucket_suffixes)
-    send = partial(_send_suffixes, layout=layout, splitters=splitters)
-    buckets = deliver(stretches.mapInArrow(send, PARCELS), len(splitters) + 1)
+    route = Route(len(splitters) + 1, layout.record)
+    send = partial(_send_suffixes, layout=layout, splitters=splitters, route=route)
+    buckets = route.deliver(stretches.mapInArrow(send, PARCELS))
     return materialize(buckets.mapInArrow(partial(_search_bucket, layout=layout), _STRETCHES))
 
 
