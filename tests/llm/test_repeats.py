@@ -57,10 +57,10 @@ def test_patchworks_of_a_few_strings(spark, monkeypatch, length, direct_buckets)
 def test_a_hot_passage_is_spread_over_buckets_and_still_compared_across_them(spark, monkeypatch):
     draw, hot = random.Random(0), "this opening is in every text, 38 long"
     texts = [draw.choice("ab") + hot + chr(draw.randrange(0x100, 0x500)) for _ in range(700)]
-    rounds, choose = [], repeats._splitters
-    monkeypatch.setattr(repeats, "_splitters", lambda *a: rounds.append(choose(*a)) or rounds[-1])
+    passes, choose = [], repeats._splitters
+    monkeypatch.setattr(repeats, "_splitters", lambda *a: passes.append(choose(*a)) or passes[-1])
     assert_as_brute_force(repeats.remove_repeats(documents(spark, texts), 41, 100), 41)
-    assert len(rounds) == 2 and max(Counter(rounds[0]).values()) > 2
+    assert len(passes) == 2 and max(Counter(passes[0]).values()) > 2
 
 
 def test_repeated_rows_null_ids_clashing_columns_and_no_rows(spark):

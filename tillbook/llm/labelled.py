@@ -8,7 +8,7 @@ from tillbook.sources.scratch import materialize
 
 
 def held_out() -> Column:
-    """Marks the fifth of all documents whose labels are kept for evaluation."""
+    """Marks the fifth of all documents whose labels are kept for evaluation; null without an id."""
     return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
 
 

@@ -3,6 +3,9 @@
 A text is the bag of its words and of their character n-grams, hashed into a table of vectors.
 The vectors are averaged and a linear softmax reads the average. An unseen misspelling keeps most
 of the n-grams of the word it imitates, and so most of its score.
+
+A few words make a text toxic, while most subwords are rare enough to be learned by heart. Only
+those that lean towards toxic texts beyond chance therefore get a vector; the others stay zero.
 """
 
 from collections.abc import Iterator
