@@ -1,11 +1,25 @@
 """Deliveries of all outlets taken together. The files built here are made up."""
 
-from tests.helpers import PLAIN_LINE, assert_same_rows, exported, lines, write_tables
-from tests.test_ingest import HEADER_LINE, text_cell, workbook
+from collections import Counter, defaultdict
+from contextlib import suppress
+from zipfile import BadZipFile
+
+from tests.helpers import (
+    PLAIN_LINE,
+    assert_same_rows,
+    expected,
+    exported,
+    generated,
+    lines,
+    stored_rows,
+    write_tables,
+)
+from tests.test_ingest import HEADER_LINE, parsed_by_python, text_cell, workbook
 from tillbook import cli
 from tillbook.jobs import consolidation
 from tillbook.plans.resends import resent_files
-from tillbook.schemas import RAW_CELLS
+from tillbook.schemas import HEADERS, RAW_CELLS
+from tillbook.sources.xlsx import read_first_sheet
 
 
 def cells(invoice: str) -> list[str]:
@@ -58,6 +72,33 @@ def test_the_ledger_accounts_for_every_file_and_line(spark, tmp_path):
     assert_same_rows(traced, [("w.xlsx",), ("c.csv",)])
 
 
+def test_generated_deliveries_equal_a_plain_comparison_of_their_lines(spark, tmp_path):
+    folder = generated("sf0.01")
+    rows = [(name, "csv", own) for name, *own in parsed_by_python(stored_rows(folder, "csv_files"))]
+    for file in stored_rows(folder, "workbooks"):
+        with suppress(BadZipFile, LookupError):
+            sheet = read_first_sheet(file["file_bytes"], HEADERS, "InvoiceDate")
+            rows += [(file["file_name"], "workbook", own) for own in sheet.values()]
+    raw = lines(*(dict(zip(RAW_CELLS, own)) for *_, own in rows))
+    cleaned = expected(write_tables(tmp_path, invoice_lines=raw), "cleaned_lines")
+    held = defaultdict(Counter)
+    for line in cleaned.to_pylist():
+        held[rows[line["src_pos"]][:2]][line["first_src_pos"]] += 1
+
+    wanted, origin_of = [], {}
+    for file, own in sorted(held.items()):
+        origins = Counter(origin_of[line] for line in own.elements() if line in origin_of)
+        origin_of = dict.fromkeys(own, file) | origin_of
+        if origins:
+            twin = min(other for other in held if held[other] == own)
+            share = "covered" if origins.total() == own.total() else "partial"
+            most = max(sorted(origins), key=origins.get)
+            finding, original = (share, most) if twin == file else ("identical", twin)
+            wanted.append((*file[::-1], finding, own.total(), origins.total(), *original[::-1]))
+    assert wanted
+    assert_same_rows(resent_files(spark, folder), wanted)
+
+
 def test_a_lost_line_shows_in_the_summary_and_fails_the_run(spark, tmp_path, monkeypatch):
     build = consolidation.build_transactions
     monkeypatch.setattr(consolidation, "build_transactions", lambda *raw: build(*raw).limit(2))

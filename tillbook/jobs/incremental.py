@@ -127,10 +127,10 @@ def _load_new_files(path: str, table: LoadedLines, manifests: Warehouse) -> None
     Only paths are collected, and planning a scan lists those anyway.
     """
     spark = table.spark
-    listed = spark.read.load(path, "binaryFile").select("path", "length", "modificationTime")
+    listed = materialize(spark.read.load(path, "binaryFile").drop("content"))
     new = listed.subtract(manifests.table(_MANIFEST)) if _MANIFEST in manifests else listed
     if paths := [row.path for row in new.collect()]:
-        load_new_lines(spark.read.parquet(*paths), table)
+        load_new_lines(spark.read.option("basePath", path).parquet(*paths), table)
         manifests.publish(_MANIFEST, listed)
 
 

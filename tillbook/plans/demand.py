@@ -24,8 +24,9 @@ def _volume_effect() -> str:
     """Prior sales times the relative change in units, exact and then rounded half-up."""
     change = "CAST((units - prior_units) * 1000 AS decimal(18,0))"
     scaled = f"CAST(prior_sales * 1000 AS decimal(38,0)) * {change}"
-    mills = f"({scaled}) DIV CAST(prior_units * 1000 AS decimal(18,0))"
-    return cents(f"CAST({mills} AS decimal(20,0)) * 0.001")
+    base = "CAST(prior_units * 1000 AS decimal(18,0))"
+    mills = f"({scaled} - {scaled} % {base}) / {base}"
+    return cents(f"CAST({mills} AS decimal(32,0)) * 0.001")
 
 
 def compare_years(lines: DataFrame) -> DataFrame:

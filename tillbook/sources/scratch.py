@@ -34,12 +34,14 @@ def scratch_folder(spark: SparkSession) -> str:
 
 def _write(frame: DataFrame, folder: OwnFolder) -> DataFrame:
     spark, path = frame.sparkSession, (folder / "rows").path
-    earlier = spark.conf.get(_FREE_SHUFFLE_FILES)
-    spark.conf.set(_FREE_SHUFFLE_FILES, True)
+    was_off = spark.conf.get(_FREE_SHUFFLE_FILES) != "true"
+    if was_off:
+        spark.conf.set(_FREE_SHUFFLE_FILES, True)
     try:
         frame.write.parquet(path)
     finally:
-        spark.conf.set(_FREE_SHUFFLE_FILES, earlier)
+        if was_off:
+            spark.conf.set(_FREE_SHUFFLE_FILES, False)
     return spark.read.schema(frame.schema).parquet(path)
 
 
