@@ -27,6 +27,7 @@ from tillbook.jobs.validation import (
     validate_sample_job,
     validation_failure_details,
 )
+from tillbook.plans.checks import derived_column_failures
 from tillbook.plans.kpis import executive_kpis
 from tillbook.plans.validation import DATA_SETS, run_checks
 from tillbook.sources.exchange import export_csv
@@ -78,6 +79,20 @@ def test_each_rule_catches_its_fault(spark, sound):
     assert not_passed(run_checks(spark, tables, sampled=["transactions"])) == wanted
 
 
+def test_each_planted_derived_value_is_listed_and_no_other(spark, sound):
+    # Faults made up for the test. The last row is stored twice, so it is a copy without the flag.
+    faults = [{"transaction_status": None}, {"invoice_hour": 3}, {"is_zero_quantity": True}, {}]
+    rows = [r | f for r, f in zip(dicts(sound["transactions"].orderBy("raw_row_id")), faults)]
+    found = derived_column_failures(frame(spark, rows + rows[-1:], schemas.TRANSACTIONS))
+    wanted = [
+        (1, "transaction_status", None, "Completed"),
+        (2, "invoice_hour", "3", "9"),
+        (3, "is_zero_quantity", "true", "false"),
+        *[(4, "is_duplicate_row", "false", "true")] * 2,
+    ]
+    assert_same_rows(found, wanted)
+
+
 def test_changed_and_absent_figures_fail(spark, sound):
     kpis = sound["executive_kpi_summary"]
     tables = sound | {

@@ -1,5 +1,6 @@
 """Tables and reports as DataFrame plans, by subject.
 
 Each module first defines transformations from DataFrames to a DataFrame, with exact decimal
-amounts. The functions of ``(spark, data_dir)`` at its end run them on a folder of input tables.
+amounts. The functions of ``(spark, data_dir)`` at its end run them on a folder of input tables or,
+for reports, on a location where transactions were published.
 """
