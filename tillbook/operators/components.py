@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from tillbook.functions.columns import named
-from tillbook.operators.joins import lookup
+from tillbook.operators.joins import estimated_bytes, lookup
 from tillbook.sources.scratch import Passes
 
 
@@ -28,21 +28,24 @@ def _small_star(edges: DataFrame, same_nodes: DataFrame) -> DataFrame:
     )
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, most_bytes: int | None = None) -> DataFrame:
     """``(node, root)`` for each linked node but the roots; a root is its component's lowest node.
 
     ``links`` has two columns of non-null nodes. This is the alternating algorithm of Kiveris et
     al., "Connected Components in MapReduce and Beyond" (2014): the number of edges never grows,
     a chain of n nodes takes about log n passes, and no neighbour list is ever gathered.
+    ``most_bytes`` estimates the size of the links, if that is known.
     """
     passes = Passes()
     edges = passes.materialize(
         links.toDF("a", "b")
         .where("a != b")
         .selectExpr("greatest(a, b) AS node", "least(a, b) AS parent", "true AS moved")
+        .distinct(),
+        most_bytes,
     )
     while not edges.where("moved").isEmpty():
         stars = _small_star(_large_star(edges), same_nodes=edges)
         distinct = stars.groupBy("node", "parent").agg(*named(moved="bool_or(moved)"))
-        edges = passes.materialize(distinct)
+        edges = passes.materialize(distinct, estimated_bytes(edges))
     return edges.selectExpr("node", "parent AS root")

@@ -62,7 +62,7 @@ def lookup(
         return null_safe_join(rows, table, keys, how)
 
     # The planner takes an aggregate to be as large as its input. Writing it shows its true size.
-    table = materialize(table)
+    table = materialize(table, estimated_bytes(table))
     if _fits_broadcast(table):
         return null_safe_join(rows, table, keys, how)
     key_hash = f"xxhash64({', '.join(keys)})"

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillbook.sources.files import Location, OwnFolder
 
 _FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_BYTES_PER_FILE = 32 << 20
 
 
 def _shared_root(spark: SparkSession) -> str:
@@ -32,8 +33,11 @@ def scratch_folder(spark: SparkSession) -> str:
     return _new_folder(spark).path
 
 
-def _write(frame: DataFrame, folder: OwnFolder) -> DataFrame:
+def _write(frame: DataFrame, folder: OwnFolder, most_bytes: int | None) -> DataFrame:
     spark, path = frame.sparkSession, (folder / "rows").path
+    if most_bytes is not None:
+        files = max(most_bytes // _BYTES_PER_FILE, spark.sparkContext.defaultParallelism)
+        frame = frame.coalesce(min(files, 1 << 30))
     was_off = spark.conf.get(_FREE_SHUFFLE_FILES) != "true"
     if was_off:
         spark.conf.set(_FREE_SHUFFLE_FILES, True)
@@ -45,13 +49,14 @@ def _write(frame: DataFrame, folder: OwnFolder) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(path)
 
 
-def materialize(frame: DataFrame) -> DataFrame:
+def materialize(frame: DataFrame, most_bytes: int | None = None) -> DataFrame:
     """Compute a frame once and continue from the written copy.
 
     Unlike a cache, the copy cuts the lineage, survives lost executors, can be read column by
     column and tells the planner its true size. The shuffles that led to it are freed at once.
+    An aggregate with an estimate of its ``most_bytes`` is not written as a tiny file per partition.
     """
-    return _write(frame, _new_folder(frame.sparkSession))
+    return _write(frame, _new_folder(frame.sparkSession), most_bytes)
 
 
 class Passes:
@@ -60,10 +65,10 @@ class Passes:
     def __init__(self):
         self._folder: OwnFolder | None = None
 
-    def materialize(self, frame: DataFrame) -> DataFrame:
+    def materialize(self, frame: DataFrame, most_bytes: int | None = None) -> DataFrame:
         """Write the next state. The one before can no longer be read afterwards."""
         outdated, self._folder = self._folder, _new_folder(frame.sparkSession)
-        state = _write(frame, self._folder)
+        state = _write(frame, self._folder, most_bytes)
         if outdated:
             outdated.remove()
         return state
