@@ -26,7 +26,7 @@ from tillbook.llm.buckets import PARCELS, Kind, Route, bucket_count, scatter, un
 from tillbook.llm.shards import map_shards, shards, total_bytes
 from tillbook.llm.words import WHITE_SPACE, split_words
 from tillbook.operators.components import connected_components
-from tillbook.operators.joins import lookup
+from tillbook.operators.joins import estimated_bytes, lookup
 from tillbook.sources.scratch import materialize
 
 _BYTES_PER_WORD = 6
@@ -313,13 +313,14 @@ def similarity_components(
     """
     classes, sets = _fold_copies(_ranked_sets(docs, n, percent, bucket_bytes))
     prefixes = _prefixes(sets, percent)
-    tried = materialize(_likeliest_pairs(_postings(prefixes), percent))
-    families = connected_components(_verify(tried, sets, percent).select("a", "b"))
+    small = estimated_bytes(classes)
+    tried = materialize(_likeliest_pairs(_postings(prefixes), percent), small)
+    families = connected_components(_verify(tried, sets, percent).select("a", "b"), small)
 
     postings = _postings(_relabel(prefixes.selectExpr("*", "doc_id AS family"), "family", families))
     untried = _pairs_across(postings, percent).join(tried, ["a", "b"], "anti")
     bridges = _verify(untried, sets, percent).select("a", "b")
-    merged = connected_components(_relabel(_relabel(bridges, "a", families), "b", families))
+    merged = connected_components(_relabel(_relabel(bridges, "a", families), "b", families), small)
 
     labelled = _relabel(_relabel(classes, "class_id", families), "class_id", merged)
     nameless = _with_ngrams(docs.where("doc_id IS NULL").selectExpr("CAST(text AS string)"), n)
