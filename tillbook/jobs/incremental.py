@@ -130,7 +130,8 @@ def _load_new_files(path: str, table: LoadedLines, manifests: Warehouse) -> None
     listed = materialize(spark.read.load(path, "binaryFile").drop("content"))
     new = listed.subtract(manifests.table(_MANIFEST)) if _MANIFEST in manifests else listed
     if paths := [row.path for row in new.collect()]:
-        load_new_lines(spark.read.option("basePath", path).parquet(*paths), table)
+        base = {"basePath": path} if Location(spark, path).is_folder() else {}
+        load_new_lines(spark.read.options(**base).parquet(*paths), table)
         manifests.publish(_MANIFEST, listed)
 
 

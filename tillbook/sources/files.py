@@ -26,6 +26,9 @@ class Location:
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
+    def is_folder(self) -> bool:
+        return self._fs.getFileStatus(self._path).isDirectory()
+
     @property
     def uri(self) -> str:
         """The absolute form of the path, which means the same in any working directory."""
