@@ -14,7 +14,7 @@ from tests.helpers import assert_same_rows, frame, tuples
 from tillbook import schemas
 from tillbook.operators.asof import as_of_join
 from tillbook.operators.components import connected_components
-from tillbook.operators.joins import attach_row, lookup, null_safe_join
+from tillbook.operators.joins import attach_row, grid_join, lookup, null_safe_join
 from tillbook.operators.lanes import count_copies, number_rows
 from tillbook.operators.metrics import compare_metrics
 from tillbook.operators.quantiles import exact_quantiles
@@ -190,3 +190,18 @@ def test_metrics_pass_within_one_cent_or_when_both_are_null(spark):
     shared = {"near": "PASS", "far": "FAIL", "nulls": "PASS", "half": "FAIL"}
     assert verdicts() == shared | {"unlisted": "FAIL"}
     assert verdicts(absent_is_null=True) == shared | {"unlisted": "PASS", "extra": "FAIL"}
+
+
+def test_a_grid_join_spreads_keys_that_are_hot_on_either_side_or_both(unaided):
+    def side(name: str, hot: int, other: int):
+        key = f"if(id < 20000, {hot}, if(id = 20000, {other}, if(id > 20050, id, NULL)))"
+        return unaided.range(21_000).selectExpr(f"id AS {name}", f"{key} AS key")
+
+    left, right = side("l", 1, 2), side("r", 2, 1)
+    joined = grid_join(left, right, ["key"], "xxhash64(l)", "xxhash64(r)")
+    assert joined.columns == ["l", "key", "r"]
+    rows = joined.selectExpr("l", "r", "spark_partition_id() AS task").collect()
+    plain = left.join(right, left["key"].eqNullSafe(right["key"])).select("l", "r").collect()
+    assert sorted(row[:2] for row in rows) == sorted(map(tuple, plain))
+    tasks = Counter(row.task for row in rows if min(row.l, row.r) < 20_000)
+    assert max(tasks.values()) < 8000

@@ -21,6 +21,12 @@ def _fits_broadcast(frame: DataFrame) -> bool:
     return estimated_bytes(frame) <= frame.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
+def _is_stored(frame: DataFrame) -> bool:
+    """Whether a frame has just the rows of some files, so that the planner knows its size."""
+    plan = frame._jdf.queryExecution().optimizedPlan()
+    return (plan.child() if plan.nodeName() == "Project" else plan).nodeName() == "LogicalRelation"
+
+
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """Join on equal keys, with null equal to null, keeping the left side's key columns."""
     aliases = {key: f"_right_{key}" for key in keys}
@@ -42,6 +48,28 @@ def _hot_keys(rows: DataFrame, key_hash: str) -> DataFrame:
     return spark.createDataFrame(slices.where("_slices > 1").toArrow())
 
 
+def _salted(
+    dealt: DataFrame,
+    repeated: DataFrame,
+    keys: Sequence[str],
+    witness: DataFrame,
+    spread_by: str,
+    salt: str,
+) -> tuple[DataFrame, DataFrame]:
+    """Add ``salt``: one slice of each key that is hot in ``witness``, and all of its slices."""
+    key_hash = f"xxhash64({', '.join(keys)})"
+    hot = F.broadcast(_hot_keys(witness, key_hash))
+
+    def sliced(side: DataFrame, slices: str) -> DataFrame:
+        counted = side.join(hot, F.expr(f"{key_hash} = _hot_key"), "left")
+        return counted.selectExpr("*", f"{slices} AS {salt}").drop("_hot_key", "_slices")
+
+    return (
+        sliced(dealt, f"coalesce(pmod({spread_by}, _slices), 0)"),
+        sliced(repeated, "explode(sequence(0, coalesce(_slices, 1) - 1))"),
+    )
+
+
 def lookup(
     rows: DataFrame,
     table: DataFrame,
@@ -62,19 +90,28 @@ def lookup(
         return null_safe_join(rows, table, keys, how)
 
     # The planner takes an aggregate to be as large as its input. Writing it shows its true size.
-    table = materialize(table, estimated_bytes(table))
+    table = table if _is_stored(table) else materialize(table, estimated_bytes(table))
     if _fits_broadcast(table):
         return null_safe_join(rows, table, keys, how)
-    key_hash = f"xxhash64({', '.join(keys)})"
-    hot = F.broadcast(_hot_keys(witness, key_hash))
+    dealt, repeated = _salted(rows, table, keys, witness, spread_by, "_slice")
+    return null_safe_join(dealt, repeated, [*keys, "_slice"], how).drop("_slice")
 
-    def sliced(side: DataFrame, slices: str) -> DataFrame:
-        counted = side.join(hot, F.expr(f"{key_hash} = _hot_key"), "left")
-        return counted.selectExpr("*", f"{slices} AS _slice").drop("_hot_key", "_slices")
 
-    dealt = sliced(rows, f"coalesce(pmod({spread_by}, _slices), 0)")
-    repeated = sliced(table, "explode(sequence(0, coalesce(_slices, 1) - 1))")
-    return null_safe_join(dealt, repeated, [*keys, "_slice"], how).drop("_slice")
+def grid_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], left_spread: str, right_spread: str
+) -> DataFrame:
+    """An inner join in which a key may be hot on either side, or on both. Nulls match.
+
+    Unless a side is within the broadcast limit, each is salted as in ``lookup``, by its own
+    integer expression. A task then joins one slice of a key's left rows to one of its right rows.
+    Both sides are read twice, so they should be stored or cheap.
+    """
+    if _fits_broadcast(left) or _fits_broadcast(right):
+        return null_safe_join(left, right, keys, "inner")
+    salts = "_left_slice", "_right_slice"
+    across, down = _salted(left, right, keys, left, left_spread, salts[0])
+    down, across = _salted(down, across, keys, right, right_spread, salts[1])
+    return null_safe_join(across, down, [*keys, *salts], "inner").drop(*salts)
 
 
 def attach_row(rows: DataFrame, single: DataFrame, how: str = "left") -> DataFrame:
