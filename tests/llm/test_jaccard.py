@@ -5,10 +5,12 @@ from itertools import combinations
 import numpy as np
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tests.helpers import assert_same_rows, tuples
 from tests.llm.corpus import ODD_TEXTS, documents, prose, table, with_clashes, words
 from tillbook.llm import buckets, jaccard
+from tillbook.sources.scratch import materialize
 
 RANKS = st.integers(0, 40)
 
@@ -87,6 +89,28 @@ def test_a_large_family_of_near_copies_takes_about_one_verification_each(spark,
     assert sum(verified) <= 2 * len(texts)
 
 
+def test_components_are_the_same_when_nothing_can_be_broadcast(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    base = words(48, "base")
+    near = [" ".join([*base[: n % 48], f"edit{n}", *base[n % 48 + 1 :]]) for n in range(250)]
+    texts = [*drifting_families(), *near, *[prose(30, "copied")] * 250]
+    sets = list(map(shingles, texts))
+    wanted = list(zip(range(len(sets)), map(len, sets), components(sets)))
+    assert_same_rows(jaccard.similarity_components(documents(session, texts)), wanted)
+
+
+def test_one_document_in_all_pairs_or_one_class_of_all_rows_is_spread_over_tasks(unaided):
+    ids = unaided.range(20_001)
+    sets = materialize(ids.selectExpr("id AS doc_id", "2L AS size", "array(1L, 2L) AS ranks"))
+    pairs = materialize(ids.selectExpr("id AS a", "20000L AS b", "1L AS met").where("a < b"))
+    classes = materialize(pairs.selectExpr("a AS doc_id", "b AS class_id"))
+    roots = materialize(ids.selectExpr("id AS node", "0L AS root"))
+    for result in jaccard._verify(pairs, sets, 80), jaccard._relabel(classes, "class_id", roots):
+        sizes = [size for _, size in tuples(result.groupBy(F.spark_partition_id()).count())]
+        assert sum(sizes) == 20_000 and max(sizes) < 4000
+
+
 def test_repeated_and_null_ids_and_clashing_columns(spark):
     text = prose(30, 0)
     rows = [(7, text), (7, text), (9, text.upper().replace("É", "é").replace("SS", "ß"))]

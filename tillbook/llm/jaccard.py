@@ -26,7 +26,7 @@ from tillbook.llm.buckets import PARCELS, Kind, Route, bucket_count, scatter, un
 from tillbook.llm.shards import map_shards, shards, total_bytes
 from tillbook.llm.words import WHITE_SPACE, split_words
 from tillbook.operators.components import connected_components
-from tillbook.operators.joins import estimated_bytes, lookup
+from tillbook.operators.joins import estimated_bytes, grid_join, lookup
 from tillbook.sources.scratch import materialize
 
 _BYTES_PER_WORD = 6
@@ -35,7 +35,7 @@ _HOT_SIGHTINGS = 16
 # The rank of an n-gram is its frequency class in the top byte, then its hash.
 _HOT_CLASS = 127
 _SUFFIX_FILTER_DEPTH = 2
-_SALT = "xxhash64(doc_id)"
+_SALT, _PAIR_SALT = "xxhash64(doc_id)", "xxhash64(a, b)"
 
 # Records of a document's id with an n-gram's hash, with its rank, and with the size of the set.
 _NGRAM, _RANK, _SIZE = Kind("ngram", 2), Kind("rank", 2), Kind("size", 2)
@@ -223,11 +223,12 @@ def _likeliest_pairs(postings: DataFrame, percent: int) -> DataFrame:
     return _distinct_pairs(best.select("doc_id", "best.*"))
 
 
-def _pairs_across(postings: DataFrame, percent: int) -> DataFrame:
+def _pairs_across(postings: DataFrame, percent: int, most_bytes: int | None = None) -> DataFrame:
     """Every pair from different ``family`` values that passes the length and positional filters.
 
     A posting first meets a summary of each family that holds its n-gram, and only then the
-    members of those that can match. Pairs within a family are never formed.
+    members of those that can match. Pairs within a family are never formed. A large family may
+    be on either side of that join.
     """
     index = _indexed(postings, percent).selectExpr(
         "rank", "family AS target", "doc_id AS other", "size AS other_size", "rest AS other_rest"
@@ -240,7 +241,8 @@ def _pairs_across(postings: DataFrame, percent: int) -> DataFrame:
         f"family != target AND smallest <= size AND room >= {percent} * size "
         f"AND {100 + percent} * rest >= {percent} * (size + smallest)"
     )
-    met = probes.join(index, ["rank", "target"])
+    probes = materialize(probes.select("rank", "target", "doc_id", "size", "rest"), most_bytes)
+    met = grid_join(probes, index, ["rank", "target"], _SALT, "xxhash64(other)")
     is_smaller = F.expr("other_size < size OR other_size = size AND other < doc_id")
     return _distinct_pairs(met.where(is_smaller & _may_match(percent)))
 
@@ -270,20 +272,31 @@ def _overlaps(a: pa.Array, b: pa.Array, met: pa.Array, needed: pa.Array) -> list
 
 
 def _verify(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The similar ones among the pairs, with their ``similarity``."""
+    """The similar ones among stored pairs, with their ``similarity``.
+
+    The centre of a large family is in very many pairs, so those are spread over tasks.
+    """
+    filled = pairs
     for side in "ab":
-        pairs = pairs.join(sets.toDF(side, f"size_{side}", f"ranks_{side}"), side)
+        own = sets.toDF(side, f"size_{side}", f"ranks_{side}")
+        filled = lookup(filled, own, [side], "inner", skewed_like=pairs, spread_by=_PAIR_SALT)
     needed = F.expr(f"({percent} * (size_a + size_b) + {99 + percent}) DIV {100 + percent}")
     inputs = [F.col("ranks_a"), F.col("ranks_b"), F.col("met"), needed]
-    similar = map_shards(pairs, inputs, {"overlap": "long"}, _overlaps)
+    similar = map_shards(filled, inputs, {"overlap": "long"}, _overlaps)
     return similar.where(F.col("overlap") >= needed).selectExpr(
         "a", "b", "overlap / (size_a + size_b - overlap) AS similarity"
     )
 
 
-def _relabel(rows: DataFrame, column: str, roots: DataFrame) -> DataFrame:
-    """Replace the ids in a column by their roots, where they have one."""
-    found = rows.join(roots.toDF(column, "root"), column, "left")
+def _relabel(
+    rows: DataFrame,
+    column: str,
+    roots: DataFrame,
+    skewed_like: DataFrame | None = None,
+    spread_by: str = _SALT,
+) -> DataFrame:
+    """Replace the ids in a column, of which any may be hot, by their roots where they have one."""
+    found = lookup(rows, roots.toDF(column, "root"), [column], "left", skewed_like, spread_by)
     return found.withColumn(column, F.coalesce("root", column)).drop("root")
 
 
@@ -298,7 +311,8 @@ def similar_pairs(
     """
     classes, sets = _fold_copies(_ranked_sets(docs, n, percent, bucket_bytes))
     postings = _postings(_prefixes(sets, percent).withColumn("family", F.col("doc_id")))
-    return _verify(_pairs_across(postings, percent), sets, percent), classes.drop("size")
+    candidates = materialize(_pairs_across(postings, percent))
+    return _verify(candidates, sets, percent), classes.drop("size")
 
 
 def similarity_components(
@@ -318,9 +332,12 @@ def similarity_components(
     families = connected_components(_verify(tried, sets, percent).select("a", "b"), small)
 
     postings = _postings(_relabel(prefixes.selectExpr("*", "doc_id AS family"), "family", families))
-    untried = _pairs_across(postings, percent).join(tried, ["a", "b"], "anti")
+    across = _pairs_across(postings, percent, estimated_bytes(sets))
+    untried = materialize(across.join(tried, ["a", "b"], "anti"), estimated_bytes(sets))
     bridges = _verify(untried, sets, percent).select("a", "b")
-    merged = connected_components(_relabel(_relabel(bridges, "a", families), "b", families), small)
+    for side in "ab":
+        bridges = _relabel(bridges, side, families, untried, _PAIR_SALT)
+    merged = connected_components(bridges, small)
 
     labelled = _relabel(_relabel(classes, "class_id", families), "class_id", merged)
     nameless = _with_ngrams(docs.where("doc_id IS NULL").selectExpr("CAST(text AS string)"), n)
