@@ -1,5 +1,6 @@
 """All keys, tokens and passwords here are made up for the tests."""
 
+import hashlib
 import random
 import re
 import string
@@ -84,3 +85,12 @@ def test_overlapping_secrets_get_one_mask_and_odd_rows_stay(spark, model):
     wanted = ["🙂 token='[SECRET]' and [SECRET]."] * 2 + ["plain", None]
     assert [row["text"] for row in by_id(masked)] == wanted
     assert dicts(secrets.find_secrets(docs.limit(0), model)) == []
+
+
+def test_a_text_of_very_many_secrets_is_masked_in_full(spark, model):
+    """A made-up list of checksums, with characters that take several bytes or mark byte order."""
+    digests = (hashlib.md5(b"%d" % n).hexdigest() for n in range(100_000))
+    text = "".join(f"\ufeffé🙂 {digest}" for digest in digests)
+    found = secrets.find_secrets(documents(spark, [text]), model)
+    masked, count = secrets.redact_secrets(found).selectExpr("text", "size(secrets)").first()
+    assert count == 100_000 and masked.split(secrets.MASK) == ["\ufeffé🙂 "] * count + [""]

@@ -5,6 +5,8 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_BYTE_ORDER_MARK = "\ufeff".encode("utf-32-be")
+
 
 def bind(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with the value computed once, even where a lambda uses it per element."""
@@ -54,14 +56,24 @@ def total(values: Column) -> Column:
     return F.aggregate(values, F.lit(0).cast("long"), lambda so_far, value: so_far + value)
 
 
-def between(text: Column, spans: Column) -> Column:
-    """The parts of a text or binary value before, between and after sorted, disjoint spans."""
+def between(data: Column, spans: Column, unit: int = 1) -> Column:
+    """The bytes before, between and after sorted, disjoint spans counted in ``unit`` bytes."""
 
     def parts(whole: Column) -> Column:
         return F.zip_with(
             F.concat(F.array(F.lit(0)), spans["end"]),
-            F.concat(spans["start"], F.array(F.length(whole))),
-            lambda start, end: F.substring(whole, start + 1, end - start),
+            F.concat(spans["start"], F.array((F.length(whole) / unit).cast("int"))),
+            lambda start, end: F.substring(whole, unit * start + 1, unit * (end - start)),
         )
 
-    return bind(text, parts)
+    return bind(data, parts)
+
+
+def text_between(text: Column, spans: Column) -> Column:
+    """``between`` for a text and spans of code points, in time linear in the text.
+
+    Cutting UTF-8 at a code point reads everything before it, so the text is cut as UTF-32.
+    Decoding drops a leading byte order mark, so each part is given one that it can spare.
+    """
+    parts = between(F.encode(text, "UTF-32"), spans, 4)
+    return F.transform(parts, lambda p: F.decode(F.concat(F.lit(_BYTE_ORDER_MARK), p), "UTF-32"))

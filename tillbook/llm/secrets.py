@@ -13,7 +13,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.llm.expressions import between, bind, matches, running
+from tillbook.llm.expressions import bind, matches, running, text_between
 from tillbook.llm.shards import whole_text
 
 
@@ -169,6 +169,16 @@ def self_labelled_samples(docs: DataFrame, max_documents: int = 2000) -> DataFra
     return tokens.select(F.explode("tokens").alias("token"), "is_random")
 
 
+def _packed(match: Column) -> Column:
+    """A span as one number. Spark subtracts arrays of those by hashing, of structs pair by pair."""
+    return F.shiftleft(match["start"].cast("long"), 32) + (match["end"] - match["start"])
+
+
+def _unpacked(span: Column, kind: Column) -> Column:
+    start, length = F.shiftright(span, 32).cast("int"), (span % (1 << 32)).cast("int")
+    return F.struct(start.alias("start"), kind.alias("kind"), (start + length).alias("end"))
+
+
 def find_secrets(
     docs: DataFrame,
     model: RandomnessModel | None = None,
@@ -185,7 +195,7 @@ def find_secrets(
 
     def spans_of(text: Column, pattern: str, group: int, accepts) -> Column:
         found = F.filter(matches(text, pattern, group), lambda match: accepts(match["value"]))
-        return F.transform(found, lambda match: match.dropFields("value"))
+        return F.transform(found, _packed)
 
     def by_shape(text: Column, shape: Shape) -> Column:
         return spans_of(text, *shape[:2], lambda value: F.length(value) >= shape.shortest)
@@ -199,15 +209,15 @@ def find_secrets(
         return bind(shaped, lambda s: F.concat(s, F.array(F.array_except(random, F.flatten(s)))))
 
     def keyed(spans: Column, kind: Column) -> Column:
-        return F.transform(spans, lambda s: F.struct(s["start"], kind.alias("kind"), s.alias("at")))
+        return F.transform(spans, lambda span: _unpacked(span, kind))
 
     ordered = F.sort_array(F.flatten(F.transform(bind(whole_text(), by_kind), keyed)))
     secrets = F.transform(
         ordered,
         lambda found: F.struct(
             F.lit(kinds)[found["kind"]].alias("kind"),
-            found["at"]["start"].alias("start"),
-            found["at"]["end"].alias("end"),
+            found["start"].alias("start"),
+            found["end"].alias("end"),
         ),
     )
     return docs.withColumn("secrets", secrets)
@@ -231,5 +241,5 @@ def secret_stretches() -> Column:
 
 def redact_secrets(found: DataFrame, mask: str = MASK) -> DataFrame:
     """Replace the ``secrets`` that ``find_secrets`` found by a mask. Other texts are unchanged."""
-    masked = F.array_join(bind(secret_stretches(), lambda s: between(whole_text(), s)), mask)
+    masked = F.array_join(bind(secret_stretches(), lambda s: text_between(whole_text(), s)), mask)
     return found.withColumn("text", F.when(F.size("secrets") > 0, masked).otherwise(F.col("text")))
