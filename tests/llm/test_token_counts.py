@@ -50,6 +50,21 @@ def test_after_any_edits_the_tree_counts_what_a_full_encoding_does(text, edits):
         assert (tree.sums == SegmentTree.over(tree.leaves).sums).all()
 
 
+@settings(deadline=None, max_examples=500)
+@given(st.lists(st.tuples(texts, texts, texts), max_size=8), texts)
+def test_edits_that_touch_or_lie_far_apart_are_followed_in_one_pass(stretches, tail):
+    text, wanted, edits = "", "", []
+    for kept, old, new in stretches:
+        start = len(text) + len(kept)
+        edits.append({"start": start, "end": start + len(old), "replacement": new})
+        text, wanted = text + kept + old, wanted + kept + new
+    counter = counters()[1]
+    tree = counter.build(text + tail)
+    edited, encoded = counter.edit(tree, text + tail, edits)
+    assert edited == wanted + tail and encoded <= len(edited)
+    assert tuple(tree.sums[1]) == (len(edited), count(edited))
+
+
 def test_a_stored_tree_lets_a_long_text_be_edited_by_encoding_a_few_words(spark):
     text = prose(30_000, 0)
     stored = materialize(index_tokens(table(spark, [(1, text)])))

@@ -6,8 +6,10 @@ fall in step with the old ones, and then updates the sums on the way to the root
 """
 
 import base64
-from collections.abc import Callable
+from collections import deque
+from collections.abc import Callable, Iterator
 from functools import cached_property, lru_cache
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +34,29 @@ _PRE_TOKENS_PER_LEAF = 16
 _REMEMBERED_PRE_TOKENS = 1 << 17
 
 
+class _Change(NamedTuple):
+    """A replaced span, as it lies once all earlier ones are replaced, and how much it grew."""
+
+    start: int
+    end: int
+    growth: int
+
+
+def _borders(
+    tree: SegmentTree, first: int, position: int, pending: deque[_Change]
+) -> Iterator[tuple[int, int]]:
+    """The leaves from ``first`` on that end clear of any change, and where in the edited text.
+
+    The changes that are passed on the way are taken off ``pending``.
+    """
+    for leaf in range(first, len(tree.leaves)):
+        position += int(tree.leaves[leaf, CHARS])
+        while pending and pending[0].end <= position:
+            position += pending.popleft().growth
+        if not pending or pending[0].start >= position + _LOOKAHEAD:
+            yield leaf, position
+
+
 class TokenCounter:
     """Builds and updates trees with one vocabulary. Special tokens count as ordinary text."""
 
@@ -53,20 +78,19 @@ class TokenCounter:
     def build(self, text: str) -> SegmentTree:
         return SegmentTree.over(self._leaves(self.pattern.findall(text), _PRE_TOKENS_PER_LEAF))
 
-    def update(self, tree: SegmentTree, text: str, start: int, end: int, growth: int) -> int:
-        """Follow one edit of the old span ``start:end``, which gave ``text``.
+    def _follow(self, tree: SegmentTree, text: str, pending: deque[_Change]) -> int:
+        """Follow the next of the changes that gave ``text``, and any that lie close behind it.
 
         Returns the number of characters that were encoded again.
         """
-        first, opening = tree.find(max(start - _LOOKAHEAD, 0))
-        last, border = tree.find(end)
-        border += int(tree.leaves[last, CHARS]) + growth
+        first, opening = tree.find(max(pending[0].start - _LOOKAHEAD, 0))
+        borders = _borders(tree, first, opening, pending)
+        last, border = next(borders)
         parts = []
         for match in self.pattern.finditer(text, opening):
             parts.append(match[0])
             while match.end() > border:
-                last += 1
-                border += int(tree.leaves[last, CHARS])
+                last, border = next(borders)
             if match.end() == border:
                 break
         # Leaves may fill to twice their size before more of them are made.
@@ -76,17 +100,18 @@ class TokenCounter:
         return border - opening
 
     def edit(self, tree: SegmentTree, text: str, edits: list[dict]) -> tuple[str, int]:
-        """Apply sorted edits from the last to the first, so that their positions stay valid."""
-        clipped, floor = [], 0
+        """Apply sorted edits to a text and its tree. The text is copied once for all of them."""
+        parts, pending, end, shift = [], deque(), 0, 0
         for edit in edits:
-            start = min(max(edit["start"], floor), len(text))
-            floor = min(max(edit["end"], start), len(text))
-            clipped.append((start, floor, edit["replacement"] or ""))
-        encoded = 0
-        for start, end, replacement in reversed(clipped):
-            text = text[:start] + replacement + text[end:]
-            encoded += self.update(tree, text, start, end, len(replacement) - (end - start))
-        return text, encoded
+            start, replacement = min(max(edit["start"], end), len(text)), edit["replacement"] or ""
+            parts += text[end:start], replacement
+            end = min(max(edit["end"], start), len(text))
+            pending.append(_Change(start + shift, end + shift, len(replacement) - (end - start)))
+            shift += pending[-1].growth
+        edited, encoded = "".join([*parts, text[end:]]), 0
+        while pending:
+            encoded += self._follow(tree, edited, pending)
+        return edited, encoded
 
     def index_shard(self, texts: pa.Array) -> list[pa.Array]:
         return _tree_columns([self.build(text) for text in texts.to_pylist()])
