@@ -1,5 +1,6 @@
 import random
 import re
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
@@ -122,6 +123,17 @@ def test_repeated_and_null_ids_and_clashing_columns(spark):
     assert_same_rows(kept.select("doc_id", "text"), wanted)
 
 
+def test_repeated_ids_are_merged_once_and_rows_without_an_id_stay_spread(spark):
+    rows = spark.range(0, 400, numPartitions=4)
+    docs = rows.selectExpr("string(id) AS text", "if(id % 2 = 0, id DIV 4, NULL) AS doc_id")
+    kept = jaccard.keep_one_per_component(docs)
+    assert kept.columns == ["text", "doc_id"]
+    assert "Aggregate" not in kept._jdf.queryExecution().optimizedPlan().toString()
+    placed = tuples(kept.select("doc_id", F.spark_partition_id()))
+    assert sorted(doc_id for doc_id, _ in placed if doc_id is not None) == list(range(100))
+    assert list(Counter(task for doc_id, task in placed if doc_id is None).values()) == [50] * 4
+
+
 @given(st.sets(RANKS), st.sets(RANKS), RANKS, st.integers(0, 9))
 def test_the_suffix_filter_rejects_only_what_cannot_reach_the_overlap(a, b, met, needed):
     found = jaccard._overlap(np.array(sorted(a)), np.array(sorted(b)), met, needed)

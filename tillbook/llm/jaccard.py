@@ -134,12 +134,16 @@ def _assemble_sets(batches, percent: int) -> Iterator[pa.RecordBatch]:
 
 
 def _one_row_per_id(docs: DataFrame) -> DataFrame:
-    """The row with the greatest text for each id. Rows are shuffled only if some id is repeated."""
+    """The row with the greatest text for each id.
+
+    Rows are shuffled only if some id is repeated, and then written, so that it happens once.
+    """
     named = docs.where("doc_id IS NOT NULL")
     if named.groupBy("doc_id").count().where("count > 1").isEmpty():
         return docs
     greatest = F.max_by(F.struct("*"), F.coalesce("text", F.lit(""))).alias("row")
-    return named.groupBy("doc_id").agg(greatest).select("row.*").union(docs.where("doc_id IS NULL"))
+    merged = named.groupBy("doc_id").agg(greatest).select("row.*")
+    return materialize(merged).union(docs.where("doc_id IS NULL"))
 
 
 def _ranked_sets(docs: DataFrame, n: int, percent: int, bucket_bytes: int) -> DataFrame:
@@ -348,7 +352,9 @@ def similarity_components(
 
 def keep_one_per_component(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     """The document with the lowest id of each component, once, and all rows without an id."""
-    surplus = similarity_components(docs, n, percent).where("doc_id != component_id")
-    return _one_row_per_id(docs).join(
-        materialize(surplus.select("doc_id")).hint("shuffle_hash"), "doc_id", "anti"
-    )
+    docs = _one_row_per_id(docs)
+    named = docs.where("doc_id IS NOT NULL")
+    surplus = similarity_components(named, n, percent).where("doc_id != component_id")
+    ids = materialize(surplus.select("doc_id")).hint("shuffle_hash")
+    # Rows without an id stay out of the join, in which they would all meet in one task.
+    return named.join(ids, named.doc_id == ids.doc_id, "anti").union(docs.where("doc_id IS NULL"))
