@@ -10,6 +10,7 @@ from hypothesis import strategies as st
 from tests.helpers import dicts, generated
 from tests.llm.corpus import by_id, prose, with_clashes
 from tillbook.llm.extraction import aligned_lines, extract_main_text
+from tillbook.llm.html_lines import read_lines
 from tillbook.sources.tables import read_table
 
 
@@ -57,6 +58,23 @@ def test_marked_furniture_goes_and_shared_article_text_stays(spark):
     assert [row["text"] for row in found] == wanted
 
 
+@pytest.mark.parametrize(
+    "markup",
+    [
+        "<form id=page><p>Search</p><article><p>Story</p><form>Reply</form></article>Send</form>",
+        "<div class=content-sidebar-wrap><main>Story</main><div class=sidebar>More</div></div>",
+        "<article class='post comments-open tag-social'><p>Story</p></article>",
+        "<article><p>Story</p><article class='comment odd'><p>Reader</p></article></article>",
+        "<p>Story</p><article id=comment-17><p>Reader</p></article>",
+        "<p>Story</p><div class=sidebar><article><p>Teaser</p></article></div>",
+        "<p>Story</p><template><main>Draft</main></template>",
+        "<article><p>Story</p><p style='color: red; DISPLAY : none'>Unseen</p></article>",
+    ],
+)
+def test_a_wrapper_does_not_hide_the_story_and_a_comment_does_not_join_it(markup):
+    assert read_lines(markup)[0] == ["Story"]
+
+
 def test_odd_rows(spark):
     deep = "<div>" * 20_000 + "deep" + "</span>" * 20_000
     markup = [None, "", "plain & simple", "<![x <p>a<", deep, "<p>a\0b"]

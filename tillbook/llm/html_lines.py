@@ -16,7 +16,7 @@ _PROSE = frozenset("blockquote dd dt figcaption h1 h2 h3 h4 h5 h6 li p pre td th
 
 # Elements, roles and words in class names that mark what surrounds an article.
 _FURNITURE = frozenset(
-    "aside button dialog footer form iframe menu nav noscript object script select style svg "
+    "aside button dialog footer iframe menu nav noscript object script select style svg "
     "template textarea title".split()
 )
 _FURNITURE_ROLES = frozenset(
@@ -28,6 +28,9 @@ _FURNITURE_NAMES = re.compile(
     r"|share|sidebar|social|sponsor(ed)?|subscribe|widget)(?![a-z])"
 )
 _HEADER_NAMES = re.compile(r"(?<!\S)((site|page)[-_])?header(?!\S)")
+# An article's names also list its topics, so only these whole names make it a reader's comment.
+_COMMENT_NAMES = re.compile(r"(?<!\S)((reader|user)[-_])?comment([-_](body|item|\d+))?(?!\S)")
+_NOT_DISPLAYED = re.compile(r"display\s*:\s*none", re.IGNORECASE)
 
 
 class Standing(IntEnum):
@@ -38,29 +41,53 @@ class Standing(IntEnum):
     ARTICLE_PROSE = 2
 
 
+class _Furniture(IntEnum):
+    """Why an element is taken for furniture, from the weakest reason to the strongest."""
+
+    NOT = 0
+    FORM = 1
+    NAMED = 2
+    CERTAIN = 3
+
+
+# Some sites wrap the whole page in a form, or in a layout element named after its sidebar. An
+# element of this focus overrules such a reason in the elements around it.
+_OVERRULED = {0: _Furniture.NOT, 1: _Furniture.NAMED, 2: _Furniture.FORM}
+
+
 class _Place(NamedTuple):
     tag: str = ""
-    furniture: bool = False
+    furniture: _Furniture = _Furniture.NOT
     # 2 inside an article, 1 inside only the main part, else 0.
     focus: int = 0
     prose: bool = False
 
 
+def _furniture(outer: _Place, tag: str, attributes: dict, focus: int) -> _Furniture:
+    if (
+        tag in _FURNITURE
+        or (tag == "header" and outer.focus < 2)
+        or attributes.get("role") in _FURNITURE_ROLES
+        or "hidden" in attributes
+    ):
+        return _Furniture.CERTAIN
+    if attributes and focus != 1 and tag not in ("html", "body"):
+        names = f"{attributes.get('class') or ''} {attributes.get('id') or ''}".lower()
+        if (
+            (_COMMENT_NAMES if focus else _FURNITURE_NAMES).search(names)
+            or (max(focus, outer.focus) < 2 and _HEADER_NAMES.search(names))
+            or _NOT_DISPLAYED.search(attributes.get("style") or "")
+        ):
+            return _Furniture.NAMED
+    return _Furniture.FORM if tag == "form" else _Furniture.NOT
+
+
 def _enter(outer: _Place, tag: str, attributes: dict[str, str | None]) -> _Place:
     role = attributes.get("role")
     focus = 2 if "article" in (tag, role) else int("main" in (tag, role))
-    names = f"{attributes.get('class') or ''} {attributes.get('id') or ''}".strip().lower()
-    is_named = bool(names) and not focus and tag not in ("html", "body")
-    is_header = tag == "header" or is_named and _HEADER_NAMES.search(names)
-    furniture = (
-        outer.furniture
-        or tag in _FURNITURE
-        or role in _FURNITURE_ROLES
-        or "hidden" in attributes
-        or (is_header and outer.focus < 2)
-        or (is_named and _FURNITURE_NAMES.search(names))
-    )
-    return _Place(tag, bool(furniture), max(focus, outer.focus), outer.prose or tag in _PROSE)
+    inherited = outer.furniture if outer.furniture > _OVERRULED[focus] else _Furniture.NOT
+    furniture = max(inherited, _furniture(outer, tag, attributes, focus))
+    return _Place(tag, furniture, max(focus, outer.focus), outer.prose or tag in _PROSE)
 
 
 class _LineReader(HTMLParser):
