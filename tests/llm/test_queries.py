@@ -1,8 +1,9 @@
-"""The corpus reports on generated documents with odd texts added, against plain Python."""
+"""The corpus reports on generated documents with odd texts added, against plain Python and SQL."""
 
 import zlib
 from hashlib import sha256
 
+import duckdb
 import pyarrow
 import pyarrow.parquet
 import pytest
@@ -14,6 +15,7 @@ from tests.llm.test_pieces import models
 from tests.llm.test_repeats import removed_runs
 from tests.llm.test_token_counts import count
 from tillbook.llm import queries
+from tillbook.statements import statement
 
 
 def digest(value: str | bytes) -> str:
@@ -38,10 +40,22 @@ def folder(texts, tmp_path_factory) -> str:
     return str(path)
 
 
+def assert_as_wanted_and_as_stated(query, spark, folder: str, wanted: list[tuple]) -> None:
+    """The query gives the wanted rows, and the same rows and types as its SQL statement."""
+    result = query(spark, folder).toArrow()
+    with duckdb.connect() as database:
+        for name in ("documents", "benchmark"):
+            database.read_parquet(f"{folder}/{name}.parquet").create_view(name)
+        stated = pyarrow.table(database.sql(statement(query.__name__)))
+    assert (result.schema.names, result.schema.types) == (stated.schema.names, stated.schema.types)
+    assert_same_rows(result, wanted)
+    assert_same_rows(result, stated)
+
+
 def test_near_duplicate_groups(spark, folder, texts):
     sets = list(map(test_jaccard.shingles, texts))
     wanted = list(zip(range(len(sets)), map(len, sets), test_jaccard.components(sets)))
-    assert_same_rows(queries.near_duplicate_groups(spark, folder), wanted)
+    assert_as_wanted_and_as_stated(queries.near_duplicate_groups, spark, folder, wanted)
 
 
 def test_secret_findings(spark, folder, texts):
@@ -71,7 +85,7 @@ def test_benchmark_overlap(spark, folder, texts):
         (n, words, hit, len(ids), digest(",".join(ids)), hit > 0)
         for n, (words, hit, ids) in enumerate(found)
     ]
-    assert_same_rows(queries.benchmark_overlap(spark, folder), wanted)
+    assert_as_wanted_and_as_stated(queries.benchmark_overlap, spark, folder, wanted)
 
 
 def test_quality_verdicts(spark, folder, texts):
@@ -86,7 +100,7 @@ def test_repeated_bytes(spark, folder, texts):
         (n, len(content), len(content) - len(kept), len(spans), digest(kept))
         for n, (content, (spans, kept)) in enumerate(zip(contents, removed_runs(contents, 200)))
     ]
-    assert_same_rows(queries.repeated_bytes(spark, folder), wanted)
+    assert_as_wanted_and_as_stated(queries.repeated_bytes, spark, folder, wanted)
 
 
 def test_toxicity_scores(spark, folder, texts):
