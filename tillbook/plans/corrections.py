@@ -1,14 +1,16 @@
 """Late corrections to raw lines, and their effect on a report that was already published."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tillbook import schemas
 from tillbook.functions.columns import named
+from tillbook.functions.money import as_doubles, cents, difference, or_zero
 from tillbook.functions.periods import in_months
 from tillbook.operators.joins import union_all
 from tillbook.operators.metrics import compare_metrics, long_form
 from tillbook.plans.cleaning import clean_lines
 from tillbook.plans.kpis import monthly_kpis
+from tillbook.sources.tables import read_tables
 
 MONTH = "invoice_year_month"
 
@@ -43,6 +45,36 @@ def count_effects(raw: DataFrame, changes: DataFrame) -> DataFrame:
     )
 
 
+def status_moves(raw: DataFrame, changes: DataFrame) -> DataFrame:
+    """The lines that ``latest_changes`` move between two statuses, and what that does to sales.
+
+    The status before is null for an added line, and the status after for a withdrawn one. Only
+    the changed lines are cleaned.
+    """
+
+    def side(lines: DataFrame, when: str) -> DataFrame:
+        return clean_lines(lines).selectExpr(
+            "src_pos",
+            f"transaction_status AS status_{when}",
+            f"completed_sales_amount AS sales_{when}",
+            f"cancelled_amount AS cancelled_{when}",
+        )
+
+    def growth(amount: str) -> str:
+        return difference(or_zero(f"sum({amount}_after)"), or_zero(f"sum({amount}_before)"))
+
+    before = side(raw.join(changes, "src_pos", "semi"), "before")
+    moves = before.join(side(_new_lines(changes), "after"), "src_pos", "full")
+    return moves.groupBy("status_before", "status_after").agg(
+        *named(
+            line_count="count(*)",
+            sales_change=cents(growth("sales")),
+            cancelled_change=cents(growth("cancelled")),
+            net_sales_change=cents(difference(growth("sales"), growth("cancelled"))),
+        )
+    )
+
+
 def monthly_lines(raw: DataFrame) -> DataFrame:
     """Cleaned lines with just their position and what the monthly KPIs need."""
     amounts = ("completed_sales_amount", "cancelled_amount")
@@ -70,3 +102,9 @@ def compare_monthly_reports(published: DataFrame, restated: DataFrame) -> DataFr
         keys=(MONTH, "metric"),
         absent_is_null=True,
     )
+
+
+def correction_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What merging the corrections would do to statuses and sales: a dry run of the merge."""
+    raw, log = read_tables(spark, data_dir, "invoice_lines", "line_corrections")
+    return as_doubles(status_moves(raw, latest_changes(log)))
