@@ -1,8 +1,10 @@
 """From raw documents to token ids, in five stages.
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the data folder with the tables
-``documents``, ``labels`` and ``benchmark``. All but the last return the columns of ``docs``. A
-null text is read as empty, which no stage rejects, and an empty table stays empty.
+``documents``, ``labels`` and ``benchmark``. All but the last return the columns of ``docs``,
+whatever further ones it has. Texts of any length are read whole, a null text is read as empty,
+and an empty table stays empty. Nulls in other columns pass through. Each row is judged by its
+own text, so repeated rows fare alike, except where near duplicates are dropped.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,7 +29,11 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the lowest id of each group of similar documents."""
+    """Keep the lowest id of each group of similar documents.
+
+    Of the rows with one id, one with the greatest text stands for all. Rows without an id or
+    without words are similar to nothing, and stay.
+    """
     return jaccard.keep_one_per_component(docs)
 
 
@@ -51,11 +57,14 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add ``ids``, their number, and whether they decode to the text again."""
-    encoded = pieces.encode_pieces(docs, decode=True)
-    is_lossless = F.col("decoded") == F.coalesce("text", F.lit(""))
-    counted = encoded.withColumns({"n_tokens": F.size("ids").cast("long"), "lossless": is_lossless})
-    return counted.drop("starts", "ends", "decoded")
+    """Add or replace ``ids``, ``n_tokens`` and ``lossless``: whether the ids decode to the text."""
+    added = {
+        "ids": F.col("ids"),
+        "n_tokens": F.size("ids").cast("long"),
+        "lossless": F.col("decoded") == F.coalesce("text", F.lit("")),
+    }
+    encoded = pieces.encode_pieces(_wrapped(docs.drop(*added)), decode=True)
+    return encoded.select("row.*", *(value.alias(name) for name, value in added.items()))
 
 
 STAGES = [

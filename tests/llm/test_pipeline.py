@@ -3,7 +3,8 @@
 import pytest
 
 import corpus_pipeline
-from tests.llm.corpus import by_id, prose, with_clashes
+from tests.helpers import assert_same_rows
+from tests.llm.corpus import ODD_TEXTS, by_id, prose, with_clashes
 from tillbook.sources.scratch import materialize
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
@@ -47,6 +48,20 @@ def test_each_stage_removes_its_planted_cases_and_nothing_else(spark, folder):
     assert all(row["lossless"] and row["n_tokens"] == len(row["ids"]) for row in encoded)
 
 
+def test_odd_rows_pass_all_stages_and_a_repeated_row_stays_once(spark, folder):
+    texts = [*ODD_TEXTS, prose(60_000, "long")]
+    rows = [(-1 - n, text, None, None, None) for n, text in enumerate(texts)]
+    rows += [(None, prose(20, "nameless"), None, None, None)] * 2
+    teaching = spark.read.parquet(f"{folder}/documents.parquet")
+    docs = teaching.union(spark.createDataFrame(rows + rows[:4], DOCUMENTS).coalesce(1))
+    docs = with_clashes(docs, "ids", "starts", "decoded", "predicted", "n_hit")
+    for _, stage in corpus_pipeline.STAGES:
+        docs = materialize(stage(spark, docs, folder))
+    odd = docs.where("source IS NULL").select(*teaching.columns, "starts", "decoded")
+    assert_same_rows(odd, [(*row, "own", "own") for row in rows])
+    assert dict(docs.dtypes)["ids"] == "array<int>"
+
+
 def test_empty_tables_give_an_empty_result(spark, folder, tmp_path):
     for name in ("documents", "labels", "benchmark"):
         table = spark.read.parquet(f"{folder}/{name}.parquet")
