@@ -62,6 +62,11 @@ def byte_strings(data: np.ndarray | bytes, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
 
 
+def python_bytes(strings: pa.Array) -> list[bytes]:
+    """Byte strings as a list. ``to_pylist`` is far slower, as it makes an Arrow scalar of each."""
+    return strings.to_numpy(zero_copy_only=False).tolist()
+
+
 def lists(offsets: np.ndarray, values: np.ndarray | pa.Array) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
 

@@ -21,7 +21,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.llm.arrays import SPREAD, firsts, lists, offsets_of, ranges, runs
+from tillbook.llm.arrays import SPREAD, firsts, lists, offsets_of, python_bytes, ranges, runs
 from tillbook.llm.buckets import PARCELS, Kind, Route, bucket_count, scatter, unpack
 from tillbook.llm.shards import map_shards, shards, total_bytes
 from tillbook.llm.words import WHITE_SPACE, split_words
@@ -44,7 +44,7 @@ _NGRAM, _RANK, _SIZE = Kind("ngram", 2), Kind("rank", 2), Kind("size", 2)
 def _ngram_sets(texts: pa.Array, n: int) -> tuple[np.ndarray, np.ndarray]:
     """The distinct n-gram hashes of all texts, and how many each text has."""
     words = split_words(texts, WHITE_SPACE)
-    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words.vocabulary.to_pylist()), np.uint64)
+    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, python_bytes(words.vocabulary)), np.uint64)
     lengths = np.diff(words.offsets)
     starts = offsets_of(np.maximum(lengths, n))
     padded = np.zeros(starts[-1] + n, np.uint64)

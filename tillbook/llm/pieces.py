@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from tillbook.llm.arrays import byte_strings, flat_bytes, lists, offsets_of, ranges
+from tillbook.llm.arrays import byte_strings, flat_bytes, lists, offsets_of, python_bytes, ranges
 from tillbook.llm.charmap import SPACE, SPACE_MARK, Aligned, Normaliser
 from tillbook.llm.shards import map_shards, whole_text
 from tillbook.llm.vocabularies import read_vocabulary
@@ -83,7 +83,7 @@ class PieceModel:
         cuts[1:-1] = is_space[1:] & ~is_space[:-1]
         cuts[text.offsets] = True
         words = byte_strings(text.data, np.flatnonzero(cuts)).dictionary_encode()
-        split = self._splitter.encode(words.dictionary.to_pylist(), num_threads=1)
+        split = self._splitter.encode(python_bytes(words.dictionary), num_threads=1)
         ids = np.fromiter(chain.from_iterable(split), np.int32)
         sizes, codes = np.fromiter(map(len, split), np.int64), words.indices.to_numpy()
         return ids[ranges(offsets_of(sizes)[codes], sizes[codes])]

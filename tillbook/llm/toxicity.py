@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.llm.arrays import SPREAD, firsts, runs
+from tillbook.llm.arrays import SPREAD, firsts, python_bytes, runs
 from tillbook.llm.labelled import labelled_sample
 from tillbook.llm.shards import map_shards, shards, whole_text
 from tillbook.llm.words import NON_ALPHANUMERIC, split_words
@@ -32,7 +32,7 @@ _WEIGHT_DECAY = 1e-6
 
 def _subwords(vocabulary: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """``(word, table slot)`` of the n-grams of ``<word>``, size by size, then of whole words."""
-    marked = "".join(f"<{word}>" for word in vocabulary.cast(pa.large_string()).to_pylist())
+    marked = b"".join([b"<%b>" % word for word in python_bytes(vocabulary)]).decode()
     letters = np.frombuffer(marked.lower().encode("utf-32-le"), np.uint32).astype(np.uint64)
     starts, sizes = runs(letters == ord("<"))
     word = np.repeat(np.arange(len(starts), dtype=np.int32), sizes)
