@@ -61,7 +61,8 @@ def test_near_duplicate_groups(spark, folder, texts):
 def test_secret_findings(spark, folder, texts):
     result = queries.secret_findings(spark, folder)
     assert not runs_python(result)
-    for row, spans in zip(by_id(result), map(test_secrets.brute_force, texts), strict=True):
+    whole_matches = (test_secrets.brute_force(text, group=0) for text in texts)
+    for row, spans in zip(by_id(result), whole_matches, strict=True):
         listed = ["{kind}:{start}:{end}".format(**span) for span in spans]
         assert row["base_sha256"] == digest(",".join(listed))
         assert row["n_assign"] + row["n_access"] + row["n_hex"] == len(listed)

@@ -16,14 +16,14 @@ from tillbook.sources.tables import read_table
 ASSIGNMENT = r"""(?ia)(?:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)"""
 
 
-def brute_force(text: str | None) -> list[dict]:
+def brute_force(text: str | None, group: int = 1) -> list[dict]:
     shapes = [
         ("assign", ASSIGNMENT, 8),
         ("access", "(AKIA[A-Z0-9]+)", 16),
         ("hex", "([0-9a-f]+)", 32),
     ]
     found = [
-        {"kind": kind, "start": match.start(1), "end": match.end(1)}
+        {"kind": kind, "start": match.start(group), "end": match.end(group)}
         for kind, pattern, shortest in shapes
         for match in re.finditer(pattern, text or "")
         if len(match[1]) >= shortest
@@ -94,3 +94,10 @@ def test_a_text_of_very_many_secrets_is_masked_in_full(spark, model):
     found = secrets.find_secrets(documents(spark, [text]), model)
     masked, count = secrets.redact_secrets(found).selectExpr("text", "size(secrets)").first()
     assert count == 100_000 and masked.split(secrets.MASK) == ["\ufeffé🙂 "] * count + [""]
+
+
+def test_a_whole_match_starts_at_its_keyword_and_is_judged_by_its_value(spark):
+    texts = [f"🙂 Token = '{'0f' * 16}'", "password = 1234567", None]
+    found = by_id(secrets.find_secrets(documents(spark, texts), whole_matches=True))
+    spans = [[tuple(span.values()) for span in row["secrets"]] for row in found]
+    assert spans == [[("assign", 2, 43), ("hex", 11, 43)], [], []]

@@ -29,23 +29,29 @@ def running(values: Column, combine: Callable[[Column, Column], Column]) -> Colu
     return bind(values, sweeps)
 
 
-def matches(text: Column, pattern: str, group: int = 0) -> Column:
+def matches(text: Column, pattern: str, group: int = 0, whole: bool = False) -> Column:
     """``(start, end, value)`` of a group in each leftmost, non-overlapping match.
 
     Positions are code points from 0, the end exclusive. The group must end where the match
-    ends, and the pattern must not match empty text.
+    ends, and the pattern must not match empty text. With ``whole``, ``start`` is the match's.
     """
 
+    def placed(covered: Column, end: Column, value: Column) -> Column:
+        start = end - F.length(covered)
+        return F.struct(start.alias("start"), end.alias("end"), value.alias("value"))
+
     def locate(found: Column) -> Column:
         gaps = F.slice(F.split(text, pattern), 1, F.size(found))
         steps = F.zip_with(gaps, found, lambda gap, match: F.length(gap) + F.length(match))
         located = F.zip_with(
             running(steps, lambda a, b: a + b),
             F.regexp_extract_all(text, F.lit(pattern), group) if group else found,
-            lambda end, value: F.struct(
-                (end - F.length(value)).alias("start"), end.alias("end"), value.alias("value")
-            ),
+            lambda end, value: placed(value, end, value),
         )
+        if whole and group:
+            located = F.zip_with(
+                found, located, lambda match, part: placed(match, part["end"], part["value"])
+            )
         return F.when(F.size(found) > 0, located).otherwise(F.array())
 
     return bind(F.regexp_extract_all(text, F.lit(pattern), 0), locate)

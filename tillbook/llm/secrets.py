@@ -184,18 +184,22 @@ def find_secrets(
     model: RandomnessModel | None = None,
     shortest_token: int = 16,
     threshold: float = 12.0,
+    whole_matches: bool = False,
 ) -> DataFrame:
     """Add ``secrets``: ``(kind, start, end)`` in code points, ordered by start and then kind.
 
     Each kind of ``SHAPES`` is matched on its own, so spans of different kinds may overlap. With
     a model, a token of ``shortest_token`` characters or more is added as kind ``random`` if its
     log-likelihood ratio reaches the threshold and no shape has the very same span.
+
+    The span of an assignment is its value, which is what a mask should cover. With
+    ``whole_matches`` it starts at the keyword, such as ``password``.
     """
     kinds = [*SHAPES, RANDOM]
 
     def spans_of(text: Column, pattern: str, group: int, accepts) -> Column:
-        found = F.filter(matches(text, pattern, group), lambda match: accepts(match["value"]))
-        return F.transform(found, _packed)
+        found = matches(text, pattern, group, whole_matches)
+        return F.transform(F.filter(found, lambda match: accepts(match["value"])), _packed)
 
     def by_shape(text: Column, shape: Shape) -> Column:
         return spans_of(text, *shape[:2], lambda value: F.length(value) >= shape.shortest)
