@@ -8,14 +8,18 @@ load reads only the invoice months that its own lines fall in.
 
 import logging
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
 from tillbook import schemas
 from tillbook.functions.columns import derive, named, quoted
 from tillbook.functions.periods import in_months, quarter_label
 from tillbook.jobs.running import output_folder
 from tillbook.operators.joins import lookup, union_all
-from tillbook.plans.cleaning import clean_lines
+from tillbook.operators.portions import aggregate_in_portions, is_small
+from tillbook.operators.sieve import may_be_among
+from tillbook.plans.cleaning import classify, clean_lines, standardize
+from tillbook.session import UNSORTED_WRITES, where_unset
 from tillbook.sources.files import Location
 from tillbook.sources.scratch import materialize
 from tillbook.sources.tables import read_table, require_columns, spread, table_path
@@ -34,6 +38,31 @@ _STORED = {
     "flagged_in": "string",
     "is_replacement": "boolean",
 }
+# What a line carries until its copies are known. All other columns follow from these.
+_CARRIED = ("src_pos", *schemas.LINE_FIELDS, "has_customer_id", "loaded_in")
+_LINE_HASH = f"xxhash64({', '.join(schemas.LINE_FIELDS)})"
+
+
+def _without_outdated(written: DataFrame) -> DataFrame:
+    outdated = written.where("is_replacement").selectExpr("src_pos", "false AS is_replacement")
+    return written.join(outdated, outdated.columns, "anti").drop("is_replacement")
+
+
+def _may_repeat(new: DataFrame, written: DataFrame) -> Column:
+    """True for all lines in a group of copies with a new one, and few others. Shuffles hashes."""
+    if is_small(new) and is_small(written):
+        return F.lit(True)
+
+    def repeated(hashes: DataFrame) -> DataFrame:
+        groups = hashes.groupBy("line_hash").agg(*named(repeats="count(*) > 1 AND max(is_new)"))
+        return groups.where("repeats").select("line_hash")
+
+    hashes = union_all(
+        new.select(*named(line_hash=_LINE_HASH, is_new="true")),
+        written.select(*named(line_hash=_LINE_HASH, is_new="false")),
+    )
+    shared = materialize(aggregate_in_portions(hashes, ["line_hash"], repeated))
+    return may_be_among(shared, "line_hash", _LINE_HASH)
 
 
 class LoadedLines:
@@ -43,18 +72,17 @@ class LoadedLines:
         self.spark = spark
         self._loads = Versions(Location(spark, output) / "loaded_lines", prefix="load=")
 
-    def _written(self) -> DataFrame:
+    def _written(self, months: list[str | None] | None) -> DataFrame:
         paths = [load.path for load in self._loads.finished()]
         reader = self.spark.read.schema(schemas.ddl(_STORED))
         if paths:
             reader = reader.option("basePath", self._loads.folder.uri)
-        return reader.parquet(*paths).select(*_STORED)
+        written = reader.parquet(*paths).select(*_STORED)
+        return written.where("true" if months is None else in_months(months))
 
     def read(self, months: list[str | None] | None = None) -> DataFrame:
         """One row per loaded line, with the batches in which it was loaded and flagged."""
-        written = self._written().where("true" if months is None else in_months(months))
-        outdated = written.where("is_replacement").selectExpr("src_pos", "false AS is_replacement")
-        return written.join(outdated, outdated.columns, "anti").drop("is_replacement")
+        return _without_outdated(self._written(months))
 
     def batches(self) -> set[str]:
         """The names under which lines have been loaded."""
@@ -64,28 +92,26 @@ class LoadedLines:
     def load(self, raw: DataFrame, batch: str, months: list[str | None]) -> None:
         """Add raw lines that are not loaded yet, and whose invoice months are among ``months``.
 
-        Copies share their invoice date, so only those months can hold one. Of their stored lines,
-        only those that hash like a new one are compared.
+        Copies share their invoice date, so only those months can hold one. Just the lines whose
+        hash repeats are compared, field by field; the others are written without a shuffle.
         """
-        fields = schemas.LINE_FIELDS
-        line_hash = f"xxhash64({', '.join(fields)})"
-        cleaned = derive(clean_lines(raw), loaded_in=quoted(batch), is_replacement="false")
-        new = materialize(cleaned.select(*(name for name in _STORED if name in cleaned.columns)))
-        hashes = new.selectExpr(f"{line_hash} AS line_hash").distinct()
-        stored = derive(self.read(months), line_hash=line_hash)
-        alike = materialize(lookup(stored, hashes, ["line_hash"], "semi"))
-        sizes = union_all(alike, new).groupBy(*fields).count()
+        fields, written = schemas.LINE_FIELDS, self._written(months)
+        new = materialize(derive(standardize(raw), loaded_in=quoted(batch)).select(*_CARRIED))
+        may_repeat = _may_repeat(new, written)
+        alike = _without_outdated(written.where(may_repeat)).select(*_CARRIED, "is_duplicate_row")
+        new, alike = derive(new, is_replacement="false"), derive(alike, is_replacement="true")
+        compared = materialize(union_all(alike, new.where(may_repeat)))
+        sizes = compared.groupBy(*fields).count()
         repeated = materialize(sizes.where("count > 1").selectExpr(*fields, "true AS has_copy"))
-        unflagged = derive(alike.where("NOT is_duplicate_row"), is_replacement="true")
-        changed = union_all(
-            lookup(new, repeated, fields), lookup(unflagged, repeated, fields, "inner")
-        )
+        judged = lookup(compared.where("is_duplicate_row IS NOT TRUE"), repeated, fields)
+        changed = union_all(judged.where("has_copy OR NOT is_replacement"), new.where(~may_repeat))
         rows = derive(
-            changed,
+            classify(changed),
             is_duplicate_row="has_copy IS NOT NULL",
             flagged_in=f"if(has_copy, greatest(loaded_in, {quoted(batch)}), NULL)",
-        )
-        write_version(self._loads, rows.select(*_STORED), [_MONTH], lambda _: {_BATCH_FILE: batch})
+        ).select(*_STORED)
+        with where_unset(self.spark, UNSORTED_WRITES):
+            write_version(self._loads, rows, [_MONTH], lambda _: {_BATCH_FILE: batch})
 
 
 def _quarters(raw: DataFrame) -> list[Row]:
