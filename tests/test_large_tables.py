@@ -8,10 +8,12 @@ from pyspark.sql import DataFrameWriter
 
 from tests.helpers import PLAIN_LINE, TABLES, assert_same_rows, expected, stored_rows, write_tables
 from tests.test_plans import planned
+from tillbook import schemas
 from tillbook.commands import commands
 from tillbook.operators import portions
 from tillbook.operators.sieve import sift
-from tillbook.sources import tables
+from tillbook.sources import exchange, tables
+from tillbook.sources.foreign_csv import UNREADABLE, read_foreign_csv
 
 
 @pytest.fixture(scope="module")
@@ -71,3 +73,13 @@ def test_a_load_finds_its_copies_by_shuffling_hashes(spark, hot_dir, writes):
     loaded = commands()["incremental_load"](spark, hot_dir)
     assert_same_rows(loaded, expected(hot_dir, "loaded_lines"))
     assert sized_shuffles("\n".join(writes), "line_hash")
+
+
+def test_long_cleaned_exports_are_gzipped_and_load_again(spark, hot_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(exchange, "_SPREADSHEET_ROWS", 100)
+    summary = commands()["clean_data_job"](spark, hot_dir, tmp_path)
+    assert_same_rows(summary, expected(hot_dir, "cleaning_summary"))
+    gzipped = {path.parts[-3] for path in tmp_path.glob("*/*/part-*.csv.gz")}
+    assert gzipped == {"transactions", "data_quality_issues"}
+    loaded = read_foreign_csv(spark, tmp_path / "transactions", schemas.TRANSACTIONS)
+    assert_same_rows(loaded.drop(UNREADABLE), expected(hot_dir, "clean_transactions"))

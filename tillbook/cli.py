@@ -20,7 +20,7 @@ from tillbook.jobs.refresh import STAGES
 from tillbook.jobs.validation import count_failures, validate
 from tillbook.plans.validation import DATA_SETS, ISSUES, TRANSACTIONS
 from tillbook.session import build_session
-from tillbook.sources.exchange import export_csv
+from tillbook.sources.exchange import COMPRESSIONS, export_csv
 from tillbook.streaming.running import Pace
 
 EXIT_FAILED_CHECKS = 1
@@ -38,6 +38,7 @@ _OPTIONS = {
     "min_confidence": {"type": float, "help": "least confidence at which a customer is suggested"},
     "min_invoices": {"type": int, "help": "least invoices that a pair of products must share"},
     "top": {"type": int, "help": "causes to name per dimension before the remainder"},
+    "compression": {"choices": COMPRESSIONS, "help": "of exported lines; by default, by size"},
     "data_set": {"choices": LOADED_TABLES, "help": "what the CSV holds"},
     "reports": {"nargs": "+", "help": "the reports wanted; all by default"},
     "investigations": {"nargs": "+", "help": "the investigations wanted; all by default"},

@@ -15,13 +15,14 @@ from tillbook.plans.masters import build_customers, build_products
 from tillbook.plans.quality import ordered_issue_log
 from tillbook.plans.sample import sample_transactions
 from tillbook.sources.deliveries import read_workbooks
-from tillbook.sources.exchange import export_csv
+from tillbook.sources.exchange import compression_for, export_csv
 from tillbook.sources.layout import publish_transactions
 from tillbook.sources.scratch import materialize
 from tillbook.sources.tables import read_table
 from tillbook.sources.warehouse import Warehouse, open_warehouse
 
 DERIVED_TABLES = ("products", "customers", "data_quality_issues", "cleaning_summary")
+_LINE_TABLES = ("transactions", "data_quality_issues")
 
 
 def write_derived_tables(
@@ -44,13 +45,18 @@ def write_derived_tables(
     return written | {"cleaning_summary": write("cleaning_summary", summary)}
 
 
-def export_cleaned_tables(raw: DataFrame, output: str) -> dict[str, DataFrame]:
+def export_cleaned_tables(
+    raw: DataFrame, output: str, compression: str | None = None
+) -> dict[str, DataFrame]:
     """Clean raw lines, and export the transactions and the four tables derived from them."""
-    transactions = materialize(build_transactions(raw))
-    export_csv(transactions, output, "transactions")
-    return {"transactions": transactions} | write_derived_tables(
-        raw, transactions, lambda name, table: export_csv(table, output, name)
-    )
+    compression = compression or compression_for(raw)
+
+    def export(name: str, table: DataFrame) -> DataFrame:
+        return export_csv(table, output, name, compression if name in _LINE_TABLES else "none")
+
+    transactions = materialize(build_transactions(raw, by_date=True))
+    export("transactions", transactions)
+    return {"transactions": transactions} | write_derived_tables(raw, transactions, export)
 
 
 def publish_derived_tables(warehouse: Warehouse, raw: DataFrame) -> dict[str, DataFrame]:
@@ -62,22 +68,28 @@ def publish_derived_tables(warehouse: Warehouse, raw: DataFrame) -> dict[str, Da
     return write_derived_tables(raw, warehouse.table("transactions"), publish)
 
 
-def clean_data_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def clean_data_job(
+    spark: SparkSession, data_dir: str, output: str | None = None, compression: str | None = None
+) -> DataFrame:
     """Clean the raw lines and export transactions, products, customers, issue log and summary.
 
     Returns the summary. The raw input is checked before anything is written and never changed.
+    Transactions too many for a spreadsheet, and their log, are gzipped unless ``compression`` is
+    ``none``.
     """
     raw = read_table(spark, data_dir, "invoice_lines")
-    exports = export_cleaned_tables(raw, output_folder(spark, output))
+    exports = export_cleaned_tables(raw, output_folder(spark, output), compression)
     return as_doubles(exports["cleaning_summary"])
 
 
-def clean_workbooks_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def clean_workbooks_job(
+    spark: SparkSession, data_dir: str, output: str | None = None, compression: str | None = None
+) -> DataFrame:
     """Run the cleaning job on the lines of all acceptable workbooks; returns the transactions."""
     delivery = read_workbooks(spark, data_dir, in_order=True)
     output = output_folder(spark, output)
     raw = store_workbooks(delivery, output).where("reason IS NULL").select(*schemas.RAW_LINES)
-    return export_cleaned_tables(raw, output)["transactions"]
+    return export_cleaned_tables(raw, output, compression)["transactions"]
 
 
 def csv_round_trip(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

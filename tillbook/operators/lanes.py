@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from tillbook.functions.columns import derive
+from tillbook.operators.portions import Portions
 
 BLOCK_BITS = 16
 SPAN_BITS = 24
@@ -52,26 +53,33 @@ def _block_starts(rows: DataFrame) -> DataFrame:
     )
 
 
-def number_rows(rows: DataFrame, position: str, number: str) -> DataFrame:
+def number_rows(
+    rows: DataFrame,
+    position: str,
+    number: str,
+    portions: Portions = Portions(),
+    placed_like: DataFrame | None = None,
+) -> DataFrame:
     """Add column ``number``, which runs from 1 without gaps in the order of ``position``.
 
     Each block is led by an extra row that carries the count of all earlier rows, so a running
     sum within the block gives the final number and nothing is joined or broadcast.
+    ``placed_like`` is a cheaper frame with the same positions, in which to count the blocks.
     """
     blocked = derive(rows, _block=_block_of(position), _step="1L")
-    led = blocked.unionByName(_block_starts(blocked), allowMissingColumns=True)
+    blocks = derive(rows if placed_like is None else placed_like, _block=_block_of(position))
+    led = blocked.unionByName(_block_starts(blocks), allowMissingColumns=True)
     block_so_far = f"PARTITION BY _lane, _block ORDER BY {position} ROWS UNBOUNDED PRECEDING"
     return (
-        derive(led, _lane=_lane_of("_block"))
-        .repartition("_lane")
+        portions.by_hash(derive(led, _lane=_lane_of("_block")), "_lane")
         .selectExpr("*", f"sum(_step) OVER ({block_so_far}) AS {number}")
         .where(f"{position} IS NOT NULL")
         .drop("_block", "_step")
     )
 
 
-def count_copies(rows: DataFrame, fields: Sequence[str], position: str) -> DataFrame:
-    """Add ``copies``, the number of rows equal in ``fields`` (nulls too), and ``has_copy``.
+def _count_by_lanes(rows: DataFrame, fields: Sequence[str], position: str) -> DataFrame:
+    """``count_copies`` for groups of any size.
 
     Equal rows are counted within each lane, and only each lane's first one goes on to meet the
     others. A group that holds a third of the table thus sends one row per lane to one task.
@@ -96,3 +104,29 @@ def count_copies(rows: DataFrame, fields: Sequence[str], position: str) -> DataF
         has_copy="coalesce(_met > 1, false)",
         copies="max(if(_stays_in IS NULL, _met, NULL)) OVER (PARTITION BY _first)",
     ).drop("_lane", "_hash", "_first", "_in_lane", "_stays_in", "_met")
+
+
+def count_copies(
+    rows: DataFrame,
+    fields: Sequence[str],
+    position: str,
+    portions: Portions | None = None,
+    along: str | None = None,
+) -> DataFrame:
+    """Add ``copies``, the number of rows equal in ``fields`` (nulls too), and ``has_copy``.
+
+    Given the ``portions`` for those fields, only hot groups go by lanes and each other group meets
+    in one task. With ``along``, one of the fields, those tasks hold ranges of its values.
+    """
+    if portions is None:
+        return _count_by_lanes(rows, fields, position)
+    keys = [along, "_hash"] if along else ["_hash"]
+    shuffle = portions.by_range if along else portions.by_hash
+    group = ", ".join(dict.fromkeys([*keys, *fields]))
+
+    def count_in_place(part: DataFrame) -> DataFrame:
+        placed = shuffle(derive(part.drop("_lane"), _hash=f"hash({', '.join(fields)})"), *keys)
+        counted = derive(placed, copies=f"count(*) OVER (PARTITION BY {group})")
+        return derive(counted, has_copy="copies > 1").drop("_hash")
+
+    return portions.apply(rows, count_in_place, lambda hot: _count_by_lanes(hot, fields, position))

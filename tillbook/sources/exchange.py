@@ -21,6 +21,15 @@ _DIALECT = {
 # A file with line breaks inside fields cannot be split, so its size bounds a reading task.
 _RECORDS_PER_FILE = 1_000_000
 
+COMPRESSIONS = ("none", "gzip")
+_SPREADSHEET_ROWS = 1 << 20
+_FAST_GZIP = {"zlib.compress.level": "BEST_SPEED"}
+
+
+def compression_for(stored: DataFrame) -> str:
+    """Plain text for as many rows as a spreadsheet opens. Only programs read more, and get gzip."""
+    return "gzip" if stored.count() >= _SPREADSHEET_ROWS else "none"
+
 
 def read_csv(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
     """Read back an export. A header or value that does not fit fails the read."""
@@ -30,11 +39,13 @@ def read_csv(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
     return reader.csv(current(Location(spark, path)).path, enforceSchema=False, mode="FAILFAST")
 
 
-def export_csv(frame: DataFrame, output: str, name: str) -> DataFrame:
+def export_csv(frame: DataFrame, output: str, name: str, compression: str = "none") -> DataFrame:
     """Replace the export ``name`` of an output location; returns a frame that reads it back."""
     spark = frame.sparkSession
     writer = frame.write.options(
         **_DIALECT,
+        **_FAST_GZIP,
+        compression=compression,
         lineSep="\n",
         timestampNTZFormat="yyyy-MM-dd HH:mm:ss.SSSSSS",
         maxRecordsPerFile=_RECORDS_PER_FILE,
