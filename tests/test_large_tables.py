@@ -12,6 +12,7 @@ from tillbook import schemas
 from tillbook.commands import commands
 from tillbook.operators import portions
 from tillbook.operators.sieve import sift
+from tillbook.plans import demand
 from tillbook.sources import exchange, tables
 from tillbook.sources.foreign_csv import UNREADABLE, read_foreign_csv
 
@@ -83,3 +84,12 @@ def test_long_cleaned_exports_are_gzipped_and_load_again(spark, hot_dir, tmp_pat
     assert gzipped == {"transactions", "data_quality_issues"}
     loaded = read_foreign_csv(spark, tmp_path / "transactions", schemas.TRANSACTIONS)
     assert_same_rows(loaded.drop(UNREADABLE), expected(hot_dir, "clean_transactions"))
+
+
+def test_pairs_are_counted_by_more_tasks_the_more_there_are(spark, hot_dir, writes, monkeypatch):
+    monkeypatch.setattr(demand, "_PAIRS_PER_TASK", 500)
+    name = "products_bought_together"
+    assert_same_rows(commands()[name](spark, hot_dir), expected(hot_dir, name))
+    by_pair = r"partitioning\(stock_code_a#\d+, stock_code_b#\d+, (\d+)"
+    [tasks] = re.findall(by_pair, "\n".join(writes))
+    assert int(tasks) > 8 and spark.conf.get("spark.sql.shuffle.partitions") == "4"

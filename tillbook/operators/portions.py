@@ -6,7 +6,8 @@ set apart, and only they are aggregated where they lie.
 """
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -83,3 +84,23 @@ def aggregate_in_portions(
     if not portions.tasks:
         return aggregate(rows)
     return portions.apply(rows, lambda part: aggregate(portions.by_hash(part, *keys)), aggregate)
+
+
+@contextmanager
+def shuffling_into(spark: SparkSession, tasks: int) -> Iterator[None]:
+    """Give each shuffle of the actions inside so many tasks, however few bytes it moves."""
+    settings = {
+        "spark.sql.shuffle.partitions": str(tasks),
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

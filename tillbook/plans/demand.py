@@ -9,6 +9,8 @@ from tillbook.functions.measures import summarize
 from tillbook.functions.money import as_doubles, cents, or_zero
 from tillbook.functions.periods import month_label
 from tillbook.operators.joins import attach_row, lookup, union_all
+from tillbook.operators.portions import aggregate_in_portions, shuffling_into, tasks_for
+from tillbook.operators.sieve import may_be_among
 from tillbook.plans.cleaning import read_clean_lines, read_report_lines
 from tillbook.sources.scratch import materialize
 from tillbook.sources.tables import read_table
@@ -18,6 +20,7 @@ MIN_INVOICES = 5
 _SALE = ("transaction_status", "stock_code", "invoice_date", "quantity", "completed_sales_amount")
 # A larger basket has its pairs formed by several tasks.
 _CODES_PER_SLICE = 256
+_PAIRS_PER_TASK = 1_500_000
 
 
 def _volume_effect() -> str:
@@ -76,10 +79,29 @@ def _count_pairs(items: DataFrame) -> DataFrame:
     seconds = sized.selectExpr(
         "invoice_no", "explode(sequence(0L, slices - 1)) AS slice", "stock_code AS stock_code_b"
     )
-    pairs = firsts.join(seconds, ["invoice_no", "slice"]).where("stock_code_a < stock_code_b")
+    # A broadcast join would form all pairs in the few tasks that scan the items.
+    met = firsts.hint("merge").join(seconds, ["invoice_no", "slice"])
+    pairs = met.where("stock_code_a < stock_code_b")
     return pairs.groupBy("stock_code_a", "stock_code_b").agg(*named(pair_invoices="count(*)"))
 
 
+def _promising_pairs(items: DataFrame, credited: DataFrame, min_invoices: int) -> DataFrame:
+    """The stored counts of the pairs that meet often enough, or whose codes may both be credited.
+
+    Pairs far outnumber their items, so their number decides how many tasks form and count them.
+    """
+    spark, sizes = items.sparkSession, items.groupBy("invoice_no").count()
+    [work] = sizes.selectExpr("coalesce(sum(double(count) * (count + 1) / 2), 0)").first()
+    first, second = (
+        may_be_among(credited, "xxhash64(stock_code)", f"xxhash64(stock_code_{side})")
+        for side in "ab"
+    )
+    is_promising = (F.col("pair_invoices") >= min_invoices) | first & second
+    pairs = _count_pairs(items).where(is_promising)
+    with shuffling_into(spark, tasks_for(spark, int(work), _PAIRS_PER_TASK)):
+        return materialize(pairs)
+
+
 def find_product_pairs(lines: DataFrame, min_invoices: int = MIN_INVOICES) -> DataFrame:
     """The pairs of products on at least ``min_invoices`` invoices, with confidence and lift.
 
@@ -87,8 +109,8 @@ def find_product_pairs(lines: DataFrame, min_invoices: int = MIN_INVOICES) -> Da
     baskets, fewer than ``min_invoices`` of them: a pair that counts must also meet elsewhere, and
     is credited with those baskets afterwards.
     """
-    sold = lines.where(m.IS_COMPLETED).select("invoice_no", "stock_code").dropna()
-    items = materialize(sold.distinct())
+    sold = materialize(lines.where(m.IS_COMPLETED).select("invoice_no", "stock_code").dropna())
+    items = materialize(aggregate_in_portions(sold, ["invoice_no"], lambda part: part.distinct()))
     baskets = items.groupBy("invoice_no").count()
     largest = baskets.orderBy(F.desc("count")).limit(max(min_invoices - 1, 0)).collect()
     is_largest = f"invoice_no IN ({quoted(*(row[0] for row in largest))})" if largest else "false"
@@ -96,7 +118,7 @@ def find_product_pairs(lines: DataFrame, min_invoices: int = MIN_INVOICES) -> Da
     products = items.groupBy("stock_code").agg(*presence)
     frequent = materialize(products.where(f"invoices >= {min_invoices}"))
     paired = lookup(items.where(f"NOT {is_largest}"), frequent, ["stock_code"], "semi")
-    pairs = materialize(_count_pairs(materialize(paired)))
+    pairs = _promising_pairs(materialize(paired), frequent.where("size(large) > 0"), min_invoices)
     for side in "ab":
         details = frequent.toDF(*(f"{column}_{side}" for column in frequent.columns))
         pairs = lookup(pairs, details, [f"stock_code_{side}"], "inner")
