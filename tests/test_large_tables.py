@@ -6,10 +6,19 @@ from datetime import datetime
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from tests.helpers import PLAIN_LINE, TABLES, assert_same_rows, expected, stored_rows, write_tables
+from tests.helpers import (
+    PLAIN_LINE,
+    TABLES,
+    assert_same_rows,
+    expected,
+    stored_rows,
+    tuples,
+    write_tables,
+)
 from tests.test_plans import planned
 from tillbook import schemas
 from tillbook.commands import commands
+from tillbook.models import attribution
 from tillbook.operators import portions
 from tillbook.operators.sieve import sift
 from tillbook.plans import demand
@@ -93,3 +102,22 @@ def test_pairs_are_counted_by_more_tasks_the_more_there_are(spark, hot_dir, writ
     by_pair = r"partitioning\(stock_code_a#\d+, stock_code_b#\d+, (\d+)"
     [tasks] = re.findall(by_pair, "\n".join(writes))
     assert int(tasks) > 8 and spark.conf.get("spark.sql.shuffle.partitions") == "4"
+
+
+def test_attribution_joins_only_the_counts_that_it_needs(spark, monkeypatch):
+    known = spark.range(3000).selectExpr(
+        "string(id) AS invoice_no",
+        *(f"string(id % 300) AS {name}" for name in ("customer_id", "country", "stock_code")),
+        "1 AS quantity",
+    )
+    anonymous = known.where("invoice_no = '7'").replace("7", "new", "invoice_no")
+    joined, join = [], attribution.lookup
+
+    def noting(rows, table, *arguments, **options):
+        joined.extend(side for side in (rows, table) if "count" in side.columns)
+        return join(rows, table, *arguments, **options)
+
+    monkeypatch.setattr(attribution, "lookup", noting)
+    found = attribution.suggest_customers(anonymous, known)
+    assert tuples(found.drop("basis")) == [("new", "7", 0.6667)]
+    assert max(counts.count() for counts in joined) < 500

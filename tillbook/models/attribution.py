@@ -19,7 +19,8 @@ from tillbook.functions.measures import summarize
 from tillbook.functions.money import as_doubles, cents, or_zero
 from tillbook.jobs.running import output_folder
 from tillbook.operators.joins import attach_row, lookup, union_all
-from tillbook.plans.cleaning import read_report_lines
+from tillbook.operators.sieve import sift
+from tillbook.plans.cleaning import read_by_invoice
 from tillbook.sources.exchange import export_csv
 from tillbook.sources.scratch import materialize
 
@@ -33,6 +34,10 @@ _WEIGHT = "if(basis = 'same_invoice', 100, 1)"
 # Invoices of unseen customers assumed behind every clue, so that a rare one is not taken as sure.
 _DOUBT = "if(basis = 'same_invoice', 0.01, 5)"
 
+# A customer's part of the invoices with a clue, and the largest such part.
+_SHARE = f"(count / (total + {_DOUBT}))"
+_LARGEST_SHARE = f"(most / (total + {_DOUBT}))"
+
 _CLUE = ["basis", "clue"]
 _BUYER = ("invoice_no", "customer_id", "country")
 _INVOICE_CLUES = {
@@ -72,21 +77,22 @@ def _clues(items: DataFrame) -> DataFrame:
     )
 
 
-def _shares(known: DataFrame) -> DataFrame:
-    """``(basis, clue, candidate, share)``: each customer's part of the invoices with a clue."""
-    counts = materialize(_clues(known).groupBy(*_CLUE, "customer_id").count())
-    totals = counts.groupBy(*_CLUE).agg(*named(total="sum(count)"))
-    return lookup(counts, totals, _CLUE).selectExpr(
-        *_CLUE, "customer_id AS candidate", f"count / (total + {_DOUBT}) AS share"
-    )
+def _clue_counts(known: DataFrame) -> DataFrame:
+    """``(basis, clue, candidate, count)``: each customer's invoices with a clue."""
+    return _clues(known).groupBy(*_CLUE, *named(candidate="customer_id")).count()
+
+
+def _seen_clues(anonymous: DataFrame, counts: DataFrame) -> DataFrame:
+    """The clues that some customer has left, with the ``total`` and ``most`` of their counts."""
+    totals = counts.groupBy(*_CLUE).agg(*named(total="sum(count)", most="max(count)"))
+    return lookup(_clues(anonymous).drop("customer_id"), totals, _CLUE, "inner")
 
 
-def _weighed_clues(anonymous: DataFrame, shares: DataFrame) -> DataFrame:
-    """The clues that some customer has left, with weights that add up to 1 per invoice."""
-    seen = materialize(lookup(_clues(anonymous), shares.select(*_CLUE).distinct(), _CLUE, "semi"))
-    kinds = seen.groupBy("invoice_no", "basis").count()
+def _weights(clues: DataFrame) -> DataFrame:
+    """``(invoice_no, basis, weight)``, such that the weights of an invoice's clues add up to 1."""
+    kinds = clues.groupBy("invoice_no", "basis").count()
     weight = f"{_WEIGHT} / count / sum({_WEIGHT}) OVER (PARTITION BY invoice_no)"
-    return lookup(seen, derive(kinds, weight=weight), ["invoice_no", "basis"])
+    return derive(kinds, weight=weight).drop("count")
 
 
 def _priors(known: DataFrame) -> DataFrame:
@@ -105,19 +111,28 @@ def suggest_customers(
     Pairing an invoice with everyone who shares a clue would pair it with a whole country. But
     shares below half of ``min_confidence`` add less than that half in all, so whoever reaches it
     gets the other half from larger shares. Few can, and just they are scored, on every clue.
+    Shares are worked out only where they are used, so most counts never enter a join.
     """
-    shares = materialize(_shares(known))
-    clues = materialize(_weighed_clues(anonymous, shares))
-    support, half = "sum(CAST(weight * share AS decimal(16,15)))", min_confidence / 2
-    finalists = (
-        lookup(clues, shares.where(f"share >= {half}"), _CLUE, "inner")
+    counts = materialize(_clue_counts(known))
+    clues = materialize(_seen_clues(anonymous, counts))
+    support, half = f"sum(CAST(weight * {_SHARE} AS decimal(16,15)))", min_confidence / 2
+    is_telling, kind = f"{_LARGEST_SHARE} >= {half}", ["invoice_no", "basis"]
+    weights = materialize(_weights(clues))
+    telling = materialize(lookup(clues.where(is_telling), weights, kind))
+    totals = telling.select(*_CLUE, "total").distinct()
+    shares = lookup(sift(counts, telling, _CLUE), totals, _CLUE, "inner")
+    finalists = materialize(
+        lookup(telling, shares.where(f"{_SHARE} >= {half}").drop("total"), _CLUE, "inner")
         .groupBy("invoice_no", "candidate")
         .agg(*named(support=support))
         .where(f"support >= {half}")
+        .drop("support")
     )
-    tried = materialize(lookup(clues, finalists.drop("support"), ["invoice_no"], "inner"))
+    contested = lookup(sift(clues, finalists, ["invoice_no"]), weights, kind)
+    tried = materialize(lookup(contested, finalists, ["invoice_no"], "inner", skewed_like=clues))
+    own_clue = [*_CLUE, "candidate"]
     scores = (
-        lookup(tried, shares, [*_CLUE, "candidate"], "inner")
+        lookup(tried, sift(counts, tried, own_clue), own_clue, "inner")
         .groupBy("invoice_no", "candidate", "basis")
         .agg(*named(support=support))
         .groupBy("invoice_no", "candidate")
@@ -199,7 +214,7 @@ def attribute_missing_customers(
     min_confidence: float = MIN_CONFIDENCE,
 ) -> DataFrame:
     """Suggest a known customer for each anonymous invoice whose clues point to one; else null."""
-    items = materialize(invoice_items(read_report_lines(spark, data_dir)))
+    items = materialize(read_by_invoice(spark, data_dir, invoice_items))
     folder = f"{output_folder(spark, output)}/attribute_missing_customers"
     export_csv(backtest(items, cutoff, min_confidence), folder, "quality")
     return as_doubles(attribute_invoices(items, min_confidence))
