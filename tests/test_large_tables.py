@@ -24,6 +24,7 @@ from tillbook.operators.sieve import sift
 from tillbook.plans import demand
 from tillbook.sources import exchange, tables
 from tillbook.sources.foreign_csv import UNREADABLE, read_foreign_csv
+from tillbook.sources.warehouse import Warehouse
 
 
 @pytest.fixture(scope="module")
@@ -121,3 +122,27 @@ def test_attribution_joins_only_the_counts_that_it_needs(spark, monkeypatch):
     found = attribution.suggest_customers(anonymous, known)
     assert tuples(found.drop("basis")) == [("new", "7", 0.6667)]
     assert max(counts.count() for counts in joined) < 500
+
+
+PUBLISHING = [
+    "consolidate_deliveries_job",
+]
+
+
+@pytest.mark.parametrize("name", PUBLISHING)
+def test_copies_are_found_in_the_shuffle_that_lays_out_the_table(
+    spark, odd_dir, writes, monkeypatch, name
+):
+    register = Warehouse.register
+
+    def stop_once_published(warehouse, table):
+        register(warehouse, table)
+        raise InterruptedError
+
+    monkeypatch.setattr(Warehouse, "register", stop_once_published)
+    with pytest.raises(InterruptedError):
+        commands()[name](spark, odd_dir)
+    assert min(sized_shuffles(writes[-1], "invoice_date")) > 4
+    assert writes[-1].count("rangepartitioning") == 1
+    wanted = expected(odd_dir, "clean_transactions").drop_columns("raw_row_id")
+    assert_same_rows(spark.table("transactions").select(wanted.column_names), wanted)

@@ -17,7 +17,7 @@ from tillbook.schemas import FILE_KEY
 from tillbook.sources.deliveries import Delivery, is_delivered, read_csv_files, read_workbooks
 from tillbook.sources.exchange import export_csv
 from tillbook.sources.files import Location
-from tillbook.sources.layout import publish_transactions
+from tillbook.sources.layout import keep_date_ranges, publish_transactions
 from tillbook.sources.scratch import materialize
 from tillbook.sources.tables import read_table, require_columns, table_path
 from tillbook.sources.warehouse import open_warehouse
@@ -110,7 +110,8 @@ def consolidate_deliveries_job(
     lines = delivered.where("role = 'line'").drop("role")
     raw = materialize(derive(lines, src_pos="monotonically_increasing_id()"))
     warehouse = open_warehouse(spark, output, database)
-    transactions = publish_transactions(build_transactions(raw, *FILE_KEY), warehouse)
+    cleaned = build_transactions(raw, *FILE_KEY, by_date=True)
+    transactions = publish_transactions(cleaned, warehouse, keep_date_ranges)
     issues = publish_derived_tables(warehouse, lines)["data_quality_issues"]
     ledger = materialize(build_ledger(delivered, transactions, issues))
     export_csv(ledger.drop("raised_flags").orderBy(*FILE_KEY), output, "delivery_ledger")

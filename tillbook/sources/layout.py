@@ -4,6 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
+from tillbook.operators.portions import Step
 from tillbook.sources.warehouse import Warehouse
 
 _MONTH = "invoice_year_month"
@@ -16,15 +17,26 @@ _BLOOM_FILTERS = {
 }
 
 
-def publish_transactions(transactions: DataFrame, warehouse: Warehouse) -> DataFrame:
+def into_date_ranges(transactions: DataFrame) -> DataFrame:
+    """Deal transactions into ranges of dates. The row id splits even a single heavy moment."""
+    return transactions.repartitionByRange("invoice_date", "raw_row_id")
+
+
+def keep_date_ranges(transactions: DataFrame) -> DataFrame:
+    """Leave transactions that were built ``by_date`` in the ranges that they have."""
+    return transactions
+
+
+def publish_transactions(
+    transactions: DataFrame, warehouse: Warehouse, arrange: Step = into_date_ranges
+) -> DataFrame:
     """Replace the ``transactions`` table and return it as stored.
 
     A month is a folder, and each of its files covers a short range of dates. Within a file, the
     sort order lets Parquet statistics skip by status, country and product, and dictionaries or
-    Bloom filters skip by invoice and customer. The row id splits even a single heavy moment.
+    Bloom filters skip by invoice and customer.
     """
-    by_date = transactions.repartitionByRange("invoice_date", "raw_row_id")
-    arranged = by_date.sortWithinPartitions(*_SORT_ORDER)
+    arranged = arrange(transactions).sortWithinPartitions(*_SORT_ORDER)
     return warehouse.publish("transactions", arranged, [_MONTH], **_BLOOM_FILTERS)
 
 
