@@ -146,3 +146,9 @@ def test_copies_are_found_in_the_shuffle_that_lays_out_the_table(
     assert writes[-1].count("rangepartitioning") == 1
     wanted = expected(odd_dir, "clean_transactions").drop_columns("raw_row_id")
     assert_same_rows(spark.table("transactions").select(wanted.column_names), wanted)
+
+
+def test_product_months_are_totalled_and_compared_in_portions(spark, hot_dir, writes):
+    compared = commands()["year_over_year_sales"](spark, hot_dir)
+    assert sized_shuffles(writes[-1], "month") and sized_shuffles(planned(compared), "month")
+    assert_same_rows(compared, expected(hot_dir, "year_over_year_sales"))

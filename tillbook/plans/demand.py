@@ -18,6 +18,7 @@ from tillbook.sources.tables import read_table
 MIN_INVOICES = 5
 
 _SALE = ("transaction_status", "stock_code", "invoice_date", "quantity", "completed_sales_amount")
+_PRODUCT_MONTH = ("month", "stock_code")
 # A larger basket has its pairs formed by several tasks.
 _CODES_PER_SLICE = 256
 _PAIRS_PER_TASK = 1_500_000
@@ -32,6 +33,10 @@ def _volume_effect() -> str:
     return cents(f"CAST({mills} AS decimal(32,0)) * 0.001")
 
 
+def _monthly_totals(sold: DataFrame) -> DataFrame:
+    return summarize(sold, *_PRODUCT_MONTH, units="sum(quantity)", sales=cents(m.SALES))
+
+
 def compare_years(lines: DataFrame) -> DataFrame:
     """Each product's monthly sales beside the year before, with the change split three ways.
 
@@ -40,21 +45,15 @@ def compare_years(lines: DataFrame) -> DataFrame:
     """
     sold = lines.where(f"{m.IS_COMPLETED} AND quantity > 0").dropna(subset=_SALE[2:])
     month = "make_date(year(invoice_date), month(invoice_date), 1)"
-    totals = materialize(
-        summarize(
-            derive(sold, month=month),
-            "month",
-            "stock_code",
-            units="sum(quantity)",
-            sales=cents(m.SALES),
-        )
-    )
+    dated = materialize(derive(sold, month=month).select(*_PRODUCT_MONTH, *_SALE[3:]))
+    totals = materialize(aggregate_in_portions(dated, _PRODUCT_MONTH, _monthly_totals))
     prior = totals.selectExpr(
         "add_months(month, 12) AS month", "stock_code", "units prior_units", "sales prior_sales"
     )
-    months = totals.select("month").intersect(prior.select("month"))
+    months = totals.select("month").distinct().intersect(prior.select("month").distinct())
     figures = ("prior_units", "units", "prior_sales", "sales")
-    both = union_all(totals, prior).groupBy("month", "stock_code")
+    tasks = tasks_for(lines.sparkSession, 2 * totals.count())
+    both = union_all(totals, prior).repartition(tasks, *_PRODUCT_MONTH).groupBy(*_PRODUCT_MONTH)
     sides = both.agg(*named(**{name: or_zero(f"max({name})") for name in figures}))
     compared = attach_row(sides, months.selectExpr("collect_set(month) AS months"))
     continued = "units > 0 AND prior_units > 0"
