@@ -152,3 +152,13 @@ def test_product_months_are_totalled_and_compared_in_portions(spark, hot_dir, wr
     compared = commands()["year_over_year_sales"](spark, hot_dir)
     assert sized_shuffles(writes[-1], "month") and sized_shuffles(planned(compared), "month")
     assert_same_rows(compared, expected(hot_dir, "year_over_year_sales"))
+
+
+@pytest.mark.parametrize("compression, suffix", [(None, ".gz"), ("none", ".csv")])
+def test_a_long_round_trip_is_gzipped_unless_asked_plain(
+    spark, odd_dir, tmp_path, monkeypatch, compression, suffix
+):
+    monkeypatch.setattr(exchange, "_SPREADSHEET_ROWS", 100)
+    read_back = commands()["csv_round_trip"](spark, odd_dir, tmp_path, compression)
+    assert {path.suffix for path in tmp_path.glob("transactions/*/part-*")} == {suffix}
+    assert_same_rows(read_back, expected(odd_dir, "clean_transactions"))

@@ -92,10 +92,16 @@ def clean_workbooks_job(
     return export_cleaned_tables(raw, output, compression)["transactions"]
 
 
-def csv_round_trip(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Export the cleaned transactions as CSV and return what a receiver reads back."""
-    transactions = clean_transactions(spark, data_dir)
-    return export_csv(transactions, output_folder(spark, output), "transactions")
+def csv_round_trip(
+    spark: SparkSession, data_dir: str, output: str | None = None, compression: str | None = None
+) -> DataFrame:
+    """Export the cleaned transactions as CSV and return what a receiver reads back.
+
+    Transactions too many for a spreadsheet are gzipped unless ``compression`` is ``none``.
+    """
+    raw = read_table(spark, data_dir, "invoice_lines")
+    transactions, output = build_transactions(raw, by_date=True), output_folder(spark, output)
+    return export_csv(transactions, output, "transactions", compression or compression_for(raw))
 
 
 def partitioned_layout(
