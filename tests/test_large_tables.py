@@ -126,6 +126,7 @@ def test_attribution_joins_only_the_counts_that_it_needs(spark, monkeypatch):
 
 PUBLISHING = [
     "consolidate_deliveries_job",
+    "validate_outputs_job",
 ]
 
 
@@ -162,3 +163,11 @@ def test_a_long_round_trip_is_gzipped_unless_asked_plain(
     read_back = commands()["csv_round_trip"](spark, odd_dir, tmp_path, compression)
     assert {path.suffix for path in tmp_path.glob("transactions/*/part-*")} == {suffix}
     assert_same_rows(read_back, expected(odd_dir, "clean_transactions"))
+
+
+def test_distinct_counts_do_not_multiply_stored_rows(spark, hot_dir, writes):
+    results = commands()["validate_outputs_job"](spark, hot_dir)
+    assert tuples(results.select("status")) == [("PASS",)] * 50
+    assert "Expand" not in "".join(writes)
+    for name in ("cleaning_summary", "executive_kpi_summary"):
+        assert_same_rows(spark.table(name), expected(hot_dir, name))

@@ -21,7 +21,7 @@ from tillbook.plans.validation import DATA_SETS, ISSUES, TRANSACTIONS, audit, co
 from tillbook.sources.exchange import export_csv, read_csv
 from tillbook.sources.files import Location
 from tillbook.sources.foreign_csv import read_foreign_csv
-from tillbook.sources.layout import publish_transactions
+from tillbook.sources.layout import keep_date_ranges, publish_transactions
 from tillbook.sources.tables import read_table, table_path
 from tillbook.sources.versions import current
 from tillbook.sources.warehouse import SCHEMA_FILE, open_warehouse, read_version
@@ -141,7 +141,8 @@ def validate_outputs_job(
     raw = read_table(spark, data_dir, "invoice_lines")
     output = output_folder(spark, output)
     warehouse = open_warehouse(spark, output, database)
-    stored = publish_transactions(build_transactions(raw), warehouse)
+    transactions = build_transactions(raw, by_date=True)
+    stored = publish_transactions(transactions, warehouse, keep_date_ranges)
     publish_derived_tables(warehouse, raw)
     warehouse.publish("executive_kpi_summary", as_doubles(executive_kpis(stored)))
     return validate_tables(spark, warehouse.tables(*DATA_SETS), output).drop("scope")

@@ -8,6 +8,7 @@ from tillbook.functions.columns import derive, named
 from tillbook.functions.measures import lines_where, summarize
 from tillbook.functions.money import as_doubles, cents, or_zero, percent, ratio
 from tillbook.operators.metrics import long_form
+from tillbook.operators.totals import grand_totals
 from tillbook.plans.cleaning import read_report_lines, with_boolean_flags
 from tillbook.sources.tables import read_table
 
@@ -82,7 +83,7 @@ CLEANING_MEASURES = {
     "missing_description_rows": lines_where("is_missing_description"),
     "duplicate_rows": _DUPLICATES,
     "zero_or_negative_unit_price_rows": lines_where("is_zero_or_negative_unit_price"),
-    "unique_invoice_count": "count(DISTINCT invoice_no)",
+    "unique_invoice_count": m.INVOICES,
     "unique_product_count": m.PRODUCTS,
     "known_customer_count": m.KNOWN_CUSTOMERS,
     "country_count": m.COUNTRIES,
@@ -117,7 +118,7 @@ def core_kpis(transactions: DataFrame, *names: str) -> DataFrame:
 
 def executive_kpis(transactions: DataFrame, *names: str) -> DataFrame:
     """The named executive KPIs, or all 18, in one row."""
-    return summarize(transactions, **_chosen(EXECUTIVE_MEASURES, names))
+    return grand_totals(transactions, **_chosen(EXECUTIVE_MEASURES, names))
 
 
 def quality_kpis(transactions: DataFrame, *names: str) -> DataFrame:
@@ -145,7 +146,7 @@ def cleaning_metrics(transactions: DataFrame, **counted: DataFrame) -> DataFrame
     ``raw_rows``, so that a lost line shows.
     """
     sizes = {name: table.selectExpr("count(*)").scalar() for name, table in counted.items()}
-    return long_form(summarize(transactions, **CLEANING_MEASURES).withColumns(sizes))
+    return long_form(grand_totals(transactions, **CLEANING_MEASURES).withColumns(sizes))
 
 
 def month_country_cube(transactions: DataFrame) -> DataFrame:

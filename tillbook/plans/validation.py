@@ -15,10 +15,11 @@ from pyspark.sql import functions as F
 
 from tillbook import schemas
 from tillbook.functions.columns import derive, named, quoted
-from tillbook.functions.measures import IS_CANCELLED, IS_COMPLETED, summarize
+from tillbook.functions.measures import IS_CANCELLED, IS_COMPLETED
 from tillbook.functions.money import cents
 from tillbook.operators.joins import union_all
 from tillbook.operators.metrics import compare_metrics, long_form
+from tillbook.operators.totals import grand_totals
 from tillbook.plans.checks import AMOUNT_TESTS, FLAG_TESTS, unknown_statuses
 from tillbook.plans.cleaning import with_boolean_flags
 from tillbook.plans.kpis import AUDIT_MEASURES
@@ -203,7 +204,7 @@ def _actual_figures(
             )
         else:
             rows = with_boolean_flags(tables[data_set])
-        figures.append(long_form(summarize(rows, **measures)))
+        figures.append(long_form(grand_totals(rows, **measures)))
     parts = "split(metric, '/', 2)"
     return derive(union_all(*figures), metric=f"{parts}[0]", detail=f"get({parts}, 1)")
 
