@@ -127,6 +127,7 @@ def test_attribution_joins_only_the_counts_that_it_needs(spark, monkeypatch):
 PUBLISHING = [
     "consolidate_deliveries_job",
     "validate_outputs_job",
+    "full_refresh_job",
 ]
 
 

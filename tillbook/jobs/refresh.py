@@ -10,12 +10,12 @@ from tillbook.jobs.cleaning import DERIVED_TABLES, publish_derived_tables
 from tillbook.jobs.reports import REPORTS, publish_reports
 from tillbook.jobs.running import Frames, output_folder, write_each
 from tillbook.jobs.validation import count_failures, validate_tables
-from tillbook.plans.cleaning import clean_transactions
+from tillbook.plans.cleaning import build_transactions
 from tillbook.plans.insights import inventory
 from tillbook.plans.tickets import FINDING_REPORTS, build_findings, fill_tickets
 from tillbook.plans.validation import DATA_SETS
 from tillbook.sources.files import Location
-from tillbook.sources.layout import publish_transactions
+from tillbook.sources.layout import keep_date_ranges, publish_transactions
 from tillbook.sources.tables import read_table, read_tables, table_path
 from tillbook.sources.warehouse import Warehouse, open_warehouse
 
@@ -54,7 +54,8 @@ def _run_stage(stage: str, data_dir: str, warehouse: Warehouse, output: str) ->
     log.info("Running stage: %s", stage)
     match stage:
         case "clean":
-            publish_transactions(clean_transactions(spark, data_dir), warehouse)
+            raw = read_table(spark, data_dir, "invoice_lines")
+            publish_transactions(build_transactions(raw, by_date=True), warehouse, keep_date_ranges)
         case "derive":
             publish_derived_tables(warehouse, read_table(spark, data_dir, "invoice_lines"))
         case "report":
