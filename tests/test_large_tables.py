@@ -21,7 +21,7 @@ from tillbook.commands import commands
 from tillbook.models import attribution
 from tillbook.operators import portions
 from tillbook.operators.sieve import sift
-from tillbook.plans import demand
+from tillbook.plans import demand, root_causes
 from tillbook.sources import exchange, tables
 from tillbook.sources.foreign_csv import UNREADABLE, read_foreign_csv
 from tillbook.sources.warehouse import Warehouse
@@ -172,3 +172,11 @@ def test_distinct_counts_do_not_multiply_stored_rows(spark, hot_dir, writes):
     assert "Expand" not in "".join(writes)
     for name in ("cleaning_summary", "executive_kpi_summary"):
         assert_same_rows(spark.table(name), expected(hot_dir, name))
+
+
+def test_a_bar_set_by_the_largest_members_changes_no_cause(spark, hot_dir, writes, monkeypatch):
+    monkeypatch.setattr(root_causes, "_PACEMAKERS", 8)
+    barred = tuples(root_causes.ticket_root_cause_analysis(spark, hot_dir))
+    assert " AS bar#" in "".join(writes)
+    monkeypatch.setattr(root_causes, "_PACEMAKERS", 0)
+    assert_same_rows(barred, root_causes.ticket_root_cause_analysis(spark, hot_dir))

@@ -9,6 +9,7 @@ from tillbook.functions.measures import lines_where, summarize
 from tillbook.functions.money import as_doubles, cents, difference, or_zero, percent
 from tillbook.operators.joins import lookup, union_all
 from tillbook.operators.metrics import long_form
+from tillbook.operators.portions import aggregate_in_portions
 from tillbook.plans.cleaning import (
     LINE_FLAGS,
     classify,
@@ -39,13 +40,11 @@ DAILY_GAINS = {
 }
 
 
-def tally_arrivals(raw: DataFrame) -> DataFrame:
-    """``tally_lines`` per ``received_date``, plus how many lines became duplicates that day.
+def _dated_lines(raw: DataFrame) -> DataFrame:
+    return standardize(derive(raw, received_date="CAST(received_at AS date)"))
 
-    ``newly_flagged`` includes the group's first line on the day that its first copy arrives.
-    The window over a group sees one row per day, however many copies it has.
-    """
-    days = standardize(derive(raw, received_date="CAST(received_at AS date)"))
+
+def _tally_days(days: DataFrame) -> DataFrame:
     tally = summarize(days, *schemas.LINE_FIELDS, "received_date", line_count="count(*)")
     group = f"PARTITION BY _hash, {_FIELDS} ORDER BY received_date"
     so_far = derive(
@@ -58,7 +57,16 @@ def tally_arrivals(raw: DataFrame) -> DataFrame:
         is_duplicate_row="_arrived > 1 OR _more_to_come",
         newly_flagged="if(_arrived = 1, 0, line_count + if(_arrived - line_count = 1, 1, 0))",
     )
-    return classify(flagged.drop("_hash", "_arrived", "_more_to_come"))
+    return flagged.drop("_hash", "_arrived", "_more_to_come")
+
+
+def tally_arrivals(raw: DataFrame) -> DataFrame:
+    """``tally_lines`` per ``received_date``, plus how many lines became duplicates that day.
+
+    ``newly_flagged`` includes the group's first line on the day that its first copy arrives.
+    The window over a group sees one row per day, however many copies it has.
+    """
+    return classify(aggregate_in_portions(raw, schemas.LINE_FIELDS, _tally_days, _dated_lines))
 
 
 def daily_issue_rates(arrivals: DataFrame) -> DataFrame:

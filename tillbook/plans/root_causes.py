@@ -14,6 +14,7 @@ from tillbook.functions.measures import summarize
 from tillbook.functions.money import CENTS, as_doubles, cents, difference, or_zero
 from tillbook.functions.parsing import parse_decimal
 from tillbook.operators.joins import lookup, union_all
+from tillbook.operators.portions import tasks_for
 from tillbook.plans.arrivals import DAILY_GAINS, figures_from_gains, tally_arrivals
 from tillbook.plans.cleaning import read_raw_lines
 from tillbook.sources.scratch import materialize
@@ -47,6 +48,13 @@ DIMENSIONS = {
 
 # Tickets about the same figure from the same day, numbered as ``step``, have the same answer.
 _QUESTION = ["linked_metric", "step"]
+_MEMBER = ["dimension", "member"]
+_SPAN_KEY = ["linked_metric", "dimension", "span"]
+_BAR = "coalesce(bar, 0.005)"
+# So many of a dimension's largest members set the bar for all. It affects speed, never the result.
+_PACEMAKERS = 500
+# A member that is far below the bar is ruled out for so many steps at once.
+_SPAN = 32
 
 
 def _daily_gains(arrivals: DataFrame) -> DataFrame:
@@ -67,27 +75,41 @@ def _calendar(asked: DataFrame, gains: DataFrame) -> DataFrame:
     return stepped.selectExpr("day", "step", "step - asked AS before")
 
 
-def _since_each_step(gains: DataFrame, calendar: DataFrame) -> DataFrame:
-    """Per question and member, the ``lines`` received after its day, and their ``amount``.
+def _later_totals(gains: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Per member, what it received after each of the steps from ``first_step`` to ``before``.
 
     The windows see one row per day of a member.
     """
     dated = lookup(gains, calendar.selectExpr("day AS received_date", "before"), ["received_date"])
     sums = {metric: f"sum(CAST({sql} AS decimal(37,7)))" for metric, sql in _COUNTED.items()}
-    steps = summarize(
-        dated.where("before > 0"), "dimension", "member", "before", lines="sum(lines)", **sums
-    )
+    tasks = tasks_for(gains.sparkSession, gains.count())
+    by_member = dated.where("before > 0").repartition(tasks, *_MEMBER)
+    steps = summarize(by_member, *_MEMBER, "before", lines="sum(lines)", **sums)
     later = "OVER (PARTITION BY dimension, member ORDER BY before DESC)"
-    since = derive(
+    return derive(
         steps,
         first_step=f"coalesce(lead(before) {later}, 0) + 1",
         **{name: f"double(sum({name}) {later})" for name in ("lines", *_COUNTED)},
     )
+
+
+def _since_each_step(since: DataFrame, spans: DataFrame) -> DataFrame:
+    """Per question and member, the ``lines`` received after its day, and their ``amount``.
+
+    A member is left out of the ``spans`` of steps in which its excess cannot come near the bar.
+    """
     amounts = ", ".join(f"{quoted(metric)}, {metric}" for metric in _COUNTED)
-    return since.selectExpr("*", "explode(sequence(first_step, before)) AS step").selectExpr(
-        *("dimension", "member", "step", "lines"),
+    its_spans = f"explode(sequence(first_step div {_SPAN}, before div {_SPAN})) AS span"
+    spanned = since.selectExpr("*", its_spans).selectExpr(
+        *(*_MEMBER, "first_step", "before", "span", "lines"),
         f"stack({len(_COUNTED)}, {amounts}) AS (linked_metric, amount)",
     )
+    may_reach = "1.001 * (abs(amount) + highest_rate * lines) >= lowest_bar"
+    hopeful = lookup(spanned, spans, _SPAN_KEY, "inner").where(may_reach)
+    steps = f"greatest(first_step, span * {_SPAN}), least(before, (span + 1) * {_SPAN} - 1)"
+    return hopeful.selectExpr(
+        *(*_MEMBER, "lines", "linked_metric", "amount"), f"explode(sequence({steps})) AS step"
+    )
 
 
 def _questions(gaps: DataFrame, daily: DataFrame, calendar: DataFrame) -> DataFrame:
@@ -106,25 +128,47 @@ def _questions(gaps: DataFrame, daily: DataFrame, calendar: DataFrame) -> DataFr
     return totals.where("step > before").join(gaps, _QUESTION)
 
 
-def _causes(members: DataFrame, questions: DataFrame, top: int) -> DataFrame:
-    """The ``top`` members per question and dimension that push the figure the way it went."""
+def _leaders(since: DataFrame, contests: DataFrame, top: int) -> DataFrame:
+    """The ``top`` members of each question and dimension, among those that reach its ``bar``."""
     is_rate = "endswith(linked_metric, '_percent')"
     rate_then = "(all_amount - new_amount) / (all_lines - new_lines)"
     unit = f"if({is_rate}, 100 / all_lines, 1)"
+    spans = summarize(
+        derive(contests, span=f"step div {_SPAN}"),
+        *_SPAN_KEY,
+        highest_rate="max(abs(try_divide(new_amount, new_lines)))",
+        lowest_bar=f"min({_BAR} / {unit})",
+    )
+    members = _since_each_step(since, spans)
     weighed = derive(
-        lookup(members, questions, _QUESTION, "inner"),
+        lookup(members, contests, [*_QUESTION, "dimension"], "inner"),
         contribution=f"(amount - if({is_rate}, {rate_then} * lines, 0)) * {unit}",
         excess=f"(amount - new_amount * lines / new_lines) * {unit}",
     )
     order = f"PARTITION BY {', '.join(_QUESTION)}, dimension ORDER BY abs(excess) DESC, member"
-    pushing = weighed.where("excess * sign(gap_value) >= 0.005")
-    return (
-        derive(pushing, rank=f"row_number() OVER ({order})")
-        .where(f"rank <= {top}")
-        .selectExpr(
-            *(*_QUESTION, "dimension", "rank", "member"),
-            *(f"{cents(name)} AS {name}" for name in ("contribution", "excess")),
-        )
+    pushing = weighed.where(f"excess * sign(gap_value) >= {_BAR}")
+    return derive(pushing, rank=f"row_number() OVER ({order})").where(f"rank <= {top}")
+
+
+def _causes(since: DataFrame, questions: DataFrame, top: int) -> DataFrame:
+    """The ``top`` members per question and dimension that push the figure the way it went.
+
+    Members times questions are too many to sort. The largest members are ranked first, and whoever
+    falls short of the last of their ``top`` cannot be a cause, so only the others are sorted.
+    """
+    asked = questions.selectExpr("*", f"explode(array({quoted(*DIMENSIONS)})) AS dimension")
+    contest = [*_QUESTION, "dimension"]
+    place = "row_number() OVER (PARTITION BY dimension ORDER BY lines DESC, member)"
+    sized = derive(since.where("first_step = 1"), place=place)
+    largest = materialize(sized.where(f"place <= {_PACEMAKERS}").select(*_MEMBER))
+    pacemakers = lookup(since, largest, _MEMBER, "semi")
+    trial = _leaders(pacemakers, derive(asked, bar="double(NULL)"), top)
+    bars = trial.where(f"rank = {top}").selectExpr(*contest, "abs(excess) AS bar")
+    # The calendar bounds these rows. As one file they are small enough to be broadcast.
+    contests = materialize(asked.join(bars, contest, "left").repartition(1))
+    return _leaders(since, contests, top).selectExpr(
+        *(*contest, "rank", "member"),
+        *(f"{cents(name)} AS {name}" for name in ("contribution", "excess")),
     )
 
 
@@ -169,7 +213,7 @@ def rank_causes(
     asked = lookup(figures, calendar.selectExpr("day AS created_date", "step"), ["created_date"])
     gaps = asked.where("gap_value != 0").select(*_QUESTION, "gap_value").distinct()
     questions = materialize(_questions(gaps, daily, calendar))
-    causes = _causes(_since_each_step(gains, calendar), questions, top)
+    causes = _causes(materialize(_later_totals(gains, calendar)), questions, top)
     answers = _with_remainders(causes, questions.select(gaps.columns))
     answered = lookup(asked, answers, _QUESTION).drop("created_date", "linked_metric")
     outcome = f"""coalesce(outcome, CASE
