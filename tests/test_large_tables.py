@@ -11,6 +11,7 @@ from tests.helpers import (
     TABLES,
     assert_same_rows,
     expected,
+    lines,
     stored_rows,
     tuples,
     write_tables,
@@ -180,3 +181,21 @@ def test_a_bar_set_by_the_largest_members_changes_no_cause(spark, hot_dir, write
     assert " AS bar#" in "".join(writes)
     monkeypatch.setattr(root_causes, "_PACEMAKERS", 0)
     assert_same_rows(barred, root_causes.ticket_root_cause_analysis(spark, hot_dir))
+
+
+def test_streamed_lines_reach_their_months_without_being_held_for_a_sort(spark, tmp_path):
+    def peak_memory_by_stage() -> dict[int, int]:
+        context = spark.sparkContext._jsc.sc()
+        context.listenerBus().waitUntilEmpty()
+        store = context.statusStore()
+        defaults = (getattr(store, f"stageList$default${n}")() for n in range(2, 6))
+        stages = spark._jvm.scala.jdk.javaapi.CollectionConverters.asJava(
+            store.stageList(None, *defaults).take(20)
+        )
+        return {stage.stageId(): stage.peakExecutionMemory() for stage in stages}
+
+    months = ({"invoicedate": f"2024-{n % 12 + 1:02}-05"} for n in range(60))
+    data, before = write_tables(tmp_path, invoice_lines=lines(*months)), peak_memory_by_stage()
+    streamed = commands()["stream_clean_lines"](spark, data)
+    assert {peak for stage, peak in peak_memory_by_stage().items() if stage not in before} == {0}
+    assert {count for _, count in tuples(streamed.groupBy("invoice_year_month").count())} == {5}

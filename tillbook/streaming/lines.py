@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillbook import schemas
 from tillbook.functions.columns import named
 from tillbook.plans.cleaning import LINE_DIGEST, clean_lines
+from tillbook.session import UNSORTED_WRITES, where_unset
 from tillbook.streaming.running import BY_MONTH, Pace, StreamJob
 
 # The row id and the duplicate flag depend on other lines, so an appended row cannot have them.
@@ -37,7 +38,8 @@ def stream_clean_lines(
     cleaned = clean_lines(job.raw).select("src_pos", *_OWN_COLUMNS)
     path = f"{job.output}/streamed_lines"
     writer = cleaned.writeStream.format("parquet").partitionBy("invoice_year_month")
-    job.run({"streamed_lines": writer.option("path", path)})
+    with where_unset(spark, UNSORTED_WRITES):
+        job.run({"streamed_lines": writer.option("path", path)})
     return spark.read.schema(cleaned.schema).parquet(path).select(*cleaned.columns)
 
 
