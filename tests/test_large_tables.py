@@ -129,6 +129,7 @@ PUBLISHING = [
     "consolidate_deliveries_job",
     "validate_outputs_job",
     "full_refresh_job",
+    "export_reports_job",
 ]
 
 

@@ -13,15 +13,20 @@ from tillbook.jobs.running import Frames, export_all, output_folder, write_each
 from tillbook.operators.joins import union_all
 from tillbook.operators.metrics import long_form
 from tillbook.plans import kpis, quality, sales
-from tillbook.plans.cleaning import as_reported, clean_transactions, read_report_lines
+from tillbook.plans.cleaning import (
+    as_reported,
+    build_transactions,
+    clean_transactions,
+    read_report_lines,
+)
 from tillbook.plans.estimates import estimate_periods, monthly_sketches
 from tillbook.plans.insights import inventory
 from tillbook.plans.masters import build_products
 from tillbook.plans.tickets import FINDING_REPORTS, KPI_REPORTS
 from tillbook.sources.exchange import export_csv
-from tillbook.sources.layout import publish_transactions
+from tillbook.sources.layout import keep_date_ranges, publish_transactions
 from tillbook.sources.scratch import materialize
-from tillbook.sources.tables import read_tables
+from tillbook.sources.tables import read_table, read_tables
 from tillbook.sources.warehouse import Warehouse, open_warehouse
 
 # Reports that tell lines apart only by month, country, status and flags.
@@ -131,10 +136,10 @@ def export_reports_job(
     spark: SparkSession, data_dir: str, output: str | None = None, database: str | None = None
 ) -> DataFrame:
     """Publish the cleaned tables and export all 18 reports as CSV; returns each report's size."""
-    transactions = clean_transactions(spark, data_dir)
+    transactions = build_transactions(read_table(spark, data_dir, "invoice_lines"), by_date=True)
     output = output_folder(spark, output)
     warehouse = open_warehouse(spark, output, database)
-    stored = publish_transactions(transactions, warehouse)
+    stored = publish_transactions(transactions, warehouse, keep_date_ranges)
     derived = {
         "products": as_doubles(build_products(stored)),
         "data_quality_issues": quality.ordered_issue_log(stored),
