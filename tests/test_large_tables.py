@@ -200,3 +200,16 @@ def test_streamed_lines_reach_their_months_without_being_held_for_a_sort(spark,
     streamed = commands()["stream_clean_lines"](spark, data)
     assert {peak for stage, peak in peak_memory_by_stage().items() if stage not in before} == {0}
     assert {count for _, count in tuples(streamed.groupBy("invoice_year_month").count())} == {5}
+
+
+TALLYING = [
+    "daily_quality_monitor",
+]
+
+
+@pytest.mark.parametrize("name", TALLYING)
+def test_copies_are_merged_in_tasks_of_a_bounded_size(spark, hot_dir, writes, name):
+    result = commands()[name](spark, hot_dir)
+    tasks = sized_shuffles("\n".join([*writes, planned(result)]), "invoice_no")
+    assert min(tasks) * portions.ROWS_PER_TASK >= len(stored_rows(hot_dir, "invoice_lines"))
+    assert_same_rows(result, expected(hot_dir, name))
