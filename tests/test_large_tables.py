@@ -204,6 +204,7 @@ def test_streamed_lines_reach_their_months_without_being_held_for_a_sort(spark,
 
 TALLYING = [
     "daily_quality_monitor",
+    "dashboard_series_job",
 ]
 
 

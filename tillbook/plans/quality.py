@@ -122,4 +122,6 @@ def monthly_data_issues(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duplicate_sales_inflation(spark: SparkSession, data_dir: str) -> DataFrame:
     """By how much surplus copies inflate each month's lines and sales."""
-    return as_doubles(surplus_by_month(merge_copies(read_report_lines(spark, data_dir))))
+    lines = read_report_lines(spark, data_dir, flagged=True)
+    tally = lines if "line_count" in lines.columns else merge_copies(lines)
+    return as_doubles(surplus_by_month(tally))
