@@ -206,6 +206,7 @@ TALLYING = [
     "daily_quality_monitor",
     "dashboard_series_job",
     "data_quality_kpi_summary",
+    "kpi_review_job",
 ]
 
 
