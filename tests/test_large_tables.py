@@ -130,6 +130,7 @@ PUBLISHING = [
     "validate_outputs_job",
     "full_refresh_job",
     "export_reports_job",
+    "partitioned_layout",
 ]
 
 

@@ -9,14 +9,14 @@ from tillbook.functions.measures import summarize
 from tillbook.functions.money import as_doubles
 from tillbook.jobs.ingest import store_workbooks
 from tillbook.jobs.running import export_all, output_folder, write_each
-from tillbook.plans.cleaning import build_transactions, clean_transactions, read_raw_lines
+from tillbook.plans.cleaning import build_transactions, read_raw_lines
 from tillbook.plans.kpis import cleaning_metrics
 from tillbook.plans.masters import build_customers, build_products
 from tillbook.plans.quality import ordered_issue_log
 from tillbook.plans.sample import sample_transactions
 from tillbook.sources.deliveries import read_workbooks
 from tillbook.sources.exchange import compression_for, export_csv
-from tillbook.sources.layout import publish_transactions
+from tillbook.sources.layout import keep_date_ranges, publish_transactions
 from tillbook.sources.scratch import materialize
 from tillbook.sources.tables import read_table
 from tillbook.sources.warehouse import Warehouse, open_warehouse
@@ -108,10 +108,10 @@ def partitioned_layout(
     spark: SparkSession, data_dir: str, output: str | None = None, database: str | None = None
 ) -> DataFrame:
     """Publish the cleaned transactions by month, and return what each stored month holds."""
-    transactions = clean_transactions(spark, data_dir)
+    transactions = build_transactions(read_table(spark, data_dir, "invoice_lines"), by_date=True)
     warehouse = open_warehouse(spark, output_folder(spark, output), database)
     return summarize(
-        publish_transactions(transactions, warehouse),
+        publish_transactions(transactions, warehouse, keep_date_ranges),
         "invoice_year_month",
         row_count="count(*)",
         first_invoice_date="min(invoice_date)",
