@@ -1,5 +1,7 @@
 """Clean the deliveries of all outlets into one table, and account for every file and line."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook import labels, schemas
@@ -12,7 +14,7 @@ from tillbook.jobs.cleaning import publish_derived_tables
 from tillbook.jobs.ingest import store_csv_files, store_workbooks
 from tillbook.jobs.running import output_folder
 from tillbook.operators.joins import union_all
-from tillbook.plans.cleaning import build_transactions
+from tillbook.plans import cleaning
 from tillbook.schemas import FILE_KEY
 from tillbook.sources.deliveries import Delivery, is_delivered, read_csv_files, read_workbooks
 from tillbook.sources.exchange import export_csv
@@ -22,6 +24,8 @@ from tillbook.sources.scratch import materialize
 from tillbook.sources.tables import read_table, require_columns, table_path
 from tillbook.sources.warehouse import open_warehouse
 
+build_transactions = partial(cleaning.build_transactions, by_date=True)
+
 _STORES = {"workbook": store_workbooks, "csv": store_csv_files}
 _BALANCES = (
     "raw_rows = quarantined_rows + cleaned_transaction_rows "
@@ -110,7 +114,7 @@ def consolidate_deliveries_job(
     lines = delivered.where("role = 'line'").drop("role")
     raw = materialize(derive(lines, src_pos="monotonically_increasing_id()"))
     warehouse = open_warehouse(spark, output, database)
-    cleaned = build_transactions(raw, *FILE_KEY, by_date=True)
+    cleaned = build_transactions(raw, *FILE_KEY)
     transactions = publish_transactions(cleaned, warehouse, keep_date_ranges)
     issues = publish_derived_tables(warehouse, lines)["data_quality_issues"]
     ledger = materialize(build_ledger(delivered, transactions, issues))
