@@ -1,8 +1,11 @@
 """What is shuffled and held when tables count as large, and that the rows stay the same."""
 
 import re
+import shutil
 from datetime import datetime
+from pathlib import Path
 
+import pyarrow.parquet
 import pytest
 from pyspark.sql import DataFrameWriter
 
@@ -26,6 +29,7 @@ from tillbook.plans import demand, root_causes
 from tillbook.sources import exchange, tables
 from tillbook.sources.foreign_csv import UNREADABLE, read_foreign_csv
 from tillbook.sources.warehouse import Warehouse
+from tillbook.statements import has_statement
 
 
 @pytest.fixture(scope="module")
@@ -218,3 +222,49 @@ def test_copies_are_merged_in_tasks_of_a_bounded_size(spark, hot_dir, writes, na
     tasks = sized_shuffles("\n".join([*writes, planned(result)]), "invoice_no")
     assert min(tasks) * portions.ROWS_PER_TASK >= len(stored_rows(hot_dir, "invoice_lines"))
     assert_same_rows(result, expected(hot_dir, name))
+
+
+@pytest.fixture(scope="module")
+def divisible_dir(hot_dir, tmp_path_factory) -> str:
+    """The same tables in row groups of 100, so that a scan of their few rows can be divided."""
+    folder = shutil.copytree(hot_dir, tmp_path_factory.mktemp("divisible") / "tables")
+    for path in Path(folder).iterdir():
+        pyarrow.parquet.write_table(pyarrow.parquet.read_table(path), path, row_group_size=100)
+    return str(folder)
+
+
+def most_rows_shuffled_by_a_scan(spark, job_group: str) -> int:
+    """The most rows that one task of a group of jobs read from files and sent on."""
+    context, tracker = spark.sparkContext._jsc.sc(), spark.sparkContext.statusTracker()
+    context.listenerBus().waitUntilEmpty()
+    as_list = spark._jvm.scala.jdk.javaapi.CollectionConverters.asJava
+    tasks = [
+        task.taskMetrics().get()
+        for job in tracker.getJobIdsForGroup(job_group)
+        for stage in tracker.getJobInfo(job).stageIds
+        for task in as_list(context.statusStore().taskList(stage, 0, 1000))
+    ]
+    scans = (task for task in tasks if task.inputMetrics().recordsRead())
+    return max(task.shuffleWriteMetrics().recordsWritten() for task in scans)
+
+
+SCANNING = [
+    "daily_quality_monitor",
+    "ticket_metric_as_of",
+]
+
+
+@pytest.mark.parametrize("name", SCANNING)
+def test_a_scan_task_shuffles_a_bounded_number_of_lines(spark, divisible_dir, monkeypatch, name):
+    query, data = commands()[name], divisible_dir
+    wanted = tuples(expected(data, name) if has_statement(name) else query(spark, data))
+    monkeypatch.setattr(portions, "ROWS_PER_TASK", 150)
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.openCostInBytes", 1)
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", name)
+    try:
+        assert_same_rows(query(session, data), wanted)
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert most_rows_shuffled_by_a_scan(spark, name) <= 4 * portions.ROWS_PER_TASK
+    assert session.conf.get("spark.sql.files.minPartitionNum", None) is None

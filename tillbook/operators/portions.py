@@ -3,18 +3,24 @@
 A partial aggregate gains nothing on such rows and holds all that its task reads. They are shuffled
 first instead, into more tasks the more there are. The few hot groups that would crowd a task are
 set apart, and only they are aggregated where they lie.
+
+The tasks that feed such a shuffle need a bound too: beyond 200 partitions each holds all that it
+sends, and Spark's default split of 128 MB can be ten million rows.
 """
 
 import math
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import AbstractContextManager, contextmanager, nullcontext
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.operators.joins import estimated_bytes, union_all
+from tillbook.sources.scratch import materialize
 
 ROWS_PER_TASK = 300_000
+# A scan task takes more rows than that, since fewer senders make fewer and larger shuffle blocks.
+_PORTIONS_PER_SCAN = 2
 # A table below this size fits any task, so it is not worth a job to count or sample it.
 SMALL_BYTES = 8 << 20
 # More tasks than this are used only if the session asks for as many shuffle partitions.
@@ -87,12 +93,7 @@ def aggregate_in_portions(
 
 
 @contextmanager
-def shuffling_into(spark: SparkSession, tasks: int) -> Iterator[None]:
-    """Give each shuffle of the actions inside so many tasks, however few bytes it moves."""
-    settings = {
-        "spark.sql.shuffle.partitions": str(tasks),
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    }
+def _overriding(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     before = {key: spark.conf.get(key, None) for key in settings}
     for key, value in settings.items():
         spark.conf.set(key, value)
@@ -104,3 +105,35 @@ def shuffling_into(spark: SparkSession, tasks: int) -> Iterator[None]:
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+def shuffling_into(spark: SparkSession, tasks: int) -> AbstractContextManager[None]:
+    """Give each shuffle of the actions inside so many tasks, however few bytes it moves."""
+    settings = {
+        "spark.sql.shuffle.partitions": str(tasks),
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    return _overriding(spark, settings)
+
+
+def scanning_in_portions(stored: DataFrame) -> AbstractContextManager[None]:
+    """Let the actions inside scan by more tasks the more rows a stored table has.
+
+    That also holds for the copies written from it. A Parquet row group is never divided.
+    """
+    if is_small(stored):
+        return nullcontext()
+    spark, key = stored.sparkSession, "spark.sql.files.minPartitionNum"
+    tasks = tasks_for(spark, stored.count(), _PORTIONS_PER_SCAN * ROWS_PER_TASK)
+    return _overriding(spark, {key: str(max(tasks, int(spark.conf.get(key, None) or 0)))})
+
+
+def report_in_portions(stored: DataFrame, report: Step, prepare: Step = _unchanged) -> DataFrame:
+    """``report(prepare(stored))``, in no certain order.
+
+    Files are split only when a plan runs, so the report on a large table is computed at once.
+    """
+    if is_small(stored):
+        return report(prepare(stored))
+    with scanning_in_portions(stored):
+        return materialize(report(prepare(stored)))

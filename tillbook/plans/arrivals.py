@@ -9,7 +9,7 @@ from tillbook.functions.measures import lines_where, summarize
 from tillbook.functions.money import as_doubles, cents, difference, or_zero, percent
 from tillbook.operators.joins import lookup, union_all
 from tillbook.operators.metrics import long_form
-from tillbook.operators.portions import aggregate_in_portions
+from tillbook.operators.portions import aggregate_in_portions, report_in_portions
 from tillbook.plans.cleaning import (
     LINE_FLAGS,
     classify,
@@ -171,7 +171,8 @@ def figures_from_gains(tickets: DataFrame, daily: DataFrame) -> DataFrame:
 
 def daily_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each issue type's daily rate against the previous four weeks, with an alert on spikes."""
-    return as_doubles(daily_issue_rates(tally_arrivals(read_raw_lines(spark, data_dir))))
+    raw = read_raw_lines(spark, data_dir)
+    return as_doubles(report_in_portions(raw, daily_issue_rates, tally_arrivals))
 
 
 def delivery_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -182,6 +183,9 @@ def delivery_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def ticket_metric_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """The figure each reporter saw on the day of their ticket, next to today's figure."""
     tickets = read_table(spark, data_dir, "support_tickets")
-    arrivals = tally_arrivals(read_raw_lines(spark, data_dir))
-    daily = summarize(arrivals, "received_date", **DAILY_GAINS)
+    daily = report_in_portions(
+        read_raw_lines(spark, data_dir),
+        lambda arrivals: summarize(arrivals, "received_date", **DAILY_GAINS),
+        tally_arrivals,
+    )
     return as_doubles(figures_from_gains(tickets, daily))

@@ -14,7 +14,7 @@ from tillbook.functions.measures import summarize
 from tillbook.functions.money import CENTS, as_doubles, cents, difference, or_zero
 from tillbook.functions.parsing import parse_decimal
 from tillbook.operators.joins import lookup, union_all
-from tillbook.operators.portions import tasks_for
+from tillbook.operators.portions import scanning_in_portions, tasks_for
 from tillbook.plans.arrivals import DAILY_GAINS, figures_from_gains, tally_arrivals
 from tillbook.plans.cleaning import read_raw_lines
 from tillbook.sources.scratch import materialize
@@ -235,4 +235,6 @@ def ticket_root_cause_analysis(
 ) -> DataFrame:
     """The months, countries, products and quality issues that moved each ticket's figure."""
     tickets = read_table(spark, data_dir, "support_tickets")
-    return as_doubles(rank_causes(tickets, tally_arrivals(read_raw_lines(spark, data_dir)), top))
+    raw = read_raw_lines(spark, data_dir)
+    with scanning_in_portions(raw):
+        return as_doubles(rank_causes(tickets, tally_arrivals(raw), top))
