@@ -251,6 +251,11 @@ def most_rows_shuffled_by_a_scan(spark, job_group: str) -> int:
 SCANNING = [
     "daily_quality_monitor",
     "ticket_metric_as_of",
+    "data_quality_kpi_summary",
+    "executive_kpi_summary",
+    "cleaning_summary",
+    "create_tickets_job",
+    "support_summary_job",
 ]
 
 

@@ -12,6 +12,7 @@ from tillbook.jobs.reports import EVIDENCE_REPORTS, publish_reports
 from tillbook.jobs.running import Frames, export_all, output_folder
 from tillbook.operators.joins import union_all
 from tillbook.operators.metrics import long_form
+from tillbook.operators.portions import scanning_in_portions
 from tillbook.plans import kpis, tickets
 from tillbook.plans.cleaning import clean_transactions, tally_lines
 from tillbook.plans.quality import duplicate_totals
@@ -40,7 +41,8 @@ def create_tickets_job(spark: SparkSession, data_dir: str, output: str | None =
     """Export the ticket log with current KPI figures in its expected and observed values."""
     log, playbook, raw = read_tables(spark, data_dir, *INPUTS)
     measures = {**kpis.QUALITY_MEASURES, **kpis.EXECUTIVE_MEASURES}
-    figures = materialize(summarize(tally_lines(spread(raw)), **measures))
+    with scanning_in_portions(raw):
+        figures = materialize(summarize(tally_lines(spread(raw)), **measures))
     reports = {
         "executive_kpi_summary": figures.select(*kpis.EXECUTIVE_MEASURES),
         "data_quality_kpi_summary": figures.select(*kpis.QUALITY_MEASURES),
@@ -52,8 +54,9 @@ def create_tickets_job(spark: SparkSession, data_dir: str, output: str | None =
 def support_summary_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Export ticket summaries and findings that give each investigated ticket its evidence."""
     log, playbook, raw = read_tables(spark, data_dir, *INPUTS)
-    lines = tally_lines(spread(raw))
-    totals = materialize(roll_up(lines, "is_missing_customer_id", "is_duplicate_row"))
+    with scanning_in_portions(raw):
+        lines = tally_lines(spread(raw))
+        totals = materialize(roll_up(lines, "is_missing_customer_id", "is_duplicate_row"))
     reports = {
         "executive_kpi_summary": kpis.executive_kpis(totals, *tickets.NET_SALES_FIGURES),
         "data_quality_kpi_summary": kpis.quality_kpis(totals, *tickets.MISSING_CUSTOMER_FIGURES),

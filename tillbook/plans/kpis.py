@@ -9,7 +9,7 @@ from tillbook.functions.measures import lines_where, summarize
 from tillbook.functions.money import as_doubles, cents, or_zero, percent, ratio
 from tillbook.operators.metrics import long_form
 from tillbook.operators.totals import grand_totals
-from tillbook.plans.cleaning import read_report_lines, with_boolean_flags
+from tillbook.plans.cleaning import read_flagged_report, read_report_lines, with_boolean_flags
 from tillbook.sources.tables import read_table
 
 _MISSING_CUSTOMERS = lines_where(m.LACKS_CUSTOMER)
@@ -184,12 +184,12 @@ def kpi_core_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def executive_kpi_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The executive report: 18 sales, cancellation and data-quality KPIs over all lines."""
-    return as_doubles(executive_kpis(read_report_lines(spark, data_dir, flagged=True)))
+    return as_doubles(read_flagged_report(spark, data_dir, executive_kpis))
 
 
 def data_quality_kpi_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main data-quality risks in one row."""
-    return as_doubles(quality_kpis(read_report_lines(spark, data_dir, flagged=True)))
+    return as_doubles(read_flagged_report(spark, data_dir, quality_kpis))
 
 
 def monthly_kpi_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -200,7 +200,7 @@ def monthly_kpi_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cleaning_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The summary that cleaning would publish, without writing anything: a dry run."""
-    return as_doubles(cleaning_metrics(read_report_lines(spark, data_dir, flagged=True)))
+    return as_doubles(read_flagged_report(spark, data_dir, cleaning_metrics))
 
 
 def kpi_cube(spark: SparkSession, data_dir: str) -> DataFrame:
