@@ -256,6 +256,8 @@ SCANNING = [
     "cleaning_summary",
     "create_tickets_job",
     "support_summary_job",
+    "kpi_review_job",
+    "dashboard_series_job",
 ]
 
 

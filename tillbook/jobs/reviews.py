@@ -1,5 +1,7 @@
 """Jobs for an analyst's look at the data: raw input, delivered tables, KPIs and charts."""
 
+from contextlib import AbstractContextManager
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook import schemas
@@ -7,6 +9,7 @@ from tillbook.functions.money import as_doubles
 from tillbook.jobs.reports import build_reports
 from tillbook.jobs.running import export_all, output_folder, write_each
 from tillbook.operators.metrics import long_form
+from tillbook.operators.portions import scanning_in_portions
 from tillbook.operators.ranking import ranked
 from tillbook.plans import insights
 from tillbook.plans.cleaning import CALENDAR, read_report_lines
@@ -23,6 +26,13 @@ _SALES_REPORTS = (
 )
 
 
+def _scanning_lines(spark: SparkSession, data_dir: str) -> AbstractContextManager[None]:
+    """Bound the scans of raw and of cleaned lines: a distinct count holds what its task reads."""
+    if warehouse := published_in(spark, data_dir):
+        return scanning_in_portions(warehouse.table("transactions"))
+    return scanning_in_portions(read_table(spark, data_dir, "invoice_lines"))
+
+
 def _read_reports(spark: SparkSession, data_dir: str, *names: str) -> dict[str, DataFrame]:
     """Several reports from published transactions, or from one cleaning of the raw lines."""
     lines = read_report_lines(spark, data_dir, flagged=True)
@@ -57,8 +67,9 @@ def cleaned_data_review_job(
 
 def kpi_review_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Find the KPI headlines, and export the overall and best-month KPIs as metric-value pairs."""
-    plans = _read_reports(spark, data_dir, *KPI_REPORTS, *_SALES_REPORTS)
-    reports = write_each(plans, lambda _, report: materialize(report))
+    with _scanning_lines(spark, data_dir):
+        plans = _read_reports(spark, data_dir, *KPI_REPORTS, *_SALES_REPORTS)
+        reports = write_each(plans, lambda _, report: materialize(report))
     month = "invoice_year_month"
     best_month = ranked(reports["monthly_kpi_summary"], "completed_sales_amount", month).limit(1)
     findings = {
@@ -74,6 +85,7 @@ def dashboard_series_job(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Export the data behind the six dashboard charts as ordered, labelled series."""
-    reports = _read_reports(spark, data_dir, *_SALES_REPORTS, "data_quality_issue_summary")
-    series = insights.chart_series(reports)
-    return as_doubles(export_csv(series, output_folder(spark, output), "dashboard_series"))
+    with _scanning_lines(spark, data_dir):
+        reports = _read_reports(spark, data_dir, *_SALES_REPORTS, "data_quality_issue_summary")
+        series = insights.chart_series(reports)
+        return as_doubles(export_csv(series, output_folder(spark, output), "dashboard_series"))
