@@ -258,6 +258,9 @@ SCANNING = [
     "support_summary_job",
     "kpi_review_job",
     "dashboard_series_job",
+    "data_quality_issue_summary",
+    "duplicate_sales_inflation",
+    "ticket_duplicate_impact",
 ]
 
 
@@ -275,3 +278,11 @@ def test_a_scan_task_shuffles_a_bounded_number_of_lines(spark, divisible_dir, mo
         spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
     assert most_rows_shuffled_by_a_scan(spark, name) <= 4 * portions.ROWS_PER_TASK
     assert session.conf.get("spark.sql.files.minPartitionNum", None) is None
+
+
+@pytest.mark.parametrize(
+    "name", ["data_quality_issue_summary", "top_issue_invoices", "duplicate_row_summary"]
+)
+def test_rankings_of_a_large_table_keep_their_order(unaided, hot_dir, name):
+    wanted = sorted(tuples(expected(hot_dir, name)), key=lambda r: (-r[1], r[0] is None, r[0]))
+    assert tuples(commands()[name](unaided, hot_dir)) == wanted

@@ -8,7 +8,12 @@ from tillbook.functions.columns import quoted
 from tillbook.functions.measures import lines_where, summarize
 from tillbook.functions.money import as_doubles, cents, difference, or_zero
 from tillbook.operators.ranking import TOP, ranked
-from tillbook.plans.cleaning import clean_transactions, merge_copies, read_report_lines
+from tillbook.plans.cleaning import (
+    clean_transactions,
+    merge_copies,
+    read_flagged_report,
+    read_report_lines,
+)
 
 
 def raised_issues(transactions: DataFrame) -> DataFrame:
@@ -92,12 +97,14 @@ def issue_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def data_quality_issue_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The issue log counted by issue type."""
-    return issues_by_type(raised_issues(read_report_lines(spark, data_dir, flagged=True)))
+    report = read_flagged_report(spark, data_dir, lambda rows: issues_by_type(raised_issues(rows)))
+    return ranked(report, "issue_count", "issue_type")
 
 
 def top_issue_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten invoices that appear most often in the issue log."""
-    return issues_by_invoice(raised_issues(read_report_lines(spark, data_dir, flagged=True)))
+    top = read_flagged_report(spark, data_dir, lambda rows: issues_by_invoice(raised_issues(rows)))
+    return ranked(top, "issue_records", "invoice_no")
 
 
 def missing_customer_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,7 +114,8 @@ def missing_customer_by_country(spark: SparkSession, data_dir: str) -> DataFrame
 
 def duplicate_row_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines and sales with and without the duplicate flag."""
-    return as_doubles(duplicate_totals(read_report_lines(spark, data_dir, flagged=True)))
+    report = read_flagged_report(spark, data_dir, duplicate_totals)
+    return as_doubles(ranked(report, "row_count", "is_duplicate_row"))
 
 
 def unit_price_issue_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,6 +130,8 @@ def monthly_data_issues(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duplicate_sales_inflation(spark: SparkSession, data_dir: str) -> DataFrame:
     """By how much surplus copies inflate each month's lines and sales."""
-    lines = read_report_lines(spark, data_dir, flagged=True)
-    tally = lines if "line_count" in lines.columns else merge_copies(lines)
-    return as_doubles(surplus_by_month(tally))
+
+    def surplus(lines: DataFrame) -> DataFrame:
+        return surplus_by_month(lines if "line_count" in lines.columns else merge_copies(lines))
+
+    return as_doubles(read_flagged_report(spark, data_dir, surplus))

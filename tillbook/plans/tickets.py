@@ -5,6 +5,7 @@ wording and recommended action per metric.
 """
 
 from collections.abc import Callable, Mapping
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +19,7 @@ from tillbook.functions.money import as_doubles, cents
 from tillbook.functions.templates import fill_template
 from tillbook.operators.joins import attach_row, union_all
 from tillbook.operators.ranking import ranked
-from tillbook.plans.cleaning import read_report_lines
+from tillbook.plans.cleaning import read_flagged_report, read_report_lines
 from tillbook.plans.kpis import executive_kpis, quality_kpis
 from tillbook.plans.quality import duplicate_totals, price_issue_totals
 from tillbook.plans.sales import customer_coverage, status_totals
@@ -237,15 +238,14 @@ def _investigate(
     data_dir: str,
     name: str,
     build: Callable[[DataFrame], list[DataFrame]],
-    flagged: bool = False,
+    read: Callable[[SparkSession, str], DataFrame] = read_report_lines,
 ) -> DataFrame:
     """Answer from a published location's stored reports, or else ``build`` them from the lines."""
     investigation, warehouse = INVESTIGATIONS[name], published_in(spark, data_dir)
     if warehouse and all(report in warehouse for report in investigation.reports):
         reports = warehouse.tables(*investigation.reports)
     else:
-        lines = read_report_lines(spark, data_dir, flagged)
-        reports = dict(zip(investigation.reports, build(lines)))
+        reports = dict(zip(investigation.reports, build(read(spark, data_dir))))
     return investigation.answer(_read_tickets(spark, data_dir), reports)
 
 
@@ -296,8 +296,8 @@ def ticket_customer_id_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ticket_duplicate_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tickets about duplicates, with the number and sales of duplicate lines."""
-    name = "ticket_duplicate_impact"
-    return _investigate(spark, data_dir, name, lambda rows: [duplicate_totals(rows)], flagged=True)
+    read = partial(read_flagged_report, report=duplicate_totals)
+    return _investigate(spark, data_dir, "ticket_duplicate_impact", lambda totals: [totals], read)
 
 
 def ticket_cancellation_impact(spark: SparkSession, data_dir: str) -> DataFrame:
